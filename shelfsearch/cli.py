@@ -17,12 +17,13 @@ from shelfsearch.store.uploads import add_uploads
 
 def _build(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
     if args.files:
-        store.build(scan_documents(spark, args.files))
+        store.build_from_folder(args.files)
     else:
         store.build(spark.read.schema(SCHEMAS["books"]).parquet(args.table))
 
 
 def _add(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    store.current()
     if args.files:
         docs = scan_documents(spark, args.files)
         added = store.add(docs).docs.select("doc", F.lit("added").alias("status"))

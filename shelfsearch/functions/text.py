@@ -25,6 +25,11 @@ def terms(text: Column | str) -> Column:
     return tokens(normalize(text))
 
 
+def has_terms(text: Column | str) -> Column:
+    """Whether ``text`` has any term, without splitting it."""
+    return F.lower(text).rlike(r"\w")
+
+
 def joined_terms(text: Column | str) -> Column:
     """The terms of ``text`` joined by single spaces, the form in which queries are compared."""
     return F.array_join(terms(text), " ")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
-from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.scratch import checkpoint
 
 SEED = 20
 
@@ -27,8 +27,8 @@ def count_vectors(docs: DataFrame, vocabulary_size: int, stop_share: float = 1.0
 
     Terms in more than ``stop_share`` of the documents are left out as stop words, unless all are.
     """
-    split = docs.select("doc", text.terms("text").alias("terms"))
-    split, n_docs = materialize_with(split, F.count_if(F.size("terms") > 0))
+    split = checkpoint(docs.select("doc", text.terms("text").alias("terms"))).where(F.size("terms") > 0)
+    n_docs = split.count()
     if not n_docs:
         return None
     frequencies = split.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
@@ -36,5 +36,5 @@ def count_vectors(docs: DataFrame, vocabulary_size: int, stop_share: float = 1.0
     chosen = frequencies.orderBy(is_stop_word, F.desc("count"), "term").take(vocabulary_size)
     terms, df = zip(*([row for row in chosen if row["count"] <= stop_share * n_docs] or chosen))
     counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="terms", outputCol="counts")
-    rows = materialize(counter.transform(split.where(F.size("terms") > 0)).select("doc", "counts"))
+    rows = checkpoint(counter.transform(split).select("doc", "counts"))
     return CountVectors(rows, n_docs, list(terms), np.array(df))

@@ -15,12 +15,8 @@ _QUERY, _DOC = "q", "d"
 
 def document_authority(docs: DataFrame, opens: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(doc, authority)``: PageRank over readers' moves from one book to the next within a session."""
-    kept = (
-        opens.where(F.col("visitor_id").isNotNull())
-        .join(docs, "doc", "left_semi")
-        .select("open_id", "opened_at", "visitor_id", "doc")
-        .distinct()
-    )
+    known = opens.where(F.col("visitor_id").isNotNull()).select("open_id", "opened_at", "visitor_id", "doc").distinct()
+    kept = materialize(balanced_join(known, docs.select("doc"), "doc", spread_by="open_id", how="left_semi"))
     moves = (
         changes(kept, "visitor_id", "opened_at", "open_id", "doc", SESSION_GAP)
         .groupBy(F.col("before").alias("source"), F.col("after").alias("target"))
@@ -34,15 +30,13 @@ def query_groups(requests: DataFrame, opens: DataFrame, min_requests: int = 2) -
 
     A query leads to a book if ``min_requests`` of its requests opened it. A group is named after its lowest query.
     """
-    links = opened_documents(materialize(searches(requests)), opens).where(F.col("n_requests") >= min_requests)
+    links = opened_documents(searches(requests), opens).where(F.col("n_requests") >= min_requests)
     edges = links.select(F.concat(F.lit(_QUERY), "query").alias("source"), F.concat(F.lit(_DOC), "doc").alias("target"))
     query = F.when(F.col("node").startswith(_QUERY), F.substr("node", F.lit(len(_QUERY) + 1)))
     members = materialize(connected_components(edges).select("component", query.alias("query")))
-    groups = materialize(
-        members.groupBy("component").agg(
-            F.min("query").alias("group_query"),
-            F.count("query").alias("n_queries"),
-            F.count_if(F.isnull("query")).alias("n_docs"),
-        )
+    groups = members.groupBy("component").agg(
+        F.min("query").alias("group_query"),
+        F.count("query").alias("n_queries"),
+        F.count_if(F.isnull("query")).alias("n_docs"),
     )
     return balanced_join(members.dropna(), groups, "component", spread_by="query").drop("component")

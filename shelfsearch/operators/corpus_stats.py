@@ -91,7 +91,7 @@ def audit_postings(indexed: DataFrame, counted: DataFrame) -> DataFrame:
         )
     )
     on_both_sides = (F.count("index_tf") > 0) & (F.count("count_tf") > 0)
-    audited = materialize(compared.groupBy("doc").agg(on_both_sides.alias("shared")).where("shared").select("doc"))
+    audited = compared.groupBy("doc").agg(on_both_sides.alias("shared")).where("shared").select("doc")
     disputed = compared.where(~F.col("index_tf").eqNullSafe(F.col("count_tf")))
     problem = F.when(F.isnull("index_tf"), "missing").when(F.isnull("count_tf"), "extra").otherwise("differs")
     return balanced_join(disputed, audited, "doc", spread_by="term", how="left_semi").select(

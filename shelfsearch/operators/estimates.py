@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shelfsearch.functions import text
 from shelfsearch.operators.scoring import query_terms
 from shelfsearch.plans.joins import balanced_join
-from shelfsearch.plans.scratch import materialize, materialize_with
-from shelfsearch.plans.sizing import shuffle_width
+from shelfsearch.plans.scratch import materialize_with
 from shelfsearch.sources.keyed import lookup_table
 
 # Base-2 logarithms of HyperLogLog sizes. The standard errors are about 0.8% and 1.6%.
@@ -15,8 +14,8 @@ VOCABULARY_PRECISION = 14
 HIT_COUNT_PRECISION = 12
 # Quantiles are off by at most one part in this many of a query's hits.
 QUANTILE_ACCURACY = 2000
-# A sketch that tracks n frequent items miscounts or omits an item by at most this many n-ths of its input.
-_FREQUENT_ITEMS_ERROR = 5.25
+# An average hash cell then holds an eighth of what makes a phrase frequent.
+CELLS_PER_FREQUENT_PHRASE = 8
 
 
 def vocabulary_sizes(books: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def hit_counts(postings: DataFrame, queries: DataFrame) -> DataFrame:
     Each term's documents are sketched once, and a query costs one sketch union per term however many it hits.
     """
     qterms = query_terms(queries)
-    sketches = materialize(
+    sketches = (
         lookup_table(postings, "term", qterms)
         .groupBy("term")
         .agg(F.hll_sketch_agg("doc", HIT_COUNT_PRECISION).alias("sketch"))
@@ -55,29 +54,22 @@ def hit_counts(postings: DataFrame, queries: DataFrame) -> DataFrame:
 def frequent_phrases(docs: DataFrame, length: int = 3, one_in: int = 10_000) -> DataFrame:
     """``(phrase, est_times)`` for phrases of ``length`` terms that make up more than one in ``one_in`` of all.
 
-    Tasks exchange only fixed-size sketches, never the long tail of phrases. Estimates are off by at most a
-    quarter of the threshold, so cutting at three quarters of it reports every phrase above the threshold and
-    none below half of it.
+    Nearly all phrases occur once, and counting them would shuffle the whole corpus. A first pass counts only a
+    fixed number of hash cells. A frequent phrase makes its cell frequent, and fewer than ``one_in`` cells can
+    be, so a second pass need only count the phrases of those cells. The counts come out exact.
     """
-    tracked = int(4 * _FREQUENT_ITEMS_ERROR * one_in)
     phrase = F.concat_ws(" ", *(F.get("terms", F.col("offset") + step) for step in range(length)))
-    summaries = (
+    phrases = (
         docs.select(text.terms("text").alias("terms"))
         .select("terms", F.posexplode_outer("terms").alias("offset", "term"))
         .where(F.col("offset") + length <= F.size("terms"))
-        .groupBy((F.spark_partition_id() % shuffle_width(docs.sparkSession)).alias("merger"))
-        .agg(
-            F.count("*").alias("n_phrases"),
-            F.call_function("approx_top_k", phrase, F.lit(tracked), F.lit(tracked)).alias("frequent"),
-        )
-    )
-    summaries, n_phrases = materialize_with(summaries, F.sum("n_phrases"))
-    return (
-        summaries.select(F.inline("frequent"))
-        .groupBy(F.col("item").alias("phrase"))
-        .agg(F.sum("count").alias("est_times"))
-        .where(F.col("est_times") >= 0.75 * n_phrases / one_in)
+        .select(phrase.alias("phrase"))
+        .withColumn("cell", F.pmod(F.hash("phrase"), F.lit(CELLS_PER_FREQUENT_PHRASE * one_in)))
     )
+    cells, n_phrases = materialize_with(phrases.groupBy("cell").count(), F.sum("count"))
+    is_frequent = F.col("count") * one_in > n_phrases
+    suspects = phrases.join(F.broadcast(cells.where(is_frequent)), "cell", "left_semi")
+    return suspects.groupBy("phrase").count().where(is_frequent).withColumnRenamed("count", "est_times")
 
 
 def score_quantiles(scores: DataFrame) -> DataFrame:

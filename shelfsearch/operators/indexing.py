@@ -18,10 +18,20 @@ class Index(NamedTuple):
 
 
 def index_of(docs: DataFrame) -> Index:
-    """An index that is computed from the texts when it is searched, for tables with no stored one."""
+    """The whole index of ``docs``, computed as it is read."""
     return Index(docs.select("doc", "text"), term_frequency(docs))
 
 
+def unindexed(docs: DataFrame) -> Index:
+    """``index_of`` for searching texts directly: Spark moves a search's term filter ahead of the counting."""
+    postings = _each_term(docs).groupBy("term", "doc").agg(F.count("*").alias("tf"))
+    return Index(docs.select("doc", "text"), postings)
+
+
+def _each_term(docs: DataFrame) -> DataFrame:
+    return docs.select("doc", F.explode(text.terms("text")).alias("term"))
+
+
 def index_without_texts(postings: DataFrame) -> Index:
     """An index of ready-made postings whose texts are not at hand. Its hits have no quoted lines."""
     postings = materialize(postings)
@@ -49,37 +59,46 @@ def term_frequency(docs: DataFrame) -> DataFrame:
 
 
 def counts_per_document(docs: DataFrame, words: Column) -> DataFrame:
-    """``(term, doc, tf)`` for each distinct element of a document's array ``words``.
+    """``(term, doc, tf)`` for each distinct element of a document's array ``words``."""
+    runs = _runs(docs.select("doc", F.sort_array(words).alias("in_order")))
+    return runs.select("term", "doc", F.col("length").cast("long").alias("tf"))
+
+
+def positional_postings(docs: DataFrame) -> DataFrame:
+    """``(term, doc, positions)``: where each term stands in a document, ascending and counted from 1."""
+    numbered = F.transform(text.terms("text"), lambda term, offset: F.struct(term.alias("term"), (offset + 1).alias("at")))
+    occurrences = docs.select("doc", F.sort_array(numbered).alias("found"))
+    runs = _runs(occurrences.select("doc", F.col("found.term").alias("in_order"), "found.at"))
+    return runs.select("term", "doc", F.slice("at", "start", "length").alias("positions"))
+
+
+def unindexed_positions(docs: DataFrame) -> DataFrame:
+    """``positional_postings`` for searching texts directly, gathering only the terms that a search asks for."""
+    return (
+        docs.select("doc", F.posexplode(text.terms("text")).alias("offset", "term"))
+        .groupBy("term", "doc")
+        .agg(F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"))
+    )
+
+
+def _runs(docs: DataFrame) -> DataFrame:
+    """One row per run of equal words in the sorted array ``in_order``, with its ``term``, ``start`` and ``length``.
 
-    A document is one row, so its words are counted inside that row, as the lengths of the runs in the sorted
-    array. This needs no shuffle and no hash table, and a common word cannot overload a task.
+    A document is one row, so its words can be grouped inside that row. This needs no shuffle and no hash table,
+    and a common word cannot overload a task.
     """
     in_order, run_ends = F.col("in_order"), F.col("run_ends")
     ends = F.filter(
         F.sequence(F.lit(1), F.greatest(F.size(in_order), F.lit(1))),
         lambda place: ~F.get(in_order, place - 1).eqNullSafe(F.get(in_order, place)),
     )
-    previous_end = F.coalesce(F.get(run_ends, F.col("run_no") - 1), F.lit(0))
-    # An inner explode would make Spark infer a filter that tokenizes the text again for every term.
+    before = F.coalesce(F.get(run_ends, F.col("run_no") - 1), F.lit(0))
+    # Spark would infer a filter from an inner explode, and that filter would tokenize the text once per word.
     return (
-        docs.select("doc", F.sort_array(words).alias("in_order"))
-        .withColumn("run_ends", ends)
+        docs.withColumn("run_ends", ends)
         .select("*", F.posexplode_outer(run_ends).alias("run_no", "end"))
         .where(F.col("end").isNotNull())
-        .select(
-            F.coalesce(F.get(in_order, F.col("end") - 1), F.lit("")).alias("term"),
-            "doc",
-            (F.col("end") - previous_end).cast("long").alias("tf"),
-        )
-    )
-
-
-def positional_postings(docs: DataFrame) -> DataFrame:
-    """``(term, doc, positions)``: where each term stands in a document, ascending and counted from 1."""
-    return (
-        docs.select("doc", F.posexplode(text.terms("text")).alias("offset", "term"))
-        .groupBy("term", "doc")
-        .agg(F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"))
+        .withColumns({"term": F.get(in_order, before), "start": before + 1, "length": F.col("end") - before})
     )
 
 
@@ -100,7 +119,7 @@ def term_totals(postings: DataFrame) -> DataFrame:
 
 def term_occurrences(docs: DataFrame) -> DataFrame:
     """``(term, cf)`` straight from the texts, for jobs that need the vocabulary but no postings."""
-    return docs.select(F.explode(text.terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("cf"))
+    return _each_term(docs).groupBy("term").agg(F.count("*").alias("cf"))
 
 
 def document_lengths(postings: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
 from shelfsearch.functions.numbers import digit_count, zero_padded
-from shelfsearch.plans.joins import balanced_join, salted_join
+from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import running_sums, top_k
 from shelfsearch.plans.scratch import materialize
 from shelfsearch.plans.sizing import fits_broadcast
-from shelfsearch.sources.keyed import lookup_table, without_layout
+from shelfsearch.sources.keyed import is_keyed, lookup_table, without_layout
 
 PAGE_SIZE = 100
 
@@ -47,9 +47,14 @@ def match_postings(postings: DataFrame, qterms: DataFrame) -> DataFrame:
     then crosses the network once however many queries want it, a common term is shared among all tasks, and
     grouping the matches by query and document needs no further shuffle.
     """
-    if fits_broadcast(qterms):
-        return lookup_table(postings, "term", qterms).repartition("doc").join(F.broadcast(qterms), "term")
-    return salted_join(without_layout(postings), qterms, "term", spread_by="doc")
+    qterms = materialize(qterms)
+    if not fits_broadcast(qterms):
+        return balanced_join(without_layout(postings), qterms, "term", spread_by="doc")
+    if is_keyed(postings):
+        needed = lookup_table(postings, "term", qterms)
+    else:
+        needed = postings.join(F.broadcast(qterms), "term", "left_semi")
+    return needed.repartition("doc").join(F.broadcast(qterms), "term")
 
 
 def score_documents(postings: DataFrame, qterms: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def result_stats(scores: DataFrame, queries: DataFrame) -> DataFrame:
 
 def padded_scores(scores: DataFrame) -> DataFrame:
     """Add ``score_text``: the score padded with zeros to the width of its query's highest, as in 92, 13, 06."""
-    tops = materialize(scores.groupBy("query_id").agg(F.max("score").alias("top_score")))
+    tops = scores.groupBy("query_id").agg(F.max("score").alias("top_score"))
     joined = balanced_join(scores, tops, "query_id", spread_by="doc")
     return joined.withColumn("score_text", zero_padded(F.col("score"), F.col("top_score"))).drop("top_score")
 

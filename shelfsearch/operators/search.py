@@ -15,7 +15,7 @@ from shelfsearch.operators.scoring import (
     search_words,
     top_results,
 )
-from shelfsearch.operators.snippets import QUOTED_HITS, first_matching_line, with_contexts
+from shelfsearch.operators.snippets import QUOTED_HITS, cite, first_matching_line, with_contexts
 from shelfsearch.plans.scratch import materialize
 from shelfsearch.sources.keyed import lookup, lookup_table
 
@@ -64,8 +64,8 @@ def batch_search(
 ) -> DataFrame:
     """``(query_id, rank, doc, score, context)``: for every query the page that it would get alone."""
     qterms = query_terms(queries, normalize)
-    ranked = materialize(top_results(score_documents(index.postings, qterms), k))
-    return with_contexts(ranked, qterms, index.docs, n)
+    ranked = top_results(score_documents(index.postings, qterms), k)
+    return with_contexts(*cite(ranked, qterms, index.docs, n))
 
 
 def facets(scores: DataFrame, docs: DataFrame, facet: str) -> DataFrame:

@@ -25,15 +25,17 @@ TREND_DAYS = 7
 
 def searches(requests: DataFrame, *columns: str) -> DataFrame:
     """Each request that has terms, once: ``request_id``, ``columns`` and its terms joined as ``query``."""
-    once = requests.select("request_id", "query_text", *columns).distinct()
-    cleaned = once.withColumn("query", text.joined_terms("query_text")).drop("query_text")
-    return cleaned.where(F.col("query") != "")
+    once = requests.where(text.has_terms("query_text")).select("request_id", "query_text", *columns).distinct()
+    return once.withColumn("query", text.joined_terms("query_text")).drop("query_text")
 
 
 def distinct_queries(requests: DataFrame) -> DataFrame:
     """The different queries of the log as ``(query_id, query_text)``, each named after its first request."""
-    cleaned = requests.select("request_id", text.joined_terms("query_text").alias("query_text"))
-    return cleaned.groupBy("query_text").agg(F.min("request_id").alias("query_id")).where(F.col("query_text") != "")
+    return (
+        requests.where(text.has_terms("query_text"))
+        .groupBy(text.joined_terms("query_text").alias("query_text"))
+        .agg(F.min("request_id").alias("query_id"))
+    )
 
 
 def top_queries_daily(requests: DataFrame, k: int = 100) -> DataFrame:
@@ -87,7 +89,7 @@ def zero_hit_queries(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     terms = text.terms("query_text")
     tried = asked.select("first_request", F.lit(True).alias("was_searched"), F.explode(request_words()).alias("term"))
     cleaned = asked.select("first_request", F.lit(False), F.explode(terms))
-    known = materialize(vocabulary.select("term"))
+    known = vocabulary.select("term")
     outcomes = (
         balanced_join(tried.union(cleaned), known, "term", spread_by="first_request", how="left_semi")
         .groupBy("first_request")
@@ -181,22 +183,16 @@ def suggestion_success(keystrokes: DataFrame, requests: DataFrame, vocabulary: D
     and ``n_helped`` those whose next search used one of the completions.
     """
     has_visitor = F.col("visitor_id").isNotNull()
-    typed = (
-        keystrokes.where(has_visitor)
-        .select("keystroke_id", "visitor_id", F.col("typed_at").alias("at"), "prefix")
-        .withColumn("stem", text.unfinished_term("prefix"))
-        .where(F.col("stem") != "")
-        .drop("prefix")
-    )
+    once = keystrokes.where(has_visitor).select("keystroke_id", "visitor_id", "typed_at", "prefix").distinct()
+    stemmed = once.withColumn("stem", text.unfinished_term("prefix")).withColumnRenamed("typed_at", "at")
+    typed = materialize(stemmed.drop("prefix")).where(F.col("stem") != "")
     searched = (
         requests.where(has_visitor)
         .select("visitor_id", F.col("requested_at").alias("at"), "request_id", "query_text")
         .distinct()
     )
-    offers = materialize(
-        completions(typed, vocabulary, "term", "cf").groupBy("stem").agg(F.collect_list("term").alias("offered"))
-    )
-    followed = with_next_event(typed.distinct(), searched, "visitor_id", "at", TIME_TO_SEARCH)
+    offers = completions(typed, vocabulary, "term", "cf").groupBy("stem").agg(F.collect_list("term").alias("offered"))
+    followed = with_next_event(typed, searched, "visitor_id", "at", TIME_TO_SEARCH)
     return (
         balanced_join(followed, offers, "stem", spread_by="keystroke_id", how="left")
         .groupBy(F.length("stem").cast("long").alias("stem_length"))

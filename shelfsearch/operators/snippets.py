@@ -1,16 +1,31 @@
-"""The lines that are quoted beside the best hits."""
+"""The lines that are quoted beside the best hits.
+
+A long book leads the results of very many queries, and one line can be a whole book. So hits carry only line
+numbers through the joins, each cited line is kept once, and the two are put together in the very last step.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
+from shelfsearch.operators.indexing import normalize_tokens
+from shelfsearch.plans.joins import balanced_join
+from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.sizing import fits_broadcast
 from shelfsearch.sources.keyed import lookup_table
 
 QUOTED_HITS = 3
+LINE_KEY = ["doc", "line_no"]
+
+
+class Citations(NamedTuple):
+    """``hits`` with a ``line_no``, null if unquoted or without a stored text, and those ``lines``."""
 
-_TOKENS_AND_GAPS = r"\S+|\s+"
+    hits: DataFrame
+    lines: DataFrame
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -38,50 +53,50 @@ def first_matching_line(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 def fetch_top_documents(ranked: DataFrame, docs: DataFrame, n: int = QUOTED_HITS) -> DataFrame:
     """``(query_id, rank, doc, text)`` for the first ``n`` hits of each query."""
-    best = ranked.where(F.col("rank") <= n)
-    return best.join(lookup_table(docs, "doc", best), "doc").select("query_id", "rank", "doc", "text")
+    best = materialize(ranked.where(F.col("rank") <= n))
+    texts = lookup_table(docs, "doc", best).select("doc", "text")
+    return balanced_join(best, texts, "doc", spread_by="query_id").select("query_id", "rank", "doc", "text")
 
 
-def _line_terms(lines: DataFrame) -> DataFrame:
-    return lines.select("doc", "line_no", F.explode(F.array_distinct(text.terms("line"))).alias("term"))
+def first_line_numbers(asked: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(query_id, doc, line_no)``: the first line with one of the terms in ``(query_id, doc, term)``."""
+    asked = materialize(asked.select("query_id", "doc", "term"))
+    occurrences = numbered_lines(docs).select("doc", "line_no", F.explode(text.terms("line")).alias("term"))
+    if fits_broadcast(asked):
+        asked = F.broadcast(asked)
+        occurrences = occurrences.join(asked, ["doc", "term"], "left_semi")
+    first_seen = occurrences.groupBy("doc", "term").agg(F.min("line_no").alias("line_no"))
+    return first_seen.join(asked, ["doc", "term"]).groupBy("query_id", "doc").agg(F.min("line_no").alias("line_no"))
 
 
-def first_lines(asked: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(query_id, doc, context)``: the first line with one of the terms in ``(query_id, doc, term)``.
+def cited_lines(hits: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc, line_no, context)``: each line that some hit cites by ``doc`` and ``line_no``, once."""
+    cited = numbered_lines(docs).join(hits.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+    return cited.withColumnRenamed("line", "context")
 
-    A long book leads the results of very many queries. So each book is split once, only line numbers are
-    joined with the queries, and the text of the chosen lines is fetched last.
-    """
-    lines = numbered_lines(docs)
-    first_seen = _line_terms(lines).groupBy("doc", "term").agg(F.min("line_no").alias("line_no"))
-    return (
-        asked.join(first_seen, ["doc", "term"])
-        .groupBy("query_id", "doc")
-        .agg(F.min("line_no").alias("line_no"))
-        .join(lines, ["doc", "line_no"])
-        .select("query_id", "doc", F.col("line").alias("context"))
-    )
 
-
-def with_contexts(ranked: DataFrame, qterms: DataFrame, docs: DataFrame, n: int = QUOTED_HITS) -> DataFrame:
-    """Add ``context``: the first matching line for ranks up to ``n``, and '' for the others.
-
-    A hit whose text is not stored also gets ''. ``ranked`` is read several times, so materialize it first.
-    """
+def cite(ranked: DataFrame, qterms: DataFrame, docs: DataFrame, n: int = QUOTED_HITS) -> Citations:
+    """Find the first matching line of the hits with a ``rank`` up to ``n``."""
+    ranked = materialize(ranked)
     quoted = ranked.where(F.col("rank") <= n).select("query_id", "doc")
-    contexts = first_lines(quoted.join(qterms, "query_id"), lookup_table(docs, "doc", quoted))
-    joined = ranked.join(contexts, ["query_id", "doc"], "left")
-    return joined.select(*ranked.columns, F.coalesce("context", F.lit("")).alias("context"))
+    texts = lookup_table(docs, "doc", quoted)
+    line_numbers = first_line_numbers(quoted.join(qterms, "query_id"), texts)
+    hits = materialize(ranked.join(line_numbers, ["query_id", "doc"], "left").select(*ranked.columns, "line_no"))
+    return Citations(hits, cited_lines(hits, texts))
 
 
-def highlighted(line: Column, terms: Column) -> Column:
-    """``line`` with brackets around each token whose term is in ``terms``, and otherwise unchanged."""
+def with_contexts(hits: DataFrame, lines: DataFrame, spread_by: str = "query_id") -> DataFrame:
+    """Replace each hit's ``line_no`` by that line as ``context``, or by '' if it cites none."""
+    key = [name for name in lines.columns if name != "context"]
+    joined = balanced_join(hits, lines, key, spread_by, how="left")
+    return joined.select(*hits.drop("line_no").columns, F.coalesce("context", F.lit("")).alias("context"))
 
-    def mark(piece: Column) -> Column:
-        is_match = F.array_contains(terms, text.normalize(piece))
-        return F.when(is_match, F.concat(F.lit("["), piece, F.lit("]"))).otherwise(piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_TOKENS_AND_GAPS), 0), mark), "")
+def _bracketed(line: str, tokens: str) -> Column:
+    """``line`` with brackets around every whole occurrence of one of ``tokens``, and otherwise unchanged."""
+    escaped = F.transform(tokens, lambda token: F.regexp_replace(token, r"\p{Punct}", r"\\$0"))
+    whole_token = F.concat(F.lit(r"(?<!\S)(?:"), F.array_join(escaped, "|"), F.lit(r")(?!\S)"))
+    return F.regexp_replace(line, whole_token, F.lit("[$0]"))
 
 
 def best_snippets(ranked: DataFrame, qterms: DataFrame, docs: DataFrame) -> DataFrame:
@@ -89,23 +104,18 @@ def best_snippets(ranked: DataFrame, qterms: DataFrame, docs: DataFrame) -> Data
 
     Returns ``(query_id, rank, doc, line_no, n_matched, snippet)``.
     """
-    lines = numbered_lines(lookup_table(docs, "doc", ranked))
-    asked = ranked.join(qterms.select("query_id", "term").distinct(), "query_id")
-    candidate = F.struct((-F.size("found")).alias("shortfall"), "line_no", "found")
-    return (
-        asked.join(_line_terms(lines), ["doc", "term"])
-        .groupBy("query_id", "rank", "doc", "line_no")
-        .agg(F.collect_list("term").alias("found"))
+    ranked = materialize(ranked)
+    texts = lookup_table(docs, "doc", ranked)
+    tokens = F.explode(F.array_distinct(text.tokens("line"))).alias("token")
+    written = normalize_tokens(numbered_lines(texts).select(*LINE_KEY, tokens))
+    chosen = materialize(
+        balanced_join(written, ranked.join(qterms, "query_id"), ["doc", "term"], spread_by="line_no")
+        .groupBy("query_id", "rank", *LINE_KEY)
+        .agg(F.size(F.collect_set("term")).cast("long").alias("n_matched"), F.collect_set("token").alias("tokens"))
         .groupBy("query_id", "rank", "doc")
-        .agg(F.min(candidate).alias("best"))
-        .select("query_id", "rank", "doc", "best.line_no", "best.found")
-        .join(lines, ["doc", "line_no"])
-        .select(
-            "query_id",
-            "rank",
-            "doc",
-            "line_no",
-            F.size("found").cast("long").alias("n_matched"),
-            highlighted(F.col("line"), F.col("found")).alias("snippet"),
-        )
+        .agg(F.max(F.struct("n_matched", -F.col("line_no"), "line_no", "tokens")).alias("best"))
+        .select("query_id", "rank", "doc", "best.line_no", "best.n_matched", "best.tokens")
+    )
+    return balanced_join(chosen, cited_lines(chosen, texts), LINE_KEY, spread_by="query_id").select(
+        "query_id", "rank", "doc", "line_no", "n_matched", _bracketed("context", "tokens").alias("snippet")
     )

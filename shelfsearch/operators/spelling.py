@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfsearch.functions import text
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.sizing import shuffle_width
 
 MAX_EDITS = 2
 LONGEST_SHORT_WORD = 17
@@ -67,7 +68,7 @@ def nearest_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     offered = _deletion_signatures(short_known, "correction").union(_part_signatures(known, "correction", MAX_EDITS))
     distance = F.levenshtein("term", "correction", MAX_EDITS).cast("long")
     return (
-        balanced_join(offered, materialize(asked.distinct()), "signature", spread_by="correction")
+        balanced_join(offered, asked.distinct(), "signature", spread_by="correction")
         .withColumn("distance", distance)
         .where(F.col("distance") >= 0)
         .groupBy("term")
@@ -78,7 +79,8 @@ def nearest_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def correct_spelling(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(term, n_requests, correction, distance)`` for every searched term that ``vocabulary`` lacks."""
-    vocabulary = materialize(vocabulary.repartition(requests.sparkSession.sparkContext.defaultParallelism, "term"))
+    # Each term turns into dozens of signatures, so keep Spark from packing the small vocabulary into few tasks.
+    vocabulary = materialize(vocabulary.repartition(shuffle_width(requests.sparkSession), "term"))
     unknown = materialize(
         requests.select("request_id", "query_text")
         .distinct()

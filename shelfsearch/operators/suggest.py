@@ -27,7 +27,7 @@ def _key_lengths(word: str) -> Column:
 def completions(stems: DataFrame, candidates: DataFrame, value: str, weight: str, k: int = SUGGESTIONS) -> DataFrame:
     """``(stem, rank, value, weight)``: per non-empty ``stem``, the ``k`` heaviest values that start with it."""
     key = F.left("stem", F.array_max(_key_lengths("stem")))
-    wanted = materialize(stems.select("stem").where(F.col("stem") != "").distinct().withColumn("key", key))
+    wanted = stems.select("stem").where(F.col("stem") != "").distinct().withColumn("key", key)
     offered = candidates.withColumn("length", F.explode(_key_lengths(value))).select(
         value, weight, F.left(value, "length").alias("key")
     )
@@ -36,8 +36,8 @@ def completions(stems: DataFrame, candidates: DataFrame, value: str, weight: str
 
 
 def _complete_prefixes(typed: DataFrame, stem: Column, candidates: DataFrame, value: str, weight: str) -> DataFrame:
-    prefixes = typed.select("prefix").distinct().withColumn("stem", stem)
-    best = materialize(completions(prefixes, candidates, value, weight))
+    prefixes = materialize(typed.select("prefix").distinct().withColumn("stem", stem))
+    best = completions(prefixes, candidates, value, weight)
     return balanced_join(prefixes, best, "stem", spread_by="prefix").select("prefix", "rank", value, weight)
 
 

@@ -1,13 +1,17 @@
 """Graph algorithms over edge tables ``(source, target)``, as joins and aggregations.
 
-Every iteration ends in a scratch table, so plans stay short and a lost executor costs one iteration at most.
+Every iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration at most.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.plans.joins import balanced_join
-from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.joins import balanced_join, broadcast_if_small
+from shelfsearch.plans.scratch import materialize, materialize_with, size_of
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -19,16 +23,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     n_nodes = max(1, nodes.count())
     edges = materialize(edges)
-    outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     flows = materialize(
         balanced_join(edges, outgoing, "source", spread_by="target").select(
             F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
         )
     )
-    received, total = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 0.0
-    rank = F.coalesce("received", F.lit(0.0)) + 1 / n_nodes
+    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    rank = F.lit(1 / n_nodes)
     for _ in range(iterations):
-        passed_on = flows.join(received, "node", "left").groupBy(F.col("target").alias("node"))
+        passed_on = flows.join(broadcast_if_small(received), "node", "left").groupBy(F.col("target").alias("node"))
         received, total = materialize_with(
             passed_on.agg(F.sum(rank * F.col("share")).alias("received")), F.sum("received")
         )
@@ -36,33 +40,62 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return nodes.join(received, "node", "left").select("node", rank.alias("rank"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of an edge, the component being named after one of its nodes.
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+    """``(node, component)`` for every string node of an edge, the component being named after one of its nodes.
 
-    Each step merges every node into its neighbour with the lowest hash, which shrinks the graph by a constant
-    factor on average whatever its shape (randomised contraction; Bögeholz, Brand and Todor, 2020). Even a
-    chain takes only logarithmically many steps, and no node's neighbours are ever gathered in one place.
+    Each step gives the nodes random lots, merges every node into the one with the lowest lot that it is known
+    to be connected with, and goes on with the edges between the merged nodes. That shrinks the graph by a
+    constant factor on average (randomised contraction; Bögeholz, Brand and Todor, 2020), so even a chain takes
+    only logarithmically many steps. No task holds more than about ``chunk_edges`` edges, however many a node has.
     """
     steps = []
-    edges, n_edges = materialize(edges.select("source", "target")), None
-    while n_edges != 0:
-        ends = [F.struct(F.xxhash64(F.lit(len(steps)), end).alias("lot"), F.col(end).alias("node")) for end in edges.columns]
+    edges = materialize(edges.select("source", "target"))
+    while not steps or size_of(edges).n_rows:
         merges = materialize(
-            edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("lowest"))
+            _lowest_within_chunks(edges, len(steps), chunk_edges)
             .groupBy("node")
-            .agg(F.min("lowest")["node"].alias("component"))
+            .agg(F.min(F.struct("lot", "lowest"))["lowest"].alias("component"))
         )
         steps.append(merges)
-        contracted = (
-            edges.join(merges.toDF("source", "left"), "source")
-            .join(merges.toDF("target", "right"), "target")
+        edges = materialize(
+            edges.join(broadcast_if_small(merges).toDF("source", "left"), "source")
+            .join(broadcast_if_small(merges).toDF("target", "right"), "target")
             .where(F.col("left") != F.col("right"))
             .select(F.least("left", "right").alias("source"), F.greatest("left", "right").alias("target"))
+            .distinct()
         )
-        edges, n_edges = materialize_with(contracted.distinct(), F.count("*"))
 
     labels = steps.pop()
     for merges in reversed(steps):
-        joined = merges.join(labels.toDF("component", "final"), "component", "left")
+        joined = merges.join(broadcast_if_small(labels).toDF("component", "final"), "component", "left")
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
+
+
+def _lowest_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """``(node, lowest, lot)``: per chunk of edges, the node with the lowest lot that the chunk connects each to."""
+
+    def label(chunk: list[pd.DataFrame]) -> pd.DataFrame:
+        pairs = pd.concat(chunk)
+        ends = pd.concat(pairs[[end, f"{end}_lot"]].set_axis(["node", "lot"], axis=1) for end in ("source", "target"))
+        nodes = ends.drop_duplicates("node").sort_values(["lot", "node"])
+        numbered = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
+        root = np.arange(len(nodes))
+        while np.ptp(roots := root[numbered], axis=0).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return nodes.iloc[root].rename(columns={"node": "lowest"}).assign(node=nodes["node"].to_numpy())
+
+    def label_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield label(chunk)
+                chunk = []
+        if chunk:
+            yield label(chunk)
+
+    drawn = edges.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    return drawn.mapInPandas(label_chunks, "node string, lowest string, lot long")

@@ -3,38 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.plans.scratch import materialize_with
+from shelfsearch.plans.scratch import materialize, materialize_with
 from shelfsearch.plans.sizing import fits_broadcast, shuffle_width
 
+# Shares reach tasks by hash, so they must be well under a task's worth for the tasks to come out even.
+_SHARES_PER_TASK = 4
 
-def balanced_join(rows: DataFrame, other: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join by broadcasting ``other`` if it is measured to be small, and by ``salted_join`` if not."""
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), on, how)
-    return salted_join(rows, other, on, spread_by, how)
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` materialized, and marked for broadcasting if they are measured to be small.
+
+    This is for joins whose keys are unique or nearly so. Large sides are shuffled as usual.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, other: DataFrame, on: str | list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join so that no key gives one task more than its fair share of the output.
 
-    The ``rows`` of a hot key are dealt out by the hash of ``spread_by``, and the key's rows of ``other`` are
-    copied to each share. Adaptive execution alone does not do this: it judges skew by a task's input and so
-    misses keys that multiply. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``other`` is materialized and measured. If it is small it is broadcast. If not, the ``rows`` of each hot key
+    are dealt out by the hash of ``spread_by``, and the key's rows of ``other`` are copied to each share.
+    Adaptive execution alone does not do this: it judges skew by a task's input, and so misses keys that
+    multiply. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = F.broadcast(_hot_keys(rows, other, on))
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
-    copied = other.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [on, "_salt"], how).drop("_salt")
-
+    keys = [on] if isinstance(on, str) else on
+    other = materialize(other)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), keys, how)
 
-def _hot_keys(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
-    """The keys whose work would fill more than one task. There are fewer of them than there are tasks."""
-    row_counts = rows.groupBy(on).agg(F.count("*").alias("n_rows"))
-    other_counts = other.groupBy(on).agg(F.count("*").alias("n_other"))
+    hot = F.broadcast(_hot_keys(rows, other, keys))
+    shares = F.coalesce("_shares", F.lit(1))
+    # Rows with a null key match nothing, so any task may take them.
+    lacks_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(lacks_key, F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), shares))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    copied = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more than one share of the work. There are fewer of them than there are shares."""
+    row_counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    other_counts = other.groupBy(*keys).agg(F.count("*").alias("n_other"))
     work = F.col("n_rows").cast("double") * F.coalesce("n_other", F.lit(1))
-    load = row_counts.join(other_counts, on, "left").select(on, "n_rows", work.alias("work"))
+    load = row_counts.join(other_counts, keys, "left").select(*keys, "n_rows", work.alias("work"))
     load, total = materialize_with(load, F.sum("work"))
-    fair_share = max(1.0, total / shuffle_width(rows.sparkSession))
+    fair_share = max(1.0, total / (_SHARES_PER_TASK * shuffle_width(rows.sparkSession)))
     shares = F.least(F.ceil(F.col("work") / fair_share), "n_rows")
-    return load.where(F.col("work") > fair_share).select(on, shares.alias("_shares"))
+    return load.where(F.col("work") > fair_share).select(*keys, shares.alias("_shares"))

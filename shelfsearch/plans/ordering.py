@@ -20,7 +20,8 @@ def top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) ->
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into numbered slices of about equal size, which may split a group."""
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    # Finding the cuts reads the rows once more.
+    return materialize(rows).repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def running_sums(
@@ -41,11 +42,12 @@ def running_sums(
     shifts = (
         local.groupBy(*part)
         .agg(*(F.max(name).alias(name) for name in values))
-        .select(*part, F.when(F.count("*").over(earlier) > 0, shift).alias("_shift"))
+        .select(F.struct(*part).alias("_part"), F.when(F.count("*").over(earlier) > 0, shift).alias("_shift"))
         .where(F.col("_shift").isNotNull())
     )
-    shifted = {name: F.col(name) + F.coalesce(F.col("_shift")[name], F.lit(0)) for name in values}
-    return local.join(F.broadcast(shifts), part, "left").withColumns(shifted).drop("_slice", "_shift")
+    shifted = ((F.col(name) + F.coalesce(F.col("_shift")[name], F.lit(0))).alias(name) for name in values)
+    joined = local.withColumn("_part", F.struct(*part)).join(F.broadcast(shifts), "_part", "left")
+    return joined.select(*rows.columns, *shifted)
 
 
 def ordered_lists(rows: DataFrame, group: str, order: str, item: Column, separator: str) -> DataFrame:
@@ -64,4 +66,4 @@ def ordered_lists(rows: DataFrame, group: str, order: str, item: Column, separat
         )
 
     singles = _sliced(rows, [group, order]).withColumns({"n_items": F.lit(1), "items": item})
-    return concatenated(concatenated(singles.repartition(group, "_slice"), group, "_slice"), group).drop(order)
+    return concatenated(concatenated(singles, group, "_slice"), group).drop(order)

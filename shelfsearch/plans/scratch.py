@@ -1,62 +1,89 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsearch.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_BYTES_PER_VALUE = 16
+
+
+class Size(NamedTuple):
+    """A count of rows, and the memory that they take uncompressed."""
+
+    n_rows: int
+    n_bytes: int
+
+
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsearch-"))
+    if context.getCheckpointDir() is None:
+        named = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfsearch-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the application, or the enclosing ``scratch_scope``, ends."""
+    """A new shared folder that lasts until the application ends."""
     folder = OwnFolder(spark, _shared_root(spark), label)
     folder.remove_at_exit()
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
     return folder.location
 
 
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block on leaving it, so that long-running jobs stay lean."""
-    folders: list[OwnFolder] = []
-    token = _scope.set(folders)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and tells Spark their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """``checkpoint`` the rows and measure them on the way, unless that has been done."""
+    return rows if rows in _sizes else materialize_with(rows, F.count("*"))[0]
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | float]:
     """``materialize``, and one numeric aggregate of the rows taken in the same pass (0 if it is null)."""
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
-    table = materialize(rows.observe(observation, aggregate.alias("value")))
-    return table, observation.get["value"] or 0
+    measures = F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes"), aggregate.alias("value")
+    table = checkpoint(rows.observe(observation, *measures))
+    n_rows, n_bytes, value = (measure or 0 for measure in observation.get.values())
+    _sizes[table] = Size(n_rows, n_bytes)
+    return table, value
+
+
+def size_of(materialized: DataFrame) -> Size:
+    """The measured size of a result of ``materialize``."""
+    return _sizes[materialized]
+
+
+def _bytes_of(value: str, kind: T.DataType) -> str:
+    """SQL for the memory that the expression ``value`` takes."""
+    parts = []
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        parts = [f"coalesce(octet_length({value}), 0)"]
+    elif isinstance(kind, T.StructType):
+        parts = [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, T.MapType):
+        halves = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        parts = [_bytes_of(f"{half}({value})", T.ArrayType(element)) for half, element in halves.items()]
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        parts = [f"coalesce(8L * array_size({value}), 0)"]
+    elif isinstance(kind, T.ArrayType):
+        parts = [f"coalesce(aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)}), 0)"]
+    elif not isinstance(kind, T.AtomicType):
+        raise TypeError(f"Cannot measure values of type {kind.simpleString()}.")
+    return " + ".join([f"{_BYTES_PER_VALUE}L", *parts])

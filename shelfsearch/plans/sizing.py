@@ -2,14 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfsearch.plans.scratch import size_of
 
 BROADCAST_BYTES = 64 * 2**20
 FULL_TASK_BYTES = 128 * 2**20
 SMALLEST_TASK_BYTES = 256 * 2**10
-_SLOT_BYTES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -37,30 +36,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(pieces, key) if pieces > 1 else rows
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    slot = F.lit(_SLOT_BYTES).cast("long")
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return slot + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, T.ArrayType):
-        total = F.aggregate(value, slot, lambda so_far, item: so_far + _value_bytes(item, kind.elementType))
-        return F.coalesce(total, slot)
-    if isinstance(kind, T.AtomicType):
-        return slot
-    raise TypeError(f"Cannot measure values of type {kind.simpleString()}.")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are measured to be small enough to send to every executor.
+def fits_broadcast(materialized: DataFrame) -> bool:
+    """Whether materialized rows were measured to be small enough to send to every executor.
 
-    File sizes only serve to rule large tables out, because a well-compressed file can expand a thousandfold.
-    Measuring evaluates ``rows``, so materialize them first if they are costly. Turning Spark's automatic
-    broadcasts off turns these off too.
+    File sizes would not do, because a well-compressed file can expand a thousandfold. Turning Spark's
+    automatic broadcasts off turns these off too.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    if estimated_bytes(rows) > BROADCAST_BYTES:
-        return False
-    size = rows.agg(F.sum(_value_bytes(F.struct(*rows.columns), rows.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    is_allowed = not materialized.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and size_of(materialized).n_bytes <= BROADCAST_BYTES

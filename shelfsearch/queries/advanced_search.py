@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions.numbers import in_millionths
 from shelfsearch.operators import matching, positional, relevance, snippets
-from shelfsearch.operators.indexing import positional_postings
+from shelfsearch.operators.indexing import unindexed_positions
 from shelfsearch.operators.scoring import top_results
 from shelfsearch.operators.search import facets
 from shelfsearch.plans.scratch import materialize
 from shelfsearch.queries import sql
-from shelfsearch.queries.inputs import book_postings, book_vocabulary, saved_queries, saved_scores, saved_terms
+from shelfsearch.queries.inputs import (
+    book_postings,
+    book_vocabulary,
+    saved_queries,
+    saved_scores,
+    saved_terms,
+    searched_postings,
+)
 from shelfsearch.sources.tables import read_books, read_table
 
 
 def search_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 100 books that hold every word of the query."""
-    return top_results(matching.all_terms_scores(book_postings(spark, data_dir), saved_queries(spark, data_dir)))
+    return top_results(matching.all_terms_scores(searched_postings(spark, data_dir), saved_queries(spark, data_dir)))
 
 
 ALL_TERMS_SEARCH_SQL = f"""
@@ -31,7 +38,7 @@ FROM ranked WHERE rank <= 100"""
 
 def search_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 100 books when ``+word`` is required, ``-word`` forbidden and any other word optional."""
-    return top_results(matching.boolean_scores(book_postings(spark, data_dir), saved_queries(spark, data_dir)))
+    return top_results(matching.boolean_scores(searched_postings(spark, data_dir), saved_queries(spark, data_dir)))
 
 
 BOOLEAN_SEARCH_SQL = f"""
@@ -52,7 +59,7 @@ FROM ranked WHERE rank <= 100"""
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 books in which each query occurs most often as an exact phrase."""
-    postings = positional_postings(read_books(spark, data_dir))
+    postings = unindexed_positions(read_books(spark, data_dir))
     return top_results(positional.phrase_scores(postings, saved_queries(spark, data_dir)))
 
 
@@ -69,7 +76,7 @@ FROM ranked WHERE rank <= 100"""
 
 def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 books in which all the words of each query stand closest together."""
-    postings = positional_postings(read_books(spark, data_dir))
+    postings = unindexed_positions(read_books(spark, data_dir))
     return top_results(positional.proximity_spans(postings, saved_queries(spark, data_dir)), by=-F.col("span"))
 
 
@@ -89,7 +96,7 @@ FROM shortest QUALIFY rank <= 100"""
 
 def search_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 100 books when ``*`` in a query stands for any part of a word."""
-    postings, vocabulary = book_postings(spark, data_dir), book_vocabulary(spark, data_dir)
+    postings, vocabulary = searched_postings(spark, data_dir), book_vocabulary(spark, data_dir)
     return top_results(matching.wildcard_scores(postings, vocabulary, saved_queries(spark, data_dir)))
 
 
@@ -105,7 +112,7 @@ FROM ranked WHERE rank <= 100"""
 
 def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 100 books by BM25. Scores that agree to six decimals are tied."""
-    scores = relevance.bm25_scores(book_postings(spark, data_dir), saved_terms(spark, data_dir))
+    scores = relevance.bm25_scores(materialize(book_postings(spark, data_dir)), saved_terms(spark, data_dir))
     return top_results(scores, by=in_millionths(F.col("score")))
 
 
@@ -124,7 +131,7 @@ FROM scores QUALIFY rank <= 100"""
 
 def best_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each query's three best books, the line that covers most of the query, with the matches marked."""
-    best = materialize(top_results(saved_scores(spark, data_dir), snippets.QUOTED_HITS))
+    best = top_results(saved_scores(spark, data_dir), snippets.QUOTED_HITS)
     return snippets.best_snippets(best, saved_terms(spark, data_dir), read_books(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.operators import corpus_stats, indexing, positional, relevance
-from shelfsearch.plans.scratch import scratch_folder
+from shelfsearch.plans.scratch import materialize, scratch_folder
 from shelfsearch.queries import sql
 from shelfsearch.queries.inputs import book_postings
 from shelfsearch.sources.keyed import without_layout
@@ -134,7 +134,7 @@ FROM grouped GROUP BY group_kind, group_value"""
 
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most telling terms of each book by TF-IDF, to show beside its title."""
-    return relevance.document_keywords(book_postings(spark, data_dir))
+    return relevance.document_keywords(materialize(book_postings(spark, data_dir)))
 
 
 DOCUMENT_KEYWORDS_SQL = f"""

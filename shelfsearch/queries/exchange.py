@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.operators.corpus_stats import audit_postings
-from shelfsearch.operators.indexing import index_of
+from shelfsearch.operators.indexing import index_of, unindexed
 from shelfsearch.operators.scoring import score_documents, top_results
 from shelfsearch.operators.search import batch_search
 from shelfsearch.plans.scratch import scratch_folder
@@ -71,7 +71,7 @@ WHERE i.tf IS DISTINCT FROM c.tf AND doc IN (SELECT doc FROM indexed INTERSECT S
 def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON result document per saved query, also without hits, and return the written documents."""
     path, queries = f"{scratch_folder(spark, 'export')}/results", saved_queries(spark, data_dir)
-    result_json.write_result_documents(batch_search(index_of(read_books(spark, data_dir)), queries), queries, path)
+    result_json.write_result_documents(batch_search(unindexed(read_books(spark, data_dir)), queries), queries, path)
     n_results = F.json_array_length(F.get_json_object("body", f"$.{result_json.RESULTS}")).cast("long")
     return result_json.read_result_documents(spark, path).select("query_id", n_results.alias("n_results"), "body")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsearch.operators.indexing import term_frequency, term_occurrences
+from shelfsearch.operators.indexing import term_frequency, term_occurrences, unindexed
 from shelfsearch.operators.scoring import query_terms, score_documents
 from shelfsearch.plans.scratch import scratch_folder
 from shelfsearch.sources.tables import read_books, read_table
@@ -14,6 +14,11 @@ def book_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_frequency(read_books(spark, data_dir))
 
 
+def searched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``book_postings`` for jobs that need only those of some terms."""
+    return unindexed(read_books(spark, data_dir)).postings
+
+
 def book_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(term, cf)`` over the books."""
     return term_occurrences(read_books(spark, data_dir))
@@ -38,7 +43,7 @@ def saved_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(query_id, doc, score)`` for every hit of every standing query among the books."""
-    return score_documents(book_postings(spark, data_dir), saved_terms(spark, data_dir))
+    return score_documents(searched_postings(spark, data_dir), saved_terms(spark, data_dir))
 
 
 def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:

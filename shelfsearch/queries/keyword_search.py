@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.operators import requests, scoring, snippets
 from shelfsearch.operators import search as searching
-from shelfsearch.operators.indexing import index_of
+from shelfsearch.operators.indexing import unindexed
 from shelfsearch.plans.scratch import materialize, scratch_folder
 from shelfsearch.plans.sizing import spread
 from shelfsearch.queries import inputs, sql
@@ -48,7 +48,7 @@ SELECT rank, doc, score, {sql.SCORE_TEXT} AS score_text, context FROM pages"""
 def search_without_index(spark: SparkSession, data_dir: str, query: str = DOCUMENT_QUERY) -> DataFrame:
     """``search`` straight over the texts of the ``documents`` table, which has no stored index."""
     docs = read_table(spark, data_dir, "documents").withColumn("doc", F.format_string("doc_%08d.txt", "doc_id"))
-    return searching.search(index_of(spread(docs, "doc")), query).page.drop("score_text")
+    return searching.search(unindexed(spread(docs, "doc")), query).page.drop("score_text")
 
 
 DOCUMENT_SEARCH_SQL = f"""
@@ -65,7 +65,7 @@ def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of ``batch_search`` straight from the texts: ranks 1 to 3 with their line, the rest with ''."""
-    return searching.batch_search(index_of(read_books(spark, data_dir)), inputs.saved_queries(spark, data_dir))
+    return searching.batch_search(unindexed(read_books(spark, data_dir)), inputs.saved_queries(spark, data_dir))
 
 
 SAVED_PAGES_SQL = f"WITH {sql.SAVED_SEARCH}, {sql.PAGES} FROM pages"
@@ -73,8 +73,9 @@ SAVED_PAGES_SQL = f"WITH {sql.SAVED_SEARCH}, {sql.PAGES} FROM pages"
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer and store every logged request in its own match mode; returns each one's hit count and best hit."""
-    index = inputs.book_store(spark, data_dir).open()
-    return requests.answer_requests(index, inputs.search_requests(spark, data_dir), scratch_folder(spark, "answers"))
+    index, path = inputs.book_store(spark, data_dir).open(), scratch_folder(spark, "answers")
+    requests.answer_requests(index, inputs.search_requests(spark, data_dir), path)
+    return requests.read_summaries(spark, path)
 
 
 REQUEST_ANSWERS_SQL = f"""
@@ -86,7 +87,7 @@ FROM asked LEFT JOIN counts USING (query_id) LEFT JOIN (FROM pages WHERE rank =
 
 def compare_match_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged query text, how far the normalized and the verbatim search disagree."""
-    postings = inputs.book_postings(spark, data_dir)
+    postings = inputs.searched_postings(spark, data_dir)
     return requests.compare_match_modes(postings, inputs.search_requests(spark, data_dir))
 
 
@@ -127,7 +128,7 @@ QUERY_TERMS_SQL = f"WITH {sql.SAVED_QUERIES}, {sql.QTERMS} FROM qterms"
 
 def match_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each term of each saved query contributes to each book's score."""
-    matches = scoring.match_postings(inputs.book_postings(spark, data_dir), inputs.saved_terms(spark, data_dir))
+    matches = scoring.match_postings(inputs.searched_postings(spark, data_dir), inputs.saved_terms(spark, data_dir))
     return matches.select("query_id", "term_no", "term", "doc", "tf")
 
 
@@ -181,7 +182,7 @@ FROM saved_queries LEFT JOIN scores USING (query_id) GROUP BY query_id"""
 
 def fetch_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text of the three best books for each saved query."""
-    best = materialize(scoring.top_results(inputs.saved_scores(spark, data_dir), snippets.QUOTED_HITS))
+    best = scoring.top_results(inputs.saved_scores(spark, data_dir), snippets.QUOTED_HITS)
     return snippets.fetch_top_documents(best, read_table(spark, data_dir, "books"))
 
 

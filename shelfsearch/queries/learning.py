@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.models import latent, neighbours, ranking, shelves, topics
-from shelfsearch.operators.indexing import index_of
+from shelfsearch.operators.indexing import unindexed
 from shelfsearch.operators.relevance import graded_pairs
 from shelfsearch.plans.scratch import materialize, scratch_folder
 from shelfsearch.queries.inputs import book_postings, saved_queries
@@ -21,7 +21,7 @@ def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 books nearest in meaning to each saved query, also those that share no word with it."""
-    return latent.semantic_search(index_of(read_books(spark, data_dir)), saved_queries(spark, data_dir))
+    return latent.semantic_search(unindexed(read_books(spark, data_dir)), saved_queries(spark, data_dir))
 
 
 def learn_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a ranking model, and return its ``relevance`` for the judged books of held-out queries."""
     queries, judgments = saved_queries(spark, data_dir), read_table(spark, data_dir, "judgments")
     grades = graded_pairs(judgments, queries, read_table(spark, data_dir, "books"))
-    featured = materialize(ranking.ranking_features(grades, book_postings(spark, data_dir), queries))
+    postings = materialize(book_postings(spark, data_dir))
+    featured = materialize(ranking.ranking_features(grades, postings, queries))
     held_out = F.col("query_id") % HOLD_OUT_EVERY == 0
     model = f"{scratch_folder(spark, 'model')}/ranker"
     ranking.train_ranker(featured.where(~held_out), model)

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many generated classes; keeping them saves compiling and warming them again.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Delete a checkpoint once no DataFrame refers to it, so that long-running streams leave none behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

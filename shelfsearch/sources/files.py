@@ -60,7 +60,6 @@ class OwnFolder(SharedPath):
         self._fs.mkdirs(self._path)
 
     def remove(self) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

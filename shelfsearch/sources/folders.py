@@ -8,6 +8,11 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsearch.functions import text
+
+_ARCHIVE_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def _literal(path: str) -> str:
     """Keep Spark from reading brackets and stars in a name as a pattern."""
@@ -19,9 +24,20 @@ def _file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def split_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc, line)`` by Spark's text reader: many tasks share a large file, and archives are unpacked."""
+    lines = spark.read.text(_literal(path))
+    return lines.select(_file_name().alias("doc"), F.make_valid_utf8("value").alias("line"))
+
+
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc, line)`` for each line of a folder's files, or of one file. Many tasks share a large file."""
-    return spark.read.text(_literal(path)).select(_file_name().alias("doc"), F.make_valid_utf8("value").alias("line"))
+    """``(doc, line)`` for each line of a folder's files, or of one file, without a leading byte order mark."""
+    # A book is plain text whatever it is called, so those that the text reader would unpack are read whole.
+    named_like_archive = F.col("doc").rlike(_ARCHIVE_SUFFIX)
+    misnamed = scan_documents(spark, path).where(named_like_archive & (F.col("text") != _BYTE_ORDER_MARK))
+    content = F.regexp_replace("text", rf"\A{_BYTE_ORDER_MARK}|({text.LINE_END})\z", "")
+    whole_lines = misnamed.select("doc", F.explode(text.lines(content)))
+    return split_files(spark, path).where(~named_like_archive).union(whole_lines)
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfsearch.functions import text
 from shelfsearch.functions.numbers import COUNT_PATTERN, parse_count
 from shelfsearch.operators.indexing import Index, posting_lists
-from shelfsearch.sources.folders import scan_lines
+from shelfsearch.sources.folders import split_files
 
 # The two layouts of a count line. The groups are the name or URI, the possibly empty term and the count.
 TABBED_COUNT_LINE = rf"\A(\S+) (\S*)\t({COUNT_PATTERN})\z"
@@ -31,7 +31,7 @@ class ParsedLines(NamedTuple):
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(source_file, line)`` for the text files at ``path``."""
-    return scan_lines(spark, path).withColumnRenamed("doc", "source_file")
+    return split_files(spark, path).withColumnRenamed("doc", "source_file")
 
 
 def _not_blank(lines: DataFrame) -> DataFrame:

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.plans.joins import balanced_join
+from shelfsearch.plans.scratch import materialize, size_of
 from shelfsearch.plans.sizing import piece_count
 
 MAX_BUCKETS = 4096
 MAX_LITERAL_KEYS = 1000
+MAX_LITERAL_BYTES = 2**20
 ROWS_PER_PAGE = 2000
 LAYOUT_COLUMNS = ("_buckets", "_bucket")
 LAYOUT_SCHEMA = "_buckets int, _bucket int"
 
+# Hashing buckets into as many partitions would give some tasks three and others none. Spark drops the empty ones.
+_PARTITIONS_PER_BUCKET = 7
+
 
 def write_keyed(rows: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
     """Write ``rows`` for lookup by the string column ``key``, replacing earlier output.
@@ -29,7 +34,7 @@ def write_keyed(rows: DataFrame, path: str, key: str, buckets: int | None = None
     buckets = buckets or min(piece_count(rows), MAX_BUCKETS)
     (
         rows.withColumn("_bucket", (F.crc32(F.col(key).cast("binary")) % buckets).cast("int"))
-        .hint("rebalance", "_bucket")
+        .hint("rebalance", _PARTITIONS_PER_BUCKET * buckets, "_bucket")
         .withColumn("_buckets", F.lit(buckets))
         .sortWithinPartitions(*LAYOUT_COLUMNS, key)
         .write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
@@ -42,6 +47,11 @@ def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {LAYOUT_SCHEMA}").parquet(path)
 
 
+def is_keyed(table: DataFrame) -> bool:
+    """Whether a lookup in ``table`` can skip buckets."""
+    return set(LAYOUT_COLUMNS) <= set(table.columns)
+
+
 def without_layout(table: DataFrame) -> DataFrame:
     """``table`` with its own columns only."""
     return table.drop(*LAYOUT_COLUMNS)
@@ -52,7 +62,7 @@ def lookup(table: DataFrame, key: str, wanted: Iterable[str]) -> DataFrame:
     encoded = sorted({value.encode() for value in wanted})
     if not encoded:
         return without_layout(table).limit(0)
-    if LAYOUT_COLUMNS[0] in table.columns:
+    if is_keyed(table):
         buckets = ", ".join(f"{crc32(value)} % _buckets" for value in encoded)
         table = table.where(f"_bucket IN ({buckets})")
     # Hexadecimal literals need no escaping, whatever a visitor typed.
@@ -65,8 +75,7 @@ def lookup_table(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     A few keys become a pruning filter. More would touch most buckets anyway, so they are joined.
     """
-    keys = wanted.select(key).dropna().distinct()
-    few = keys.take(MAX_LITERAL_KEYS + 1)
-    if len(few) <= MAX_LITERAL_KEYS:
-        return lookup(table, key, (row[key] for row in few))
+    keys = materialize(wanted.select(key).dropna().distinct())
+    if size_of(keys).n_rows <= MAX_LITERAL_KEYS and size_of(keys).n_bytes <= MAX_LITERAL_BYTES:
+        return lookup(table, key, (row[key] for row in keys.collect()))
     return balanced_join(without_layout(table), keys, key, spread_by="doc", how="left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.operators.indexing import Index, term_frequency
-from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.scratch import materialize, size_of
 from shelfsearch.plans.sizing import piece_count
 from shelfsearch.sources.folders import scan_documents
 from shelfsearch.sources.keyed import LAYOUT_SCHEMA, lookup_table, write_keyed
@@ -38,9 +38,9 @@ class IndexStore:
             raise MissingIndexError(f"There is no index in {self.folder.root}. Build one first.")
         return commit
 
-    def open(self) -> Index:
-        """The index as it is now. Later additions and removals do not show in it."""
-        return self._read(self.current().batches)
+    def open(self, commit: Commit | None = None) -> Index:
+        """The index as it is now, or as of ``commit``. Later additions and removals do not show in it."""
+        return self._read((commit or self.current()).batches)
 
     def build(self, docs: DataFrame) -> Index:
         """Index ``docs`` in place of whatever the store held."""
@@ -67,11 +67,11 @@ class IndexStore:
         """Upsert ``docs`` by name. Nothing of a replaced text stays searchable."""
         base = self.current()
         docs = materialize(docs.select("doc", "text"))
-        stored = lookup_table(self._read(base.batches).docs, "doc", docs)
+        stored = lookup_table(self.open(base).docs, "doc", docs)
         edition = F.coalesce(F.sha2("text", 256), F.lit("")).alias("edition")
         changed = docs.select("*", edition).join(stored.select("doc", edition), ["doc", "edition"], "left_anti")
-        changed, count = materialize_with(changed, F.count("*"))
-        if count:
+        changed = materialize(changed)
+        if size_of(changed).n_rows:
             self.folder.commit(base, [*base.batches, self.write_batch(base, changed, removed=changed)])
 
     def remove(self, names: DataFrame) -> None:
@@ -80,9 +80,8 @@ class IndexStore:
         They vanish from every later read at once. ``compact`` rewrites the files without them.
         """
         base = self.current()
-        stored = lookup_table(self._read(base.batches).docs, "doc", names).select("doc")
-        stored, count = materialize_with(stored, F.count("*"))
-        if count:
+        stored = self._stored_names(base, names)
+        if size_of(stored).n_rows:
             batch = self.folder.new_batch(base, ["removed"])
             self._write_removed(batch, stored)
             self.folder.commit(base, [*base.batches, batch])
@@ -127,6 +126,9 @@ class IndexStore:
             self._write_removed(batch, removed)
         return batch
 
+    def _stored_names(self, base: Commit, names: DataFrame) -> DataFrame:
+        return materialize(lookup_table(self.open(base).docs, "doc", names).select("doc"))
+
     def _write_removed(self, batch: Batch, names: DataFrame) -> None:
         names.select("doc").distinct().write.parquet(self.folder.path(batch, "removed"))
 
@@ -135,9 +137,8 @@ class IndexStore:
         return self._read(self.folder.commit(base, [self.write_batch(base, docs, postings)]).batches)
 
     def _append(self, base: Commit, docs: DataFrame, postings: DataFrame | None) -> Index:
-        taken = lookup_table(self._read(base.batches).docs, "doc", docs).select("doc")
-        taken, n_taken = materialize_with(taken, F.count("*"))
-        if n_taken == docs.count():
+        taken = self._stored_names(base, docs)
+        if size_of(taken).n_rows == docs.count():
             return self._read([])
         if postings is not None:
             postings = postings.join(taken, "doc", "left_anti")

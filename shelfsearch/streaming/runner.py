@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfsearch.plans.scratch import scratch_scope
-
 
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
@@ -16,10 +14,5 @@ def start(
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works through what has
     arrived and stops, and the next start with the same ``checkpoint`` carries on from there.
     """
-
-    def handle_in_scope(rows: DataFrame, epoch: int) -> None:
-        with scratch_scope():
-            handle(rows, epoch)
-
-    writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfsearch.operators.indexing import Index, term_frequency, term_totals
 from shelfsearch.operators.scoring import match_postings, query_terms
-from shelfsearch.operators.snippets import first_lines
+from shelfsearch.operators.snippets import cited_lines, first_line_numbers, with_contexts
 from shelfsearch.plans.scratch import materialize
 from shelfsearch.store.index_store import IndexStore
 from shelfsearch.store.uploads import accepted_uploads, first_uploads
@@ -48,13 +48,14 @@ def raise_alerts(
     def update(rows: DataFrame, read: Reader) -> dict[str, DataFrame]:
         accepted = _accepted(rows, docs, read("names"))
         matches = materialize(match_postings(term_frequency(accepted), qterms))
-        alerts = (
+        hits = materialize(
             matches.groupBy("query_id", "doc")
             .agg(F.sum("tf").alias("score"))
-            .join(first_lines(matches, accepted), ["query_id", "doc"])
+            .join(first_line_numbers(matches, accepted), ["query_id", "doc"])
             .join(accepted, "doc")
-            .select("query_id", "upload_id", "doc", "score", "context")
+            .select("query_id", "upload_id", "doc", "score", "line_no")
         )
+        alerts = with_contexts(hits, cited_lines(hits, accepted))
         return {"names": accepted.select("doc"), "alerts": alerts}
 
     return LiveTables(uploads.sparkSession, root, _ALERT_TABLES).start(uploads, update, interval)

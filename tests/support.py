@@ -1,16 +1,49 @@
-"""Helpers for comparing DataFrames with expected rows and with SQL."""
+"""The test session, and helpers for comparing DataFrames with expected rows and with SQL."""
 
 import math
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfsearch.session import get_session
 from shelfsearch.sources.tables import SCHEMAS, table_path
 
 
+def local_session() -> SparkSession:
+    """A session for small inputs. Its time zone is far from UTC so that any dependence on it shows."""
+    spark = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.maxMetadataStringLength": "10000",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

@@ -1,18 +1,19 @@
 """The command line: build an index, add to it and search it. The modes share nothing but the store."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.session import get_session
 from shelfsearch.sources.folders import scan_documents
-from shelfsearch.sources.tables import SCHEMAS
+from shelfsearch.sources.tables import SCHEMAS, stream_table
 from shelfsearch.store.commits import ConcurrentChangeError
 from shelfsearch.store.index_store import IndexStore, MissingIndexError
 from shelfsearch.store.serving import publish_batch, publish_search
 from shelfsearch.store.uploads import add_uploads
+from shelfsearch.streaming.uploads import index_files, index_uploads
 
 
 def _build(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
@@ -45,6 +46,14 @@ def _search(spark: SparkSession, store: IndexStore, args: argparse.Namespace) ->
         publish_search(store, args.query, args.output, normalize=not args.verbatim, scores_path=args.scores)
 
 
+def _watch(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    if args.files:
+        stream = index_files(args.files, store, args.checkpoint, args.interval)
+    else:
+        stream = index_uploads(stream_table(spark, args.uploads, "uploads"), store, args.checkpoint, args.interval)
+    stream.awaitTermination()
+
+
 def _remove(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
     store.remove(spark.read.schema(SCHEMAS["removals"]).parquet(args.names))
 
@@ -59,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfsearch", description=__doc__)
     modes = parser.add_subparsers(dest="mode", required=True)
 
-    def mode(name: str, job, summary: str) -> argparse.ArgumentParser:
+    def mode(name: str, job: Callable[..., None], summary: str) -> argparse.ArgumentParser:
         options = modes.add_parser(name, help=summary, description=summary)
         options.add_argument("--store", required=True, help="folder of the stored index")
         options.set_defaults(job=job)
@@ -84,6 +93,13 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--verbatim", action="store_true", help="take the words exactly as typed")
     search.add_argument("--scores", help="with --query, a folder for all hits as text lines")
 
+    watch = mode("watch", _watch, "Add documents as they arrive in a drop folder.")
+    source = watch.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="drop folder for text files")
+    source.add_argument("--uploads", help="drop folder for Parquet files of uploads")
+    watch.add_argument("--checkpoint", required=True, help="folder in which the stream notes its progress")
+    watch.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
+
     remove = mode("remove", _remove, "Take documents out of the store.")
     remove.add_argument("--names", required=True, help="Parquet table with the column doc")
 

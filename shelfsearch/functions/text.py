@@ -40,6 +40,14 @@ def unfinished_term(typed: Column | str) -> Column:
     return F.element_at(F.split(normalize(typed), WHITE_SPACE), -1)
 
 
+def windows(words: Column | str, width: int) -> Column:
+    """For each element of the array column ``words``, a struct of it and the next ones, ``width`` in all.
+
+    Fields beyond the end of the array are null.
+    """
+    return F.arrays_zip(*(F.slice(words, start, F.size(words)) for start in range(1, width + 1)))
+
+
 def lines(text: Column | str) -> Column:
     """The lines of ``text`` without their ends. Only CRLF, CR and LF end a line."""
     return F.split(text, LINE_END)

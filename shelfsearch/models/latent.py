@@ -95,7 +95,8 @@ def cluster_documents(docs: DataFrame, k: int = 12) -> DataFrame:
     if meanings.isEmpty():
         return meanings.select("doc", F.lit(0).alias("cluster_id"))
     points = meanings.select("doc", array_to_vector(F.col("vector")).alias("features"))
-    means = KMeans(predictionCol="cluster_id", k=k, tol=0.01, seed=SEED)
+    # The row solver, unlike the default, copes with fewer distinct documents than clusters.
+    means = KMeans(predictionCol="cluster_id", k=k, tol=0.01, solver="row", seed=SEED)
     return means.fit(points).transform(points).select("doc", "cluster_id")
 
 

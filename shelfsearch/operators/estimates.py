@@ -58,12 +58,12 @@ def frequent_phrases(docs: DataFrame, length: int = 3, one_in: int = 10_000) ->
     fixed number of hash cells. A frequent phrase makes its cell frequent, and fewer than ``one_in`` cells can
     be, so a second pass need only count the phrases of those cells. The counts come out exact.
     """
-    phrase = F.concat_ws(" ", *(F.get("terms", F.col("offset") + step) for step in range(length)))
+    words = [f"word_{place}" for place in range(length)]
     phrases = (
         docs.select(text.terms("text").alias("terms"))
-        .select("terms", F.posexplode_outer("terms").alias("offset", "term"))
-        .where(F.col("offset") + length <= F.size("terms"))
-        .select(phrase.alias("phrase"))
+        .select(F.inline(text.windows("terms", length)).alias(*words))
+        .where(F.col(words[-1]).isNotNull())
+        .select(F.concat_ws(" ", *words).alias("phrase"))
         .withColumn("cell", F.pmod(F.hash("phrase"), F.lit(CELLS_PER_FREQUENT_PHRASE * one_in)))
     )
     cells, n_phrases = materialize_with(phrases.groupBy("cell").count(), F.sum("count"))

@@ -1,5 +1,6 @@
 """From documents ``(doc, text)`` to tokens, terms and postings ``(term, doc, tf)``."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,45 +61,52 @@ def term_frequency(docs: DataFrame) -> DataFrame:
 
 def counts_per_document(docs: DataFrame, words: Column) -> DataFrame:
     """``(term, doc, tf)`` for each distinct element of a document's array ``words``."""
-    runs = _runs(docs.select("doc", F.sort_array(words).alias("in_order")))
-    return runs.select("term", "doc", F.col("length").cast("long").alias("tf"))
+    starts, ends = F.col("bounds"), F.slice("bounds", 2, F.size("bounds"))
+    runs = F.arrays_zip(F.transform(starts, lambda start: F.get("in_order", start)), starts, ends)
+    return (
+        _in_runs(docs, words, word_of=lambda word: word)
+        .select("doc", F.inline(runs).alias("term", "start", "end"))
+        .where(F.col("end").isNotNull())
+        .select("term", "doc", (F.col("end") - F.col("start")).cast("long").alias("tf"))
+    )
 
 
 def positional_postings(docs: DataFrame) -> DataFrame:
     """``(term, doc, positions)``: where each term stands in a document, ascending and counted from 1."""
-    numbered = F.transform(text.terms("text"), lambda term, offset: F.struct(term.alias("term"), (offset + 1).alias("at")))
-    occurrences = docs.select("doc", F.sort_array(numbered).alias("found"))
-    runs = _runs(occurrences.select("doc", F.col("found.term").alias("in_order"), "found.at"))
-    return runs.select("term", "doc", F.slice("at", "start", "length").alias("positions"))
 
+    def posting(end: Column, run_no: Column) -> Column:
+        start = F.get("bounds", run_no)
+        return F.struct(F.get("in_order", start)["term"], F.slice("in_order", start + 1, end - start)["at"])
 
-def unindexed_positions(docs: DataFrame) -> DataFrame:
-    """``positional_postings`` for searching texts directly, gathering only the terms that a search asks for."""
+    numbered = F.transform(text.terms("text"), lambda term, n: F.struct(term.alias("term"), (n + 1).alias("at")))
+    postings = F.transform(F.slice("bounds", 2, F.size("bounds")), posting)
     return (
-        docs.select("doc", F.posexplode(text.terms("text")).alias("offset", "term"))
-        .groupBy("term", "doc")
-        .agg(F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"))
+        _in_runs(docs, numbered, word_of=lambda occurrence: occurrence["term"])
+        .select("doc", F.inline(postings).alias("term", "positions"))
+        .select("term", "doc", "positions")
     )
 
 
-def _runs(docs: DataFrame) -> DataFrame:
-    """One row per run of equal words in the sorted array ``in_order``, with its ``term``, ``start`` and ``length``.
+def _in_runs(docs: DataFrame, items: Column, word_of: Callable[[Column], Column]) -> DataFrame:
+    """``(doc, in_order, bounds)``: the sorted ``items``, and the offsets at which a run of one word starts or ends.
 
     A document is one row, so its words can be grouped inside that row. This needs no shuffle and no hash table,
     and a common word cannot overload a task.
     """
-    in_order, run_ends = F.col("in_order"), F.col("run_ends")
-    ends = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.size(in_order), F.lit(1))),
-        lambda place: ~F.get(in_order, place - 1).eqNullSafe(F.get(in_order, place)),
-    )
-    before = F.coalesce(F.get(run_ends, F.col("run_no") - 1), F.lit(0))
-    # Spark would infer a filter from an inner explode, and that filter would tokenize the text once per word.
+
+    def is_bound(offset: Column) -> Column:
+        return ~word_of(F.get("in_order", offset - 1)).eqNullSafe(word_of(F.get("in_order", offset)))
+
+    bounds = F.filter(F.sequence(F.lit(0), F.size("in_order")), is_bound)
+    return docs.select("doc", F.sort_array(items).alias("in_order")).withColumn("bounds", bounds)
+
+
+def unindexed_positions(docs: DataFrame) -> DataFrame:
+    """``positional_postings`` for searching texts directly, gathering only the terms that a search asks for."""
     return (
-        docs.withColumn("run_ends", ends)
-        .select("*", F.posexplode_outer(run_ends).alias("run_no", "end"))
-        .where(F.col("end").isNotNull())
-        .withColumns({"term": F.get(in_order, before), "start": before + 1, "length": F.col("end") - before})
+        docs.select("doc", F.posexplode(text.terms("text")).alias("offset", "term"))
+        .groupBy("term", "doc")
+        .agg(F.sort_array(F.collect_list(F.col("offset") + 1)).alias("positions"))
     )
 
 

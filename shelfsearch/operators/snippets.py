@@ -62,11 +62,13 @@ def first_line_numbers(asked: DataFrame, docs: DataFrame) -> DataFrame:
     """``(query_id, doc, line_no)``: the first line with one of the terms in ``(query_id, doc, term)``."""
     asked = materialize(asked.select("query_id", "doc", "term"))
     occurrences = numbered_lines(docs).select("doc", "line_no", F.explode(text.terms("line")).alias("term"))
+    earliest = F.min("line_no").alias("line_no")
     if fits_broadcast(asked):
-        asked = F.broadcast(asked)
-        occurrences = occurrences.join(asked, ["doc", "term"], "left_semi")
-    first_seen = occurrences.groupBy("doc", "term").agg(F.min("line_no").alias("line_no"))
-    return first_seen.join(asked, ["doc", "term"]).groupBy("query_id", "doc").agg(F.min("line_no").alias("line_no"))
+        wanted = occurrences.join(F.broadcast(asked), ["doc", "term"], "left_semi")
+        found = wanted.groupBy("doc", "term").agg(earliest).join(F.broadcast(asked), ["doc", "term"])
+    else:
+        found = balanced_join(asked, occurrences.groupBy("doc", "term").agg(earliest), ["doc", "term"], "query_id")
+    return found.groupBy("query_id", "doc").agg(earliest)
 
 
 def cited_lines(hits: DataFrame, docs: DataFrame) -> DataFrame:

@@ -54,11 +54,11 @@ def suggest_queries(typed: DataFrame, searches: DataFrame) -> DataFrame:
 
 def following_terms(docs: DataFrame, reach: int) -> DataFrame:
     """``(term, next_term)`` for each term occurrence and each of the ``reach`` that follow it in its document."""
+    followers = [f"follower_{step}" for step in range(reach)]
     return (
         docs.select(text.terms("text").alias("terms"))
-        .select("terms", F.posexplode_outer("terms").alias("offset", "term"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(reach))))
-        .select("term", F.get("terms", F.col("offset") + F.col("step")).alias("next_term"))
+        .select(F.inline(text.windows("terms", reach + 1)).alias("term", *followers))
+        .select("term", F.stack(F.lit(reach), *followers).alias("next_term"))
         .where(F.col("next_term").isNotNull())
     )
 

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+import time
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -13,6 +14,7 @@ from shelfsearch.sources.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _BYTES_PER_VALUE = 16
+_OBSERVATION_WAIT_SECONDS = 30
 
 
 class Size(NamedTuple):
@@ -60,11 +62,22 @@ def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int
     observation = Observation()
     measures = F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes"), aggregate.alias("value")
     table = checkpoint(rows.observe(observation, *measures))
-    n_rows, n_bytes, value = (measure or 0 for measure in observation.get.values())
+    measured = observation.get.values() if _arrives(observation) else table.agg(*measures).first()
+    n_rows, n_bytes, value = (measure or 0 for measure in measured)
     _sizes[table] = Size(n_rows, n_bytes)
     return table, value
 
 
+def _arrives(observation: Observation) -> bool:
+    """Wait a while for observed values. They come as an event, and a very busy application may drop events."""
+    result, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if result.isCompleted():
+            return True
+        time.sleep(0.005)
+    return False
+
+
 def size_of(materialized: DataFrame) -> Size:
     """The measured size of a result of ``materialize``."""
     return _sizes[materialized]

@@ -119,11 +119,15 @@ TERM_LOOKUP_SQL = f"WITH {sql.BOOKS}, {sql.POSTINGS} FROM postings WHERE term IN
 
 
 def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered terms of each saved query, repeats included."""
-    return inputs.saved_terms(spark, data_dir)
+    """The numbered terms of each logged request's query, repeats included, under the request's id."""
+    logged = inputs.search_requests(spark, data_dir).select(F.col("request_id").alias("query_id"), "query_text")
+    return scoring.query_terms(logged.distinct())
 
 
-QUERY_TERMS_SQL = f"WITH {sql.SAVED_QUERIES}, {sql.QTERMS} FROM qterms"
+QUERY_TERMS_SQL = f"""
+WITH queries AS (SELECT DISTINCT request_id AS query_id, {sql.terms("query_text")} AS words FROM search_requests),
+{sql.QTERMS}
+FROM qterms"""
 
 
 def match_postings(spark: SparkSession, data_dir: str) -> DataFrame:

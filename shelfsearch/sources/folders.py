@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfsearch.functions import text
 
 _ARCHIVE_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -42,5 +43,13 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     """``(doc, text)`` for each file of a folder, or for one file, with line ends and byte order marks kept."""
-    files = spark.read.format("binaryFile").load(_literal(path))
+    return _as_documents(spark.read.format("binaryFile").load(_literal(path)))
+
+
+def stream_documents(spark: SparkSession, drop_folder: str) -> DataFrame:
+    """``scan_documents`` as a stream of the files that appear in ``drop_folder``."""
+    return _as_documents(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(_literal(drop_folder)))
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
     return files.select(_file_name().alias("doc"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))

@@ -58,12 +58,11 @@ def parse_index_lines(lines: DataFrame) -> ParsedLines:
     checked = _not_blank(lines).withColumn("fields", text.tokens("line")).withColumn("reason", reason)
     entries = (
         checked.where(F.col("reason").isNull())
-        .select(fields, F.explode(F.sequence(F.lit(1), F.size(fields) - 2, F.lit(2))).alias("place"))
-        .select(
-            F.get(fields, 0).alias("term"),
-            F.get(fields, "place").alias("doc"),
-            F.get(fields, F.col("place") + 1).cast("long").alias("tf"),
-        )
+        .select(F.get(fields, 0).alias("term"), F.posexplode(text.windows(fields, 2)).alias("place", "pair"))
+        .where(F.col("place") % 2 == 1)
+        .select("term", "pair.*")
+        .toDF("term", "doc", "tf")
+        .withColumn("tf", F.col("tf").try_cast("long"))
     )
     return ParsedLines(_highest_counts(entries), checked.where(F.col("reason").isNotNull()).drop("fields"))
 

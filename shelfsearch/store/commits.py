@@ -53,16 +53,25 @@ class BatchFolder:
         self.spark = spark
         self.root = root
         self._written: list[OwnFolder] = []
+        self._known_version = 0
 
     def latest(self) -> Commit:
         """The commit in force; version 0 if there has been none."""
-        folder = f"{self.root}/commits"
-        names = [name for name in SharedPath(self.spark, folder).names() if name.endswith(".json")]
-        if not names:
+        # Versions have no gaps, so a galloping search finds the last without listing years of them.
+        step = 1
+        while step:
+            if self._commit_file(self._known_version + step).exists():
+                self._known_version, step = self._known_version + step, step * 2
+            else:
+                step //= 2
+        if not self._known_version:
             return Commit()
-        saved = json.loads(SharedPath(self.spark, f"{folder}/{names[-1]}").read_text())
+        saved = json.loads(self._commit_file(self._known_version).read_text())
         return Commit(saved["version"], [Batch(**batch) for batch in saved["batches"]], saved["epoch"])
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/commits/{version:010d}.json")
+
     def new_batch(self, base: Commit, tables: Sequence[str], level: int = 0) -> Batch:
         """An empty batch for the commit after ``base``. Later commits' batches have greater names."""
         folder = OwnFolder(self.spark, f"{self.root}/batches", f"{base.version + 1:010d}")
@@ -86,7 +95,7 @@ class BatchFolder:
             raise ConcurrentChangeError(f"{self.root} changed while this job ran. Run it again.")
         commit = Commit(base.version + 1, list(batches), base.epoch if epoch is None else epoch)
         body = json.dumps({**commit._asdict(), "batches": [batch._asdict() for batch in batches]})
-        SharedPath(self.spark, f"{self.root}/commits/{commit.version:010d}.json").write_text(body, replace=False)
+        self._commit_file(commit.version).write_text(body, replace=False)
         return commit
 
     def sweep(self) -> None:

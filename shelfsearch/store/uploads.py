@@ -1,5 +1,7 @@
 """Which uploads enter the store, and what is reported about each."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,11 @@ def last_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def accepted_uploads(uploads: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``first_uploads`` whose names are not in ``docs``."""
+def accepted_uploads(uploads: DataFrame, *corpora: DataFrame) -> DataFrame:
+    """Those of ``first_uploads`` whose names are in none of ``corpora``."""
     firsts = first_uploads(uploads)
-    return firsts.join(lookup_table(docs, "doc", firsts), "doc", "left_anti")
+    taken = reduce(DataFrame.union, (lookup_table(docs, "doc", firsts).select("doc") for docs in corpora))
+    return firsts.join(taken, "doc", "left_anti")
 
 
 def upload_statuses(uploads: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """Tables that a stream keeps exact, however late or often its rows arrive.
 
 A watermark would drop late rows, and without one Spark's state store would grow for ever on the executors.
-So what a job must remember is kept in Parquet beside its results. A micro-batch reads only the stretch of
+So what a job must remember is kept in Parquet beside its results. A micro-batch reads only the stretches of
 time that it touches, and writes only its changes; all its tables commit together with its number, which makes
 a replay after a restart harmless.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfsearch.functions.times import micros
+from shelfsearch.functions.times import micros, utc_day
 from shelfsearch.plans.scratch import materialize
 from shelfsearch.store.commits import Batch, BatchFolder, Commit
 from shelfsearch.streaming import runner
 
 Reader = Callable[[str], DataFrame]
+Update = Callable[[DataFrame, Reader], Mapping[str, DataFrame]]
+
+# Spark's default encoding of timestamps in Parquet has no statistics, so no filter on time could skip a file.
+_TIMESTAMPS_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 class Table(NamedTuple):
@@ -51,19 +57,28 @@ class LiveTables:
         if not base.version:
             self._folder.commit(base, [self._write(base, rows)])
 
-    def start(
-        self, stream: DataFrame, update: Callable[[DataFrame, Reader], Mapping[str, DataFrame]], interval: str | None
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, update: Update, interval: str | None) -> StreamingQuery:
         """Run ``update(rows, read)`` on each micro-batch and apply the changes that it returns per table."""
+        # The stream works in its own copy of the session, which keeps this setting from other jobs.
+        in_stream: LiveTables | None = None
 
         def handle(rows: DataFrame, epoch: int) -> None:
-            base = self._folder.latest()
-            if epoch > base.epoch:
-                changes = update(rows, lambda name: self._settled(base.batches, name))
-                self._merge_recent(self._folder.commit(base, [*base.batches, self._write(base, changes)], epoch))
+            nonlocal in_stream
+            if in_stream is None:
+                rows.sparkSession.conf.set(*_TIMESTAMPS_WITH_STATISTICS)
+                in_stream = LiveTables(rows.sparkSession, self._folder.root, self._tables)
+            in_stream._apply(update, rows, epoch)
 
         return runner.start(stream, handle, f"{self._folder.root}/checkpoint", interval)
 
+    def _apply(self, update: Update, rows: DataFrame, epoch: int) -> None:
+        base = self._folder.latest()
+        if epoch < base.epoch:
+            raise RuntimeError(f"The checkpoint in {self._folder.root} is older than the tables beside it.")
+        if epoch > base.epoch:
+            changes = update(rows, lambda name: self._settled(base.batches, name))
+            self._merge_recent(self._folder.commit(base, [*base.batches, self._write(base, changes)], epoch))
+
     def _settled(self, batches: Sequence[Batch], name: str) -> DataFrame:
         table = self._tables[name]
         return table.settle(self._folder.read(batches, name, table.schema))
@@ -93,28 +108,31 @@ def signed(inserted: DataFrame, withdrawn: DataFrame) -> DataFrame:
     return inserted.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
 
-class Period(NamedTuple):
-    """The stretch of event time that a micro-batch touches, in microseconds. Both ends are None if it is empty."""
-
-    first: int | None
-    last: int | None
+class TouchedTimes:
+    """The stretches of event time in which a micro-batch has rows. A very late row adds only its own day."""
 
-    @classmethod
-    def of(cls, rows: DataFrame, at: str) -> "Period":
-        return cls(*rows.agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at))).first())
+    def __init__(self, rows: DataFrame, at: str):
+        days = rows.groupBy(F.unix_date(utc_day(at))).agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at)))
+        self._stretches: list[tuple[int, int]] = []
+        previous_day = None
+        for day, first, last in sorted(days.collect()):
+            start = self._stretches.pop()[0] if previous_day == day - 1 else first
+            self._stretches.append((start, last))
+            previous_day = day
 
     def select(self, stored: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta()) -> DataFrame:
-        """The ``stored`` rows whose time, or span from ``start`` to ``end``, comes within ``margin`` of the period."""
-        if self.first is None:
-            return stored.limit(0)
-        earliest = F.timestamp_micros(F.lit(self.first - micros(margin)))
-        latest = F.timestamp_micros(F.lit(self.last + micros(margin)))
-        return stored.where((F.col(end or start) >= earliest) & (F.col(start) <= latest))
+        """The ``stored`` rows whose time, or span from ``start`` to ``end``, comes within ``margin`` of a stretch."""
+        near = (
+            (F.col(end or start) >= F.timestamp_micros(F.lit(first - micros(margin))))
+            & (F.col(start) <= F.timestamp_micros(F.lit(last + micros(margin))))
+            for first, last in self._stretches
+        )
+        return stored.where(reduce(or_, near, F.lit(False)))
 
 
 def unseen(rows: DataFrame, seen: DataFrame, row_id: str) -> DataFrame:
     """Each of ``rows`` once, unless its ``row_id`` is in ``seen``.
 
-    A repeated row carries the time of the original, so ``seen`` need only cover the batch's ``Period``.
+    A repeated row carries the time of the original, so ``seen`` need only cover the batch's ``TouchedTimes``.
     """
     return materialize(rows.distinct().join(seen, row_id, "left_anti"))

@@ -1,5 +1,7 @@
 """Streams over arriving uploads. The first intact upload to arrive under a name takes that name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from shelfsearch.operators.indexing import Index, term_frequency, term_totals
 from shelfsearch.operators.scoring import match_postings, query_terms
 from shelfsearch.operators.snippets import cited_lines, first_line_numbers, with_contexts
 from shelfsearch.plans.scratch import materialize
+from shelfsearch.sources.folders import stream_documents
 from shelfsearch.store.index_store import IndexStore
 from shelfsearch.store.uploads import accepted_uploads, first_uploads
 from shelfsearch.streaming import runner
@@ -17,19 +20,30 @@ from shelfsearch.streaming.live_tables import LiveTables, Reader, Table
 def index_uploads(
     uploads: DataFrame, store: IndexStore, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add uploads to an existing index as they arrive. A replayed batch finds its names taken and adds nothing."""
+    """Add a stream of upload rows to an existing index, refusing failed transfers and names that are taken."""
+    return _keep_adding(uploads, first_uploads, store, checkpoint, interval)
+
+
+def index_files(drop_folder: str, store: IndexStore, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Add the text files that are moved into ``drop_folder`` to an existing index, unless their names are taken."""
+    return _keep_adding(stream_documents(store.folder.spark, drop_folder), lambda docs: docs, store, checkpoint, interval)
+
+
+def _keep_adding(
+    stream: DataFrame,
+    to_docs: Callable[[DataFrame], DataFrame],
+    store: IndexStore,
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """A replayed micro-batch finds its names taken, and so adds nothing twice."""
     store.current()
 
     def handle(rows: DataFrame, _epoch: int) -> None:
-        store.add(first_uploads(rows))
+        store.add(to_docs(rows))
         store.compact_recent()
 
-    return runner.start(uploads, handle, checkpoint, interval)
-
-
-def _accepted(rows: DataFrame, docs: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The uploads of a micro-batch whose names are neither in ``docs`` nor among those accepted ``earlier``."""
-    return materialize(accepted_uploads(rows, docs).join(earlier, "doc", "left_anti"))
+    return runner.start(stream, handle, checkpoint, interval)
 
 
 _ACCEPTED_NAMES = Table("doc string", "doc")
@@ -46,7 +60,7 @@ def raise_alerts(
     qterms = query_terms(queries)
 
     def update(rows: DataFrame, read: Reader) -> dict[str, DataFrame]:
-        accepted = _accepted(rows, docs, read("names"))
+        accepted = materialize(accepted_uploads(rows, docs, read("names")))
         matches = materialize(match_postings(term_frequency(accepted), qterms))
         hits = materialize(
             matches.groupBy("query_id", "doc")
@@ -86,7 +100,7 @@ def track_dictionary(uploads: DataFrame, index: Index, root: str, interval: str
     tables.seed({"terms": term_totals(index.postings).withColumn("first_upload_id", F.lit(None).cast("long"))})
 
     def update(rows: DataFrame, read: Reader) -> dict[str, DataFrame]:
-        accepted = _accepted(rows, index.docs, read("names"))
+        accepted = materialize(accepted_uploads(rows, index.docs, read("names")))
         postings = term_frequency(accepted).join(accepted.select("doc", "upload_id"), "doc")
         counts = postings.withColumn("df", F.lit(1)).withColumnsRenamed({"tf": "cf", "upload_id": "first_upload_id"})
         return {"names": accepted.select("doc"), "terms": _summed_terms(counts)}

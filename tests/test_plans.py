@@ -46,6 +46,13 @@ def test_broadcasts_go_by_uncompressed_size(spark, tmp_path, monkeypatch):
     assert sizing.fits_broadcast(scratch.materialize(table.limit(10)))
 
 
+def test_sizes_are_measured_even_if_the_observed_values_never_arrive(spark, monkeypatch):
+    observed = scratch.size_of(scratch.materialize(spark.range(5)))
+    monkeypatch.setattr(scratch, "_OBSERVATION_WAIT_SECONDS", 0)
+    table, total = scratch.materialize_with(spark.range(5), F.sum("id"))
+    assert (scratch.size_of(table), total) == (observed, 10)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -2,13 +2,13 @@
 
 import sys
 
-from pyspark.sql import functions as F
+import pytest
 
 from shelfsearch.functions import text
 from shelfsearch.functions.times import utc_day, utc_hour
 from shelfsearch.operators import indexing
 from tests import brute_force, samples
-from tests.support import assert_rows, executed_plan, rows_of
+from tests.support import assert_rows, executed_plan, rows_of, settings
 
 TERMS = {
     "Hello, WORLD!": ["hello", "world"],
@@ -47,9 +47,14 @@ def test_both_ways_of_counting_agree_with_plain_python(spark):
     assert_rows(indexing.positional_postings(docs), rows_of(indexing.unindexed_positions(docs)))
 
 
-def test_a_very_long_line_is_indexed_to_its_end(spark):
-    docs = samples.docs(spark, {"long": "ab cd " * 300_000 + "end"})
-    assert_rows(indexing.term_frequency(docs), [("ab", "long", 300_000), ("cd", "long", 300_000), ("end", "long", 1)])
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_a_very_long_book_is_indexed_to_its_end_in_linear_time(spark, generated_code):
+    words = [f"w{n}" for n in range(100_000)]
+    docs = samples.docs(spark, {"long": " ".join(words * 2)})
+    with settings(spark, {"spark.sql.codegen.wholeStage": generated_code}):
+        assert_rows(indexing.term_frequency(docs), [(word, "long", 2) for word in words])
+        places = [(word, "long", [place, place + len(words)]) for place, word in enumerate(words, 1)]
+        assert_rows(indexing.positional_postings(docs), places)
 
 
 def test_counting_neither_shuffles_nor_tokenizes_twice(spark, awkward_dir):

@@ -35,9 +35,10 @@ def _vector_sum(vector: str, weight: Column, dimensions: int) -> Column:
 
 
 def _multiplied(counts: DataFrame, rarity: np.ndarray, basis: np.ndarray, and_back: bool) -> DataFrame:
-    """``A @ basis`` as ``(doc, vector)``, or with ``and_back`` each task's ``A.T @ A @ basis`` as ``(term_id, vector)``.
+    """``A @ basis`` as unit vectors ``(doc, vector)``, or with ``and_back`` each task's share of ``A.T @ A @ basis``.
 
-    The rows of ``A`` are the documents' damped counts times the terms' ``rarity``, scaled to length 1.
+    The shares are ``(term_id, vector)``. The rows of ``A`` are the documents' damped counts times the terms'
+    ``rarity``, scaled to length 1.
     """
     model = counts.sparkSession.sparkContext.broadcast((rarity, np.ascontiguousarray(basis.T)))
 
@@ -62,8 +63,9 @@ def _multiplied(counts: DataFrame, rarity: np.ndarray, basis: np.ndarray, and_ba
         if and_back:
             yield as_rows(pa.array(np.arange(len(term_weights))), total.T, "term_id")
 
-    sparse = counts.select("doc", F.unwrap_udt("counts").alias("counts")).select("doc", "counts.indices", "counts.values")
-    return sparse.mapInArrow(multiply, f"{'term_id long' if and_back else 'doc string'}, vector array<double>")
+    sparse = counts.select("doc", F.unwrap_udt("counts").alias("counts"))
+    key = "term_id long" if and_back else "doc string"
+    return sparse.select("doc", "counts.indices", "counts.values").mapInArrow(multiply, f"{key}, vector array<double>")
 
 
 def _collected_matrix(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:

@@ -6,16 +6,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.operators.relevance import bm25_matches, term_weights
-from shelfsearch.operators.scoring import PAGE_SIZE, query_terms, top_results
+from shelfsearch.operators.relevance import TermWeights, bm25_matches
+from shelfsearch.operators.scoring import PAGE_SIZE, top_results
 
 FEATURES = ["log_score", "bm25_share", "term_coverage", "rarity_coverage", "density", "log_length"]
 RIDGE_PENALTY = 1e-3
 
 
-def ranking_features(pairs: DataFrame, postings: DataFrame, queries: DataFrame) -> DataFrame:
+def ranking_features(pairs: DataFrame, weights: TermWeights) -> DataFrame:
     """Add ``FEATURES`` to rows of ``(query_id, doc)``. They are scaled to be comparable across queries."""
-    weights = term_weights(postings, query_terms(queries))
     wanted = weights.qterms.groupBy("query_id").agg(
         F.count("*").alias("n_wanted"), F.sum(F.col("repeats") * F.col("rarity")).alias("rarity_wanted")
     )
@@ -67,7 +66,7 @@ def predict_relevance(featured: DataFrame, path: str) -> DataFrame:
     return PipelineModel.load(path).transform(featured).select(*kept, "relevance")
 
 
-def rerank(pages: DataFrame, postings: DataFrame, queries: DataFrame, path: str, k: int = PAGE_SIZE) -> DataFrame:
+def rerank(pages: DataFrame, weights: TermWeights, path: str, k: int = PAGE_SIZE) -> DataFrame:
     """Reorder result pages by the model saved at ``path``. Rows keep their columns and gain ``relevance``."""
-    predicted = predict_relevance(ranking_features(pages.drop("rank"), postings, queries), path)
+    predicted = predict_relevance(ranking_features(pages.drop("rank"), weights), path)
     return top_results(predicted, k, by="relevance")

@@ -176,6 +176,20 @@ def query_success(requests: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
+def opens_by_rank(requests: DataFrame, opens: DataFrame) -> DataFrame:
+    """``(match_mode, hit_rank, n_opened, open_rate)``: how many of a mode's requests opened the link at each rank."""
+    asked = materialize(requests.select("request_id", "match_mode").distinct())
+    totals = asked.groupBy("match_mode").agg(F.count("*").alias("n_requests"))
+    followed = opens.where(F.col("hit_rank") > 0).select("request_id", "hit_rank").distinct()
+    return (
+        followed.join(asked, "request_id")
+        .groupBy("match_mode", "hit_rank")
+        .agg(F.count("*").alias("n_opened"))
+        .join(totals, "match_mode")
+        .select("match_mode", "hit_rank", "n_opened", (F.col("n_opened") / F.col("n_requests")).alias("open_rate"))
+    )
+
+
 def suggestion_success(keystrokes: DataFrame, requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per ``stem_length``, how often the completions on offer held a term that the visitor then searched for.
 

@@ -70,7 +70,7 @@ def suggest_next_words(docs: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
 
 
 def near_counts(docs: DataFrame, reach: int, min_count: int) -> DataFrame:
-    """``(term, related, n_near)``, both ways round: how often two different terms stand within ``reach``."""
+    """``(term, related, n_near)``, in both directions: how often two different terms stand within ``reach``."""
     term, other = F.col("term"), F.col("next_term")
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("term", "related")
     return (

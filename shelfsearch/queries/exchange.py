@@ -1,5 +1,7 @@
 """Exchanging indexes, results and suggestions with other tools as text, JSON and XML."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,16 @@ FROM indexed i FULL JOIN counted c USING (term, doc)
 WHERE i.tf IS DISTINCT FROM c.tf AND doc IN (SELECT doc FROM indexed INTERSECT SELECT doc FROM counted)"""
 
 
+def damaged_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each old ``index`` or ``count`` file an import would reject and why, to decide which to repair."""
+
+    def report(file_kind: str, parse: Callable[[DataFrame], index_text.ParsedLines]) -> DataFrame:
+        lines = read_table(spark, data_dir, f"{file_kind}_lines")
+        return index_text.damage_by_file(lines, parse(lines).rejected).select(F.lit(file_kind).alias("file_kind"), "*")
+
+    return report("index", index_text.parse_index_lines).union(report("count", index_text.parse_count_lines))
+
+
 def results_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON result document per saved query, also without hits, and return the written documents."""
     path, queries = f"{scratch_folder(spark, 'export')}/results", saved_queries(spark, data_dir)

@@ -112,6 +112,17 @@ SELECT query, count(*) AS n_requests, count(*) FILTER (opened) AS n_opened,
 FROM outcomes LEFT JOIN favourites USING (query) GROUP BY query, top_doc"""
 
 
+def opens_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far down the page visitors still open a result, to choose how many hits to show and to quote."""
+    return search_log.opens_by_rank(search_requests(spark, data_dir), result_opens(spark, data_dir))
+
+
+OPENS_BY_RANK_SQL = """
+SELECT match_mode, hit_rank, count(DISTINCT request_id) AS n_opened,
+       n_opened / (SELECT count(DISTINCT request_id) FROM search_requests WHERE match_mode = r.match_mode) AS open_rate
+FROM search_requests r JOIN result_opens USING (request_id) WHERE hit_rank > 0 GROUP BY match_mode, hit_rank"""
+
+
 def document_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """A query-independent weight for every book, by PageRank over readers' moves between books."""
     return click_graph.document_authority(read_table(spark, data_dir, "books"), result_opens(spark, data_dir))

@@ -91,6 +91,17 @@ def parse_count_lines(lines: DataFrame) -> ParsedLines:
     return ParsedLines(_highest_counts(entries.where(F.col("term") != "")), rejected)
 
 
+def damage_by_file(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``(source_file, reason, n_lines, share)``: how much of each file was ``rejected``, and why."""
+    sizes = lines.groupBy("source_file").agg(F.count("*").alias("n_all"))
+    return (
+        rejected.groupBy("source_file", "reason")
+        .agg(F.count("*").alias("n_lines"))
+        .join(sizes, "source_file")
+        .select("source_file", "reason", "n_lines", (F.col("n_lines") / F.col("n_all")).alias("share"))
+    )
+
+
 def _shifts_fields() -> Column:
     return F.col("doc").rlike(text.WHITE_SPACE)
 
@@ -143,4 +154,5 @@ def invert_term_counts(spark: SparkSession, path: str, index_path: str, quaranti
     write_index_lines(postings, index_path)
     term_and_list = F.split(F.rtrim("value"), " ", 2)
     n_docs = (F.regexp_count("value", F.lit(" ")) / 2).cast("long")
-    return spark.read.text(index_path).select(term_and_list[0], n_docs, term_and_list[1]).toDF("term", "n_docs", "postings")
+    written = spark.read.text(index_path).select(term_and_list[0], n_docs, term_and_list[1])
+    return written.toDF("term", "n_docs", "postings")

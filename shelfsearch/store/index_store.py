@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfsearch.operators.indexing import Index, term_frequency
 from shelfsearch.plans.scratch import materialize, size_of
-from shelfsearch.plans.sizing import piece_count
 from shelfsearch.sources.folders import scan_documents
 from shelfsearch.sources.keyed import LAYOUT_SCHEMA, lookup_table, write_keyed
 from shelfsearch.store.commits import Batch, BatchFolder, Commit

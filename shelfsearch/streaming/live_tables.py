@@ -120,7 +120,9 @@ class TouchedTimes:
             self._stretches.append((start, last))
             previous_day = day
 
-    def select(self, stored: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta()) -> DataFrame:
+    def select(
+        self, stored: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta()
+    ) -> DataFrame:
         """The ``stored`` rows whose time, or span from ``start`` to ``end``, comes within ``margin`` of a stretch."""
         near = (
             (F.col(end or start) >= F.timestamp_micros(F.lit(first - micros(margin))))

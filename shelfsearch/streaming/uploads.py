@@ -26,7 +26,8 @@ def index_uploads(
 
 def index_files(drop_folder: str, store: IndexStore, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Add the text files that are moved into ``drop_folder`` to an existing index, unless their names are taken."""
-    return _keep_adding(stream_documents(store.folder.spark, drop_folder), lambda docs: docs, store, checkpoint, interval)
+    files = stream_documents(store.folder.spark, drop_folder)
+    return _keep_adding(files, lambda docs: docs, store, checkpoint, interval)
 
 
 def _keep_adding(

@@ -33,12 +33,16 @@ def hits(index: Mapping[str, Mapping[str, int]], query: str | None) -> list[tupl
     return sorted(scores.items(), key=lambda hit: (hit[1], hit[0]), reverse=True)
 
 
-def edit_distance(left: str, right: str) -> int:
+def edit_distance(left: str, right: str, limit: int) -> int:
+    """The Levenshtein distance, or any number above ``limit`` if it is above that."""
+    if abs(len(left) - len(right)) > limit:
+        return limit + 1
     previous = list(range(len(right) + 1))
     for row, left_letter in enumerate(left, 1):
         current = [row]
         for column, right_letter in enumerate(right):
-            current.append(min(current[-1] + 1, previous[column + 1] + 1, previous[column] + (left_letter != right_letter)))
+            replacing = previous[column] + (left_letter != right_letter)
+            current.append(min(current[-1] + 1, previous[column + 1] + 1, replacing))
         previous = current
     return previous[-1]
 

@@ -128,7 +128,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ),
         "removals": with_repeats([(name, at(0)) for name in ("a.txt", "D.TXT", None, "unknown.txt", "notes.gz")]),
         "saved_queries": list(enumerate(_QUERY_TEXTS, -3)),
-        "judgments": [(draw.randrange(-5, 12), draw.choice(names), draw.choice([0, 1, 2, 3, 7, -1, None])) for _ in range(200)],
+        "judgments": [
+            (draw.randrange(-5, 12), draw.choice(names), draw.choice([0, 1, 2, 3, 7, -1, None])) for _ in range(200)
+        ],
         "search_requests": with_repeats(
             [(n, moment(), visitor(), draw.choice(["verbatim", "normalized"]), query()) for n in range(300)]
         ),
@@ -153,7 +155,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
             for line in (
                 *(None, "", "old.txt cat\t7", "old.txt cat\t3", "(hdfs://host/b/old.txt bird ,04)", "old.txt \t3"),
                 *("(old.txt fish ,1)", "(dir/ fish ,1)", "(old.txt  ,2)", "my book.txt cat\t1", "x.txt cat 1"),
-                *("x.txt cat\t1 ", "x.txt cat\t1\x85", "x.txt cat\t", "dir/x.txt cat\t2", "(a.txt cow\t2", "(x.txt a ,1"),
+                *("x.txt cat\t1 ", "x.txt cat\t1\x85", "x.txt cat\t", "dir/x.txt cat\t2"),
+                *("(a.txt cow\t2", "(x.txt a ,1"),
             )
         ],
         "result_files": list(

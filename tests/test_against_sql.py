@@ -73,6 +73,7 @@ JOBS = [
     (visitors.search_sessions, visitors.SEARCH_SESSIONS_SQL),
     (visitors.query_reformulations, visitors.QUERY_REFORMULATIONS_SQL),
     (visitors.query_success, visitors.QUERY_SUCCESS_SQL),
+    (visitors.opens_by_rank, visitors.OPENS_BY_RANK_SQL),
     (visitors.query_groups, visitors.QUERY_GROUPS_SQL),
 ]
 

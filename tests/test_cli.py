@@ -21,8 +21,8 @@ def test_build_add_search(spark, tmp_path, capsys):
     cli.main(["compact", "--store", str(store)], spark)
     assert capsys.readouterr().out.count("retired: ") == 2
     cli.main(["search", "--store", str(store), "--query", "cat dog", "--output", str(output)], spark)
-    hits = [(hit["title"], hit["occurances"], bool(hit["context"])) for hit in json.loads(output.read_text())["results"]]
-    assert hits == [
+    hits = json.loads(output.read_text())["results"]
+    assert [(hit["title"], hit["occurances"], bool(hit["context"])) for hit in hits] == [
         ("g.txt", "10", True),
         ("a.txt", "03", True),
         ("c.txt", "02", True),

@@ -29,7 +29,8 @@ def index(texts):
 @pytest.fixture(scope="module")
 def logged_hits(folder, index):
     asked = brute_force.column_pairs(folder, "search_requests", "request_id", "query_text").values()
-    return {query: brute_force.hits(index, query) for query in {" ".join(brute_force.terms(text)) for text in asked} if query}
+    queries = {" ".join(brute_force.terms(text)) for text in asked} - {""}
+    return {query: brute_force.hits(index, query) for query in queries}
 
 
 def test_vocabulary_sizes(spark, folder, texts):
@@ -53,7 +54,8 @@ def test_frequent_phrases(spark, folder, texts):
         for start in range(len(words) - 2)
     )
     threshold = counts.total() / 10_000
-    assert_rows(approximate.approx_frequent_phrases(spark, folder), [row for row in counts.items() if row[1] > threshold])
+    frequent = [(phrase, times) for phrase, times in counts.items() if times > threshold]
+    assert_rows(approximate.approx_frequent_phrases(spark, folder), frequent)
 
 
 def test_score_quantiles(spark, folder, index):

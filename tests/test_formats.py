@@ -4,6 +4,7 @@ import pytest
 
 from shelfsearch.operators.indexing import index_of
 from shelfsearch.operators.search import batch_search
+from shelfsearch.queries import exchange
 from shelfsearch.sources import folders, index_text, result_json
 from shelfsearch.sources.suggestion_xml import shown_suggestions
 from tests import brute_force, samples
@@ -36,7 +37,7 @@ def test_bytes_that_are_not_utf8_do_not_stop_a_scan(spark, tmp_path):
 
 
 def test_exports_can_be_imported_and_replace_earlier_ones(spark, tmp_path):
-    lines, counts, inverted, refused, bad = (str(tmp_path / name) for name in "lines counts inverted refused bad".split())
+    lines, counts, inverted, refused, bad = (str(tmp_path / f"output{n}") for n in range(5))
     index = index_of(samples.docs(spark, PETS | {"my book.txt": "cat"}))
     for export, path in {index_text.export_index: lines, index_text.export_term_counts: counts}.items():
         export(index_of(samples.docs(spark, {"earlier": "output"})), path, refused)
@@ -52,7 +53,8 @@ def test_exports_can_be_imported_and_replace_earlier_ones(spark, tmp_path):
 
 def test_damaged_index_lines_are_rejected_whole(spark):
     reasons = {"cat": "term_alone", "cat a 1 b": "unpaired_field", "cat a 1 b -2": "bad_count"}
-    parsed = index_text.parse_index_lines(samples.frame(spark, "line string", zip([*reasons, None, " ", "Cat a 02 a 1"])))
+    harmless = [None, " ", "Cat a 02 a 1"]
+    parsed = index_text.parse_index_lines(samples.frame(spark, "line string", zip([*reasons, *harmless])))
     assert_rows(parsed.rejected, reasons.items())
     assert_rows(parsed.postings, [("Cat", "a", 2)])
 
@@ -65,6 +67,19 @@ def test_damaged_count_lines_are_rejected_and_empty_terms_skipped(spark):
     assert_rows(parsed.postings, [("cat", "a", 2)])
 
 
+def test_damage_is_totalled_per_file_and_reason(spark, awkward_dir):
+    assert_rows(
+        exchange.damaged_index_files(spark, awkward_dir),
+        [
+            ("index", "index.txt", "term_alone", 1, 1 / 15),
+            ("index", "index.txt", "unpaired_field", 2, 2 / 15),
+            ("index", "index.txt", "bad_count", 4, 4 / 15),
+            ("count", "counts.txt", "shifted_fields", 1, 1 / 17),
+            ("count", "counts.txt", "bad_count", 5, 5 / 17),
+        ],
+    )
+
+
 def test_result_documents_unpack_to_the_pages_they_were_made_from(spark, tmp_path):
     queries, path = samples.queries(spark, "dog", "kat", "zebra", None), str(tmp_path / "results")
     pages = batch_search(index_of(samples.docs(spark, PETS | ODD_BOOKS)), queries)

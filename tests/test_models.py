@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfsearch.models import latent, neighbours, ranking, shelves, topics
 from shelfsearch.operators.indexing import term_frequency, unindexed
+from shelfsearch.operators.relevance import term_weights
+from shelfsearch.operators.scoring import query_terms
 from shelfsearch.operators.search import batch_search
-from shelfsearch.queries import learning
+from shelfsearch.queries import keyword_search, learning
 from shelfsearch.sources.tables import read_table
 from tests import brute_force, samples
 from tests.support import assert_rows, data_dir, rows_of
@@ -46,7 +48,8 @@ def test_clusters_follow_the_themes(spark, themed):
 def test_semantic_search_finds_the_theme_beyond_shared_words(spark, themed, monkeypatch):
     monkeypatch.setattr(latent, "QUERIES_PER_SCAN", 1)
     asked = ("Sea1", "farm2 common1 unknown", "unknown", None)
-    found = rows_of(latent.semantic_search(unindexed(samples.docs(spark, themed)), samples.queries(spark, *asked), k=30))
+    index = unindexed(samples.docs(spark, themed))
+    found = rows_of(latent.semantic_search(index, samples.queries(spark, *asked), k=30))
     assert [row[:2] for row in found] == [(query, rank) for query in (1, 2) for rank in range(1, 31)]
     for query, _, doc, _, shares_term in found:
         assert theme_of(doc) == THEMES[query - 1]
@@ -112,7 +115,8 @@ def test_clusters_agree_with_shelves_that_they_never_saw(spark):
 def test_the_learned_ranking_beats_plain_scores_on_held_out_queries(spark):
     folder = data_dir("sf0.1")
     texts = brute_force.column_pairs(folder, "books", "doc", "text")
-    asked, index = brute_force.column_pairs(folder, "saved_queries", "query_id", "query_text"), brute_force.inverted(texts)
+    asked = brute_force.column_pairs(folder, "saved_queries", "query_id", "query_text")
+    index = brute_force.inverted(texts)
     judged = read_table(spark, folder, "judgments").where("query_id % 5 = 0 AND grade BETWEEN 0 AND 3")
     grades = {(query, doc): grade for query, doc, grade in rows_of(judged) if doc in texts and query in asked}
     learned = {(query, doc): relevance for query, doc, relevance in rows_of(learning.learn_ranking(spark, folder))}
@@ -126,12 +130,34 @@ def test_the_learned_ranking_beats_plain_scores_on_held_out_queries(spark):
     assert share_in_order(learned) >= share_in_order(plain) + 0.04
 
 
+def test_reranking_reorders_each_page_without_changing_its_hits(spark, awkward_dir):
+    reranked = learning.rerank_results(spark, awkward_dir)
+    plain = keyword_search.top_results(spark, awkward_dir)
+    assert_rows(reranked.drop("rank", "relevance"), rows_of(plain.drop("rank")))
+    in_rank_order = [(query, -relevance) for query, *_, relevance in rows_of(reranked)]
+    assert in_rank_order == sorted(in_rank_order)
+
+
+def test_held_out_labels_do_not_reach_the_models(spark, awkward_dir, tmp_path):
+    tables = samples.awkward_tables()
+    tables["books"] = [(*book[:4], "moved") if book[4] and len(book[0]) % 5 == 0 else book for book in tables["books"]]
+    tables["judgments"] = [
+        (query, doc, 3 - grade if query % 5 == 0 and grade is not None else grade)
+        for query, doc, grade in tables["judgments"]
+    ]
+    for name, rows in tables.items():
+        samples.write_rows(tmp_path / f"{name}.parquet", name, rows)
+    for job in (learning.classify_shelves, learning.learn_ranking):
+        assert_rows(job(spark, str(tmp_path)), rows_of(job(spark, awkward_dir)))
+
+
 @pytest.mark.parametrize("n_graded", [0, 2], ids=["untrained", "trained"])
 def test_a_saved_model_reranks_a_search(spark, tmp_path, n_graded):
     index = unindexed(samples.docs(spark, {"focused": "cat dog", "rambling": "cat " * 3 + "filler " * 200}))
     queries, model = samples.queries(spark, "cat dog"), str(tmp_path / "model")
     grades = samples.frame(spark, "judgments", [(1, "focused", 3), (1, "rambling", 0)][:n_graded])
-    ranking.train_ranker(ranking.ranking_features(grades, index.postings, queries), model)
+    weights = term_weights(index.postings, query_terms(queries))
+    ranking.train_ranker(ranking.ranking_features(grades, weights), model)
     pages = batch_search(index, queries).withColumn("plain_rank", F.col("rank"))
-    reranked = ranking.rerank(pages, index.postings, queries, model)
+    reranked = ranking.rerank(pages, weights, model)
     assert_rows(reranked.select("rank", "doc", "plain_rank"), [(1, "focused", 2), (2, "rambling", 1)])

@@ -39,7 +39,8 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, no_broadcasts
 
 def test_broadcasts_go_by_uncompressed_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 100_000)
-    spark.range(100).select(F.array(F.struct(F.repeat(F.lit("x"), 5000))).alias("wide")).write.parquet(str(tmp_path / "t"))
+    wide = F.array(F.struct(F.repeat(F.lit("x"), 5000)))
+    spark.range(100).select(wide.alias("wide")).write.parquet(str(tmp_path / "t"))
     table = spark.read.parquet(str(tmp_path / "t"))
     assert sizing.estimated_bytes(table) < 100_000
     assert not sizing.fits_broadcast(scratch.materialize(table))
@@ -61,8 +62,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_running_sums_and_lists_carry_on_across_slices(spark, many_tasks):
     draw = random.Random(3)
-    groups = {name: sorted(draw.sample(range(9999), size)) for name, size in {"a": 1, "hot": 900, "z": 80, None: 300}.items()}
-    rows = samples.frame(spark, "name string, n long", [(name, n) for name, values in groups.items() for n in values[::-1]])
+    sizes = {"a": 1, "hot": 900, "z": 80, None: 300}
+    groups = {name: sorted(draw.sample(range(9999), size)) for name, size in sizes.items()}
+    rows = samples.frame(spark, "name string, n long", [(name, n) for name in groups for n in groups[name][::-1]])
     expected = [
         (name, n, rank, total)
         for name, values in groups.items()
@@ -83,15 +85,18 @@ def test_a_long_span_bridges_the_gaps_inside_it(spark):
 def test_neighbours_and_next_events_are_found_across_periods(spark):
     draw, limit = random.Random(4), timedelta(seconds=700)
     events = sorted((draw.randrange(2), 100 * draw.randrange(500), n, draw.choice("abc")) for n in range(300))
-    table = samples.frame(spark, "key long, at timestamp, n long, value string", [(k, at(t), *rest) for k, t, *rest in events])
+    stamped = [(key, at(time), *rest) for key, time, *rest in events]
+    table = samples.frame(spark, "key long, at timestamp, n long, value string", stamped)
 
     close = [(a, b) for a, b in pairwise(events) if a[0] == b[0] and b[1] - a[1] <= 700]
-    assert_rows(changes(table, "key", "at", "n", "value", limit), [(a[0], a[3], b[3]) for a, b in close if a[3] != b[3]])
+    changed = [(a[0], a[3], b[3]) for a, b in close if a[3] != b[3]]
+    assert_rows(changes(table, "key", "at", "n", "value", limit), changed)
 
     times = range(0, 50_000, 150)
     rows = samples.frame(spark, "key long, at timestamp", [(1, at(time)) for time in times])
     following = [next((n for key, t, n, _ in events if key == 1 and 0 <= t - time <= 700), None) for time in times]
-    assert_rows(with_next_event(rows, table, "key", "at", limit).select("at", "next.n"), zip(map(naive, times), following))
+    found = with_next_event(rows, table, "key", "at", limit).select("at", "next.n")
+    assert_rows(found, zip(map(naive, times), following))
 
 
 def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark, no_broadcasts):

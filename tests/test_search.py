@@ -17,7 +17,12 @@ from tests import brute_force, samples
 from tests.support import assert_rows, executed_plan, rows_of
 
 QUOTED_CAT = '  "Cat," she said -- cat\'s cat.'
-CAT_DOG = [(1, "a.txt", 3, "The cat sat."), (2, "c.txt", 2, "dog cat"), (3, "b.txt", 2, QUOTED_CAT), (4, "d.txt", 1, "")]
+CAT_DOG = [
+    (1, "a.txt", 3, "The cat sat."),
+    (2, "c.txt", 2, "dog cat"),
+    (3, "b.txt", 2, QUOTED_CAT),
+    (4, "d.txt", 1, ""),
+]
 ONLY_DOG = [(1, "a.txt", 2, "A dog, a DOG!"), (2, "c.txt", 1, "dog cat")]
 PAGES = {
     "cat dog": CAT_DOG,
@@ -84,7 +89,8 @@ def test_a_stored_one_word_page_equals_the_search(spark, store, tmp_path):
 
 
 def test_hits_are_cut_before_they_are_shuffled(spark, store):
-    plan = executed_plan(top_results(score_documents(store.open().postings, query_terms(samples.queries(spark, "cat")))))
+    scores = score_documents(store.open().postings, query_terms(samples.queries(spark, "cat")))
+    plan = executed_plan(top_results(scores))
     assert "100, Partial" in plan and "Python" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
 
@@ -131,12 +137,12 @@ def test_no_correction_is_missed_at_any_word_length(spark):
 
     words = samples.frame(spark, "term string", zip({misspelt(word) for word in list(known) * 10}))
     vocabulary = samples.frame(spark, "term string, cf long", known.items())
-    best = {}
+    expected = []
     for (word,) in rows_of(words):
-        near = [(brute_force.edit_distance(word, term), -cf, term) for term, cf in known.items() if abs(len(term) - len(word)) < 3]
-        if near and min(near)[0] <= 2:
-            best[word] = min(near)
-    assert_rows(spelling.nearest_terms(words, vocabulary), [(word, term, edits) for word, (edits, _, term) in best.items()])
+        edits, _, term = min((brute_force.edit_distance(word, term, 2), -cf, term) for term, cf in known.items())
+        if edits <= 2:
+            expected.append((word, term, edits))
+    assert_rows(spelling.nearest_terms(words, vocabulary), expected)
 
 
 @pytest.fixture(scope="module")
@@ -153,7 +159,8 @@ def random_search(spark):
 def test_skipping_the_longest_list_changes_neither_hits_nor_counts(random_search):
     postings, qterms, expected = random_search
     ranked, counts = best_hits(postings, qterms, k=4)
-    assert_rows(ranked, [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits[:4], 1)])
+    pages = [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits[:4], 1)]
+    assert_rows(ranked, pages)
     assert_rows(counts, [(query, len(hits)) for query, hits in expected.items() if hits])
 
 

@@ -103,7 +103,8 @@ def test_a_change_that_stops_between_its_writes_can_be_run_again(spark, store, m
 
 
 def test_replacing_and_removing_again_change_nothing(spark, store):
-    editions, unwanted = samples.docs(spark, {"a.txt": None, "f.txt": None}), names(spark, "b.txt", "b.txt", "C.TXT", None)
+    editions = samples.docs(spark, {"a.txt": None, "f.txt": None})
+    unwanted = names(spark, "b.txt", "b.txt", "C.TXT", None)
     store.replace(editions)
     store.remove(unwanted)
     commit = store.current()
@@ -176,9 +177,9 @@ def test_a_search_reads_only_its_buckets_of_batches_of_any_size(spark, tmp_path)
     base, others = store.folder.latest(), " ".join(f"w{n}" for n in range(50))
     batches = [store.write_batch(base, samples.docs(spark, {f"d{n}": f"cat {others}"}), buckets=n) for n in (3, 7)]
     store.folder.commit(base, batches)
-    holding_cat = {row[0] for row in store.open().postings.where("term = 'cat'").select("_metadata.file_path").collect()}
+    holding_cat = store.open().postings.where("term = 'cat'").select("_metadata.file_path").collect()
     for file in tmp_path.glob("batches/*/postings/*/*/*.parquet"):
-        if not any(path.endswith(str(file)) for path in holding_cat):
+        if not any(path.endswith(str(file)) for (path,) in holding_cat):
             file.write_bytes(b"made unreadable for the test")
 
     scores = search(store.open(), "cat").scores

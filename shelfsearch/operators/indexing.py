@@ -110,13 +110,16 @@ def unindexed_positions(docs: DataFrame) -> DataFrame:
     )
 
 
-def posting_lists(postings: DataFrame, pair_separator: str = " ", separator: str = " ") -> DataFrame:
+def posting_lists(
+    postings: DataFrame, pair_separator: str = " ", separator: str = " ", whole: bool = True
+) -> DataFrame:
     """``(term, n_docs, postings)``: all of a term's documents and counts as one text, ordered by name.
 
-    This is an exchange form. Searches use the flat postings, which have no size limit per term.
+    This is an exchange form; searches use the flat postings. Without ``whole`` a long list runs over several
+    rows, and may then have any length.
     """
     entry = F.concat_ws(pair_separator, "doc", "tf")
-    lists = ordered_lists(postings.select("term", "doc", "tf"), "term", "doc", entry, separator)
+    lists = ordered_lists(postings.select("term", "doc", "tf"), "term", "doc", entry, separator, whole)
     return lists.withColumnsRenamed({"n_items": "n_docs", "items": "postings"})
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
 from shelfsearch.operators.scoring import match_postings, query_terms, score_documents
-from shelfsearch.plans.joins import balanced_join
+from shelfsearch.plans.joins import balanced_join, multiplying_join
 from shelfsearch.plans.scratch import materialize
 
 REQUIRED_SIGN, FORBIDDEN_SIGN, WILDCARD = "+", "-", "*"
@@ -54,8 +54,8 @@ def wildcard_scores(postings: DataFrame, vocabulary: DataFrame, queries: DataFra
     has_wildcard = F.col("pattern").contains(WILDCARD)
     wild = patterns.where(has_wildcard & F.col("pattern").rlike(r"\w"))
     fitting = materialize(_fitting_terms(vocabulary, wild.select("pattern").distinct()))
-    expanded = balanced_join(fitting, wild, "pattern", spread_by="term").select("query_id", "term")
-    return score_documents(postings, materialize(expanded.union(patterns.where(~has_wildcard))))
+    expanded = multiplying_join(fitting, wild, "pattern", spread_by="term").select("query_id", "term")
+    return score_documents(postings, expanded.union(patterns.where(~has_wildcard)))
 
 
 def _anchored(word: str) -> Column:
@@ -74,13 +74,9 @@ def _fitting_terms(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
         F.substring(F.array_max(parts)["part"], 1, GRAM_LENGTH).alias("gram"),
         F.regexp_replace(committed, r"\*+", ".*").alias("regex"),
     )
-    grams = (
-        vocabulary.select("term", _anchored("term").alias("word"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(GRAM_LENGTH))))
-        .withColumn("gram", F.substr("word", "start", "length"))
-        .where((F.length("gram") == F.col("length")) & (F.position("gram", "word") == F.col("start")))
-        .select("term", "gram")
+    of_each_length = (F.regexp_extract_all("word", F.lit(f"(?=(.{{{n}}}))"), 1) for n in range(1, GRAM_LENGTH + 1))
+    grams = vocabulary.withColumn("word", _anchored("term")).select(
+        "term", F.explode(F.array_distinct(F.concat(*of_each_length))).alias("gram")
     )
     tried = balanced_join(grams, keyed, "gram", spread_by="term")
     return tried.where(F.regexp_like("term", _anchored("regex"))).select("pattern", "term")

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
 from shelfsearch.functions.numbers import digit_count, zero_padded
-from shelfsearch.plans.joins import balanced_join
+from shelfsearch.plans.joins import balanced_join, multiplying_join
 from shelfsearch.plans.ordering import running_sums, top_k
 from shelfsearch.plans.scratch import materialize
-from shelfsearch.plans.sizing import fits_broadcast
-from shelfsearch.sources.keyed import is_keyed, lookup_table, without_layout
+from shelfsearch.sources.keyed import pruned
 
 PAGE_SIZE = 100
 
@@ -41,20 +40,9 @@ def weighted_terms(qterms: DataFrame) -> DataFrame:
 
 
 def match_postings(postings: DataFrame, qterms: DataFrame) -> DataFrame:
-    """Pair each row of ``qterms`` with every posting of its term.
-
-    While the queries can be broadcast, the postings they need are dealt out by document first. Each posting
-    then crosses the network once however many queries want it, a common term is shared among all tasks, and
-    grouping the matches by query and document needs no further shuffle.
-    """
+    """Pair each row of ``qterms`` with every posting of its term."""
     qterms = materialize(qterms)
-    if not fits_broadcast(qterms):
-        return balanced_join(without_layout(postings), qterms, "term", spread_by="doc")
-    if is_keyed(postings):
-        needed = lookup_table(postings, "term", qterms)
-    else:
-        needed = postings.join(F.broadcast(qterms), "term", "left_semi")
-    return needed.repartition("doc").join(F.broadcast(qterms), "term")
+    return multiplying_join(pruned(postings, "term", qterms), qterms, "term", spread_by="doc")
 
 
 def score_documents(postings: DataFrame, qterms: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from shelfsearch.operators.scoring import (
 )
 from shelfsearch.operators.snippets import QUOTED_HITS, cite, first_matching_line, with_contexts
 from shelfsearch.plans.scratch import materialize
-from shelfsearch.sources.keyed import lookup, lookup_table
+from shelfsearch.sources.keyed import lookup
 
 
 class SearchResult(NamedTuple):
@@ -35,7 +35,8 @@ def search(
     The query's terms and the quoted documents' names reach the scans as literals, so a stored index is read
     only where they lie. Without ``normalize`` the words count as typed: ``Cat`` and ``dog,`` match nothing.
     """
-    words = index.postings.sparkSession.sql("VALUES (1)").select(search_words(F.lit(query), normalize)).first()[0]
+    one_row = index.postings.sparkSession.range(1, numPartitions=1)
+    words = one_row.select(search_words(F.lit(query), normalize)).first()[0]
     repeats = F.size(F.filter(F.lit(words).cast("array<string>"), lambda word: word == F.col("term")))
     scores = (
         lookup(index.postings, "term", words)
@@ -43,6 +44,7 @@ def search(
         .agg(F.sum(F.col("tf") * repeats).alias("score"))
         .where(F.col("score") > 0)
     )
+    # This window sees only the k rows that the limit leaves.
     on_page = Window.orderBy(*hit_order())
     ranked = materialize(
         scores.orderBy(*hit_order())
@@ -54,7 +56,8 @@ def search(
             zero_padded(F.col("score"), F.first("score").over(on_page)).alias("score_text"),
         )
     )
-    contexts = first_matching_line(lookup_table(index.docs, "doc", ranked.where(F.col("rank") <= n)), words)
+    quoted = [hit.doc for hit in ranked.where(F.col("rank") <= n).collect()]
+    contexts = first_matching_line(lookup(index.docs, "doc", quoted), words)
     page = ranked.join(contexts, "doc", "left").select(*ranked.columns, "context").fillna("", ["context"])
     return SearchResult(scores, page)
 

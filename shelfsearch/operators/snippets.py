@@ -14,7 +14,7 @@ from shelfsearch.functions import text
 from shelfsearch.operators.indexing import normalize_tokens
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import materialize
-from shelfsearch.plans.sizing import fits_broadcast
+from shelfsearch.plans.sizing import fits_broadcast, shuffle_width
 from shelfsearch.sources.keyed import lookup_table
 
 QUOTED_HITS = 3
@@ -60,7 +60,7 @@ def fetch_top_documents(ranked: DataFrame, docs: DataFrame, n: int = QUOTED_HITS
 
 def first_line_numbers(asked: DataFrame, docs: DataFrame) -> DataFrame:
     """``(query_id, doc, line_no)``: the first line with one of the terms in ``(query_id, doc, term)``."""
-    asked = materialize(asked.select("query_id", "doc", "term"))
+    asked = materialize(asked)
     occurrences = numbered_lines(docs).select("doc", "line_no", F.explode(text.terms("line")).alias("term"))
     earliest = F.min("line_no").alias("line_no")
     if fits_broadcast(asked):
@@ -80,9 +80,10 @@ def cited_lines(hits: DataFrame, docs: DataFrame) -> DataFrame:
 def cite(ranked: DataFrame, qterms: DataFrame, docs: DataFrame, n: int = QUOTED_HITS) -> Citations:
     """Find the first matching line of the hits with a ``rank`` up to ``n``."""
     ranked = materialize(ranked)
-    quoted = ranked.where(F.col("rank") <= n).select("query_id", "doc")
-    texts = lookup_table(docs, "doc", quoted)
-    line_numbers = first_line_numbers(quoted.join(qterms, "query_id"), texts)
+    quoted = ranked.where(F.col("rank") <= n)
+    asked = materialize(quoted.join(qterms, "query_id").select("query_id", "doc", "term"))
+    texts = lookup_table(docs, "doc", asked)
+    line_numbers = first_line_numbers(asked, texts)
     hits = materialize(ranked.join(line_numbers, ["query_id", "doc"], "left").select(*ranked.columns, "line_no"))
     return Citations(hits, cited_lines(hits, texts))
 
@@ -117,6 +118,7 @@ def best_snippets(ranked: DataFrame, qterms: DataFrame, docs: DataFrame) -> Data
         .groupBy("query_id", "rank", "doc")
         .agg(F.max(F.struct("n_matched", -F.col("line_no"), "line_no", "tokens")).alias("best"))
         .select("query_id", "rank", "doc", "best.line_no", "best.n_matched", "best.tokens")
+        .repartition(shuffle_width(ranked.sparkSession), "query_id")
     )
     return balanced_join(chosen, cited_lines(chosen, texts), LINE_KEY, spread_by="query_id").select(
         "query_id", "rank", "doc", "line_no", "n_matched", _bracketed("context", "tokens").alias("snippet")

@@ -22,7 +22,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def balanced_join(
     rows: DataFrame, other: DataFrame, on: str | list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join so that no key gives one task more than its fair share of the output.
+    """Join without gathering the rows of a hot key in one task.
 
     ``other`` is materialized and measured. If it is small it is broadcast. If not, the ``rows`` of each hot key
     are dealt out by the hash of ``spread_by``, and the key's rows of ``other`` are copied to each share.
@@ -44,6 +44,19 @@ def balanced_join(
     return dealt.drop("_shares").join(copied.drop("_shares").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def multiplying_join(rows: DataFrame, other: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """An inner ``balanced_join`` for when few of ``rows`` match, but each matches many rows of ``other``.
+
+    While ``other`` can be broadcast, the matching rows are dealt out by ``spread_by`` before they multiply. Each
+    then crosses the network once, all tasks share a hot key, and grouping the result by ``spread_by`` and other
+    columns needs no further shuffle.
+    """
+    other = materialize(other)
+    if fits_broadcast(other):
+        rows = rows.join(F.broadcast(other), on, "left_semi").repartition(spread_by)
+    return balanced_join(rows, other, on, spread_by)
+
+
 def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than one share of the work. There are fewer of them than there are shares."""
     row_counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))

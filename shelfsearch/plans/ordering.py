@@ -50,11 +50,13 @@ def running_sums(
     return joined.select(*rows.columns, *shifted)
 
 
-def ordered_lists(rows: DataFrame, group: str, order: str, item: Column, separator: str) -> DataFrame:
+def ordered_lists(
+    rows: DataFrame, group: str, order: str, item: Column, separator: str, whole: bool = True
+) -> DataFrame:
     """Per group, ``n_items`` and ``items``: every ``item`` joined by ``separator`` in ascending ``order``.
 
-    A long list is sorted and formatted in slices by many tasks. Only its finished pieces meet, because the
-    result is one value; like every Spark value it must stay under 2 GB.
+    A long list is sorted and formatted in slices by many tasks. With ``whole`` its finished pieces then meet
+    in one value, which like every Spark value must stay under 2 GB. Without, each piece is a row of its own.
     """
 
     def concatenated(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -66,4 +68,5 @@ def ordered_lists(rows: DataFrame, group: str, order: str, item: Column, separat
         )
 
     singles = _sliced(rows, [group, order]).withColumns({"n_items": F.lit(1), "items": item})
-    return concatenated(concatenated(singles, group, "_slice"), group).drop(order)
+    pieces = concatenated(singles, group, "_slice")
+    return (concatenated(pieces, group) if whole else pieces).select(group, "n_items", "items")

@@ -53,7 +53,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """``checkpoint`` the rows and measure them on the way, unless that has been done."""
-    return rows if rows in _sizes else materialize_with(rows, F.count("*"))[0]
+    return rows if is_materialized(rows) else materialize_with(rows, F.count("*"))[0]
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | float]:
@@ -78,6 +78,11 @@ def _arrives(observation: Observation) -> bool:
     return False
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether ``rows`` are themselves a result of ``materialize``."""
+    return rows in _sizes
+
+
 def size_of(materialized: DataFrame) -> Size:
     """The measured size of a result of ``materialize``."""
     return _sizes[materialized]

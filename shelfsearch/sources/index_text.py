@@ -114,14 +114,17 @@ def _write_lines(rows: DataFrame, line: Column, path: str) -> None:
     rows.select(line).write.mode("overwrite").text(path)
 
 
-def write_index_lines(postings: DataFrame, path: str) -> None:
-    """Write one index line per term, replacing earlier output. Names must be free of white space."""
-    _write_lines(posting_lists(postings), F.concat_ws(" ", "term", "postings", F.lit("")), path)
+def write_index_lines(postings: DataFrame, path: str, whole: bool = True) -> None:
+    """Write one index line per term, replacing earlier output. Names must be free of white space.
+
+    Without ``whole`` a common term takes several lines, which ``import_index`` reads just as well.
+    """
+    _write_lines(posting_lists(postings, whole=whole), F.concat_ws(" ", "term", "postings", F.lit("")), path)
 
 
-def export_index(index: Index, path: str, refused_path: str) -> None:
-    """Write ``index`` as index lines, and list the documents whose names the layout cannot hold."""
-    write_index_lines(index.postings.where(~_shifts_fields()), path)
+def export_index(index: Index, path: str, refused_path: str, whole: bool = True) -> None:
+    """``write_index_lines`` for ``index``, listing the documents whose names the layout cannot hold."""
+    write_index_lines(index.postings.where(~_shifts_fields()), path, whole)
     _refused(index).write.parquet(refused_path, mode="overwrite")
 
 

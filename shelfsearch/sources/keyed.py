@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.plans.joins import balanced_join
-from shelfsearch.plans.scratch import materialize, size_of
+from shelfsearch.plans.scratch import is_materialized, materialize, size_of
 from shelfsearch.plans.sizing import piece_count
 
 MAX_BUCKETS = 4096
@@ -47,8 +47,7 @@ def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {LAYOUT_SCHEMA}").parquet(path)
 
 
-def is_keyed(table: DataFrame) -> bool:
-    """Whether a lookup in ``table`` can skip buckets."""
+def _is_keyed(table: DataFrame) -> bool:
     return set(LAYOUT_COLUMNS) <= set(table.columns)
 
 
@@ -62,7 +61,7 @@ def lookup(table: DataFrame, key: str, wanted: Iterable[str]) -> DataFrame:
     encoded = sorted({value.encode() for value in wanted})
     if not encoded:
         return without_layout(table).limit(0)
-    if is_keyed(table):
+    if _is_keyed(table):
         buckets = ", ".join(f"{crc32(value)} % _buckets" for value in encoded)
         table = table.where(f"_bucket IN ({buckets})")
     # Hexadecimal literals need no escaping, whatever a visitor typed.
@@ -75,7 +74,22 @@ def lookup_table(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     A few keys become a pruning filter. More would touch most buckets anyway, so they are joined.
     """
-    keys = materialize(wanted.select(key).dropna().distinct())
-    if size_of(keys).n_rows <= MAX_LITERAL_KEYS and size_of(keys).n_bytes <= MAX_LITERAL_BYTES:
-        return lookup(table, key, (row[key] for row in keys.collect()))
+    keys = _keys_of(wanted, key)
+    if _are_few(keys):
+        return lookup(table, key, (value for (value,) in keys.select(key).dropna().collect()))
     return balanced_join(without_layout(table), keys, key, spread_by="doc", how="left_semi")
+
+
+def pruned(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """At least the rows that ``lookup_table`` gives, for a caller that goes on to join with ``wanted`` itself."""
+    if _is_keyed(table) and _are_few(keys := _keys_of(wanted, key)):
+        return lookup_table(table, key, keys)
+    return without_layout(table)
+
+
+def _keys_of(wanted: DataFrame, key: str) -> DataFrame:
+    return wanted if is_materialized(wanted) and _are_few(wanted) else materialize(wanted.select(key).distinct())
+
+
+def _are_few(keys: DataFrame) -> bool:
+    return size_of(keys).n_rows <= MAX_LITERAL_KEYS and size_of(keys).n_bytes <= MAX_LITERAL_BYTES

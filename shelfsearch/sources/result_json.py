@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions.numbers import COUNT_PATTERN, parse_count, zero_padded
 from shelfsearch.operators.scoring import PAGE_SIZE
-from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.scratch import checkpoint
 from shelfsearch.sources.files import SharedPath
 
 # The keys of a result document, spelt as the web page expects them, and an entry as older tools wrote it.
@@ -62,37 +62,39 @@ def is_valid_json(body: Column) -> Column:
     return F.coalesce(F.get(values, 1) == end_mark, F.lit(False))
 
 
-def unpack_results(files: DataFrame, quarantine_path: str, k: int = PAGE_SIZE) -> DataFrame:
-    """``(file_id, rank, doc, score, context)``: the hits that the web page shows for ``(file_id, body)``.
-
-    Like the page, this stops at the first null entry and after ``k``. A body that is not a valid result
-    document gives no hits and goes to a table at ``quarantine_path``, with a ``reason``.
-    """
-    body, entries = F.col("body"), F.col("entries")
+def _with_reason(files: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a ``body`` is not a usable result document, null if it is one."""
+    body, entries = F.col("body"), F.col("parsed")[RESULTS]
     schema = f"{RESULTS} array<map<string, variant>>, damage string"
     parsed = F.from_json(body, schema, {**_STRICT, "columnNameOfCorruptRecord": "damage"})
 
     def holds_more_than_text(entry: Column) -> Column:
         return F.exists(F.map_values(entry), lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID"))
 
-    listed = F.col("parsed")[RESULTS]
     reason = (
         F.when(body.isNull(), "no_body")
         .when(~is_valid_json(body), "invalid_json")
-        .when(listed.isNull() | F.col("parsed.damage").isNotNull(), "not_a_result_list")
-        .when(F.exists(listed, holds_more_than_text), "value_not_text")
-    )
-    checked = materialize(
-        files.withColumn("parsed", parsed).select(
-            "file_id", "body", listed.cast("array<map<string, string>>").alias("entries"), reason.alias("reason")
-        )
+        .when(entries.isNull() | F.col("parsed.damage").isNotNull(), "not_a_result_list")
+        .when(F.exists(entries, holds_more_than_text), "value_not_text")
     )
-    checked.where(F.col("reason").isNotNull()).drop("entries").write.parquet(quarantine_path, mode="overwrite")
+    return files.withColumn("parsed", parsed).select(*files.columns, reason.alias("reason"))
+
+
+def unpack_results(files: DataFrame, quarantine_path: str, k: int = PAGE_SIZE) -> DataFrame:
+    """``(file_id, rank, doc, score, context)``: the hits that the web page shows for ``(file_id, body)``.
+
+    Like the page, this stops at the first null entry and after ``k``. A body that is not a valid result
+    document gives no hits and goes to a table at ``quarantine_path``, with a ``reason``.
+    """
+    checked = checkpoint(_with_reason(files))
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path, mode="overwrite")
 
-    first_gap = F.array_position(F.transform(entries, lambda entry: entry.isNull()), True)
-    shown = F.slice(entries, 1, F.least(F.lit(k), F.nullif(first_gap, F.lit(0)) - 1).cast("int"))
+    schema = f"{RESULTS} array<struct<{TITLE}: string, {SCORE}: string, {CONTEXT}: string>>"
+    first_gap = F.array_position(F.transform("entries", lambda entry: entry.isNull()), True)
+    shown = F.slice("entries", 1, F.least(F.lit(k), F.nullif(first_gap, F.lit(0)) - 1).cast("int"))
     return (
         checked.where(F.col("reason").isNull())
+        .withColumn("entries", F.from_json("body", schema)[RESULTS])
         .select("file_id", F.posexplode(shown).alias("offset", "entry"))
         .select(
             "file_id",

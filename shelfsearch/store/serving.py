@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsearch.operators.scoring import PAGE_SIZE, leading_postings
 from shelfsearch.operators.search import batch_search, search
+from shelfsearch.plans.scratch import checkpoint
 from shelfsearch.sources.index_text import write_score_lines
 from shelfsearch.sources.keyed import read_keyed, write_keyed
 from shelfsearch.sources.result_json import write_result_file
@@ -20,14 +21,16 @@ def publish_search(
     scores, page = search(store.open(), query, normalize)
     if scores_path:
         write_score_lines(scores, scores_path)
+    page = checkpoint(page)
     write_result_file(page, result_file)
     return page
 
 
 def publish_batch(store: IndexStore, queries: DataFrame, path: str, normalize: bool = True) -> DataFrame:
     """Answer a table of queries into a table at ``path``, replacing earlier output, and return that table."""
-    batch_search(store.open(), queries, normalize).write.parquet(path, mode="overwrite")
-    return queries.sparkSession.read.parquet(path)
+    pages = batch_search(store.open(), queries, normalize)
+    pages.write.parquet(path, mode="overwrite")
+    return queries.sparkSession.read.schema(pages.schema).parquet(path)
 
 
 def write_term_pages(postings: DataFrame, path: str, k: int = PAGE_SIZE) -> None:

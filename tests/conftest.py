@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tests.support import local_session, settings
+from tests.support import NO_BROADCASTS, local_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the routes that large ones take."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

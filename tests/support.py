@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsearch.session import get_session
 from shelfsearch.sources.tables import SCHEMAS, table_path
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def local_session() -> SparkSession:
     """A session for small inputs. Its time zone is far from UTC so that any dependence on it shows."""

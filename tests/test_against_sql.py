@@ -1,9 +1,11 @@
 """Every job whose result SQL can state returns exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfsearch.queries import advanced_search, corpus, exchange, keyword_search, maintenance, suggestions, visitors
-from tests.support import assert_matches_sql, data_dir
+from tests.support import NO_BROADCASTS, assert_matches_sql, data_dir, settings
 
 JOBS = [
     (corpus.tokenize, corpus.TOKENS_SQL),
@@ -77,15 +79,22 @@ JOBS = [
     (visitors.query_groups, visitors.QUERY_GROUPS_SQL),
 ]
 
-each_job = pytest.mark.parametrize(("job", "statement"), JOBS, ids=[job.__name__ for job, _ in JOBS])
 
+@pytest.fixture(scope="module", params=["sample tables", "odd rows without broadcasts"])
+def comparisons(request, spark, awkward_dir):
+    """The selected jobs, compared a few at a time because tables this small leave most cores idle."""
+    folder, changed = data_dir("sf0.01"), {}
+    if request.param != "sample tables":
+        folder, changed = awkward_dir, NO_BROADCASTS
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+
+    def compare(job, statement):
+        assert_matches_sql(job(spark, folder), statement, folder)
 
-@each_job
-def test_on_the_sample_tables(spark, job, statement):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(job(spark, folder), statement, folder)
+    with settings(spark, changed), ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job, statement) for job, statement in JOBS if job in selected}
 
 
-@each_job
-def test_on_odd_rows_without_broadcasts(spark, awkward_dir, no_broadcasts, job, statement):
-    assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
+@pytest.mark.parametrize("job", [job for job, _ in JOBS])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from shelfsearch.models import neighbours
+from shelfsearch.operators.estimates import vocabulary_sizes
 from shelfsearch.queries import approximate
-from tests import brute_force
+from tests import brute_force, samples
 from tests.support import assert_rows, data_dir, rows_of
 
 
@@ -42,6 +43,11 @@ def test_vocabulary_sizes(spark, folder, texts):
     assert found == [(*group, pytest.approx(len(vocabularies[group]), rel=0.04)) for group in sorted(vocabularies)]
 
 
+def test_a_group_without_terms_has_an_empty_vocabulary(spark):
+    books = samples.frame(spark, "account string, text string", [("x", None), ("x", "?!")])
+    assert_rows(vocabulary_sizes(books), [("account", "x", 0), ("all", "", 0)])
+
+
 def test_hit_counts(spark, folder, logged_hits):
     found = rows_of(approximate.approx_hit_counts(spark, folder))
     assert found == [(query, pytest.approx(len(logged_hits[query]), rel=0.08)) for query in sorted(logged_hits)]

@@ -90,7 +90,7 @@ def test_result_documents_unpack_to_the_pages_they_were_made_from(spark, tmp_pat
 
 
 def test_only_strictly_valid_result_documents_are_unpacked(spark, tmp_path):
-    good = '{"results":[{"title":"t","context":null}]}'
+    good = '{"results":[{"title":"overridden","title":"t","context":null}]}'
     invalid = [
         *("", " ", good[:-1], good + "x", good + good, good + "]", good + ',"x"]', good.replace('"', "'")),
         *('{"results":[{"title":"t"},]}', '{"results":[],"x":NaN}', '{"results":[],"x":"\t"}', '{"x":["\\q"]}'),

@@ -2,7 +2,7 @@
 
 import random
 from datetime import timedelta
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -73,6 +73,9 @@ def test_running_sums_and_lists_carry_on_across_slices(spark, many_tasks):
     assert_rows(running_sums(rows, ["name"], ["n"], rank=F.lit(1), total=F.col("n")), expected)
     lists = [(name, len(values), ",".join(map(str, values))) for name, values in groups.items()]
     assert_rows(ordered_lists(rows, "name", "n", F.col("n").cast("string"), ","), lists)
+    pieces = rows_of(ordered_lists(rows, "name", "n", F.col("n").cast("string"), ",", whole=False))
+    hot_pieces = sorted([int(n) for n in items.split(",")] for name, _, items in pieces if name == "hot")
+    assert max(map(len, hot_pieces)) < 300 and list(chain(*hot_pieces)) == groups["hot"]
 
 
 def test_a_long_span_bridges_the_gaps_inside_it(spark):

@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -108,10 +109,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one mode. Bad arguments and a missing index end in ``SystemExit`` with a message."""
+    """Run one mode. Bad arguments, missing input and a missing index end in ``SystemExit`` with a message."""
     args = _parser().parse_args(argv)
     spark = spark or get_session()
     try:
         args.job(spark, IndexStore(spark, args.store), args)
-    except (MissingIndexError, ConcurrentChangeError) as error:
+    except (MissingIndexError, ConcurrentChangeError, AnalysisException) as error:
         raise SystemExit(f"shelfsearch {args.mode}: {error}") from error

@@ -1,4 +1,4 @@
-"""Counts written as text, and term weights."""
+"""Places, counts written as text, and term weights."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{COUNT_PATTERN}\z"), text.try_cast("long"))
 
 
+def from_one(offset: str) -> Column:
+    """The place in a list, counted from 1, of an ``offset`` counted from 0."""
+    return (F.col(offset) + 1).cast("long")
+
+
 def digit_count(number: Column) -> Column:
     """How many decimal digits a non-negative number has."""
     return F.length(number.cast("string"))

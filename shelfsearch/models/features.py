@@ -2,8 +2,7 @@
 
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +13,15 @@ SEED = 20
 
 
 class CountVectors(NamedTuple):
-    """``rows`` are ``(doc, counts)`` for the ``n_docs`` documents with terms; ``terms`` and ``df`` label the axes."""
+    """``rows`` are ``(doc, counts)`` for the ``n_docs`` documents with terms; ``terms`` label the axes."""
 
     rows: DataFrame
     n_docs: int
     terms: list[str]
-    df: np.ndarray
 
 
 def count_vectors(docs: DataFrame, vocabulary_size: int, stop_share: float = 1.0) -> CountVectors | None:
-    """Count the ``vocabulary_size`` most widespread terms in each document. None if no document has a term.
+    """Count the ``vocabulary_size`` most frequent terms in each document. None if no document has a term.
 
     Terms in more than ``stop_share`` of the documents are left out as stop words, unless all are.
     """
@@ -31,10 +29,8 @@ def count_vectors(docs: DataFrame, vocabulary_size: int, stop_share: float = 1.0
     n_docs = split.count()
     if not n_docs:
         return None
-    frequencies = split.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    is_stop_word = F.col("count") > stop_share * n_docs
-    chosen = frequencies.orderBy(is_stop_word, F.desc("count"), "term").take(vocabulary_size)
-    terms, df = zip(*([row for row in chosen if row["count"] <= stop_share * n_docs] or chosen))
-    counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="terms", outputCol="counts")
-    rows = checkpoint(counter.transform(split).select("doc", "counts"))
-    return CountVectors(rows, n_docs, list(terms), np.array(df))
+    counting = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary_size)
+    counter = counting.fit(split, {counting.maxDF: max(1.0, stop_share * n_docs)})
+    if not counter.vocabulary:
+        counter = counting.fit(split)
+    return CountVectors(checkpoint(counter.transform(split).select("doc", "counts")), n_docs, counter.vocabulary)

@@ -12,6 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,8 @@ def document_meanings(docs: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
     counted = count_vectors(docs, VOCABULARY_SIZE)
     if counted is None:
         return docs.sparkSession.createDataFrame([], "doc string, vector array<double>")
-    rarity = np.log((counted.n_docs + 1) / counted.df)
+    df = np.array(IDF(inputCol="counts", outputCol="weights").fit(counted.rows).docFreq)
+    rarity = np.log((counted.n_docs + 1) / df)
     basis = np.random.default_rng(SEED).standard_normal((len(rarity), dimensions))
     for _ in range(PASSES):
         shares = _multiplied(counted.rows, rarity, basis, and_back=True)

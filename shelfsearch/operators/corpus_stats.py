@@ -38,8 +38,7 @@ def vocabulary_growth(books: DataFrame) -> DataFrame:
     """Per UTC month of ``modified_at``: ``n_docs``, ``n_postings``, ``new_terms`` and ``total_terms`` so far."""
     is_term, month = F.col("term").isNotNull(), F.col("month_start")
     dated = books.where(F.col("modified_at").isNotNull())
-    # Both windows run over months, of which the calendar allows only a few.
-    return (
+    months = (
         _book_and_term_rows(dated, utc_month("modified_at").alias("month_start"))
         .groupBy("term", month)
         .count()
@@ -50,8 +49,8 @@ def vocabulary_growth(books: DataFrame) -> DataFrame:
             F.sum(F.when(is_term, F.col("count")).otherwise(0)).alias("n_postings"),
             F.count_if("is_new").alias("new_terms"),
         )
-        .withColumn("total_terms", F.sum("new_terms").over(Window.orderBy(month)))
     )
+    return running_sums(months, [], [month], total_terms=F.col("new_terms"))
 
 
 def corpus_summary(books: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
-from shelfsearch.functions.numbers import digit_count, zero_padded
+from shelfsearch.functions.numbers import digit_count, from_one, zero_padded
 from shelfsearch.plans.joins import balanced_join, multiplying_join
 from shelfsearch.plans.ordering import running_sums, top_k
 from shelfsearch.plans.scratch import materialize
@@ -30,8 +30,7 @@ def search_words(query: Column | str, normalize: bool = True) -> Column:
 def query_terms(queries: DataFrame, normalize: bool = True) -> DataFrame:
     """``(query_id, term_no, term)`` for every term of every query, repeats included and numbered from 1."""
     words = F.posexplode(search_words("query_text", normalize)).alias("offset", "term")
-    term_no = (F.col("offset") + 1).cast("long")
-    return queries.select("query_id", words).select("query_id", term_no.alias("term_no"), "term")
+    return queries.select("query_id", words).select("query_id", from_one("offset").alias("term_no"), "term")
 
 
 def weighted_terms(qterms: DataFrame) -> DataFrame:

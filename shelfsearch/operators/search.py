@@ -2,10 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.functions.numbers import zero_padded
+from shelfsearch.functions.numbers import from_one, zero_padded
 from shelfsearch.operators.indexing import Index
 from shelfsearch.operators.scoring import (
     PAGE_SIZE,
@@ -44,22 +44,28 @@ def search(
         .agg(F.sum(F.col("tf") * repeats).alias("score"))
         .where(F.col("score") > 0)
     )
-    # This window sees only the k rows that the limit leaves.
-    on_page = Window.orderBy(*hit_order())
-    ranked = materialize(
+    ranked = materialize(_first_page(scores, k))
+    quoted = [hit.doc for hit in ranked.where(F.col("rank") <= n).collect()]
+    contexts = first_matching_line(lookup(index.docs, "doc", quoted), words)
+    page = ranked.join(contexts, "doc", "left").select(*ranked.columns, "context").fillna("", ["context"])
+    return SearchResult(scores, page)
+
+
+def _first_page(scores: DataFrame, k: int) -> DataFrame:
+    """``(rank, doc, score, score_text)`` for the ``k`` best of one query's hits."""
+    in_order = F.sort_array(F.collect_list(F.struct("score", "doc")), asc=False)
+    return (
         scores.orderBy(*hit_order())
         .limit(k)
+        .agg(in_order.alias("hits"), F.max("score").alias("top_score"))
+        .select(F.posexplode("hits").alias("offset", "hit"), "top_score")
         .select(
-            F.row_number().over(on_page).cast("long").alias("rank"),
-            "doc",
-            "score",
-            zero_padded(F.col("score"), F.first("score").over(on_page)).alias("score_text"),
+            from_one("offset").alias("rank"),
+            "hit.doc",
+            "hit.score",
+            zero_padded(F.col("hit.score"), F.col("top_score")).alias("score_text"),
         )
     )
-    quoted = [hit.doc for hit in ranked.where(F.col("rank") <= n).collect()]
-    contexts = first_matching_line(lookup(index.docs, "doc", quoted), words)
-    page = ranked.join(contexts, "doc", "left").select(*ranked.columns, "context").fillna("", ["context"])
-    return SearchResult(scores, page)
 
 
 def batch_search(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
+from shelfsearch.functions.numbers import from_one
 from shelfsearch.operators.indexing import normalize_tokens
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import materialize
@@ -31,7 +32,7 @@ class Citations(NamedTuple):
 def numbered_lines(docs: DataFrame) -> DataFrame:
     """``(doc, line_no, line)``, counting from 1 with empty lines included."""
     lines = docs.select("doc", F.posexplode(text.lines("text")).alias("offset", "line"))
-    return lines.select("doc", (F.col("offset") + 1).cast("long").alias("line_no"), "line")
+    return lines.select("doc", from_one("offset").alias("line_no"), "line")
 
 
 def matching_lines(docs: DataFrame, terms: Sequence[str]) -> DataFrame:

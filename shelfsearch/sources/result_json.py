@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsearch.functions.numbers import COUNT_PATTERN, parse_count, zero_padded
+from shelfsearch.functions.numbers import COUNT_PATTERN, from_one, parse_count, zero_padded
 from shelfsearch.operators.scoring import PAGE_SIZE
 from shelfsearch.plans.scratch import checkpoint
 from shelfsearch.sources.files import SharedPath
@@ -98,7 +98,7 @@ def unpack_results(files: DataFrame, quarantine_path: str, k: int = PAGE_SIZE) -
         .select("file_id", F.posexplode(shown).alias("offset", "entry"))
         .select(
             "file_id",
-            (F.col("offset") + 1).cast("long").alias("rank"),
+            from_one("offset").alias("rank"),
             F.col("entry")[TITLE].alias("doc"),
             parse_count(F.col("entry")[SCORE]).alias("score"),
             F.col("entry")[CONTEXT].alias("context"),
@@ -117,7 +117,7 @@ def recover_results(files: DataFrame) -> DataFrame:
         .select("file_id", pieces)
         .select(
             "file_id",
-            (F.col("offset") + 1).cast("long").alias("entry_no"),
+            from_one("offset").alias("entry_no"),
             F.regexp_extract("piece", UNESCAPED_ENTRY, 1).alias("doc"),
             F.regexp_extract("piece", UNESCAPED_ENTRY, 2).cast("long").alias("score"),
             F.regexp_extract("piece", UNESCAPED_ENTRY, 3).alias("context"),

@@ -5,6 +5,7 @@ from xml.parsers import expat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsearch.functions.numbers import from_one
 from shelfsearch.operators.suggest import SUGGESTIONS
 
 
@@ -40,10 +41,5 @@ def shown_suggestions(replies: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         replies.where(F.col("prefix") != "")
         .dropDuplicates(["reply_id"])
         .select("reply_id", "prefix", shown)
-        .select(
-            "reply_id",
-            (F.col("offset") + 1).cast("long").alias("rank"),
-            "prefix",
-            F.lower("data").alias("suggestion"),
-        )
+        .select("reply_id", from_one("offset").alias("rank"), "prefix", F.lower("data").alias("suggestion"))
     )

@@ -19,6 +19,14 @@ class MissingIndexError(FileNotFoundError):
     """The job needs an index, and none has been built."""
 
 
+def _check_names(docs: DataFrame) -> int:
+    """Refuse a repeated name, since nothing says which of its texts should stand. Returns the number of names."""
+    n_docs, n_names = docs.agg(F.count("*"), F.count_distinct("doc")).first()
+    if n_docs != n_names:
+        raise ValueError(f"Every document needs a name of its own, but {n_docs} documents have {n_names} names.")
+    return n_docs
+
+
 class IndexStore:
     """An index under ``root``. Every change is one commit, so searches see all of it or none.
 
@@ -66,6 +74,7 @@ class IndexStore:
         """Upsert ``docs`` by name. Nothing of a replaced text stays searchable."""
         base = self.current()
         docs = materialize(docs.select("doc", "text"))
+        _check_names(docs)
         stored = lookup_table(self.open(base).docs, "doc", docs)
         edition = F.coalesce(F.sha2("text", 256), F.lit("")).alias("edition")
         changed = docs.select("*", edition).join(stored.select("doc", edition), ["doc", "edition"], "left_anti")
@@ -133,11 +142,12 @@ class IndexStore:
 
     def _replace_all(self, docs: DataFrame, postings: DataFrame | None) -> Index:
         base = self.folder.latest()
+        _check_names(docs)
         return self._read(self.folder.commit(base, [self.write_batch(base, docs, postings)]).batches)
 
     def _append(self, base: Commit, docs: DataFrame, postings: DataFrame | None) -> Index:
         taken = self._stored_names(base, docs)
-        if size_of(taken).n_rows == docs.count():
+        if size_of(taken).n_rows == _check_names(docs):
             return self._read([])
         if postings is not None:
             postings = postings.join(taken, "doc", "left_anti")

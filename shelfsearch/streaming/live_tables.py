@@ -9,6 +9,8 @@ a replay after a restart harmless.
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 from typing import NamedTuple
 
@@ -26,6 +28,8 @@ Update = Callable[[DataFrame, Reader], Mapping[str, DataFrame]]
 
 # Spark's default encoding of timestamps in Parquet has no statistics, so no filter on time could skip a file.
 _TIMESTAMPS_WITH_STATISTICS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# Beyond this many stretches of time, the narrowest gaps between them are read too, to keep the filter short.
+_MAX_STRETCHES = 16
 
 
 class Table(NamedTuple):
@@ -112,13 +116,14 @@ class TouchedTimes:
     """The stretches of event time in which a micro-batch has rows. A very late row adds only its own day."""
 
     def __init__(self, rows: DataFrame, at: str):
-        days = rows.groupBy(F.unix_date(utc_day(at))).agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at)))
+        per_day = rows.groupBy(F.unix_date(utc_day(at))).agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at)))
+        days = sorted(per_day.collect())
+        gaps = [(day - earlier, day) for (earlier, *_), (day, *_) in pairwise(days) if day - earlier > 1]
+        after_a_gap = {day for _, day in nlargest(_MAX_STRETCHES - 1, gaps)}
         self._stretches: list[tuple[int, int]] = []
-        previous_day = None
-        for day, first, last in sorted(days.collect()):
-            start = self._stretches.pop()[0] if previous_day == day - 1 else first
-            self._stretches.append((start, last))
-            previous_day = day
+        for day, first, last in days:
+            continues = self._stretches and day not in after_a_gap
+            self._stretches.append((self._stretches.pop()[0] if continues else first, last))
 
     def select(
         self, stored: DataFrame, start: str, end: str | None = None, margin: timedelta = timedelta()

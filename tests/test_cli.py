@@ -38,6 +38,11 @@ def test_bad_arguments_are_refused(spark, arguments):
     assert refusal.value.code == 2
 
 
+def test_missing_input_is_explained(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        cli.main(["build", "--store", str(tmp_path / "store"), "--files", str(tmp_path / "books")], spark)
+
+
 @pytest.mark.parametrize("arguments", ["add --files books", "search --query cat --output results.json"])
 def test_a_missing_index_is_explained(spark, tmp_path, arguments):
     with pytest.raises(SystemExit, match="There is no index"):

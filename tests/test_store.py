@@ -48,6 +48,14 @@ def test_nothing_is_written_without_an_index(spark, tmp_path):
     assert not (tmp_path / "none").exists()
 
 
+@pytest.mark.parametrize("change", ["build", "add", "replace"])
+def test_a_name_given_twice_is_refused(spark, store, change):
+    commit, docs = store.current(), samples.frame(spark, "doc string, text string", [("x", "one"), ("x", "other")])
+    with pytest.raises(ValueError, match="name of its own"):
+        getattr(store, change)(docs)
+    assert store.current() == commit
+
+
 def test_adding_reports_each_upload_and_is_repeatable(spark, store):
     rows = [
         upload(1, "in/g.txt", "cut sho", error_code=3),

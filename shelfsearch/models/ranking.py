@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.operators.relevance import TermWeights, bm25_matches
 from shelfsearch.operators.scoring import PAGE_SIZE, top_results
+from shelfsearch.plans.joins import balanced_join
 
 FEATURES = ["log_score", "bm25_share", "term_coverage", "rarity_coverage", "density", "log_length"]
 RIDGE_PENALTY = 1e-3
@@ -29,8 +30,8 @@ def ranking_features(pairs: DataFrame, weights: TermWeights) -> DataFrame:
         )
     )
     return (
-        pairs.join(found, ["query_id", "doc"], "left")
-        .join(wanted, "query_id", "left")
+        balanced_join(pairs, wanted, "query_id", spread_by="doc", how="left")
+        .join(found, ["query_id", "doc"], "left")
         .join(weights.lengths, "doc", "left")
         .select(
             *pairs.columns,

@@ -32,6 +32,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     rank = F.lit(1 / n_nodes)
     for _ in range(iterations):
+        # Each flow meets one row, so adaptive execution can split a node with very many flows by itself.
         passed_on = flows.join(broadcast_if_small(received), "node", "left").groupBy(F.col("target").alias("node"))
         received, total = materialize_with(
             passed_on.agg(F.sum(rank * F.col("share")).alias("received")), F.sum("received")
@@ -57,21 +58,27 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
             .agg(F.min(F.struct("lot", "lowest"))["lowest"].alias("component"))
         )
         steps.append(merges)
+        tagged = edges.withColumn("tag", F.xxhash64("source", "target"))
         edges = materialize(
-            edges.join(broadcast_if_small(merges).toDF("source", "left"), "source")
-            .join(broadcast_if_small(merges).toDF("target", "right"), "target")
-            .where(F.col("left") != F.col("right"))
-            .select(F.least("left", "right").alias("source"), F.greatest("left", "right").alias("target"))
+            _relabel(_relabel(tagged, "source", merges, spread_by="tag"), "target", merges, spread_by="tag")
+            .where(F.col("source") != F.col("target"))
+            .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
             .distinct()
         )
 
     labels = steps.pop()
     for merges in reversed(steps):
-        joined = merges.join(broadcast_if_small(labels).toDF("component", "final"), "component", "left")
-        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
+        labels = _relabel(merges.toDF("member", "merged_into"), "merged_into", labels, spread_by="member")
+        labels = labels.toDF("node", "component")
     return labels
 
 
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
+    joined = balanced_join(rows.withColumn("node", F.col(column)), labels, "node", spread_by, how="left")
+    return joined.withColumn(column, F.coalesce("component", "node")).select(*rows.columns)
+
+
 def _lowest_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """``(node, lowest, lot)``: per chunk of edges, the node with the lowest lot that the chunk connects each to."""
 

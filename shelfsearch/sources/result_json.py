@@ -1,4 +1,7 @@
-"""Result pages as the JSON documents that the web page reads."""
+"""Result pages as the JSON documents that the web page reads.
+
+Scores are written as strings, by default ``padded`` with zeros to the width of the page's highest.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +22,27 @@ def _page_hits() -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", "doc", "score", "context"))).alias("hits")
 
 
-def _document(hits: Column) -> Column:
+def _document(hits: Column, padded: bool) -> Column:
     def entry(hit: Column) -> Column:
-        score = zero_padded(hit["score"], F.get(hits, 0)["score"])
+        score = zero_padded(hit["score"], F.get(hits, 0)["score"]) if padded else hit["score"].cast("string")
         return F.struct(hit["doc"].alias(TITLE), score.alias(SCORE), hit["context"].alias(CONTEXT))
 
     return F.to_json(F.struct(F.transform(hits, entry).alias(RESULTS)))
 
 
-def write_result_file(page: DataFrame, path: str) -> None:
+def write_result_file(page: DataFrame, path: str, padded: bool = True) -> None:
     """Write one page ``(rank, doc, score, context)`` as the JSON file ``path``, replacing an earlier one."""
-    body = page.agg(_page_hits()).select(_document(F.col("hits"))).first()[0]
+    body = page.agg(_page_hits()).select(_document(F.col("hits"), padded)).first()[0]
     SharedPath(page.sparkSession, path).write_text(body, replace=True)
 
 
-def write_result_documents(pages: DataFrame, queries: DataFrame, path: str) -> None:
+def write_result_documents(pages: DataFrame, queries: DataFrame, path: str, padded: bool = True) -> None:
     """Write a line ``QUERY_ID<tab>DOCUMENT`` for every query, with or without hits, replacing earlier output."""
     hits = pages.groupBy("query_id").agg(_page_hits())
     (
         queries.join(hits, "query_id", "left")
         .sortWithinPartitions("query_id")
-        .select(F.concat_ws("\t", "query_id", _document(F.coalesce("hits", F.array()))))
+        .select(F.concat_ws("\t", "query_id", _document(F.coalesce("hits", F.array()), padded)))
         .write.mode("overwrite")
         .text(path)
     )

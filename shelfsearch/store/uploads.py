@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions.text import document_name
 from shelfsearch.operators.indexing import document_sizes
+from shelfsearch.plans.scratch import materialize
 from shelfsearch.sources.keyed import lookup_table
 from shelfsearch.store.index_store import IndexStore
 
@@ -38,9 +39,9 @@ def last_uploads(uploads: DataFrame) -> DataFrame:
 
 def accepted_uploads(uploads: DataFrame, *corpora: DataFrame) -> DataFrame:
     """Those of ``first_uploads`` whose names are in none of ``corpora``."""
-    firsts = first_uploads(uploads)
-    taken = reduce(DataFrame.union, (lookup_table(docs, "doc", firsts).select("doc") for docs in corpora))
-    return firsts.join(taken, "doc", "left_anti")
+    names = materialize(_usable(uploads).select("doc").distinct())
+    taken = reduce(DataFrame.union, (lookup_table(docs, "doc", names).select("doc") for docs in corpora))
+    return first_uploads(uploads).join(taken, "doc", "left_anti")
 
 
 def upload_statuses(uploads: DataFrame, added: DataFrame) -> DataFrame:

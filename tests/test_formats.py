@@ -80,11 +80,13 @@ def test_damage_is_totalled_per_file_and_reason(spark, awkward_dir):
     )
 
 
-def test_result_documents_unpack_to_the_pages_they_were_made_from(spark, tmp_path):
-    queries, path = samples.queries(spark, "dog", "kat", "zebra", None), str(tmp_path / "results")
+@pytest.mark.parametrize(("padded", "five"), [(True, "05"), (False, "5")])
+def test_result_documents_unpack_to_the_pages_they_were_made_from(spark, tmp_path, padded, five):
+    queries, path = samples.queries(spark, "dog " * 5, "kat", "zebra", None), str(tmp_path / "results")
     pages = batch_search(index_of(samples.docs(spark, PETS | ODD_BOOKS)), queries)
-    result_json.write_result_documents(pages, queries, path)
+    result_json.write_result_documents(pages, queries, path, padded)
     documents = result_json.read_result_documents(spark, path)
+    assert f'"occurances":"{five}"' in rows_of(documents)[0][1]
     assert rows_of(documents)[2:] == [(3, '{"results":[]}'), (4, '{"results":[]}')]
     assert_rows(result_json.unpack_results(documents.toDF("file_id", "body"), str(tmp_path / "bad")), rows_of(pages))
 

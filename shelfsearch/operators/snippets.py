@@ -52,10 +52,14 @@ def first_matching_line(docs: DataFrame, terms: Sequence[str]) -> DataFrame:
     return matching_lines(docs, terms).where("is_first").select("doc", "line_no", F.col("line").alias("context"))
 
 
+def _texts_of(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    return materialize(lookup_table(docs, "doc", hits).select("doc", "text"))
+
+
 def fetch_top_documents(ranked: DataFrame, docs: DataFrame, n: int = QUOTED_HITS) -> DataFrame:
     """``(query_id, rank, doc, text)`` for the first ``n`` hits of each query."""
     best = materialize(ranked.where(F.col("rank") <= n))
-    texts = lookup_table(docs, "doc", best).select("doc", "text")
+    texts = _texts_of(docs, best)
     return balanced_join(best, texts, "doc", spread_by="query_id").select("query_id", "rank", "doc", "text")
 
 
@@ -83,7 +87,7 @@ def cite(ranked: DataFrame, qterms: DataFrame, docs: DataFrame, n: int = QUOTED_
     ranked = materialize(ranked)
     quoted = ranked.where(F.col("rank") <= n)
     asked = materialize(quoted.join(qterms, "query_id").select("query_id", "doc", "term"))
-    texts = lookup_table(docs, "doc", asked)
+    texts = _texts_of(docs, asked)
     line_numbers = first_line_numbers(asked, texts)
     hits = materialize(ranked.join(line_numbers, ["query_id", "doc"], "left").select(*ranked.columns, "line_no"))
     return Citations(hits, cited_lines(hits, texts))
@@ -109,7 +113,7 @@ def best_snippets(ranked: DataFrame, qterms: DataFrame, docs: DataFrame) -> Data
     Returns ``(query_id, rank, doc, line_no, n_matched, snippet)``.
     """
     ranked = materialize(ranked)
-    texts = lookup_table(docs, "doc", ranked)
+    texts = _texts_of(docs, ranked)
     tokens = F.explode(F.array_distinct(text.tokens("line"))).alias("token")
     written = normalize_tokens(numbered_lines(texts).select(*LINE_KEY, tokens))
     chosen = materialize(

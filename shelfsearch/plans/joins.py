@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.scratch import checkpoint, materialize, materialize_with, size_of
 from shelfsearch.plans.sizing import fits_broadcast, shuffle_width
 
 # Shares reach tasks by hash, so they must be well under a task's worth for the tasks to come out even.
 _SHARES_PER_TASK = 4
+# The 64-bit words in the bitmap that stands in for a side too large to broadcast.
+_SIEVE_WORDS = 2**21
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -24,16 +26,18 @@ def balanced_join(
 ) -> DataFrame:
     """Join without gathering the rows of a hot key in one task.
 
-    ``other`` is materialized and measured. If it is small it is broadcast. If not, the ``rows`` of each hot key
-    are dealt out by the hash of ``spread_by``, and the key's rows of ``other`` are copied to each share.
-    Adaptive execution alone does not do this: it judges skew by a task's input, and so misses keys that
-    multiply. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``other`` is materialized and measured. If it is small it is broadcast. If not, one extra pass over
+    ``rows`` finds the hot keys. Their rows are dealt out by the hash of ``spread_by``, and their rows of
+    ``other`` are copied to each share. Adaptive execution alone does not do this: it goes by a task's input, and
+    so misses keys that multiply. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else on
     other = materialize(other)
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), keys, how)
 
+    if how in ("inner", "left_semi") and size_of(other).n_rows < 64 * _SIEVE_WORDS:
+        rows = _sieved(rows, other, keys)
     hot = F.broadcast(_hot_keys(rows, other, keys))
     shares = F.coalesce("_shares", F.lit(1))
     # Rows with a null key match nothing, so any task may take them.
@@ -57,6 +61,16 @@ def multiplying_join(rows: DataFrame, other: DataFrame, on: str, spread_by: str)
     return balanced_join(rows, other, on, spread_by)
 
 
+def _sieved(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most of the ``rows`` without a match before they are shuffled, by a fixed-size bitmap of key hashes."""
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    bitmap = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(checkpoint(bitmap)), is_set, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than one share of the work. There are fewer of them than there are shares."""
     row_counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))

@@ -30,7 +30,7 @@ def many_tasks(spark):
 def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, no_broadcasts, many_tasks, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(6000).withColumn("key", key)
-    other = spark.range(3000).select(F.greatest(F.col("id") - 20, F.lit(0)).alias("key"), F.col("id").alias("value"))
+    other = spark.range(3000).select(F.col("id").alias("value"), F.expr("int(greatest(id - 20, 0)) AS key"))
     joined = balanced_join(rows, other, "key", spread_by="id", how=how)
     assert_rows(joined, rows_of(rows.join(other, "key", how)))
     loads = [load for _, load in rows_of(joined.groupBy(F.spark_partition_id()).count())]

@@ -1,6 +1,6 @@
 """Graph algorithms over edge tables ``(source, target)``, as joins and aggregations.
 
-Every iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration at most.
+Every iteration ends in the shared folder, so plans stay short and a lost executor costs one iteration at most.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.plans.joins import balanced_join, broadcast_if_small
-from shelfsearch.plans.scratch import materialize, materialize_with, size_of
+from shelfsearch.plans.scratch import materialize, materialize_with, scratch_table
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -51,20 +51,15 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     """
     steps = []
     edges = materialize(edges.select("source", "target"))
-    while not steps or size_of(edges).n_rows:
+    while not steps or not edges.isEmpty():
         merges = materialize(
             _lowest_within_chunks(edges, len(steps), chunk_edges)
             .groupBy("node")
             .agg(F.min(F.struct("lot", "lowest"))["lowest"].alias("component"))
         )
         steps.append(merges)
-        tagged = edges.withColumn("tag", F.xxhash64("source", "target"))
-        edges = materialize(
-            _relabel(_relabel(tagged, "source", merges, spread_by="tag"), "target", merges, spread_by="tag")
-            .where(F.col("source") != F.col("target"))
-            .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-            .distinct()
-        )
+        # Spark's estimate for these joins is the cube of the last, and would soon have millions of digits.
+        edges = scratch_table(_contracted(edges, merges))
 
     labels = steps.pop()
     for merges in reversed(steps):
@@ -73,6 +68,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     return labels
 
 
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the merged nodes."""
+    edges = edges.withColumn("tag", F.xxhash64("source", "target"))
+    for end in ("source", "target"):
+        edges = _relabel(edges, end, merges, spread_by="tag")
+    return (
+        edges.where(F.col("source") != F.col("target"))
+        .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        .distinct()
+    )
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
     joined = balanced_join(rows.withColumn("node", F.col(column)), labels, "node", spread_by, how="left")

@@ -45,6 +45,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.location
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back. Unlike ``checkpoint`` this resets size estimates."""
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     _shared_root(rows.sparkSession)

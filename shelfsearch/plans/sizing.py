@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsearch.plans.scratch import size_of
+from shelfsearch.plans.scratch import is_materialized, size_of
 
 BROADCAST_BYTES = 64 * 2**20
 FULL_TASK_BYTES = 128 * 2**20
@@ -12,7 +12,9 @@ SMALLEST_TASK_BYTES = 256 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, which for a scan is the size of its files."""
+    """The measured size of ``rows`` if there is one, else Spark's estimate: for a scan, the size of its files."""
+    if is_materialized(rows):
+        return size_of(rows).n_bytes
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -31,7 +31,7 @@ def write_keyed(rows: DataFrame, path: str, key: str, buckets: int | None = None
 
     The rebalance hint lets Spark split the bucket of a very common key over many tasks and files.
     """
-    buckets = buckets or min(piece_count(rows), MAX_BUCKETS)
+    buckets = min(buckets or piece_count(rows), MAX_BUCKETS)
     (
         rows.withColumn("_bucket", (F.crc32(F.col(key).cast("binary")) % buckets).cast("int"))
         .hint("rebalance", _PARTITIONS_PER_BUCKET * buckets, "_bucket")

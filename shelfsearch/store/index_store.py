@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.operators.indexing import Index, term_frequency
 from shelfsearch.plans.scratch import materialize, size_of
+from shelfsearch.plans.sizing import piece_count
 from shelfsearch.sources.folders import scan_documents
 from shelfsearch.sources.keyed import LAYOUT_SCHEMA, lookup_table, write_keyed
 from shelfsearch.store.commits import Batch, BatchFolder, Commit
@@ -80,7 +81,8 @@ class IndexStore:
         changed = docs.select("*", edition).join(stored.select("doc", edition), ["doc", "edition"], "left_anti")
         changed = materialize(changed)
         if size_of(changed).n_rows:
-            self.folder.commit(base, [*base.batches, self.write_batch(base, changed, removed=changed)])
+            batch = self.write_batch(base, changed, removed=changed, buckets=piece_count(changed))
+            self.folder.commit(base, [*base.batches, batch])
 
     def remove(self, names: DataFrame) -> None:
         """Take the documents named in the column ``doc`` out of the store. Unknown names do no harm.
@@ -149,9 +151,11 @@ class IndexStore:
         taken = self._stored_names(base, docs)
         if size_of(taken).n_rows == _check_names(docs):
             return self._read([])
-        if postings is not None:
-            postings = postings.join(taken, "doc", "left_anti")
-        batch = self.write_batch(base, docs.join(taken, "doc", "left_anti"), postings)
+        free = docs.join(taken, "doc", "left_anti")
+        if postings is None:
+            batch = self.write_batch(base, free, buckets=piece_count(docs))
+        else:
+            batch = self.write_batch(base, free, postings.join(taken, "doc", "left_anti"))
         self.folder.commit(base, [*base.batches, batch])
         return self._read([batch])
 

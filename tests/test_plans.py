@@ -110,6 +110,7 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark, no_broa
         labels = connected_components(samples.frame(spark, "source string, target string", pairs), chunk_edges=30)
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(members, [(sorted(group),) for group in groups])
+    assert sizing.estimated_bytes(labels) < 10**500, "size estimates must not compound from step to step"
 
 
 def test_authority_equals_the_power_method(spark, awkward_dir):

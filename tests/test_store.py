@@ -110,6 +110,16 @@ def test_a_change_that_stops_between_its_writes_can_be_run_again(spark, store, m
     assert_holds(store, result)
 
 
+def test_a_small_add_writes_two_files_and_rewrites_none(spark, store):
+    def files():
+        return {file: file.stat().st_mtime_ns for file in Path(store.folder.root).rglob("*.parquet")}
+
+    before = files()
+    of_unknown_size = spark.createDataFrame([(f"d{n}", f"w{n}") for n in range(30)], "doc string, text string")
+    store.add(of_unknown_size)
+    assert before.items() <= files().items() and len(files()) == len(before) + 2
+
+
 def test_replacing_and_removing_again_change_nothing(spark, store):
     editions = samples.docs(spark, {"a.txt": None, "f.txt": None})
     unwanted = names(spark, "b.txt", "b.txt", "C.TXT", None)

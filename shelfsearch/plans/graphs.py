@@ -42,7 +42,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
-    """``(node, component)`` for every string node of an edge, the component being named after one of its nodes.
+    """``(node, component)`` for every node of an edge, the component being named after one of its nodes.
 
     Each step gives the nodes random lots, merges every node into the one with the lowest lot that it is known
     to be connected with, and goes on with the edges between the merged nodes. That shrinks the graph by a
@@ -68,6 +68,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     return labels
 
 
+def merged_roots(root: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given those in ``root`` and further ``edges`` as two rows of node numbers."""
+    root = root.copy()
+    while np.ptp(ends := root[edges], axis=0).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
     edges = edges.withColumn("tag", F.xxhash64("source", "target"))
@@ -94,11 +104,7 @@ def _lowest_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> Data
         ends = pd.concat(pairs[[end, f"{end}_lot"]].set_axis(["node", "lot"], axis=1) for end in ("source", "target"))
         nodes = ends.drop_duplicates("node").sort_values(["lot", "node"])
         numbered = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
-        root = np.arange(len(nodes))
-        while np.ptp(roots := root[numbered], axis=0).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merged_roots(np.arange(len(nodes)), numbered)
         return nodes.iloc[root].rename(columns={"node": "lowest"}).assign(node=nodes["node"].to_numpy())
 
     def label_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,4 +118,5 @@ def _lowest_within_chunks(edges: DataFrame, seed: int, chunk_edges: int) -> Data
             yield label(chunk)
 
     drawn = edges.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in edges.columns})
-    return drawn.mapInPandas(label_chunks, "node string, lowest string, lot long")
+    node_type = dict(edges.dtypes)["source"]
+    return drawn.mapInPandas(label_chunks, f"node {node_type}, lowest {node_type}, lot long")

@@ -2,6 +2,8 @@
 
 import tempfile
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -34,15 +36,29 @@ def _shared_root(spark: SparkSession) -> str:
         named = spark.conf.get(CHECKPOINT_SETTING, None)
         if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfsearch-"))
+        context.setCheckpointDir(named or _lasting_folder(spark, f"file:{tempfile.gettempdir()}", "shelfsearch"))
     return context.getCheckpointDir()
 
 
+def _lasting_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = OwnFolder(spark, parent, label)
+    folder.remove_at_exit()
+    return folder.location
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the application ends."""
+    return _lasting_folder(spark, _shared_root(spark), label)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new shared folder that is removed again when the block ends."""
     folder = OwnFolder(spark, _shared_root(spark), label)
-    folder.remove_at_exit()
-    return folder.location
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

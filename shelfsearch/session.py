@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library also runs in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,19 @@ SETTINGS = {
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and shuffle width are left to ``spark-submit``."""
     return SparkSession.builder.appName("shelfsearch").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -82,6 +82,9 @@ class LiveTables:
         if epoch > base.epoch:
             changes = update(rows, lambda name: self._settled(base.batches, name))
             self._merge_recent(self._folder.commit(base, [*base.batches, self._write(base, changes)], epoch))
+        else:
+            # A stream with keyed state saves that state only when its micro-batch is computed, also in a replay.
+            rows.write.format("noop").mode("append").save()
 
     def _settled(self, batches: Sequence[Batch], name: str) -> DataFrame:
         table = self._tables[name]

@@ -14,5 +14,5 @@ def start(
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works through what has
     arrived and stops, and the next start with the same ``checkpoint`` carries on from there.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfsearch.session import settings
 from tests import samples
-from tests.support import NO_BROADCASTS, local_session, settings
+from tests.support import NO_BROADCASTS, local_session
 
 
 @pytest.fixture(scope="session")

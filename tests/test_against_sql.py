@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfsearch.queries import advanced_search, corpus, exchange, keyword_search, maintenance, suggestions, visitors
-from tests.support import NO_BROADCASTS, assert_matches_sql, data_dir, settings
+from shelfsearch.session import settings
+from tests.support import NO_BROADCASTS, assert_matches_sql, data_dir
 
 JOBS = [
     (corpus.tokenize, corpus.TOKENS_SQL),

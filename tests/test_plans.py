@@ -15,9 +15,10 @@ from shelfsearch.plans.graphs import connected_components
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import ordered_lists, running_sums
 from shelfsearch.plans.timelines import changes, merge_spans, with_next_event
+from shelfsearch.session import settings
 from tests import samples
 from tests.samples import at, naive
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture

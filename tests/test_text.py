@@ -7,8 +7,9 @@ import pytest
 from shelfsearch.functions import text
 from shelfsearch.functions.times import utc_day, utc_hour
 from shelfsearch.operators import indexing
+from shelfsearch.session import settings
 from tests import brute_force, samples
-from tests.support import assert_rows, executed_plan, rows_of, settings
+from tests.support import assert_rows, executed_plan, rows_of
 
 TERMS = {
     "Hello, WORLD!": ["hello", "world"],

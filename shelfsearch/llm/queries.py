@@ -4,16 +4,19 @@
 and ``labels (doc_id, toxic)``.
 """
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsearch.llm import exact_dedup, mixing, pii, quality, simhash, warc
+from shelfsearch.llm import exact_dedup, masked_lm, mixing, packing, pii, quality, secret_scan, simhash, toxicity, warc
 from shelfsearch.plans.scratch import scratch_folder
 from shelfsearch.plans.sizing import FULL_TASK_BYTES, estimated_bytes, spread
 from shelfsearch.sources.tables import table_path
 
+TOXIC_FROM = 0.7
+
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 referred AS (
@@ -39,6 +42,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(docs, "doc_id") if is_one_small_file else docs
 
 
+def tokenizer_path() -> str:
+    """The usual tokenizer, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, storing equal payloads once, and report what reading the archives gives for each page."""
     archives = warc.write_warc(spark.read.parquet(table_path(data_dir, "pages")), scratch_folder(spark, "archives"))
@@ -68,16 +76,46 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex, "component_id", "component_size", "kept")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's assigned credentials, access keys and long hex strings, and its other incompressible secrets."""
+    return span_report(secret_scan.find_secrets(read_documents(spark, data_dir)), list(secret_scan.PATTERNS))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model trained on all documents predicts each one's words from their neighbours on both sides."""
+    return masked_lm.MaskedModel(read_documents(spark, data_dir)).score()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a third are held out, to measure the scores by."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~is_held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, its distances from its language, and whether it is kept."""
     return quality.assess_quality(read_documents(spark, data_dir)).drop("row_key")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when related documents are packed into sequences of 1024 tokens."""
+    return with_checksums(packing.pack_sequences(read_documents(spark, data_dir), tokenizer_path())).drop("ids")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's e-mail and IP addresses, card and phone numbers, and the other personal data found in it."""
     return span_report(pii.find_personal_data(read_documents(spark, data_dir)), ["email", "ip", "card", "phone"])
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, by which a data loader can verify each one's ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Per document a count of each base kind, a digest of those spans, and all ``spans`` as ``kind:start:end``."""
 

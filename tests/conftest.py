@@ -1,5 +1,6 @@
 """The shared session and the small tables that the tests build."""
 
+import os
 from collections.abc import Iterator
 
 import pytest
@@ -10,6 +11,11 @@ from tests import samples
 from tests.support import NO_BROADCASTS, local_session
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder with the sample tables sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return local_session()

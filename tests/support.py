@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsearch.session import get_session
-from shelfsearch.sources.tables import SCHEMAS, table_path
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,8 +53,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows that DuckDB gives for ``statement`` over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(folder, name)}')")
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         result = connection.sql(statement)
         return list(result.columns), _in_order(result.fetchall())
 

@@ -60,9 +60,9 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(_arrow(SCHEMAS.get(schema, schema), list(rows)))
 
 
-def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
+def write_rows(path: Path, schema: str, rows: Sequence[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(SCHEMAS[table], rows), path)
+    pq.write_table(_arrow(SCHEMAS.get(schema, schema), rows), path)
 
 
 def docs(spark: SparkSession, texts: Mapping[str, str | None]) -> DataFrame:

@@ -151,7 +151,8 @@ def retrieval_order(
 
 def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: np.dtype, packing: Packing) -> DataFrame:
     """The documents' ids and postings, dealt into buckets and sorted by route within each."""
-    spark, n_docs = texts.sparkSession, max(1, texts.count())
+    n_rows, n_ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    spark, n_docs = texts.sparkSession, max(1, n_rows)
     holders = count_words(texts, lambda some: _term_counts(some)[1])
     mean_terms = max(1.0, holders.total / n_docs)
     # Terms too rare to be broadcast all count as having half the documents that would have needed.
@@ -174,6 +175,7 @@ def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: n
             route = _greatest(impacts * companions[entry], bounds)
             columns = {
                 "doc_id": batch.column("doc_id"),
+                "count": batch.column("count"),
                 "route": np.append(terms, 0)[route],
                 "n_holders": n_holders[np.append(entry, 0)[route]],
                 "ids": [ids[first:stop].astype(narrow).tobytes() + end for first, stop in pairwise(id_bounds)],
@@ -182,11 +184,16 @@ def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: n
             columns["n_holders"][route < 0] = n_docs
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, route long, n_holders long, ids binary, postings binary"
-    prepared = texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(prepare, schema)
-    # A route that more than a bucket's share of the documents could take is split by their ids.
+    # Repeated rows are encoded once and then numbered, so that they too can be told apart and split.
+    folded = texts.groupBy("doc_id", "text").count() if n_ids < n_rows else texts.withColumn("count", F.lit(1))
+    prepared = (
+        folded.select("doc_id", F.col("count").cast("long"), F.col("text").cast("binary"))
+        .mapInArrow(prepare, "doc_id long, count long, route long, n_holders long, ids binary, postings binary")
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+    )
+    # A route that more than a bucket's share of the documents could take is split.
     n_buckets = math.ceil((holders.total + n_docs) / packing.bucket_postings)
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_holders") / n_docs * n_buckets))
+    salt = F.pmod(F.xxhash64("doc_id", "ids", "copy_no"), F.ceil(F.col("n_holders") / n_docs * n_buckets))
     bucket = F.pmod(F.xxhash64("route", salt), F.lit(n_buckets)).cast("int")
     routed = prepared.withColumns({"bucket": bucket, "content": F.xxhash64("ids")})
     dealt = routed.repartitionById(min(n_buckets, shuffle_width(spark)), "bucket")

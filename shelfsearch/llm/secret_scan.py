@@ -128,10 +128,10 @@ def identifier_dictionary(identifiers: Sequence[str]) -> bytes:
         styles = [camel, "_".join(words), "_".join(words).upper(), "-".join(words), ".".join(words)]
         return random.choice(styles)
 
-    own = [" ".join(identifiers[first : first + 8]) for first in range(0, len(identifiers), 8)]
-    made = [" ".join(name() for _ in range(8)) for _ in range(400)]
-    samples = [sample.encode() for sample in 3 * own + made]
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=6, level=_LEVEL, split_point=1.0).as_bytes()
+    samples = [" ".join(name() for _ in range(8)).encode() for _ in range(400)]
+    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=6, level=_LEVEL, split_point=1.0)
+    # A dictionary is its entropy tables followed by plain content, to which more can be appended.
+    return trained.as_bytes() + " ".join(["", *reversed(identifiers), ""]).encode()
 
 
 def scan(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:

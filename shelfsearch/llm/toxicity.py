@@ -18,13 +18,15 @@ from shelfsearch.llm.arrays import total
 from shelfsearch.llm.clause_grammar import ABUSE, CODED_ABUSE, THREAT, Grammar
 from shelfsearch.llm.rows import text_or_empty
 from shelfsearch.plans.joins import broadcast_if_small
-from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.scratch import materialize, size_of
 
 # The coefficients of ``_features`` before any labels: a bare insult stays well below 0.5, while an aimed one
 # or a threat is well above it.
 PRIOR_COEFFICIENTS = (-3.0, 3.5, 7.0, 1.0, 1.0)
 
 _PRIOR_STRENGTH = 0.05
+# Toxic by definition. As examples they keep the grammar's own cases toxic where the labels show none.
+_ANCHORS = ("you idiot", "I will hurt you")
 # What is assumed of a marker word: how rare such words are, and how many of the documents with it are toxic.
 _MARKER_ODDS = 0.002
 _MARKER_PRECISION = 0.97
@@ -64,10 +66,13 @@ def fit_toxicity(
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(sample), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    if not size_of(examples).n_rows:
+        return ToxicityModel()
 
     markers = _Markers(examples, max_learned_words)
     # Each example is read with the lexicon as it would be without that example, like a text never seen before.
-    toxic = _matched(examples.where(F.col("toxic") == 1), markers.weights(less_toxic=1))
+    anchors = docs.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([*_ANCHORS])), F.lit(1))
+    toxic = _matched(examples.where(F.col("toxic") == 1).union(anchors), markers.weights(less_toxic=1))
     clean = _matched(examples.where(F.col("toxic") == 0), markers.weights(less_clean=1))
     table = np.column_stack(toxic.unionByName(clean).select("toxic", *_features()).toArrow().columns)
     return ToxicityModel(markers.weights(), _calibrated(table[:, 1:], table[:, 0]))

@@ -61,7 +61,10 @@ class WindowNetwork:
         return found
 
     def train(self, texts: Sequence[bytes], rate: float, seed: int) -> int:
-        """Mask every word of ``texts`` once, in random order, and follow the gradient by Adam. Returns the words."""
+        """Mask every word of ``texts`` once, in random order, and return their number.
+
+        The weights follow the gradient by Adam, at a ``rate`` that falls to nothing so that they settle.
+        """
         stream, places = _stream(texts)
         np.random.default_rng(seed).shuffle(places)
         mean, variance = np.zeros_like(self.weights), np.zeros_like(self.weights)
@@ -70,8 +73,8 @@ class WindowNetwork:
             gradient = self.gradient(stream.take(masked[:, None] + _AROUND), self._class_of[stream[masked]])
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             variance += (1 - _VARIANCE_DECAY) * (gradient * gradient - variance)
-            unbiased_rate = rate * math.sqrt(1 - _VARIANCE_DECAY**step) / (1 - _MEAN_DECAY**step)
-            self.weights -= unbiased_rate * mean / (np.sqrt(variance) + 1e-8)
+            unbiased = math.sqrt(1 - _VARIANCE_DECAY**step) / (1 - _MEAN_DECAY**step)
+            self.weights -= rate * (1 - first / len(places)) * unbiased * mean / (np.sqrt(variance) + 1e-8)
         return len(places)
 
     def gradient(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:

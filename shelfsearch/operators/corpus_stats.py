@@ -10,6 +10,9 @@ from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import running_sums
 from shelfsearch.plans.scratch import materialize, materialize_with
 
+# The columns that name a group of books in a report.
+GROUP = ("group_kind", "group_value")
+
 
 def token_report(docs: DataFrame) -> DataFrame:
     """``(token, term, n_tokens, n_docs)``: which tokens fall together as one term, and which vanish."""
@@ -20,7 +23,7 @@ def token_report(docs: DataFrame) -> DataFrame:
 def term_dictionary(postings: DataFrame) -> DataFrame:
     """``(term, df, cf, rank, cum_share)``: the whole vocabulary by frequency, with its running share of the text."""
     totals, n_terms = materialize_with(term_totals(postings), F.sum("cf"))
-    ranked = running_sums(totals, [], [F.desc("cf"), "term"], rank=F.lit(1), covered=F.col("cf"))
+    ranked = running_sums(totals, [], [-F.col("cf"), "term"], rank=F.lit(1), covered=F.col("cf"))
     return ranked.select("term", "df", "cf", "rank", F.try_divide("covered", F.lit(n_terms)).alias("cum_share"))
 
 
@@ -53,6 +56,13 @@ def vocabulary_growth(books: DataFrame) -> DataFrame:
     return running_sums(months, [], [month], total_terms=F.col("new_terms"))
 
 
+def with_group_of_all(report: DataFrame) -> DataFrame:
+    """A ``report`` of counts by ``GROUP`` that has its row for ``all`` even if the corpus is empty, then with zeros."""
+    of_all = report.sparkSession.range(1, numPartitions=1).select(F.lit("all"), F.lit("")).toDF(*GROUP)
+    counts = (F.zeroifnull(F.max(name)).alias(name) for name in report.drop(*GROUP).columns)
+    return report.unionByName(of_all, allowMissingColumns=True).groupBy(*GROUP).agg(*counts)
+
+
 def corpus_summary(books: DataFrame) -> DataFrame:
     """Size, vocabulary and unsearchable books per ``account``, per ``shelf`` and for ``all``.
 
@@ -67,7 +77,7 @@ def corpus_summary(books: DataFrame) -> DataFrame:
     }
     groups = F.stack(F.lit(3), F.lit("account"), "account", F.lit("shelf"), "shelf", F.lit("all"), F.lit(""))
     columns = (value.alias(name) for name, value in measures.items())
-    return (
+    return with_group_of_all(
         _book_and_term_rows(books.fillna("", ["account", "shelf"]), "account", "shelf", *columns)
         .select(groups.alias("group_kind", "group_value"), "term", *measures)
         .groupBy("group_kind", "group_value")

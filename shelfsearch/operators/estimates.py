@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
+from shelfsearch.operators.corpus_stats import GROUP, with_group_of_all
 from shelfsearch.operators.scoring import query_terms
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import materialize_with
@@ -21,15 +22,15 @@ CELLS_PER_FREQUENT_PHRASE = 8
 def vocabulary_sizes(books: DataFrame) -> DataFrame:
     """``(group_kind, group_value, est_terms)``: distinct terms per ``account`` (null as '') and for ``all``."""
     groups = F.stack(F.lit(2), F.lit("account"), "account", F.lit("all"), F.lit(""))
-    return (
+    sketches = (
         books.fillna("", ["account"])
         .select("account", F.explode_outer(F.array_distinct(text.terms("text"))).alias("term"))
         .groupBy("account")
         .agg(F.hll_sketch_agg("term", VOCABULARY_PRECISION).alias("sketch"))
         .select(groups.alias("group_kind", "group_value"), "sketch")
-        .groupBy("group_kind", "group_value")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_terms"))
     )
+    estimates = sketches.groupBy(*GROUP).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_terms"))
+    return with_group_of_all(estimates)
 
 
 def hit_counts(postings: DataFrame, queries: DataFrame) -> DataFrame:

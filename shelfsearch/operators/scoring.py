@@ -58,7 +58,7 @@ def top_results(scores: DataFrame, k: int = PAGE_SIZE, by: Column | str = "score
 
 def rank_results(scores: DataFrame) -> DataFrame:
     """``(query_id, rank, doc, score)`` for all hits. Many tasks share a query that hits the whole corpus."""
-    ranked = running_sums(scores, ["query_id"], hit_order(), rank=F.lit(1))
+    ranked = running_sums(scores, ["query_id"], ["score", "doc"], descending=True, rank=F.lit(1))
     return ranked.select("query_id", "rank", "doc", "score")
 
 

@@ -1,11 +1,21 @@
 """Ranks, running sums and ordered lists within groups of any size."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.scratch import materialize, size_of
+from shelfsearch.plans.sizing import shuffle_width
+from shelfsearch.session import settings
+
+# One task sorts this many rows at ease. More are cut into slices.
+SLICE_ROWS = 1_000_000
+
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Random cuts give slices of very uneven sizes, so there are this many times more than tasks need.
+_CUTS_PER_TASK = 8
 
 
 def top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -18,26 +28,54 @@ def top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) ->
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the sorted rows into numbered slices of about equal size, which may split a group."""
-    # Finding the cuts reads the rows once more.
-    return materialize(rows).repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+def materialized_top_k(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+    """``top_k`` computed now, with groups cut before the shuffle however large ``k`` is."""
+    spark = rows.sparkSession
+    with settings(spark, {_EARLY_CUT_SETTING: str(k)} if k > int(spark.conf.get(_EARLY_CUT_SETTING)) else {}):
+        return materialize(top_k(rows, group, order, k))
+
+
+def _sliced(rows: DataFrame, place: Column) -> DataFrame:
+    """Number the materialized ``rows`` by ``_slice``: how many of a few random rows come before their ``place``.
+
+    That takes a binary search and no shuffle. The number of tasks bounds the number of these cuts.
+    """
+    n_rows, cuts = size_of(rows).n_rows, F.col("_cuts")
+    n_cuts = _CUTS_PER_TASK * min(math.ceil(n_rows / SLICE_ROWS), shuffle_width(rows.sparkSession))
+    drawn = rows.where(F.pmod(F.xxhash64(place), F.lit(math.ceil(n_rows / n_cuts))) == 0)
+    in_order = materialize(drawn.agg(F.sort_array(F.collect_set(place)).alias("cuts"))).scalar()
+
+    def advance(passed: Column, power: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(cuts, further - 1) < place, further).otherwise(passed)
+
+    n_before = F.aggregate(F.sequence(F.log2(F.size(cuts) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+    return rows.withColumn("_cuts", in_order).withColumn("_slice", n_before).drop("_cuts")
 
 
 def running_sums(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], descending: bool = False, **values: Column
 ) -> DataFrame:
-    """Add a running sum of each non-negative value within its group, in the given total order.
+    """Add a running sum of each non-negative value within its group, in the total order of the ``order`` columns.
 
-    Slices are summed in parallel and then shifted by the totals of their group's earlier slices. Only a
-    slice's first group can have begun earlier, so there is at most one shift per shuffle partition.
+    Many rows are summed in parallel slices, which are then shifted by the totals of their group's earlier
+    slices. Only a slice's first group can have begun earlier, so there is at most one shift per slice.
     """
-    part = ["_slice", *group]
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
-    local = materialize(_sliced(rows, [*group, *order]).withColumns(sums))
 
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    def preceding(part: Sequence[str], by: Sequence[Column | str], last: int) -> WindowSpec:
+        in_order = Window.partitionBy(*part).orderBy(*map(F.desc if descending else F.asc, by))
+        return in_order.rowsBetween(Window.unboundedPreceding, last)
+
+    def sums_within(*part: str) -> dict[str, Column]:
+        return {name: F.sum(value).over(preceding(part, order, 0)) for name, value in values.items()}
+
+    rows = materialize(rows)
+    if size_of(rows).n_rows <= SLICE_ROWS:
+        return rows.withColumns(sums_within(*group))
+
+    part = ["_slice", *group]
+    local = materialize(_sliced(rows, F.struct(*group, *order)).withColumns(sums_within(*part)))
+    earlier = preceding(group, ["_slice"], -1)
     shift = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
     shifts = (
         local.groupBy(*part)
@@ -55,8 +93,9 @@ def ordered_lists(
 ) -> DataFrame:
     """Per group, ``n_items`` and ``items``: every ``item`` joined by ``separator`` in ascending ``order``.
 
-    A long list is sorted and formatted in slices by many tasks. With ``whole`` its finished pieces then meet
-    in one value, which like every Spark value must stay under 2 GB. Without, each piece is a row of its own.
+    An ordinary group takes one shuffle. A list of more than ``SLICE_ROWS`` is sorted and formatted in slices by
+    many tasks. With ``whole`` its finished pieces then meet in one value, which like every Spark value must stay
+    under 2 GB. Without, each piece is a row of its own.
     """
 
     def concatenated(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -67,6 +106,15 @@ def ordered_lists(
             F.array_join(in_order, separator).alias("items"),
         )
 
-    singles = _sliced(rows, [group, order]).withColumns({"n_items": F.lit(1), "items": item})
-    pieces = concatenated(singles, group, "_slice")
-    return (concatenated(pieces, group) if whole else pieces).select(group, "n_items", "items")
+    rows, columns = materialize(rows), [group, "n_items", "items"]
+    singles = rows.withColumns({"n_items": F.lit(1), "items": item, "_group": F.struct(group)})
+    if size_of(rows).n_rows <= SLICE_ROWS:
+        return concatenated(singles, group).select(columns)
+
+    long_ones = F.broadcast(materialize(singles.groupBy("_group").count().where(F.col("count") > SLICE_ROWS)))
+    lists = concatenated(singles.join(long_ones, "_group", "left_anti"), group).select(columns)
+    rest = materialize(singles.join(long_ones, "_group", "left_semi"))
+    if not size_of(rest).n_rows:
+        return lists
+    pieces = concatenated(_sliced(rest, F.struct(group, order)), group, "_slice")
+    return lists.union((concatenated(pieces, group) if whole else pieces).select(columns))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsearch.operators.click_graph import document_authority
-from shelfsearch.plans import scratch, sizing
+from shelfsearch.plans import ordering, scratch, sizing
 from shelfsearch.plans.graphs import connected_components
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import ordered_lists, running_sums
@@ -18,7 +18,7 @@ from shelfsearch.plans.timelines import changes, merge_spans, with_next_event
 from shelfsearch.session import settings
 from tests import samples
 from tests.samples import at, naive
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -61,7 +61,8 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.scratch_folder(cluster, "table")
 
 
-def test_running_sums_and_lists_carry_on_across_slices(spark, many_tasks):
+def test_running_sums_and_lists_carry_on_across_slices(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
     draw = random.Random(3)
     sizes = {"a": 1, "hot": 900, "z": 80, None: 300}
     groups = {name: sorted(draw.sample(range(9999), size)) for name, size in sizes.items()}
@@ -72,6 +73,8 @@ def test_running_sums_and_lists_carry_on_across_slices(spark, many_tasks):
         for rank, (n, total) in enumerate(zip(values, accumulate(values)), 1)
     ]
     assert_rows(running_sums(rows, ["name"], ["n"], rank=F.lit(1), total=F.col("n")), expected)
+    backwards = [(name, n, len(groups[name]) + 1 - rank) for name, n, rank, _ in expected]
+    assert_rows(running_sums(rows, ["name"], ["n"], descending=True, rank=F.lit(1)), backwards)
     lists = [(name, len(values), ",".join(map(str, values))) for name, values in groups.items()]
     assert_rows(ordered_lists(rows, "name", "n", F.col("n").cast("string"), ","), lists)
     pieces = rows_of(ordered_lists(rows, "name", "n", F.col("n").cast("string"), ",", whole=False))
@@ -79,6 +82,19 @@ def test_running_sums_and_lists_carry_on_across_slices(spark, many_tasks):
     assert max(map(len, hot_pieces)) < 300 and list(chain(*hot_pieces)) == groups["hot"]
 
 
+def test_sorting_takes_one_shuffle_with_or_without_slices(spark, monkeypatch):
+    rows = scratch.materialize(spark.range(1000).withColumn("name", F.col("id") % 50))
+    assert executed_plan(running_sums(rows, ["name"], ["id"], rank=F.lit(1))).count("Exchange") == 1
+    assert executed_plan(ordered_lists(rows, "name", "id", F.lit("x"), ",")).count("Exchange") == 1
+
+    plans, checkpoint = [], scratch.checkpoint
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
+    assert executed_plan(ordered_lists(rows, "name", "id", F.lit("x"), ",")).count("Exchange hash") == 1
+    monkeypatch.setattr(scratch, "checkpoint", lambda table: plans.append(executed_plan(table)) or checkpoint(table))
+    running_sums(rows, ["name"], ["id"], rank=F.lit(1))
+    assert "".join(plans).count("partitioning(") == 1
+
+
 def test_a_long_span_bridges_the_gaps_inside_it(spark):
     rows = [(1, at(start), at(end), 1) for start, end in [(0, 100), (30, 30), (110, 110), (120.000001, 121)]]
     spans = samples.frame(spark, "key long, started_at timestamp, ended_at timestamp, n long", rows)

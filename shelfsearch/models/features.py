@@ -1,36 +1,106 @@
-"""Documents as count vectors over a vocabulary of fixed size, the input of the dense models."""
+"""Documents as rows of a sparse matrix over hashed terms, the input of the dense models.
 
+Every term counts. Hashing gives the matrix at most ``AXES`` columns, in the same order on every run, so a model
+has a bounded size however large the vocabulary grows. In a pass over the matrix each task works on its own
+documents with the current model, and Spark adds up what the tasks find.
+"""
+
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
-from shelfsearch.plans.scratch import checkpoint
+from shelfsearch.plans.scratch import materialize, size_of
 
+AXES = 2**18
 SEED = 20
 
 
-class CountVectors(NamedTuple):
-    """``rows`` are ``(doc, counts)`` for the ``n_docs`` documents with terms; ``terms`` label the axes."""
+class Entries(NamedTuple):
+    """The non-zero entries of some rows of the matrix, each with the rarity of its column."""
+
+    row: np.ndarray
+    column: np.ndarray
+    count: np.ndarray
+    rarity: np.ndarray
+    n_rows: int
+    n_columns: int
+
+    def by_row(self, values: np.ndarray) -> np.ndarray:
+        """The sum in each row of one value per entry."""
+        return np.bincount(self.row, values, self.n_rows)
+
+    def by_column(self, values: np.ndarray) -> np.ndarray:
+        """The sum in each column of one value per entry."""
+        return np.bincount(self.column, values, self.n_columns)
+
+
+# From entries and a model of some dimensions by the matrix's columns, to those dimensions by rows or by columns.
+Pass = Callable[[Entries, np.ndarray], np.ndarray]
+
+
+def vector_sum(vector: str, weight: Column, dimensions: int) -> Column:
+    """The aggregate that adds up arrays, each times its ``weight``."""
+    return F.array(*(F.sum(weight * F.col(vector)[axis]) for axis in range(dimensions)))
+
+
+class TermMatrix:
+    """A row for each of the ``n_docs`` documents with terms, and a column for each axis that some term uses."""
+
+    def __init__(self, docs: DataFrame):
+        split = docs.where(text.has_terms("text")).select("doc", text.terms("text").alias("terms"))
+        hashed = HashingTF(inputCol="terms", outputCol="counts", numFeatures=AXES).transform(split)
+        sparse = hashed.select("doc", F.unwrap_udt("counts").alias("counts"))
+        self._rows = materialize(sparse.select("doc", "counts.indices", "counts.values"))
+        self.n_docs = size_of(self._rows).n_rows
+        used = self._rows.select(F.explode("indices").alias("axis")).groupBy("axis").count().toArrow().sort_by("axis")
+        self._axes = used["axis"].to_numpy()
+        self._rarity = np.log((self.n_docs + 1) / used["count"].to_numpy())
+        self.n_columns = len(self._axes)
+
+    def summed(self, step: Pass, model: np.ndarray) -> np.ndarray:
+        """The sum over all documents of what ``step`` gives by column, in the shape of ``model``."""
+        apply = self._applier(step, model)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.atleast_2d(sum(map(apply, batches), 0.0))
+            touched = np.flatnonzero(total.any(axis=0))
+            yield pa.record_batch({"column": touched, "vector": _vectors(total[:, touched])})
+
+        shares = self._rows.mapInArrow(add_up, "column long, vector array<double>")
+        sums = shares.groupBy("column").agg(vector_sum("vector", F.lit(1.0), len(model)).alias("vector")).toArrow()
+        total = np.zeros(model.shape)
+        total.T[sums["column"]] = sums["vector"].combine_chunks().flatten().to_numpy().reshape(-1, len(model))
+        return total
+
+    def per_document(self, step: Pass, model: np.ndarray) -> DataFrame:
+        """``(doc, vector)``: what ``step`` gives by row."""
+        apply = self._applier(step, model)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"doc": batch["doc"], "vector": _vectors(apply(batch))}) for batch in batches)
+
+        return materialize(self._rows.mapInArrow(describe, "doc string, vector array<double>"))
+
+    def _applier(self, step: Pass, model: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+        shared = self._rows.sparkSession.sparkContext.broadcast((self._axes, self._rarity, model.astype("f4", "C")))
 
-    rows: DataFrame
-    n_docs: int
-    terms: list[str]
+        def apply(batch: pa.RecordBatch) -> np.ndarray:
+            axes, rarity, own_model = shared.value
+            column_of = np.zeros(AXES, int)
+            column_of[axes] = np.arange(len(axes))
+            row = batch["indices"].value_parent_indices().to_numpy()
+            column, count = column_of[batch["indices"].flatten()], batch["values"].flatten().to_numpy()
+            return step(Entries(row, column, count, rarity[column], len(batch), len(axes)), own_model)
 
+        return apply
 
-def count_vectors(docs: DataFrame, vocabulary_size: int, stop_share: float = 1.0) -> CountVectors | None:
-    """Count the ``vocabulary_size`` most frequent terms in each document. None if no document has a term.
 
-    Terms in more than ``stop_share`` of the documents are left out as stop words, unless all are.
-    """
-    split = checkpoint(docs.select("doc", text.terms("text").alias("terms"))).where(F.size("terms") > 0)
-    n_docs = split.count()
-    if not n_docs:
-        return None
-    counting = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary_size)
-    counter = counting.fit(split, {counting.maxDF: max(1.0, stop_share * n_docs)})
-    if not counter.vocabulary:
-        counter = counting.fit(split)
-    return CountVectors(checkpoint(counter.transform(split).select("doc", "counts")), n_docs, counter.vocabulary)
+def _vectors(columns: np.ndarray) -> pa.ListArray:
+    bounds = np.arange(columns.shape[1] + 1, dtype=np.int32) * len(columns)
+    return pa.ListArray.from_arrays(bounds, columns.T.ravel())

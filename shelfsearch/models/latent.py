@@ -1,160 +1,142 @@
 """A space of meanings by latent semantic analysis (Deerwester et al., 1990), for clustering and search.
 
 The leading singular vectors of the TF-IDF matrix come from subspace iteration (Halko, Martinsson and Tropp,
-2011). In each pass every task multiplies its own documents with the current basis and Spark adds up the
-products. Only that basis, whose size the parameters fix, is ever collected or broadcast.
+2011), one pass over the documents at a time.
 """
 
+import json
 import math
-from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions.numbers import idf
-from shelfsearch.models.features import SEED, count_vectors
+from shelfsearch.models.features import SEED, Entries, TermMatrix, vector_sum
 from shelfsearch.operators.indexing import Index
 from shelfsearch.operators.scoring import PAGE_SIZE, query_terms, top_results
-from shelfsearch.plans.joins import balanced_join
-from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.joins import balanced_join, multiplying_join
+from shelfsearch.plans.scratch import materialize, size_of
 from shelfsearch.sources.keyed import lookup_table
 
 DIMENSIONS = 32
-VOCABULARY_SIZE = 8192
-PASSES = 3
-QUERIES_PER_SCAN = 2048
+PASSES = 4
+STARTS = 3
+MAX_CELLS = 4096
+# A query looks into at least this many cells, and into enough to expect this many candidates per hit.
+PROBED_CELLS = 16
+CANDIDATES_PER_HIT = 10
 
 
-def _vector_sum(vector: str, weight: Column, dimensions: int) -> Column:
-    return F.array(*(F.sum(weight * F.col(vector)[axis]) for axis in range(dimensions)))
+def latent_basis(matrix: TermMatrix, dimensions: int) -> np.ndarray:
+    """The leading directions among the columns of ``matrix``, one per row. Those beyond its width are zero."""
 
+    def there_and_back(entries: Entries, basis: np.ndarray) -> np.ndarray:
+        weights = _unit_weights(entries)
+        projected = _projected(entries, weights, basis)
+        return np.array([entries.by_column(weights * along[entries.row]) for along in projected])
 
-def _multiplied(counts: DataFrame, rarity: np.ndarray, basis: np.ndarray, and_back: bool) -> DataFrame:
-    """``A @ basis`` as unit vectors ``(doc, vector)``, or with ``and_back`` each task's share of ``A.T @ A @ basis``.
+    basis = np.random.default_rng(SEED).standard_normal((dimensions, matrix.n_columns))
+    for _ in range(PASSES):
+        axes = np.linalg.qr(matrix.summed(there_and_back, basis).T).Q.T
+        basis = np.pad(axes, [(0, dimensions - len(axes)), (0, 0)])
+    return basis
 
-    The shares are ``(term_id, vector)``. The rows of ``A`` are the documents' damped counts times the terms'
-    ``rarity``, scaled to length 1.
-    """
-    model = counts.sparkSession.sparkContext.broadcast((rarity, np.ascontiguousarray(basis.T)))
-
-    def as_rows(keys: pa.Array, matrix: np.ndarray, key: str) -> pa.RecordBatch:
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-        return pa.record_batch({key: keys, "vector": pa.ListArray.from_arrays(offsets, matrix.ravel())})
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term_weights, axes = model.value
-        total = np.zeros_like(axes)
-        for batch in batches:
-            row = batch["indices"].value_parent_indices().to_numpy()
-            term = batch["indices"].flatten().to_numpy().astype(np.int64)
-            weight = (1 + np.log(batch["values"].flatten().to_numpy())) * term_weights[term]
-            weight /= np.sqrt(np.bincount(row, weight**2))[row]
-            projected = np.array([np.bincount(row, weight * axis[term], len(batch)) for axis in axes], dtype=float)
-            if and_back:
-                total += [np.bincount(term, weight * along[row], len(term_weights)) for along in projected]
-            else:
-                lengths = np.maximum(np.sqrt(sum(projected**2)), 1e-12)
-                yield as_rows(batch["doc"], (projected / lengths).T, "doc")
-        if and_back:
-            yield as_rows(pa.array(np.arange(len(term_weights))), total.T, "term_id")
-
-    sparse = counts.select("doc", F.unwrap_udt("counts").alias("counts"))
-    key = "term_id long" if and_back else "doc string"
-    return sparse.select("doc", "counts.indices", "counts.values").mapInArrow(multiply, f"{key}, vector array<double>")
-
-
-def _collected_matrix(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.toArrow().sort_by(key)
-    return table[key].to_numpy(), np.array(table["vector"].to_pylist())
+
+def directions(entries: Entries, basis: np.ndarray) -> np.ndarray:
+    """Each document as a unit vector along ``basis``."""
+    projected = _projected(entries, _unit_weights(entries), basis)
+    return projected / np.maximum(np.linalg.norm(projected, axis=0), 1e-12)
+
+
+def _unit_weights(entries: Entries) -> np.ndarray:
+    """Damped counts times rarity, scaled so that each document has length 1."""
+    weights = (1 + np.log(entries.count)) * entries.rarity
+    return weights / np.sqrt(entries.by_row(weights**2))[entries.row]
+
+
+def _projected(entries: Entries, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    return np.array([entries.by_row(weights * axis[entries.column]) for axis in basis])
 
 
 def document_meanings(docs: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """``(doc, vector)``: each document with terms as a unit vector. Equal term counts give equal vectors.
+    """``(doc, vector)``: each document with terms as a unit vector. Equal term counts give equal vectors."""
+    matrix = TermMatrix(docs)
+    return matrix.per_document(directions, latent_basis(matrix, dimensions))
 
-    A document with only very rare terms gets the zero vector.
-    """
-    counted = count_vectors(docs, VOCABULARY_SIZE)
-    if counted is None:
-        return docs.sparkSession.createDataFrame([], "doc string, vector array<double>")
-    df = np.array(IDF(inputCol="counts", outputCol="weights").fit(counted.rows).docFreq)
-    rarity = np.log((counted.n_docs + 1) / df)
-    basis = np.random.default_rng(SEED).standard_normal((len(rarity), dimensions))
-    for _ in range(PASSES):
-        shares = _multiplied(counted.rows, rarity, basis, and_back=True)
-        summed = shares.groupBy("term_id").agg(_vector_sum("vector", F.lit(1.0), dimensions).alias("vector"))
-        axes = np.linalg.qr(_collected_matrix(summed, "term_id")[1]).Q
-        basis = np.pad(axes, [(0, 0), (0, dimensions - axes.shape[1])])
-    return materialize(_multiplied(counted.rows, rarity, basis, and_back=False))
+
+def fit_centres(meanings: DataFrame, k: int, start: int) -> KMeansModel:
+    """At most ``k`` centres of the ``meanings`` by k-means, from the random start with that number."""
+    # The row solver, unlike the default, copes with fewer distinct documents than clusters.
+    means = KMeans(predictionCol="cluster_id", k=k, tol=0.01, solver="row", seed=SEED + start)
+    return means.fit(_points(meanings))
+
+
+def _points(meanings: DataFrame) -> DataFrame:
+    return meanings.withColumn("features", array_to_vector(F.col("vector")))
 
 
 def cluster_documents(docs: DataFrame, k: int = 12) -> DataFrame:
-    """``(doc, cluster_id)``: at most ``k`` themes, found by k-means from the documents' terms alone."""
+    """``(doc, cluster_id)``: at most ``k`` themes from the documents' terms alone, the tightest of several tries."""
     meanings = document_meanings(docs, dimensions=2 * k)
-    if meanings.isEmpty():
+    if not size_of(meanings).n_rows:
         return meanings.select("doc", F.lit(0).alias("cluster_id"))
-    points = meanings.select("doc", array_to_vector(F.col("vector")).alias("features"))
-    # The row solver, unlike the default, copes with fewer distinct documents than clusters.
-    means = KMeans(predictionCol="cluster_id", k=k, tol=0.01, solver="row", seed=SEED)
-    return means.fit(points).transform(points).select("doc", "cluster_id")
+    tries = (fit_centres(meanings, k, start) for start in range(STARTS))
+    tightest = min(tries, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(_points(meanings)).select("doc", "cluster_id")
 
 
-def semantic_search(index: Index, queries: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """``(query_id, rank, doc, similarity, shares_term)``: the ``k`` documents nearest to each query in meaning.
+def query_meanings(meanings: DataFrame, postings: DataFrame, qterms: DataFrame) -> DataFrame:
+    """``(query_id, asked)``: each query with a known term as a vector, the sum of its terms by rarity.
 
-    A term means the average of the documents that use it, so even the rarest can be searched for, and a query
-    is the sum of its terms by rarity. ``shares_term`` is false for the hits that keyword search would miss.
+    A term means the average of the documents that use it, so even the rarest can be searched for.
     """
-    meanings = document_meanings(index.docs)
-    qterms = query_terms(queries)
-    postings = materialize(lookup_table(index.postings, "term", qterms))
     emphasis = F.log1p("tf")
-    term_meanings = materialize(
-        postings.join(meanings, "doc")
+    term_meanings = (
+        balanced_join(postings, meanings, "doc", spread_by="term")
         .groupBy("term")
         .agg(
-            _vector_sum("vector", emphasis, DIMENSIONS).alias("vector"),
-            (idf(meanings.count() + 1, F.count("*")) / F.sum(emphasis)).alias("weight"),
+            vector_sum("vector", emphasis, DIMENSIONS).alias("vector"),
+            (idf(size_of(meanings).n_rows + 1, F.count("*")) / F.sum(emphasis)).alias("weight"),
         )
     )
-    query_meanings, n_queries = materialize_with(
-        balanced_join(qterms, term_meanings, "term", spread_by="query_id")
-        .groupBy("query_id")
-        .agg(_vector_sum("vector", F.col("weight"), DIMENSIONS).alias("vector")),
-        F.count("*"),
-    )
-    n_scans = max(1, math.ceil(n_queries / QUERIES_PER_SCAN))
-    scan_no = F.pmod(F.xxhash64("query_id"), F.lit(n_scans))
-    found = (_nearest_in_each_task(meanings, query_meanings.where(scan_no == scan), k) for scan in range(n_scans))
-    ranked = materialize(top_results(reduce(DataFrame.union, found), k, by="similarity"))
+    by_query = balanced_join(qterms, term_meanings, "term", spread_by="query_id").groupBy("query_id")
+    return materialize(by_query.agg(vector_sum("vector", F.col("weight"), DIMENSIONS).alias("asked")))
+
+
+def semantic_search(index: Index, queries: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
+    """``(query_id, rank, doc, similarity, shares_term)``: ``k`` documents near to each query in meaning.
+
+    The documents are sorted into cells by k-means, and each query is joined with those of its nearest cells.
+    Similarities are exact cosines. ``shares_term`` is false for the hits that keyword search would miss.
+    """
+    meanings, qterms = document_meanings(index.docs), query_terms(queries)
+    postings = materialize(lookup_table(index.postings, "term", qterms))
+    asked = query_meanings(meanings, postings, qterms).withColumn("length", F.sqrt(_dot("asked", "asked")))
+    cosine = F.round(F.try_divide(_dot("vector", "asked"), "length"), 9).alias("similarity")
+    found = top_results(_candidates(meanings, asked, k).select("query_id", "doc", cosine), k, by="similarity")
+    ranked = materialize(found.where(F.col("similarity") > 0))
     sharing = ranked.join(qterms, "query_id").join(postings, ["term", "doc"], "left_semi")
     sharing = sharing.select("query_id", "doc", F.lit(True).alias("shares_term")).distinct()
     return ranked.join(sharing, ["query_id", "doc"], "left").select(*ranked.columns, "shares_term").fillna(False)
 
 
-def _nearest_in_each_task(meanings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``(query_id, doc, similarity)``: per batch of documents, the ``k`` best cosines for a bounded set of queries."""
-    asked = meanings.sparkSession.sparkContext.broadcast(_collected_matrix(queries, "query_id"))
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, vectors = asked.value
-        vectors = vectors.reshape(len(query_ids), DIMENSIONS)
-        directions = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        for unsorted in batches:
-            batch = unsorted.sort_by([("doc", "descending")])
-            cosines = (directions @ batch["vector"].flatten().to_numpy().reshape(-1, DIMENSIONS).T).round(9)
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-            yield pa.record_batch(
-                {
-                    "query_id": np.repeat(query_ids, best.shape[1]),
-                    "doc": batch["doc"].take(best.ravel()),
-                    "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-                }
-            )
-
-    return meanings.mapInArrow(nearest, "query_id long, doc string, similarity double").where("similarity > 0")
+def _candidates(meanings: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Each query beside each document of its nearest cells."""
+    n_docs = size_of(meanings).n_rows
+    if not n_docs:
+        return meanings.unionByName(asked, allowMissingColumns=True)
+    cells = fit_centres(meanings, min(MAX_CELLS, math.isqrt(n_docs) + 1), start=0)
+    listed = [centre.tolist() for centre in cells.clusterCenters()]
+    centres = F.from_json(F.lit(json.dumps(listed)), "array<array<double>>")
+    closeness = F.transform(centres, lambda centre, cell: F.struct(_dot(centre, "asked"), cell.alias("cell")))
+    n_probes = max(PROBED_CELLS, math.ceil(CANDIDATES_PER_HIT * k * len(listed) / n_docs))
+    nearest = F.slice(F.sort_array(closeness, asc=False)["cell"], 1, n_probes)
+    probes = asked.withColumn("cluster_id", F.explode(nearest))
+    return multiplying_join(cells.transform(_points(meanings)), probes, "cluster_id", spread_by="doc")
+
+
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, product: total + product)

@@ -1,23 +1,33 @@
-"""Topics by latent Dirichlet allocation, for browsing the corpus."""
+"""Topics by probabilistic latent semantic analysis (Hofmann, 1999), for browsing the corpus.
 
+Counts are weighed by rarity, so common words count little but none is left out. Every pass reads every book.
+Several starts, each from another clustering of the books, are refined side by side, and the likeliest is kept.
+"""
+
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.models.features import SEED, count_vectors
+from shelfsearch.functions.numbers import idf
+from shelfsearch.models.features import Entries, TermMatrix, vector_sum
+from shelfsearch.models.latent import STARTS, directions, fit_centres, latent_basis
+from shelfsearch.operators.indexing import term_frequency
+from shelfsearch.plans.joins import broadcast_if_small
+from shelfsearch.plans.ordering import top_k
 
-VOCABULARY_SIZE = 4096
-STOP_WORD_SHARE = 0.2
-UPDATES = 30
-SHARE_PER_UPDATE = 0.1
-SMALLEST_UPDATE = 500
+PASSES = 4
+# How often a book's mix is refined within one pass, and the weight that each topic has in it beforehand.
+REFINEMENTS = 5
+PRIOR_WEIGHT = 0.1
+# The part of each topic that is spread evenly over all terms, so that no term is impossible.
+SMOOTHING = 0.01
 
 
 class Topics(NamedTuple):
-    """``leading_terms``: ``(topic_id, leading_terms)``, most likely first. ``mixes``: ``(doc, topic_id, share)``."""
+    """``leading_terms``: ``(topic_id, leading_terms)``, most telling first. ``mixes``: ``(doc, topic_id, share)``."""
 
     leading_terms: DataFrame
     mixes: DataFrame
@@ -25,31 +35,70 @@ class Topics(NamedTuple):
 
 def learn_topics(docs: DataFrame, k: int = 12, n_terms: int = 10) -> Topics:
     """Learn ``k`` topics, and the shares that they have in each document with terms. Shares sum to 1."""
-    spark = docs.sparkSession
-    counted = count_vectors(docs, VOCABULARY_SIZE, STOP_WORD_SHARE)
-    if counted is None:
-        return Topics(
-            spark.createDataFrame([], "topic_id int, leading_terms string"),
-            spark.createDataFrame([], "doc string, topic_id int, share double"),
-        )
-    model = LDA(
-        featuresCol="counts",
-        topicDistributionCol="mix",
-        k=k,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(SHARE_PER_UPDATE, SMALLEST_UPDATE / counted.n_docs)),
-        learningOffset=1.0,
-        seed=SEED,
-    ).fit(counted.rows)
-
-    vocabulary = F.split(F.lit(" ".join(counted.terms)), " ")
-    leading = F.array_join(F.transform("termIndices", lambda term_id: F.get(vocabulary, term_id)), " ")
-    mix = F.col("mix")
-    # A document with none of the model's terms says nothing about its topics, so it gets the even mix.
-    known_or_even = F.when(F.array_max(mix) > 0, mix).otherwise(F.array_repeat(F.lit(1 / k), k))
+    matrix = TermMatrix(docs)
+    mixes = matrix.per_document(_mixes, _likeliest_topics(matrix, k) if matrix.n_docs else np.empty((k, 0)))
+    weights = (
+        term_frequency(docs)
+        .join(broadcast_if_small(mixes), "doc")
+        .groupBy("term")
+        .agg(vector_sum("vector", F.col("tf"), k).alias("counts"), idf(matrix.n_docs + 1, F.count("*")).alias("rarity"))
+        .select("term", "rarity", F.posexplode("counts").alias("topic_id", "count"))
+    )
+    leading = top_k(weights, "topic_id", [F.desc(F.round(F.col("count") * F.col("rarity"), 6)), "term"], n_terms)
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ")
     return Topics(
-        model.describeTopics(n_terms).select(F.col("topic").alias("topic_id"), leading.alias("leading_terms")),
-        model.transform(counted.rows)
-        .withColumn("mix", vector_to_array(mix))
-        .select("doc", F.posexplode(known_or_even).alias("topic_id", "share")),
+        leading.groupBy("topic_id").agg(in_order.alias("leading_terms")),
+        mixes.select("doc", F.posexplode("vector").alias("topic_id", "share")),
     )
+
+
+def _likeliest_topics(matrix: TermMatrix, k: int) -> np.ndarray:
+    """``k`` distributions over the columns of ``matrix``."""
+    basis = latent_basis(matrix, STARTS * k)
+    meanings = matrix.per_document(directions, basis)
+    centres = [np.array(fit_centres(meanings, k, start).clusterCenters()) for start in range(STARTS)]
+    topics = _distributions(matrix.summed(partial(_weights_by_cluster, centres, k), basis))
+    for _ in range(PASSES):
+        topics = _distributions(matrix.summed(_expected_weights, topics))
+    fits = matrix.per_document(_log_likelihoods, topics).agg(vector_sum("vector", F.lit(1.0), STARTS)).first()[0]
+    return np.split(topics, STARTS)[np.round(fits, 3).argmax()]
+
+
+def _distributions(weights: np.ndarray) -> np.ndarray:
+    shares = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-12)
+    return (1 - SMOOTHING) * shares + SMOOTHING / weights.shape[1]
+
+
+def _weights_by_cluster(centres: list[np.ndarray], k: int, entries: Entries, basis: np.ndarray) -> np.ndarray:
+    """For every start, the weight of each column in the books nearest to each of its ``centres``."""
+    points, weights = directions(entries, basis), entries.count * entries.rarity
+    nearest = [(2 * own @ points - (own**2).sum(axis=1, keepdims=True)).argmax(axis=0)[entries.row] for own in centres]
+    return np.array([entries.by_column(weights * (own == cluster)) for own in nearest for cluster in range(k)])
+
+
+def _joint(entries: Entries, topics: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+    """For each topic and entry, the probability of drawing that topic from the book and that term from the topic."""
+    return topics.take(entries.column, axis=1) * mixes.astype(topics.dtype).take(entries.row, axis=1)
+
+
+def _shared_out(entries: Entries, topics: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+    """Each entry's weight, divided among the topics by how well they explain it."""
+    joint = _joint(entries, topics, mixes)
+    return joint * (entries.count * entries.rarity / joint.sum(axis=0))
+
+
+def _mixes(entries: Entries, topics: np.ndarray) -> np.ndarray:
+    mixes = np.ones((len(topics), entries.n_rows))
+    for _ in range(REFINEMENTS):
+        mixes = PRIOR_WEIGHT + np.array([entries.by_row(part) for part in _shared_out(entries, topics, mixes)])
+    return mixes / mixes.sum(axis=0)
+
+
+def _expected_weights(entries: Entries, starts: np.ndarray) -> np.ndarray:
+    shared = (_shared_out(entries, topics, _mixes(entries, topics)) for topics in np.split(starts, STARTS))
+    return np.array([entries.by_column(part) for parts in shared for part in parts])
+
+
+def _log_likelihoods(entries: Entries, starts: np.ndarray) -> np.ndarray:
+    chances = (_joint(entries, topics, _mixes(entries, topics)).sum(axis=0) for topics in np.split(starts, STARTS))
+    return np.array([entries.by_row(entries.count * entries.rarity * np.log(chance)) for chance in chances])

@@ -8,7 +8,7 @@ from shelfsearch.operators import matching, positional, relevance, snippets
 from shelfsearch.operators.indexing import unindexed_positions
 from shelfsearch.operators.scoring import top_results
 from shelfsearch.operators.search import facets
-from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.scratch import scratch_table
 from shelfsearch.queries import sql
 from shelfsearch.queries.inputs import (
     book_postings,
@@ -16,6 +16,7 @@ from shelfsearch.queries.inputs import (
     saved_queries,
     saved_scores,
     saved_terms,
+    saved_weights,
     searched_postings,
 )
 from shelfsearch.sources.tables import read_books, read_table
@@ -112,7 +113,7 @@ FROM ranked WHERE rank <= 100"""
 
 def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best 100 books by BM25. Scores that agree to six decimals are tied."""
-    scores = relevance.bm25_scores(materialize(book_postings(spark, data_dir)), saved_terms(spark, data_dir))
+    scores = relevance.bm25_scores(saved_weights(spark, data_dir))
     return top_results(scores, by=in_millionths(F.col("score")))
 
 
@@ -161,7 +162,7 @@ FROM ranked JOIN books USING (doc) GROUP BY 1, 2"""
 
 def expand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five further words for each query, drawn from its ten best books."""
-    return relevance.expand_queries(materialize(book_postings(spark, data_dir)), saved_terms(spark, data_dir))
+    return relevance.expand_queries(scratch_table(book_postings(spark, data_dir)), saved_terms(spark, data_dir))
 
 
 QUERY_EXPANSIONS_SQL = f"""

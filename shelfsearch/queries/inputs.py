@@ -1,8 +1,11 @@
 """The inputs that many of the jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfsearch.functions.text import has_terms, terms
 from shelfsearch.operators.indexing import term_frequency, term_occurrences, unindexed
+from shelfsearch.operators.relevance import TermWeights, term_weights
 from shelfsearch.operators.scoring import query_terms, score_documents
 from shelfsearch.plans.scratch import scratch_folder
 from shelfsearch.sources.tables import read_books, read_table
@@ -46,6 +49,12 @@ def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(searched_postings(spark, data_dir), saved_terms(spark, data_dir))
 
 
+def saved_weights(spark: SparkSession, data_dir: str) -> TermWeights:
+    """The books' statistics that weigh the standing queries, without an index of any other terms."""
+    lengths = read_books(spark, data_dir).where(has_terms("text")).withColumn("n_terms", F.size(terms("text")))
+    return term_weights(searched_postings(spark, data_dir), saved_terms(spark, data_dir), lengths)
+
+
 def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of submitted searches."""
     return read_table(spark, data_dir, "search_requests")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfsearch.models import latent, neighbours, ranking, shelves, topics
 from shelfsearch.operators.indexing import unindexed
-from shelfsearch.operators.relevance import TermWeights, graded_pairs, term_weights
+from shelfsearch.operators.relevance import TermWeights, graded_pairs
 from shelfsearch.operators.scoring import score_documents, top_results
 from shelfsearch.plans.scratch import materialize, scratch_folder
-from shelfsearch.queries.inputs import book_postings, saved_queries, saved_terms
+from shelfsearch.queries.inputs import saved_queries, saved_terms, saved_weights
 from shelfsearch.sources.tables import read_books, read_table
 
 # One in this many labelled examples is kept from training and predicted instead, to measure accuracy on.
@@ -51,13 +51,9 @@ def _graded_features(spark: SparkSession, data_dir: str, weights: TermWeights) -
     return materialize(ranking.ranking_features(grades, weights))
 
 
-def _saved_query_weights(spark: SparkSession, data_dir: str) -> TermWeights:
-    return term_weights(materialize(book_postings(spark, data_dir)), saved_terms(spark, data_dir))
-
-
 def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a ranking model, and return its ``relevance`` for the judged books of held-out queries."""
-    featured = _graded_features(spark, data_dir, _saved_query_weights(spark, data_dir))
+    featured = _graded_features(spark, data_dir, saved_weights(spark, data_dir))
     held_out = F.col("query_id") % HOLD_OUT_EVERY == 0
     model = f"{scratch_folder(spark, 'model')}/ranker"
     ranking.train_ranker(featured.where(~held_out), model)
@@ -66,7 +62,7 @@ def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerank_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(query_id, rank, doc, score, relevance)``: each saved query's page, reordered as all judgments suggest."""
-    weights, model = _saved_query_weights(spark, data_dir), f"{scratch_folder(spark, 'model')}/ranker"
+    weights, model = saved_weights(spark, data_dir), f"{scratch_folder(spark, 'model')}/ranker"
     ranking.train_ranker(_graded_features(spark, data_dir, weights), model)
     pages = top_results(score_documents(weights.postings, saved_terms(spark, data_dir)))
     return ranking.rerank(pages, weights, model)

@@ -111,14 +111,10 @@ def test_similar_books(spark, folder, texts, index):
     assert_similar_books(rows_of(approximate.approx_more_like_this(spark, folder)), texts, index)
 
 
-def test_a_search_for_similar_books_that_starts_too_narrow_is_widened(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BREADTHS", (2, *neighbours.BREADTHS))
-    folder = data_dir("sf0.001")
-    texts = brute_force.column_pairs(folder, "books", "doc", "text")
-    assert_similar_books(rows_of(approximate.approx_more_like_this(spark, folder)), texts, brute_force.inverted(texts))
-
-
-def test_falling_short_of_the_promised_similarity_is_reported(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BREADTHS", (2,))
-    with pytest.warns(UserWarning, match="reach only"):
-        approximate.approx_more_like_this(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_a_search_for_similar_books_that_starts_too_narrow_is_widened(spark, monkeypatch, scale):
+    monkeypatch.setattr(neighbours, "FIRST_BREADTH", 2)
+    monkeypatch.setattr(neighbours, "FIRST_AUDIT", 16)
+    texts = brute_force.column_pairs(data_dir(scale), "books", "doc", "text")
+    found = rows_of(approximate.approx_more_like_this(spark, data_dir(scale)))
+    assert_similar_books(found, texts, brute_force.inverted(texts))

@@ -45,8 +45,7 @@ def test_clusters_follow_the_themes(spark, themed):
     assert set(clusters.values()) == {0, 1, 2}
 
 
-def test_semantic_search_finds_the_theme_beyond_shared_words(spark, themed, monkeypatch):
-    monkeypatch.setattr(latent, "QUERIES_PER_SCAN", 1)
+def test_semantic_search_finds_the_theme_beyond_shared_words(spark, themed):
     asked = ("Sea1", "farm2 common1 unknown", "unknown", None)
     index = unindexed(samples.docs(spark, themed))
     found = rows_of(latent.semantic_search(index, samples.queries(spark, *asked), k=30))
@@ -57,8 +56,35 @@ def test_semantic_search_finds_the_theme_beyond_shared_words(spark, themed, monk
     assert not all(row[-1] for row in found)
 
 
-def test_topics_follow_the_themes(spark, themed):
-    learned = topics.learn_topics(samples.docs(spark, themed | WITHOUT_TERMS | {"plain": "common1"}), k=3)
+def test_semantic_search_finds_nearly_all_of_the_best_cosines(spark):
+    books, queries = (read_table(spark, data_dir("sf0.1"), name) for name in ("books", "saved_queries"))
+    index, meanings = unindexed(books), latent.document_meanings(books)
+    names, vectors = zip(*rows_of(meanings))
+    vectors = np.array(vectors)
+    asked = rows_of(latent.query_meanings(meanings, index.postings, query_terms(queries)))
+    cosines = {query: vectors @ vector / np.linalg.norm(vector) for query, vector in asked}
+    found = rows_of(latent.semantic_search(index, queries))
+    assert [row[3] for row in found] == pytest.approx([cosines[row[0]][names.index(row[2])] for row in found], abs=1e-6)
+    last_best = {query: np.sort(own)[-100] - 1e-6 for query, own in cosines.items()}
+    assert sum(row[3] >= last_best[row[0]] for row in found) >= 0.9 * 100 * len(asked)
+
+
+def test_themes_of_rare_words_count_beside_very_many_commoner_ones(spark):
+    draw, filler = random.Random(7), " ".join(f"filler{n}" for n in range(9000))
+    texts = {f"filler{n}": filler for n in range(30)}
+    for theme in THEMES[:2]:
+        texts |= {f"{theme}{n}": " ".join(f"{theme}{word}" for word in draw.sample(range(50), 20)) for n in range(30)}
+    docs = samples.docs(spark, texts)
+    clusters = {(theme_of(doc), cluster) for doc, cluster in rows_of(latent.cluster_documents(docs, k=3))}
+    assert sorted(cluster for _, cluster in clusters) == [0, 1, 2]
+    found = rows_of(latent.semantic_search(unindexed(docs), samples.queries(spark, "farm3"), k=25))
+    assert [theme_of(row[2]) for row in found] == ["farm"] * 25
+
+
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_topics_follow_the_themes(spark, themed, n_partitions):
+    docs = samples.docs(spark, themed | WITHOUT_TERMS | {"plain": "common1"}).repartition(n_partitions)
+    learned = topics.learn_topics(docs, k=3)
     about = {topic: {theme_of(term) for term in terms.split()} for topic, terms in rows_of(learned.leading_terms)}
     assert sorted(map(sorted, about.values())) == sorted([theme] for theme in THEMES)
     assert_rows(learned.mixes.groupBy("doc").sum("share"), [(doc, 1.0) for doc in [*themed, "plain"]])
@@ -78,6 +104,19 @@ def test_words_used_alike_are_synonyms_though_they_never_meet(spark):
     assert {way for pair in pairs for way in permutations(pair)} <= set(nearest)
 
 
+def test_synonym_similarities_are_cosines_of_whole_vectors(spark):
+    pairs = [(word, f"c{n}") for word, first in [("ship", 0), ("boat", 100)] for n in range(first, first + 300)]
+    meetings = Counter({pair: 3 + int(pair[1][1:]) % 4 for pair in [*pairs, ("raft", "c0")]})
+    texts = {f"d{n}": " ".join(pair) for n, pair in enumerate(meetings.elements())}
+    terms = sorted({term for pair in meetings for term in pair})
+    counts = np.array([[meetings[one, other] + meetings[other, one] for other in terms] for one in terms])
+    vectors = np.log(np.maximum(1, counts * counts.sum() / np.outer(counts.sum(axis=0), counts.sum(axis=0))))
+    vectors = dict(zip(terms, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+    found = rows_of(neighbours.learn_synonyms(samples.docs(spark, texts)))
+    assert {row[0] for row in found} == set(terms)
+    assert [row[3] for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found])
+
+
 @pytest.mark.parametrize("texts", [WITHOUT_TERMS, {"only": "word"}], ids=["no terms", "one term"])
 def test_tiny_corpora(spark, texts):
     docs, n_searchable = samples.docs(spark, texts), len(brute_force.postings(texts))

@@ -4,8 +4,9 @@ import json
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shelfsearch.operators import matching, positional, requests, snippets, spelling, suggest
+from shelfsearch.operators import bulk_search, matching, positional, requests, snippets, spelling, suggest
 from shelfsearch.operators.bulk_search import best_hits, nearly_best_hits
 from shelfsearch.operators.indexing import term_frequency, term_occurrences, unindexed
 from shelfsearch.operators.scoring import query_terms, score_documents, top_results
@@ -156,7 +157,9 @@ def random_search(spark):
     return term_frequency(samples.docs(spark, texts)), query_terms(samples.queries(spark, *asked)), expected
 
 
-def test_skipping_the_longest_list_changes_neither_hits_nor_counts(random_search):
+@pytest.mark.parametrize("short_list", [3, 1000], ids=["most terms common", "all terms rare"])
+def test_skipping_the_long_lists_changes_neither_hits_nor_counts(random_search, monkeypatch, short_list):
+    monkeypatch.setattr(bulk_search, "SHORT_LIST", short_list)
     postings, qterms, expected = random_search
     ranked, counts = best_hits(postings, qterms, k=4)
     pages = [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits[:4], 1)]
@@ -164,9 +167,40 @@ def test_skipping_the_longest_list_changes_neither_hits_nor_counts(random_search
     assert_rows(counts, [(query, len(hits)) for query, hits in expected.items() if hits])
 
 
-def test_pages_that_shallow_lists_cannot_prove_are_answered_exactly(random_search):
+def test_pages_that_shallow_lists_cannot_prove_are_deepened(random_search):
     postings, qterms, expected = random_search
-    found = rows_of(nearly_best_hits(postings, qterms, k=4, depth=5, unproven_share=0))
+    found = rows_of(nearly_best_hits(postings, qterms, k=4, depth=5))
     assert all((doc, score) in expected[query] for query, _, doc, score in found)
     best_scores = [(query, score) for query, hits in expected.items() for _, score in hits[:4]]
     assert [(query, score) for query, _, _, score in found] == best_scores
+    alone = nearly_best_hits(postings, qterms.where("query_id = 7"), k=4, depth=5)
+    assert_rows(alone, [row for row in found if row[0] == 7])
+
+
+def test_queries_that_share_common_terms_share_the_work(spark):
+    texts = {f"d{n}": f"rare{n} " + "the " * (n % 7) + "of " * (n % 5) + "and " * (n % 3) for n in range(400)}
+    asked = [f"rare{n} of the" + " and" * (n % 2) for n in range(300)]
+    split = bulk_search.SplitQueries(term_frequency(samples.docs(spark, texts)), query_terms(samples.queries(spark, *asked)))
+    assert (split.blends.count(), split.rare_hits.count()) == (2 + 3, len(asked))
+    index = brute_force.inverted(texts)
+    expected = {number: brute_force.hits(index, query) for number, query in enumerate(asked, 1)}
+    assert_rows(split.counts(), [(query, len(hits)) for query, hits in expected.items()])
+    pages = [(query, rank, *hit) for query, hits in expected.items() for rank, hit in enumerate(hits[:20], 1)]
+    assert_rows(split.ranked(20), pages)
+
+
+def test_a_rerun_that_stops_after_any_write_leaves_each_request_its_own_page(spark, tmp_path, monkeypatch):
+    index = unindexed(samples.docs(spark, {"c": "cat", "d": "dog"}))
+
+    def answer(*words):
+        log = [(n, None, None, "normalized", word) for n, word in enumerate(words)]
+        requests.answer_requests(index, samples.frame(spark, "search_requests", log), str(tmp_path))
+
+    def tops():
+        return [row.top_doc for row in requests.read_summaries(spark, str(tmp_path)).orderBy("request_id").collect()]
+
+    answer("cat", "dog")
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: write(writer, path) or seen.append(tops()))
+    answer("dog", "emu", "cat")
+    assert seen == [["c", "d"]] * 3 and tops() == ["d", None, "c"]

@@ -1,40 +1,36 @@
 """Logged XML replies of an outside completion service."""
 
-from xml.parsers import expat
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.functions.numbers import from_one
 from shelfsearch.operators.suggest import SUGGESTIONS
 
+# What may open a document but not stand inside an element: a byte order mark, the declaration and a document type.
+_PROLOG = r"\A\ufeff?(?:<\?xml\s+version[^<>]*\?>)?(?:\s*<!DOCTYPE\s[^<>\[]*>)?"
 
-def _offered(body: Column) -> Column:
-    """The ``data`` of each ``suggestion`` element. Spark's ``xpath`` would fail the job on one bad body."""
-
-    @F.udf("array<string>", useArrow=True)
-    def parse(xml: str | None) -> list[str]:
-        found = []
-
-        def on_element(name: str, attributes: dict[str, str]) -> None:
-            if name == "suggestion" and "data" in attributes:
-                found.append(attributes["data"])
 
-        parser = expat.ParserCreate()
-        parser.StartElementHandler = on_element
-        try:
-            parser.Parse(xml or "", True)
-        except expat.ExpatError:
-            return []
-        return found
+def _offered(body: Column) -> Column:
+    """The ``data`` of each ``suggestion`` element, or null if ``body`` is not well-formed.
 
-    return parse(body)
+    ``xpath`` would fail the job on one bad body, and ``from_xml`` ignores what follows the first element. So the
+    body is put inside an element that it cannot itself name. ``from_xml`` must read that through to an end mark,
+    and the path then asks that it hold one element and no loose text.
+    """
+    name = F.concat(F.lit("b"), F.md5(body))
+    content = F.regexp_replace(body, _PROLOG, "")
+    wrapped = F.format_string("<reply><%1$s>%2$s</%1$s><end>%1$s</end></reply>", name, content)
+    parsed = F.from_xml(wrapped, "end string, damage string", {"columnNameOfCorruptRecord": "damage"})
+    is_well_formed = parsed == F.struct(name.alias("end"), F.lit(None).cast("string").alias("damage"))
+    one_root = "count(*) = 1 and not(text()[normalize-space()])"
+    return F.when(is_well_formed, F.xpath(wrapped, F.lit(f"/reply/*[1][{one_root}]//suggestion/@data")))
 
 
 def shown_suggestions(replies: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """``(reply_id, rank, prefix, suggestion)``: the first ``k`` suggestions of each reply, in lower case.
 
-    Replies that are not well-formed XML, and replies to an empty search box, showed nothing.
+    Replies that are not well-formed XML, and replies to an empty search box, showed nothing. A reply that
+    declares entities of its own counts as not well-formed.
     """
     shown = F.posexplode(F.slice(_offered(F.col("body")), 1, k)).alias("offset", "data")
     return (

@@ -1,5 +1,8 @@
 """Corpus folders and the text, JSON and XML formats. The damaged inputs are made up for the tests."""
 
+import random
+from xml.parsers import expat
+
 import pytest
 
 from shelfsearch.operators.indexing import index_of
@@ -9,7 +12,7 @@ from shelfsearch.sources import folders, index_text, result_json
 from shelfsearch.sources.suggestion_xml import shown_suggestions
 from tests import brute_force, samples
 from tests.samples import ODD_BOOKS, PETS
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -116,6 +119,30 @@ def test_suggestions_come_only_from_well_formed_replies(spark):
         '<suggestion data=""/><suggestion data="fifth"/></r>'
     )
     broken = [None, "", body[:-2], body + "<r/>", body.replace("&amp;", "&"), "<html>Busy<br></html>"]
+    broken += [body + "text", f" {body}", body + "<!--", body + "</reply>", body.replace("amp", "nbsp"), body + "\x01"]
+    broken += [body.replace("<x>", '<x a="1" a="2">'), body.replace("<x>", "<x a=1>"), body.replace("</x>", "")]
     rows = [(1, "A", body), (1, "A", body), (2, "", body), *((n, "a", text) for n, text in enumerate(broken, 3))]
     shown = shown_suggestions(samples.frame(spark, "suggestion_replies", rows))
     assert_rows(shown, [(1, 1, "A", " a&b "), (1, 2, "A", "é'"), (1, 3, "A", ""), (1, 4, "A", "")])
+    assert "Python" not in executed_plan(shown)
+
+
+def test_cut_and_garbled_replies_are_judged_as_an_xml_parser_judges_them(spark):
+    draw, good = random.Random(9), '<r><!--c--><x a="1"><suggestion data="a&lt;"/>t<![CDATA[<]]></x><?p i?></r>'
+    pieces = [*"<>/&\"'=!-?]; \x01", "<x>", "</x>", "</r>", "<!DOCTYPE r>", "&#0;", "]]>", "xmlns:"]
+    bodies = [good[:cut] for cut in range(len(good))]
+    for cut in draw.choices(range(len(good) + 1), k=1500):
+        bodies.append(good[:cut] + draw.choice(pieces) + good[cut + draw.randrange(3) :])
+
+    def offered(body):
+        found, parser = [], expat.ParserCreate()
+        parser.StartElementHandler = lambda name, fields: found.append(name == "suggestion" and fields.get("data"))
+        try:
+            parser.Parse(body, True)
+        except expat.ExpatError:
+            return []
+        return [data.lower() for data in found if data]
+
+    replies = samples.frame(spark, "suggestion_replies", [(n, "a", body) for n, body in enumerate(bodies)])
+    expected = [(n, data) for n, body in enumerate(bodies) for data in offered(body)]
+    assert_rows(shown_suggestions(replies).select("reply_id", "suggestion"), expected)

@@ -2,7 +2,16 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind ``rows``, as a URI, from the listing that Spark already holds."""
+    spark = rows.sparkSession
+    # The paths stay in the JVM, because fetching them into Python would take a call for each.
+    paths = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
 
 
 class SharedPath:
@@ -24,6 +33,13 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def hidden_names(self) -> list[str]:
+        """The names of this file, or of this folder's files, that Spark's readers pass over."""
+        itself = self._fs.getFileStatus(self._path)
+        named = self._fs.listStatus(self._path, self._hadoop.GlobFilter("[._]*")) if itself.isDirectory() else [itself]
+        names = (status.getPath().getName() for status in named if status.isFile())
+        return sorted(name for name in names if name.startswith((".", "_")))
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -1,6 +1,6 @@
 """A corpus as a flat folder of UTF-8 text files, each known by its file name.
 
-As everywhere in Spark, empty files and names that start with ``.`` or ``_`` are skipped.
+As everywhere in Spark, a file whose name starts with ``.`` or ``_`` is hidden and is never read.
 """
 
 import re
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
+from shelfsearch.sources.files import listed_files
 
 _ARCHIVE_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -20,9 +21,9 @@ def _literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _file_name() -> Column:
+def _file_name(in_uri: Column | str = "_metadata.file_name") -> Column:
     # Spark reports the name as it stands in a URI, where a plus is a plus; url_decode would make it a space.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
 
 
 def split_files(spark: SparkSession, path: str) -> DataFrame:
@@ -42,10 +43,17 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc, text)`` for each file of a folder, or for one file, with line ends and byte order marks kept."""
+    """``(doc, text)`` for each non-empty file of a folder, or for one, with line ends and byte order marks kept."""
     return _as_documents(spark.read.format("binaryFile").load(_literal(path)))
 
 
+def scan_books(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_documents`` and the empty files, which have nothing to index but do take up their names."""
+    docs = scan_documents(spark, path)
+    listed = listed_files(docs).select(_file_name(text.document_name("path")).alias("doc"), F.lit("").alias("text"))
+    return docs.union(listed.join(docs.select("doc"), "doc", "left_anti"))
+
+
 def stream_documents(spark: SparkSession, drop_folder: str) -> DataFrame:
     """``scan_documents`` as a stream of the files that appear in ``drop_folder``."""
     return _as_documents(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(_literal(drop_folder)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import is_materialized, materialize, size_of
 from shelfsearch.plans.sizing import piece_count
+from shelfsearch.sources.files import listed_files
 
 MAX_BUCKETS = 4096
 MAX_LITERAL_KEYS = 1000
@@ -72,19 +73,32 @@ def lookup(table: DataFrame, key: str, wanted: Iterable[str]) -> DataFrame:
 def lookup_table(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows of a table of documents or postings whose ``key`` occurs in ``wanted``.
 
-    A few keys become a pruning filter. More would touch most buckets anyway, so they are joined.
+    A few keys become a filter on the scan. More are joined, but still only with the buckets that they fall in.
     """
     keys = _keys_of(wanted, key)
-    if _are_few(keys):
-        return lookup(table, key, (value for (value,) in keys.select(key).dropna().collect()))
-    return balanced_join(without_layout(table), keys, key, spread_by="doc", how="left_semi")
+    rows = _narrowed(table, key, keys)
+    return rows if _are_few(keys) else balanced_join(rows, keys, key, spread_by="doc", how="left_semi")
 
 
 def pruned(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """At least the rows that ``lookup_table`` gives, for a caller that goes on to join with ``wanted`` itself."""
-    if _is_keyed(table) and _are_few(keys := _keys_of(wanted, key)):
-        return lookup_table(table, key, keys)
-    return without_layout(table)
+    return _narrowed(table, key, _keys_of(wanted, key)) if _is_keyed(table) else table
+
+
+def _narrowed(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``table`` without what its scan can skip. Of many ``keys``, only their buckets and their range are collected."""
+    if _are_few(keys):
+        return lookup(table, key, (value for (value,) in keys.select(key).dropna().collect()))
+    if not _is_keyed(table):
+        return table
+    in_path = F.regexp_extract("path", r"/_buckets=(\d+)/_bucket=\d+/[^/]*\z", 1).try_cast("int")
+    counts = [count for (count,) in listed_files(table).select(in_path).dropna().distinct().collect()]
+    checksum = F.crc32(F.col(key).cast("binary"))
+    folders = F.transform(F.lit(counts).cast("array<int>"), lambda count: count * MAX_BUCKETS + checksum % count)
+    placed = keys.select(key, F.explode(folders).alias("folder"))
+    wanted, first, last = placed.agg(F.collect_set("folder"), F.min(key), F.max(key)).first()
+    is_wanted = f"_buckets * {MAX_BUCKETS} + _bucket IN ({', '.join(map(str, wanted)) or 'NULL'})"
+    return without_layout(table.where(is_wanted)).where(F.col(key).between(first, last))
 
 
 def _keys_of(wanted: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.sources.files import OwnFolder, SharedPath
@@ -28,6 +28,17 @@ class Batch(NamedTuple):
     tables: Sequence[str]
     level: int = 0
 
+    @property
+    def version(self) -> int:
+        """The number of the commit that it was written for."""
+        return int(self.name.partition("-")[0])
+
+
+def batch_version() -> Column:
+    """``Batch.version`` for each row that is read from a batch's files."""
+    name = F.substring_index("_metadata.file_path", "/batches/", -1)
+    return F.substring_index(name, "-", 1).cast("long")
+
 
 class Commit(NamedTuple):
     """The batches in force, oldest first, and the last micro-batch of a stream that they include."""

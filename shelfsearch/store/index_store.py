@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfsearch.operators.indexing import Index, term_frequency
 from shelfsearch.plans.scratch import materialize, size_of
 from shelfsearch.plans.sizing import piece_count
-from shelfsearch.sources.folders import scan_documents
+from shelfsearch.sources.folders import scan_books
 from shelfsearch.sources.keyed import LAYOUT_SCHEMA, lookup_table, write_keyed
-from shelfsearch.store.commits import Batch, BatchFolder, Commit
+from shelfsearch.store.commits import Batch, BatchFolder, Commit, batch_version
 
 DOCS_SCHEMA = f"doc string, text string, {LAYOUT_SCHEMA}"
 POSTINGS_SCHEMA = f"term string, doc string, tf long, {LAYOUT_SCHEMA}"
@@ -38,6 +38,7 @@ class IndexStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.folder = BatchFolder(spark, root)
+        self._opened: tuple[Commit, Index] | None = None
 
     def current(self) -> Commit:
         """The commit in force. Raises ``MissingIndexError`` if no build has finished."""
@@ -48,7 +49,11 @@ class IndexStore:
 
     def open(self, commit: Commit | None = None) -> Index:
         """The index as it is now, or as of ``commit``. Later additions and removals do not show in it."""
-        return self._read((commit or self.current()).batches)
+        commit = commit or self.current()
+        # Opening lists the files, so the result is kept while the commit stays the same.
+        if not self._opened or self._opened[0] != commit:
+            self._opened = commit, self._read(commit.batches)
+        return self._opened[1]
 
     def build(self, docs: DataFrame) -> Index:
         """Index ``docs`` in place of whatever the store held."""
@@ -56,7 +61,7 @@ class IndexStore:
 
     def build_from_folder(self, folder: str) -> Index:
         """Index the text files of ``folder``, each known by its name, in place of whatever the store held."""
-        return self.build(scan_documents(self.folder.spark, folder))
+        return self.build(scan_books(self.folder.spark, folder))
 
     def save(self, index: Index) -> Index:
         """Store a ready-made index in place of whatever the store held."""
@@ -72,7 +77,7 @@ class IndexStore:
         return self._append(self.current(), other.docs, other.postings)
 
     def replace(self, docs: DataFrame) -> None:
-        """Upsert ``docs`` by name. Nothing of a replaced text stays searchable."""
+        """Upsert ``docs`` by name. Nothing of a replaced text stays searchable; ``purge`` drops it from the files."""
         base = self.current()
         docs = materialize(docs.select("doc", "text"))
         _check_names(docs)
@@ -82,19 +87,38 @@ class IndexStore:
         changed = materialize(changed)
         if size_of(changed).n_rows:
             batch = self.write_batch(base, changed, removed=changed, buckets=piece_count(changed))
-            self.folder.commit(base, [*base.batches, batch])
+            self._extend(base, batch)
 
     def remove(self, names: DataFrame) -> None:
         """Take the documents named in the column ``doc`` out of the store. Unknown names do no harm.
 
-        They vanish from every later read at once. ``compact`` rewrites the files without them.
+        They vanish from every later read at once. ``purge`` rewrites the files without them.
         """
         base = self.current()
         stored = self._stored_names(base, names)
         if size_of(stored).n_rows:
             batch = self.folder.new_batch(base, ["removed"])
             self._write_removed(batch, stored)
-            self.folder.commit(base, [*base.batches, batch])
+            self._extend(base, batch)
+
+    def purge(self) -> list[str]:
+        """Rewrite just the batches that hold removed or replaced texts, so that no file in force has any.
+
+        Returns the folders that no longer count but are still on disk, because an earlier run wrote them.
+        """
+        base = self.current()
+        if any("removed" in batch.tables for batch in base.batches):
+            removed, batches = materialize(self._removed(base.batches)), []
+            for batch in base.batches:
+                names, own = removed.where(F.col("removed_in") > batch.version), self._read([batch])
+                if not own.docs.join(names, "doc", "left_semi").isEmpty():
+                    rest = (rows.join(names, "doc", "left_anti") for rows in own)
+                    batches.append(self.write_batch(base, *rest, level=batch.level))
+                elif "docs" in batch.tables:
+                    batches.append(batch._replace(tables=["docs", "postings"]))
+            self.folder.commit(base, batches)
+        self.folder.sweep()
+        return self.folder.retired()
 
     def compact(self) -> None:
         """Rewrite the store as a single batch with the same content, indexing nothing again."""
@@ -104,7 +128,7 @@ class IndexStore:
             self.folder.sweep()
 
     def compact_recent(self) -> None:
-        """Merge small recent batches when enough have piled up. Cheap enough to call after every add."""
+        """Merge small recent batches when enough have piled up. Every change to the store ends with this."""
         base = self.current()
         if base.due_for_merge():
             # Sweeping first leaves the batches merged below to running searches until the next merge.
@@ -136,6 +160,10 @@ class IndexStore:
             self._write_removed(batch, removed)
         return batch
 
+    def _extend(self, base: Commit, batch: Batch) -> None:
+        self.folder.commit(base, [*base.batches, batch])
+        self.compact_recent()
+
     def _stored_names(self, base: Commit, names: DataFrame) -> DataFrame:
         return materialize(lookup_table(self.open(base).docs, "doc", names).select("doc"))
 
@@ -156,7 +184,7 @@ class IndexStore:
             batch = self.write_batch(base, free, buckets=piece_count(docs))
         else:
             batch = self.write_batch(base, free, postings.join(taken, "doc", "left_anti"))
-        self.folder.commit(base, [*base.batches, batch])
+        self._extend(base, batch)
         return self._read([batch])
 
     def _merge_newest(self, base: Commit, newest: Sequence[Batch]) -> Commit:
@@ -170,10 +198,16 @@ class IndexStore:
         return Index(self._live(batches, "docs", DOCS_SCHEMA), self._live(batches, "postings", POSTINGS_SCHEMA))
 
     def _live(self, batches: Sequence[Batch], table: str, schema: str) -> DataFrame:
-        """The rows of ``table`` less those of documents that a later batch removed."""
+        """The rows of ``table`` less those of documents that a later batch removed, by one join for all removals."""
         cut = max((place for place, batch in enumerate(batches) if "removed" in batch.tables), default=0)
-        rows = self.folder.read(batches[cut:], table, schema)
-        if not cut:
-            return rows
-        removed = self.folder.read([batches[cut]], "removed", "doc string")
-        return rows.unionByName(self._live(batches[:cut], table, schema).join(removed, "doc", "left_anti"))
+        newer = self.folder.read(batches[cut:], table, schema)
+        if not any(table in batch.tables for batch in batches[:cut]):
+            return newer
+        older = self.folder.read(batches[:cut], table, schema).withColumn("written_in", batch_version())
+        removed = self._removed(batches).withColumnRenamed("doc", "removed_doc")
+        is_hidden = (F.col("doc") == F.col("removed_doc")) & (F.col("written_in") < F.col("removed_in"))
+        return newer.unionByName(older.join(removed, is_hidden, "left_anti").drop("written_in"))
+
+    def _removed(self, batches: Sequence[Batch]) -> DataFrame:
+        """``(doc, removed_in)``: each removal with the version of its batch."""
+        return self.folder.read(batches, "removed", "doc string").withColumn("removed_in", batch_version())

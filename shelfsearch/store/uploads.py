@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.functions.text import document_name
+from shelfsearch.functions.text import WHITE_SPACE, document_name
 from shelfsearch.operators.indexing import document_sizes
 from shelfsearch.plans.scratch import materialize
 from shelfsearch.sources.keyed import lookup_table
@@ -64,25 +64,29 @@ def upload_statuses(uploads: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def add_uploads(store: IndexStore, uploads: DataFrame) -> DataFrame:
+def add_uploads(store: IndexStore, uploads: DataFrame, exportable_names: bool = False) -> DataFrame:
     """Add uploads to an existing index and return their ``upload_statuses``.
 
-    Added uploads also have ``n_terms``, the term occurrences that the store now holds for them.
+    Added uploads also have ``n_terms``, the term occurrences that the store now holds for them. With
+    ``exportable_names``, a name that a text index could not hold is refused as ``white_space_in_name``.
     """
-    firsts = first_uploads(uploads)
+    is_refused = F.lit(exportable_names) & F.col("doc").rlike(WHITE_SPACE)
+    firsts = first_uploads(uploads).where(~is_refused)
     added = document_sizes(store.add(firsts)).join(firsts.select("doc", "upload_id"), "doc")
-    return upload_statuses(uploads, added.select("upload_id", "n_terms"))
+    status = F.when(is_refused & (F.col("status") != "failed"), "white_space_in_name").otherwise(F.col("status"))
+    return upload_statuses(uploads, added.select("upload_id", "n_terms")).withColumn("status", status)
 
 
 def upsert_uploads(store: IndexStore, uploads: DataFrame) -> DataFrame:
-    """Let the latest intact upload of each name replace the stored document, or insert it.
+    """Let the latest intact upload of each name replace the stored document, or insert it, and purge the old texts.
 
     Reports ``(doc, outcome, upload_id, n_terms, n_distinct)`` for every document of the resulting store, with
     ``outcome`` one of ``kept``, ``replaced`` and ``inserted``.
     """
-    before = store.open().docs.select("doc", F.lit(True).alias("was_stored"))
+    before = materialize(store.open().docs.select("doc", F.lit(True).alias("was_stored")))
     winners = last_uploads(uploads)
     store.replace(winners)
+    store.purge()
     outcome = F.when(F.col("upload_id").isNull(), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return (
         document_sizes(store.open())

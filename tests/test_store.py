@@ -1,12 +1,14 @@
 """The stored index always equals a fresh build, also after jobs that stop midway."""
 
+from itertools import count, islice
 from pathlib import Path
+from zlib import crc32
 
 import pytest
 
 from shelfsearch.operators.indexing import index_without_texts
 from shelfsearch.operators.search import search
-from shelfsearch.sources.keyed import without_layout
+from shelfsearch.sources.keyed import lookup_table, pruned, read_keyed, without_layout, write_keyed
 from shelfsearch.store import commits, index_store
 from shelfsearch.store.commits import ConcurrentChangeError
 from shelfsearch.store.index_store import IndexStore, MissingIndexError
@@ -203,3 +205,39 @@ def test_a_search_reads_only_its_buckets_of_batches_of_any_size(spark, tmp_path)
     scores = search(store.open(), "cat").scores
     assert_rows(scores, [("d3", 1), ("d7", 1)])
     assert "EqualTo(term,cat)" in executed_plan(scores)
+
+
+@pytest.mark.parametrize("fetch", [lookup_table, pruned])
+def test_thousands_of_keys_still_read_only_their_buckets(spark, tmp_path, fetch):
+    wanted = list(islice((name for n in count() if crc32((name := f"w{n}").encode()) % 7 < 2), 5000))
+    write_keyed(spark.range(20_000).selectExpr("'w' || id AS doc"), str(tmp_path), "doc", buckets=7)
+    for file in tmp_path.glob("*/_bucket=[2-6]/*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+
+    found = fetch(read_keyed(spark, str(tmp_path), "doc string"), "doc", names(spark, *wanted, None))
+    assert_rows(found.join(names(spark, *wanted), "doc") if fetch is pruned else found, zip(wanted))
+    assert "GreaterThanOrEqual(doc," in executed_plan(found)
+
+
+def test_fifty_removals_by_separate_runs_cost_one_join(spark, tmp_path):
+    texts = {f"d{n}": f"cat w{n}" for n in range(55)}
+    IndexStore(spark, str(tmp_path)).build(samples.docs(spark, texts))
+    for n in range(50):
+        IndexStore(spark, str(tmp_path)).remove(names(spark, f"d{n}"))
+        del texts[f"d{n}"]
+    store = IndexStore(spark, str(tmp_path))
+    assert executed_plan(store.open().postings).count("LeftAnti") == 1
+    assert len(store.current().batches) < 2 * commits.MERGE_FAN_IN
+    assert_holds(store, texts)
+
+
+def test_a_purge_rewrites_only_the_batches_with_old_texts(spark, store):
+    untouched = store.current().batches[0]
+    store.add(samples.docs(spark, {"g": "old edition", "h": "gone", "i": "stays"}))
+    store.replace(samples.docs(spark, {"g": "new edition"}))
+    store.remove(names(spark, "h"))
+    assert store.purge() == [] and store.current().batches[0] == untouched
+    content = PETS | {"g": "new edition", "i": "stays"}
+    assert_holds(store, content)
+    on_disk = spark.read.parquet(*map(str, Path(store.folder.root).glob("batches/*/docs/*/*/*.parquet")))
+    assert_rows(on_disk, content.items())

@@ -1,18 +1,25 @@
 """The command line: build an index, add to it and search it. The modes share nothing but the store."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsearch.operators.indexing import index_without_texts
+from shelfsearch.operators.requests import NORMALIZED, VERBATIM
+from shelfsearch.operators.scoring import PAGE_SIZE
 from shelfsearch.session import get_session
-from shelfsearch.sources.folders import scan_documents
+from shelfsearch.sources.files import SharedPath
+from shelfsearch.sources.folders import scan_books
+from shelfsearch.sources.index_text import export_index, import_index
+from shelfsearch.sources.result_json import RESULTS, read_answer_page
 from shelfsearch.sources.tables import SCHEMAS, stream_table
 from shelfsearch.store.commits import ConcurrentChangeError
 from shelfsearch.store.index_store import IndexStore, MissingIndexError
-from shelfsearch.store.serving import publish_batch, publish_search
+from shelfsearch.store.serving import publish_answers, publish_batch, publish_search
 from shelfsearch.store.uploads import add_uploads
 from shelfsearch.streaming.uploads import index_files, index_uploads
 
@@ -24,14 +31,29 @@ def _build(spark: SparkSession, store: IndexStore, args: argparse.Namespace) ->
         store.build(spark.read.schema(SCHEMAS["books"]).parquet(args.table))
 
 
+def _import(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    store.save(index_without_texts(import_index(spark, args.files, args.quarantine)))
+
+
+def _export(_spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    export_index(store.open(), args.output, args.refused, whole=not args.split_lists)
+
+
+def _add_files(spark: SparkSession, store: IndexStore, path: str) -> DataFrame:
+    """Add the files at ``path`` and give each its status: ``added``, ``duplicate`` or ``hidden``."""
+    docs = scan_books(spark, path)
+    added = store.add(docs).docs.select("doc", F.lit("added").alias("status"))
+    hidden = F.explode(F.lit(SharedPath(spark, path).hidden_names()).cast("array<string>"))
+    report = docs.select("doc").join(added, "doc", "left").fillna("duplicate", ["status"])
+    return report.union(spark.range(1, numPartitions=1).select(hidden, F.lit("hidden")))
+
+
 def _add(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
     store.current()
     if args.files:
-        docs = scan_documents(spark, args.files)
-        added = store.add(docs).docs.select("doc", F.lit("added").alias("status"))
-        report = docs.select("doc").join(added, "doc", "left").fillna("duplicate", ["status"])
+        report = _add_files(spark, store, args.files)
     else:
-        report = add_uploads(store, spark.read.schema(SCHEMAS["uploads"]).parquet(args.uploads))
+        report = add_uploads(store, spark.read.schema(SCHEMAS["uploads"]).parquet(args.uploads), args.exportable_names)
     if args.report:
         report.write.parquet(args.report, mode="overwrite")
     else:
@@ -40,11 +62,21 @@ def _add(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> No
 
 
 def _search(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    page = {"normalize": not args.verbatim, "offset": args.offset, "size": args.page_size}
     if args.queries:
-        queries = spark.read.schema(SCHEMAS["saved_queries"]).parquet(args.queries)
-        publish_batch(store, queries, args.output, normalize=not args.verbatim)
+        publish_batch(store, spark.read.schema(SCHEMAS["saved_queries"]).parquet(args.queries), args.output, **page)
     else:
-        publish_search(store, args.query, args.output, normalize=not args.verbatim, scores_path=args.scores)
+        publish_search(store, args.query, args.output, scores_path=args.scores, **page)
+
+
+def _publish(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    publish_answers(store, spark.read.schema(SCHEMAS["saved_queries"]).parquet(args.queries), args.output)
+
+
+def _page(spark: SparkSession, _store: None, args: argparse.Namespace) -> None:
+    match_mode = VERBATIM if args.verbatim else NORMALIZED
+    page = read_answer_page(spark, args.answers, args.query_id, match_mode, args.offset, args.page_size)
+    print(json.dumps({RESULTS: [hit.asDict() for hit in page.orderBy("rank").drop("rank").collect()]}))
 
 
 def _watch(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
@@ -57,14 +89,37 @@ def _watch(spark: SparkSession, store: IndexStore, args: argparse.Namespace) ->
 
 def _remove(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
     store.remove(spark.read.schema(SCHEMAS["removals"]).parquet(args.names))
+    _report_old_texts(store, args.purge)
+
+
+def _replace(spark: SparkSession, store: IndexStore, args: argparse.Namespace) -> None:
+    store.replace(scan_books(spark, args.files))
+    _report_old_texts(store, args.purge)
 
 
 def _compact(_spark: SparkSession, store: IndexStore, _args: argparse.Namespace) -> None:
     store.compact()
-    for path in store.folder.retired():
+    _list_retired(store.folder.retired())
+
+
+def _report_old_texts(store: IndexStore, purge: bool) -> None:
+    if purge:
+        _list_retired(store.purge())
+    else:
+        print("Old texts are hidden from searches, but stay in the store's files until --purge or compact.")
+
+
+def _list_retired(folders: Sequence[str]) -> None:
+    for path in folders:
         print(f"retired: {path}")
 
 
+def _count(value: str) -> int:
+    if not value.isdecimal():
+        raise argparse.ArgumentTypeError(f"{value} is not a whole number from 0")
+    return int(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfsearch", description=__doc__)
     modes = parser.add_subparsers(dest="mode", required=True)
@@ -75,6 +130,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
+    def add_paging(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--verbatim", action="store_true", help="words exactly as typed, scores zero-padded")
+        options.add_argument("--offset", type=_count, default=0, help="how many of the best hits to skip")
+        options.add_argument("--page-size", type=_count, default=PAGE_SIZE, help="how many hits to give")
+
     build = mode("build", _build, "Index a corpus in place of any earlier index.")
     source = build.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="folder of UTF-8 text files")
@@ -85,14 +145,34 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", help="one text file, or a folder of them")
     source.add_argument("--uploads", help="Parquet table of uploads")
     add.add_argument("--report", help="table to write each document's status to, instead of printing totals")
+    add.add_argument("--exportable-names", action="store_true", help="with --uploads, refuse names with white space")
+
+    load = mode("import", _import, "Load a text index in place of any earlier index.")
+    load.add_argument("--files", required=True, help="one text index file, or a folder of them")
+    load.add_argument("--quarantine", required=True, help="table for the damaged lines")
+
+    export = mode("export", _export, "Write the whole index as text.")
+    export.add_argument("--output", required=True, help="folder for the text files")
+    export.add_argument("--refused", required=True, help="table for the names that the text layout cannot hold")
+    export.add_argument("--split-lists", action="store_true", help="let a very common term take several lines")
 
     search = mode("search", _search, "Answer one query or a table of them.")
     source = search.add_mutually_exclusive_group(required=True)
     source.add_argument("--query", help="the words to search for")
     source.add_argument("--queries", help="Parquet table with the columns query_id and query_text")
     search.add_argument("--output", required=True, help="JSON file for --query, Parquet table for --queries")
-    search.add_argument("--verbatim", action="store_true", help="take the words exactly as typed")
     search.add_argument("--scores", help="with --query, a folder for all hits as text lines")
+    add_paging(search)
+
+    publish = mode("publish", _publish, "Write a JSON file with every hit for each query in both match modes.")
+    publish.add_argument("--queries", required=True, help="Parquet table with the columns query_id and query_text")
+    publish.add_argument("--output", required=True, help="folder for the answers")
+
+    page = modes.add_parser("page", help="Print one page of a published answer, without searching again.")
+    page.add_argument("--answers", required=True, help="the folder that publish wrote")
+    page.add_argument("--query-id", type=int, required=True, help="the query whose answer to read")
+    page.set_defaults(job=_page, store=None)
+    add_paging(page)
 
     watch = mode("watch", _watch, "Add documents as they arrive in a drop folder.")
     source = watch.add_mutually_exclusive_group(required=True)
@@ -101,8 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--checkpoint", required=True, help="folder in which the stream notes its progress")
     watch.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
 
+    replace = mode("replace", _replace, "Put in new editions of documents, or new documents.")
+    replace.add_argument("--files", required=True, help="one text file, or a folder of them")
+
     remove = mode("remove", _remove, "Take documents out of the store.")
     remove.add_argument("--names", required=True, help="Parquet table with the column doc")
+    for options in (replace, remove):
+        options.add_argument("--purge", action="store_true", help="rewrite the batches that hold the old texts")
 
     mode("compact", _compact, "Rewrite the store as one batch and list the folders that it no longer uses.")
     return parser
@@ -113,6 +198,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     spark = spark or get_session()
     try:
-        args.job(spark, IndexStore(spark, args.store), args)
+        args.job(spark, args.store and IndexStore(spark, args.store), args)
     except (MissingIndexError, ConcurrentChangeError, AnalysisException) as error:
         raise SystemExit(f"shelfsearch {args.mode}: {error}") from error

@@ -11,10 +11,11 @@ from shelfsearch.operators.scoring import score_documents, top_results
 from shelfsearch.operators.search import batch_search
 from shelfsearch.plans.scratch import scratch_folder
 from shelfsearch.queries import sql
-from shelfsearch.queries.inputs import saved_queries, saved_terms
+from shelfsearch.queries.inputs import book_store, saved_queries, saved_terms
 from shelfsearch.sources import index_text, result_json
 from shelfsearch.sources.suggestion_xml import shown_suggestions
 from shelfsearch.sources.tables import read_books, read_table
+from shelfsearch.store.serving import publish_answers
 
 _EXPORTABLE_BOOKS = f"docs AS (FROM books WHERE NOT regexp_matches(doc, '[{sql.SPACE}]'))"
 
@@ -98,6 +99,26 @@ SELECT query_id, count(rank) AS n_results,
 FROM saved_queries LEFT JOIN entries USING (query_id) GROUP BY query_id"""
 
 
+def publish_all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every hit of each saved query for both search buttons, and return the entries of the written files."""
+    path = f"{scratch_folder(spark, 'export')}/answers"
+    publish_answers(book_store(spark, data_dir), saved_queries(spark, data_dir), path)
+    return result_json.read_answers(spark, path)
+
+
+PUBLISHED_HITS_SQL = f"""
+WITH {sql.BOOKS},
+queries AS (
+    SELECT {{'id': query_id, 'mode': mode}} AS query_id,
+           if(mode = 'verbatim', {sql.tokens("query_text")}, {sql.terms("query_text")}) AS words
+    FROM (SELECT *, unnest(['normalized', 'verbatim']) AS mode FROM saved_queries)),
+{sql.SEARCH}, {sql.quotes("(FROM ranked WHERE rank <= 3)")},
+hits AS (SELECT *, {sql.SCORE_TEXT} AS padded FROM ranked LEFT JOIN quotes USING (query_id, doc))
+SELECT hits.query_id.id AS query_id, hits.query_id.mode AS match_mode, rank, doc AS title,
+       if(match_mode = 'verbatim', padded, score::VARCHAR) AS occurances, coalesce(context, '') AS context
+FROM hits"""
+
+
 def results_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that the web page would show for each saved result file. Unusable files are quarantined."""
     quarantine = f"{scratch_folder(spark, 'import')}/quarantine"

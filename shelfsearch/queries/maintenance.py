@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfsearch import cli
 from shelfsearch.functions.text import document_name
-from shelfsearch.operators.indexing import index_without_texts, term_frequency, term_totals
+from shelfsearch.operators import history
+from shelfsearch.operators.indexing import index_without_texts, term_frequency, term_totals, unindexed
 from shelfsearch.operators.scoring import score_documents, top_results
 from shelfsearch.operators.search import page_changes
-from shelfsearch.plans.scratch import scratch_folder
+from shelfsearch.plans.scratch import materialize, scratch_folder
 from shelfsearch.queries import sql
-from shelfsearch.queries.inputs import book_store, saved_scores, saved_terms
+from shelfsearch.queries.inputs import book_store, saved_scores, saved_terms, search_requests
 from shelfsearch.sources.index_text import parse_index_lines
 from shelfsearch.sources.keyed import without_layout
-from shelfsearch.sources.tables import read_table, table_path
+from shelfsearch.sources.tables import read_books, read_table, table_path
 from shelfsearch.store import uploads
 from shelfsearch.store.index_store import IndexStore
 
@@ -94,7 +95,7 @@ FROM ranked LEFT JOIN old_pages USING (query_id, doc) WHERE old_rank IS DISTINCT
 
 
 def replace_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the uploads into the indexed books by name, and report on every document of the resulting store."""
+    """Upsert the uploads by name, purge the replaced texts, and report on every document of the resulting store."""
     return uploads.upsert_uploads(book_store(spark, data_dir), read_table(spark, data_dir, "uploads"))
 
 
@@ -114,7 +115,7 @@ def remove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the listed books out of the store, purge their rows from its files, and total the remaining terms."""
     store = book_store(spark, data_dir)
     store.remove(read_table(spark, data_dir, "removals"))
-    store.compact()
+    store.purge()
     return term_totals(store.open().postings)
 
 
@@ -140,3 +141,25 @@ WITH {sql.BOOKS}, {sql.POSTINGS}, {sql.INDEXED}
 SELECT term, count(*) AS df, sum(tf)::BIGINT AS cf, count(*) FILTER (came_in) AS n_added
 FROM (SELECT *, false AS came_in FROM postings UNION ALL SELECT *, true FROM indexed ANTI JOIN books USING (doc))
 GROUP BY term"""
+
+
+def replay_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each request could find when it was made, given the uploads and removals up to that moment."""
+    books = read_books(spark, data_dir).select("doc", "text")
+    accepted = materialize(uploads.accepted_uploads(read_table(spark, data_dir, "uploads"), books))
+    docs = books.unionByName(accepted.withColumnRenamed("sent_at", "arrived_at"), allowMissingColumns=True)
+    changes = history.comings_and_goings(docs.select("doc", "arrived_at"), read_table(spark, data_dir, "removals"))
+    return history.search_as_of(unindexed(docs).postings, changes, search_requests(spark, data_dir))
+
+
+PAST_ANSWERS_SQL = f"""
+WITH {sql.BOOKS_AND_UPLOADS}, {sql.REQUESTED_QUERIES}, {sql.SEARCH},
+arrivals AS (SELECT DISTINCT doc, sent_at FROM accepted JOIN uploads USING (upload_id)),
+departures AS (
+    SELECT doc, min(requested_at) AS left_at FROM removals LEFT JOIN arrivals USING (doc)
+    WHERE coalesce(requested_at >= sent_at, true) GROUP BY doc),
+found AS (
+    SELECT request_id, count(*) AS n_hits, arg_min(doc, rank) AS top_doc, max(score) AS top_score
+    FROM asked JOIN ranked USING (query_id) LEFT JOIN arrivals USING (doc) LEFT JOIN departures USING (doc)
+    WHERE coalesce(sent_at <= requested_at, true) AND coalesce(requested_at < left_at, true) GROUP BY request_id)
+SELECT request_id, coalesce(n_hits, 0) AS n_hits, top_doc, top_score FROM asked LEFT JOIN found USING (request_id)"""

@@ -147,14 +147,16 @@ def import_index(spark: SparkSession, path: str, quarantine_path: str) -> DataFr
     return postings
 
 
-def invert_term_counts(spark: SparkSession, path: str, index_path: str, quarantine_path: str) -> DataFrame:
+def invert_term_counts(
+    spark: SparkSession, path: str, index_path: str, quarantine_path: str, whole: bool = True
+) -> DataFrame:
     """Turn the count files at ``path`` into index files. Damaged lines go to a table at ``quarantine_path``.
 
-    Returns the written index as ``(term, n_docs, postings)``.
+    Returns the written index as ``(term, n_docs, postings)``, without ``whole`` in several rows for a common term.
     """
     postings, rejected = parse_count_lines(read_lines(spark, path))
     rejected.write.parquet(quarantine_path, mode="overwrite")
-    write_index_lines(postings, index_path)
+    write_index_lines(postings, index_path, whole)
     term_and_list = F.split(F.rtrim("value"), " ", 2)
     n_docs = (F.regexp_count("value", F.lit(" ")) / 2).cast("long")
     written = spark.read.text(index_path).select(term_and_list[0], n_docs, term_and_list[1])

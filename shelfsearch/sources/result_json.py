@@ -15,6 +15,7 @@ from shelfsearch.sources.files import SharedPath
 RESULTS, TITLE, SCORE, CONTEXT = "results", "title", "occurances", "context"
 UNESCAPED_ENTRY = rf'(?s)\{{ "{TITLE}":"([^"]*)", "{SCORE}":"({COUNT_PATTERN})", "{CONTEXT}":"(.*?)" \}}'
 
+_DOCUMENT_SCHEMA = f"{RESULTS} array<struct<{TITLE}: string, {SCORE}: string, {CONTEXT}: string>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -54,6 +55,37 @@ def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(fields[0].cast("long").alias("query_id"), fields[1].alias("body"))
 
 
+def write_answers(hits: DataFrame, asked: DataFrame, path: str) -> None:
+    """Write one document for each ``(match_mode, query_id)`` of ``asked``, in a folder named after both.
+
+    ``hits`` have those columns and ``(rank, doc, score_text, context)``. They are streamed into their file a line
+    each, so a document may hold every book of the corpus. Earlier output is replaced.
+    """
+    key = ["match_mode", "query_id"]
+    entry = F.to_json(F.struct(F.col("doc").alias(TITLE), F.col("score_text").alias(SCORE), CONTEXT))
+    entries = hits.select(*key, "rank", F.concat(F.when(F.col("rank") > 1, ",").otherwise(""), entry).alias("line"))
+    ends = F.stack(F.lit(2), F.lit(0).cast("long"), F.lit(f'{{"{RESULTS}":['), F.lit(2**63 - 1), F.lit("]}"))
+    lines = entries.union(asked.select(*key, ends)).repartition(*key).sortWithinPartitions(*key, "rank")
+    writer = lines.drop("rank").write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+    writer.mode("overwrite").partitionBy(*key).text(path)
+
+
+def read_answers(spark: SparkSession, path: str, folder: str = "") -> DataFrame:
+    """``(query_id, match_mode, rank, title, occurances, context)`` of all written answers, or of one ``folder``."""
+    reader = spark.read.schema(f"{_DOCUMENT_SCHEMA}, match_mode string, query_id long").option("basePath", path)
+    documents = reader.json(f"{path}/{folder}", multiLine=True, mode="FAILFAST")
+    entries = documents.select("query_id", "match_mode", F.posexplode(RESULTS).alias("offset", "entry"))
+    return entries.select("query_id", "match_mode", from_one("offset").alias("rank"), "entry.*")
+
+
+def read_answer_page(
+    spark: SparkSession, path: str, query_id: int, match_mode: str, offset: int = 0, size: int = PAGE_SIZE
+) -> DataFrame:
+    """The ``size`` entries of one written answer that follow its first ``offset``. No other answer is opened."""
+    entries = read_answers(spark, path, f"match_mode={match_mode}/query_id={query_id}")
+    return entries.where(F.col("rank").between(offset + 1, offset + size)).drop("query_id", "match_mode")
+
+
 def is_valid_json(body: Column) -> Column:
     """Whether all of ``body`` is one strictly valid JSON value.
 
@@ -92,12 +124,11 @@ def unpack_results(files: DataFrame, quarantine_path: str, k: int = PAGE_SIZE) -
     checked = checkpoint(_with_reason(files))
     checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path, mode="overwrite")
 
-    schema = f"{RESULTS} array<struct<{TITLE}: string, {SCORE}: string, {CONTEXT}: string>>"
     first_gap = F.array_position(F.transform("entries", lambda entry: entry.isNull()), True)
     shown = F.slice("entries", 1, F.least(F.lit(k), F.nullif(first_gap, F.lit(0)) - 1).cast("int"))
     return (
         checked.where(F.col("reason").isNull())
-        .withColumn("entries", F.from_json("body", schema)[RESULTS])
+        .withColumn("entries", F.from_json("body", _DOCUMENT_SCHEMA)[RESULTS])
         .select("file_id", F.posexplode(shown).alias("offset", "entry"))
         .select(
             "file_id",

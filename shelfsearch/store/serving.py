@@ -1,38 +1,62 @@
 """Searches that read a store and publish their results as files or tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfsearch.operators.scoring import PAGE_SIZE, leading_postings
+from shelfsearch.operators.requests import MATCH_MODES, VERBATIM, request_words
+from shelfsearch.operators.scoring import PAGE_SIZE, leading_postings, padded_scores, rank_results, score_documents
 from shelfsearch.operators.search import batch_search, search
-from shelfsearch.plans.scratch import checkpoint
+from shelfsearch.operators.snippets import cite, with_contexts
+from shelfsearch.plans.scratch import checkpoint, materialize
 from shelfsearch.sources.index_text import write_score_lines
 from shelfsearch.sources.keyed import read_keyed, write_keyed
-from shelfsearch.sources.result_json import write_result_file
+from shelfsearch.sources.result_json import write_answers, write_result_file
 from shelfsearch.store.index_store import IndexStore
 
 
 def publish_search(
-    store: IndexStore, query: str, result_file: str, normalize: bool = True, scores_path: str | None = None
+    store: IndexStore,
+    query: str,
+    result_file: str,
+    normalize: bool = True,
+    scores_path: str | None = None,
+    offset: int = 0,
+    size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Answer ``query``, write its page as JSON to ``result_file`` and return the page.
+    """Write the ``size`` hits of ``query`` that follow its first ``offset`` as JSON, and return that page.
 
-    With ``scores_path``, every hit beyond the page is also written there as a score line.
+    Scores in ``result_file`` are padded with zeros only in verbatim mode. With ``scores_path``, every hit is also
+    written there as a score line.
     """
-    scores, page = search(store.open(), query, normalize)
+    scores, page = search(store.open(), query, normalize, offset + size)
     if scores_path:
         write_score_lines(scores, scores_path)
-    page = checkpoint(page)
-    write_result_file(page, result_file)
+    page = checkpoint(page.where(F.col("rank") > offset))
+    write_result_file(page if normalize else page.withColumn("score", F.col("score_text")), result_file, padded=False)
     return page
 
 
-def publish_batch(store: IndexStore, queries: DataFrame, path: str, normalize: bool = True) -> DataFrame:
-    """Answer a table of queries into a table at ``path``, replacing earlier output, and return that table."""
-    pages = batch_search(store.open(), queries, normalize)
+def publish_batch(
+    store: IndexStore, queries: DataFrame, path: str, normalize: bool = True, offset: int = 0, size: int = PAGE_SIZE
+) -> DataFrame:
+    """Write that page of each of ``queries`` into a table at ``path``, replacing earlier output, and return it."""
+    pages = batch_search(store.open(), queries, normalize, offset + size).where(F.col("rank") > offset)
     pages.write.parquet(path, mode="overwrite")
     return queries.sparkSession.read.schema(pages.schema).parquet(path)
 
 
+def publish_answers(store: IndexStore, queries: DataFrame, path: str) -> None:
+    """Write a document with every hit for each of ``queries`` in each match mode, so that any page can be shown."""
+    index, asked = store.open(), queries.withColumn("match_mode", F.explode(F.lit(MATCH_MODES)))
+    in_mode = F.struct("query_id", "match_mode").alias("query_id")
+    qterms = materialize(asked.select(in_mode, F.explode(request_words()).alias("term")))
+    hits, lines = cite(rank_results(score_documents(index.postings, qterms)), qterms, index.docs)
+    shown = F.when(F.col("query_id.match_mode") == VERBATIM, F.col("score_text"))
+    score_text = F.coalesce(shown, F.col("score").cast("string")).alias("score_text")
+    quoted = with_contexts(padded_scores(hits), lines, spread_by="rank")
+    write_answers(quoted.select("query_id.*", "rank", "doc", score_text, "context"), asked, path)
+
+
 def write_term_pages(postings: DataFrame, path: str, k: int = PAGE_SIZE) -> None:
     """Store the result page of every one-word search in a table keyed by term, replacing earlier output."""
     write_keyed(leading_postings(postings, k).withColumnRenamed("tf", "score"), path, "term")

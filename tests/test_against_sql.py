@@ -47,11 +47,13 @@ JOBS = [
     (maintenance.replace_documents, maintenance.UPSERT_REPORT_SQL),
     (maintenance.remove_documents, maintenance.TERMS_AFTER_REMOVAL_SQL),
     (maintenance.merge_index, maintenance.MERGED_TERMS_SQL),
+    (maintenance.replay_site_history, maintenance.PAST_ANSWERS_SQL),
     (exchange.export_term_counts, exchange.COUNT_LINES_SQL),
     (exchange.export_index_text, exchange.INDEX_LINES_SQL),
     (exchange.search_index_text, exchange.INDEX_TEXT_SEARCH_SQL),
     (exchange.audit_index, exchange.INDEX_AUDIT_SQL),
     (exchange.results_to_json, exchange.RESULT_DOCUMENTS_SQL),
+    (exchange.publish_all_hits, exchange.PUBLISHED_HITS_SQL),
     (exchange.results_from_json, exchange.UNPACKED_RESULTS_SQL),
     (exchange.recover_result_files, exchange.RECOVERED_RESULTS_SQL),
     (advanced_search.search_all_terms, advanced_search.ALL_TERMS_SEARCH_SQL),

@@ -1,34 +1,92 @@
 """The command line."""
 
 import json
+import shlex
 
 import pytest
 
 from shelfsearch import cli
-from tests.samples import PETS
-
-
-def test_build_add_search(spark, tmp_path, capsys):
-    books, incoming, store, output = (tmp_path / name for name in ("books", "incoming", "store", "results.json"))
-    for folder, texts in {books: PETS, incoming: {"g.txt": "cat " * 10, "a.txt": "zebra"}}.items():
-        folder.mkdir()
-        for name, text in texts.items():
-            (folder / name).write_bytes(text.encode())
-
-    cli.main(["build", "--store", str(store), "--files", str(books)], spark)
-    cli.main(["add", "--store", str(store), "--files", str(incoming)], spark)
-    assert capsys.readouterr().out == "added: 1\nduplicate: 1\n"
-    cli.main(["compact", "--store", str(store)], spark)
-    assert capsys.readouterr().out.count("retired: ") == 2
-    cli.main(["search", "--store", str(store), "--query", "cat dog", "--output", str(output)], spark)
-    hits = json.loads(output.read_text())["results"]
-    assert [(hit["title"], hit["occurances"], bool(hit["context"])) for hit in hits] == [
+from tests import samples
+from tests.samples import PETS, upload
+from tests.support import assert_rows
+
+
+def write_files(folder, texts):
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+
+
+def hits_in(document):
+    return [(hit["title"], hit["occurances"], bool(hit["context"])) for hit in json.loads(document)["results"]]
+
+
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command line in which ``~`` stands for the test's folder, and give what it printed."""
+
+    def command(line):
+        cli.main([word.replace("~", str(tmp_path)) for word in shlex.split(line)], spark)
+        return capsys.readouterr().out
+
+    return command
+
+
+def test_build_add_search(run, tmp_path):
+    write_files(tmp_path / "books", PETS)
+    write_files(tmp_path / "new", {"g.txt": "cat " * 10, "a.txt": "zebra", "f.txt": "cat", "h +%20": "", "_x": "cat"})
+    run("build --store ~/store --files ~/books")
+    assert run("add --store ~/store --files ~/new") == "added: 2\nduplicate: 2\nhidden: 1\n"
+    assert run("add --store ~/store --files '~/new/h +%20'") == "duplicate: 1\n"
+    assert run("compact --store ~/store").count("retired: ") == 2
+
+    def search(options=""):
+        run(f"search --store ~/store --query 'cat dog' --output ~/results.json {options}")
+        return hits_in((tmp_path / "results.json").read_text())
+
+    assert search() == [
         ("g.txt", "10", True),
-        ("a.txt", "03", True),
-        ("c.txt", "02", True),
-        ("b.txt", "02", False),
-        ("d.txt", "01", False),
+        ("a.txt", "3", True),
+        ("c.txt", "2", True),
+        ("b.txt", "2", False),
+        ("d.txt", "1", False),
     ]
+    assert search("--verbatim --offset 2 --page-size 2") == [("c.txt", "02", True), ("b.txt", "02", False)]
+
+
+def test_any_page_of_a_published_answer(run, tmp_path):
+    samples.write_rows(tmp_path / "books", "books", [(f"b{n}", "cat " * n) for n in range(1, 131)])
+    run("build --store ~/store --table ~/books")
+    for queries in ([(9, "cat")], [(1, "cat"), (2, "Cat")]):
+        samples.write_rows(tmp_path / "queries", "saved_queries", queries)
+        run("publish --store ~/store --queries ~/queries --output ~/answers")
+    assert sorted(len(hits_in(file.read_text())) for file in tmp_path.glob("answers/*/*/part-*")) == [0, 130, 130, 130]
+    page = "page --answers ~/answers --query-id"
+    assert hits_in(run(f"{page} 2 --offset 2 --page-size 2")) == [("b128", "128", True), ("b127", "127", False)]
+    assert hits_in(run(f"{page} 1 --offset 128 --verbatim")) == [("b2", "002", False), ("b1", "001", False)]
+    assert hits_in(run(f"{page} 2 --verbatim")) == []
+
+
+def test_a_text_index_is_imported_extended_and_exported(spark, run, tmp_path):
+    write_files(tmp_path / "old", {"index.txt": "cat old 2 older 0 \ndog torn\n"})
+    uploads = [upload(1, "new", "cat dog"), upload(2, "old", "emu"), upload(3, "two words", "emu")]
+    samples.write_rows(tmp_path / "uploads", "uploads", uploads)
+    run("import --store ~/store --files ~/old --quarantine ~/damaged")
+    assert spark.read.parquet(str(tmp_path / "damaged")).first().line == "dog torn"
+    for report in ("added: 1\nduplicate: 1\n", "duplicate: 2\n"):
+        assert run("add --store ~/store --uploads ~/uploads --exportable-names") == f"{report}white_space_in_name: 1\n"
+        run("export --store ~/store --output ~/index --refused ~/refused")
+        assert_rows(spark.read.text(str(tmp_path / "index")), [("cat new 1 old 2 older 0 ",), ("dog new 1 ",)])
+
+
+def test_what_stays_on_disk_after_a_removal_is_reported(run, tmp_path):
+    write_files(tmp_path / "books", PETS)
+    write_files(tmp_path / "new", {"b.txt": "second edition"})
+    samples.write_rows(tmp_path / "names", "removals", [("a.txt",)])
+    run("build --store ~/store --files ~/books")
+    (first,) = tmp_path.glob("store/batches/*")
+    assert "stay in the store's files" in run("replace --store ~/store --files ~/new")
+    assert f"retired: {first}\n" in run("remove --store ~/store --names ~/names --purge")
 
 
 @pytest.mark.parametrize("arguments", ["", "rebuild --store s", "build --store s", "search --store s --query cat"])
@@ -43,7 +101,7 @@ def test_missing_input_is_explained(spark, tmp_path):
         cli.main(["build", "--store", str(tmp_path / "store"), "--files", str(tmp_path / "books")], spark)
 
 
-@pytest.mark.parametrize("arguments", ["add --files books", "search --query cat --output results.json"])
+@pytest.mark.parametrize("arguments", ["add --files f", "search --query cat --output o", "export --output o --refused r"])
 def test_a_missing_index_is_explained(spark, tmp_path, arguments):
     with pytest.raises(SystemExit, match="There is no index"):
         cli.main([*arguments.split(), "--store", str(tmp_path)], spark)

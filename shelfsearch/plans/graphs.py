@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.plans.joins import balanced_join, broadcast_if_small
+from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import materialize, materialize_with, scratch_table
 
 
@@ -32,8 +32,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     rank = F.lit(1 / n_nodes)
     for _ in range(iterations):
-        # Each flow meets one row, so adaptive execution can split a node with very many flows by itself.
-        passed_on = flows.join(broadcast_if_small(received), "node", "left").groupBy(F.col("target").alias("node"))
+        fed = balanced_join(flows, received, "node", spread_by="target", how="left")
+        passed_on = fed.groupBy(F.col("target").alias("node"))
         received, total = materialize_with(
             passed_on.agg(F.sum(rank * F.col("share")).alias("received")), F.sum("received")
         )

@@ -26,16 +26,25 @@ def balanced_join(
 ) -> DataFrame:
     """Join without gathering the rows of a hot key in one task.
 
-    ``other`` is materialized and measured. If it is small it is broadcast. If not, one extra pass over
-    ``rows`` finds the hot keys. Their rows are dealt out by the hash of ``spread_by``, and their rows of
-    ``other`` are copied to each share. Adaptive execution alone does not do this: it goes by a task's input, and
-    so misses keys that multiply. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``other`` is materialized and measured. If it is small it is broadcast, and if not this is a ``salted_join``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = [on] if isinstance(on, str) else on
     other = materialize(other)
     if fits_broadcast(other):
-        return rows.join(F.broadcast(other), keys, how)
+        return rows.join(F.broadcast(other), on, how)
+    return salted_join(rows, other, on, spread_by, how)
 
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: str | list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A shuffled join in which many tasks share each hot key.
+
+    One extra pass over ``rows`` finds the hot keys. Their rows are dealt out by the hash of ``spread_by``, and
+    their rows of ``other`` are copied to each share. Adaptive execution alone does not do this: it goes by a
+    task's input, and so misses keys that multiply.
+    """
+    keys, other = [on] if isinstance(on, str) else on, materialize(other)
     if how in ("inner", "left_semi") and size_of(other).n_rows < 64 * _SIEVE_WORDS:
         rows = _sieved(rows, other, keys)
     hot = F.broadcast(_hot_keys(rows, other, keys))

@@ -76,19 +76,21 @@ def lookup_table(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     A few keys become a filter on the scan. More are joined, but still only with the buckets that they fall in.
     """
     keys = _keys_of(wanted, key)
-    rows = _narrowed(table, key, keys)
-    return rows if _are_few(keys) else balanced_join(rows, keys, key, spread_by="doc", how="left_semi")
+    if isinstance(keys, set):
+        return lookup(table, key, keys)
+    return balanced_join(_in_buckets_of(table, key, keys), keys, key, spread_by="doc", how="left_semi")
 
 
 def pruned(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """At least the rows that ``lookup_table`` gives, for a caller that goes on to join with ``wanted`` itself."""
-    return _narrowed(table, key, _keys_of(wanted, key)) if _is_keyed(table) else table
+    if not _is_keyed(table):
+        return table
+    keys = _keys_of(wanted, key)
+    return lookup(table, key, keys) if isinstance(keys, set) else _in_buckets_of(table, key, keys)
 
 
-def _narrowed(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """``table`` without what its scan can skip. Of many ``keys``, only their buckets and their range are collected."""
-    if _are_few(keys):
-        return lookup(table, key, (value for (value,) in keys.select(key).dropna().collect()))
+def _in_buckets_of(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``table`` without what its scan can skip. Of the many ``keys``, only the buckets and the range are collected."""
     if not _is_keyed(table):
         return table
     in_path = F.regexp_extract("path", r"/_buckets=(\d+)/_bucket=\d+/[^/]*\z", 1).try_cast("int")
@@ -101,9 +103,17 @@ def _narrowed(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return without_layout(table.where(is_wanted)).where(F.col(key).between(first, last))
 
 
-def _keys_of(wanted: DataFrame, key: str) -> DataFrame:
-    return wanted if is_materialized(wanted) and _are_few(wanted) else materialize(wanted.select(key).distinct())
+def _keys_of(wanted: DataFrame, key: str) -> set[str] | DataFrame:
+    """The different keys of ``wanted``: as a set if they are few, and otherwise as a materialized table."""
+    if _is_small(wanted) and len(values := _collected(wanted, key)) <= MAX_LITERAL_KEYS:
+        return values
+    keys = materialize(wanted.select(key).distinct())
+    return _collected(keys, key) if _is_small(keys) and size_of(keys).n_rows <= MAX_LITERAL_KEYS else keys
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return is_materialized(rows) and size_of(rows).n_bytes <= MAX_LITERAL_BYTES
 
 
-def _are_few(keys: DataFrame) -> bool:
-    return size_of(keys).n_rows <= MAX_LITERAL_KEYS and size_of(keys).n_bytes <= MAX_LITERAL_BYTES
+def _collected(rows: DataFrame, key: str) -> set[str]:
+    return {value for (value,) in rows.select(key).dropna().collect()}

@@ -50,7 +50,8 @@ def test_all_terms(run):
 
 
 def test_required_and_forbidden_terms(run):
-    found = run(advanced_search.search_boolean, "+emu cat", "cat -Dog!", "-cat", "+cat -cat", "+unknown cat", "fox (-yak")
+    queries = "+emu cat", "cat -Dog!", "-cat", "+cat -cat", "+unknown cat", "fox (-yak"
+    found = run(advanced_search.search_boolean, *queries)
     assert_rows(found, [(1, 1, "c", 2), (1, 2, "d", 1), (2, 1, "c", 1), (6, 1, "d", 2)])
 
 
@@ -95,7 +96,8 @@ def test_an_audit_covers_only_documents_on_both_sides(run):
     index = ["cat a 1 a 2 only 5 ", "dog a 3", "emu a 1", "fox a 1 torn"]
     counts = ["a cat\t2", "(hdfs://x/a dog ,4)", "a fox\t1", "other cat\t1", "a emu\t-1"]
     found = run(exchange.audit_index, index_lines=[("i", x) for x in index], count_lines=[("c", x) for x in counts])
-    assert_rows(found, [("dog", "a", 3, 4, "differs"), ("emu", "a", 1, None, "extra"), ("fox", "a", None, 1, "missing")])
+    expected = [("dog", "a", 3, 4, "differs"), ("emu", "a", 1, None, "extra"), ("fox", "a", None, 1, "missing")]
+    assert_rows(found, expected)
 
 
 def test_whole_entries_are_recovered_as_written(run):
@@ -141,7 +143,7 @@ def test_a_suggestion_helps_within_sixty_seconds_and_four_places(run):
 def test_a_request_sees_the_changes_of_its_own_instant(run):
     uploads = [sent(1, "new", "cat " * 9, 10), *(sent(n, f"late{n}", "cat " * 20, 99) for n in range(2, 150))]
     removals = [("new", at(9)), ("new", at(20)), ("new", at(30)), ("a", at(20)), ("B", at(0))]
-    asked = [*(request(seconds, "cat emu", seconds) for seconds in (9, 10, 19, 20, 99)), request(1, "Cat", mode="verbatim")]
+    asked = [*(request(time, "cat emu", time) for time in (9, 10, 19, 20, 99)), request(1, "Cat", mode="verbatim")]
     found = run(maintenance.replay_site_history, uploads=uploads, removals=removals, search_requests=asked)
     expected = [(9, 4, "c", 2), (10, 5, "new", 9), (19, 5, "new", 9), (20, 3, "c", 2), (99, 151, "late99", 20)]
     assert_rows(found, [*expected, (1, 0, None, None)])

@@ -101,7 +101,7 @@ def test_missing_input_is_explained(spark, tmp_path):
         cli.main(["build", "--store", str(tmp_path / "store"), "--files", str(tmp_path / "books")], spark)
 
 
-@pytest.mark.parametrize("arguments", ["add --files f", "search --query cat --output o", "export --output o --refused r"])
+@pytest.mark.parametrize("arguments", ["add --files f", "search --query q --output o", "export --output o --refused r"])
 def test_a_missing_index_is_explained(spark, tmp_path, arguments):
     with pytest.raises(SystemExit, match="There is no index"):
         cli.main([*arguments.split(), "--store", str(tmp_path)], spark)

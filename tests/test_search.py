@@ -180,7 +180,8 @@ def test_pages_that_shallow_lists_cannot_prove_are_deepened(random_search):
 def test_queries_that_share_common_terms_share_the_work(spark):
     texts = {f"d{n}": f"rare{n} " + "the " * (n % 7) + "of " * (n % 5) + "and " * (n % 3) for n in range(400)}
     asked = [f"rare{n} of the" + " and" * (n % 2) for n in range(300)]
-    split = bulk_search.SplitQueries(term_frequency(samples.docs(spark, texts)), query_terms(samples.queries(spark, *asked)))
+    qterms = query_terms(samples.queries(spark, *asked))
+    split = bulk_search.SplitQueries(term_frequency(samples.docs(spark, texts)), qterms)
     assert (split.blends.count(), split.rare_hits.count()) == (2 + 3, len(asked))
     index = brute_force.inverted(texts)
     expected = {number: brute_force.hits(index, query) for number, query in enumerate(asked, 1)}

@@ -26,7 +26,7 @@ SEED_WORDS = {
     "suffering": "beaten bleed burned die drown hanged killed murdered perish rot shot suffer",
     "target": "he he's her him she she's them they they're u ur y'all ya you you're your",
     "self": "yourself yourselves",
-    "negation": "ain't aren't can't didn't doesn't don't hardly isn't neither never no nobody not wasn't won't wouldn't",
+    "negation": "ain't aren't can't didn't doesn't don't hardly isn't never no nobody nor not wasn't won't wouldn't",
     "report": "accused alleged called calling claimed claims posted quoted reported said says shouted tweeted wrote",
     "quote": '" “ ” « »',
 }

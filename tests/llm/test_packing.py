@@ -39,7 +39,7 @@ def plain_ids(text):
 
 
 def assert_packs(pieces, rows, window=1024):
-    """The pieces hold the ids of each of ``rows`` once, in gapless sequences of which each bucket's last may be short."""
+    """The pieces hold each row's ids once, in gapless sequences that are full but for a bucket's last."""
     ids, copies = {doc_id: plain_ids(text) for doc_id, text in rows}, Counter(doc_id for doc_id, _ in rows)
     covered, sequences = {doc_id: np.zeros(len(own), int) for doc_id, own in ids.items()}, defaultdict(list)
     for piece in pieces:

@@ -43,7 +43,7 @@ def found_in(spark, texts):
 
 def test_base_spans_equal_a_plain_reading(spark):
     draw = random.Random(2)
-    pieces = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(", "0", "255", "256", "1.2.", "é\U0001f408", "\n", "99999999999"]
+    pieces = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(", "0", "255", "256", "1.2.", "é\U0001f408", "\n", "9" * 11]
     pieces += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+44 20 7946 0958", "10.0.0.00000000000255"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(1500)] + [None, "a@b.c_d@e.f"]
     report = queries.span_report(find_personal_data(corpora.documents(spark, texts)), list(PLAIN_RULES))

@@ -46,9 +46,9 @@ def differences(n_bits):
     return np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), n_bits)], np.uint64).view(int)
 
 
-@pytest.mark.parametrize("text", [*corpora.ODD_TEXTS[1:5], "Two WORDS", "a b c d", "a a a a b", prose(1, 70_000)], ids=len)
-def test_fingerprints(text):
-    assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
+def test_fingerprints():
+    texts = [*corpora.ODD_TEXTS[1:], "Two WORDS", "a b c d", "a a a a b", prose(1, 70_000)]
+    assert [fingerprint(text.encode()) % 2**64 for text in texts] == list(map(plain_fingerprint, texts))
 
 
 @pytest.mark.parametrize(("max_distance", "chain_length"), [(0, 5), (1, 5), (2, 4), (3, 1), (3, 5), (3, 7), (4, 5)])
@@ -84,7 +84,7 @@ def test_the_sample_table(spark):
 
 def test_one_row_of_each_component_stays(spark):
     long = prose(1, 50_000)
-    rows = [(1, None), (2, " "), (4, long), (3, long.upper() + " and more"), (5, prose(2)), (5, prose(2)), (5, prose(3))]
+    rows = [(1, None), (2, " "), (4, long), (3, long.upper() + " more"), (5, prose(2)), (5, prose(2)), (5, prose(3))]
     rows += [(None, prose(2)), (None, prose(4), None, None), *((doc_id, "hot") for doc_id in range(10, 3000))]
     assert corpora.ids_of(drop_near_duplicates(corpora.rows(spark, rows))) == [1, 3, 5, 5, 10, None]
 

@@ -74,7 +74,7 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, split_bytes):
         member(b"cut short")[:30]: None,
     }
     starts = accumulate(map(len, parts), initial=0)
-    expected = [(start, "resource" if payload else "damaged", payload) for start, payload in zip(starts, parts.values())]
+    expected = zip(starts, ("resource" if payload else "damaged" for payload in parts.values()), parts.values())
     assert_rows(read(spark, tmp_path, parts, split_bytes), expected)
 
 

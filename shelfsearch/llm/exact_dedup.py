@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsearch.llm.rows import ROW_KEY_TYPE, keep_rows, row_key, text_bytes
-from shelfsearch.plans.joins import balanced_join, broadcast_if_small
+from shelfsearch.plans.joins import balanced_join, broadcast_if_small, salted_join
 from shelfsearch.plans.scratch import materialize, passing_folder, scratch_folder, size_of
 from shelfsearch.session import settings
 from shelfsearch.streaming.live_tables import LiveTables, Table
@@ -107,7 +107,7 @@ class CopyLedger:
         changed, is_file = materialize(changed), F.col("kind") == "file"
         arrivals = self._read(changed.where(is_file).select("key"))
         hits = changed.where(~is_file & (F.col("n_seen") > 1)).select(F.col("key").alias("digest"), "first.locator")
-        compared = balanced_join(arrivals, self._first_texts(materialize(hits)), "digest", spread_by="locator")
+        compared = salted_join(arrivals, self._first_texts(materialize(hits)), "digest", spread_by="locator")
         differing = compared.where(F.col("text") != F.col("first_text"))
         variants = differing.select("locator", F.col("text").alias("variant"))
         return arrivals.drop("text").join(broadcast_if_small(variants), "locator", "left")

@@ -56,7 +56,9 @@ class CopyLedger:
 
     def start(self, files_per_batch: int = 4096, interval: str | None = None) -> StreamingQuery:
         """Take in the files that are new since the last run, and with an ``interval`` keep watching for more."""
-        reader = self._spark.readStream.schema(_DOCUMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        # By default a stream would pass over a file that is a week older than the newest one.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self._spark.readStream.schema(_DOCUMENT_SCHEMA).options(**options)
         # A file stream takes a plain path for a folder. Written as a pattern, it may also be a single file.
         parent, slash, name = self._source.rstrip("/").rpartition("/")
         arriving = self._located(reader.parquet(parent + slash + "{" + name + "}"))

@@ -1,5 +1,7 @@
 """Exact copies are found across micro-batches and restarts, and never by a digest alone."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ def test_state_outlives_a_restart_and_a_replayed_batch(spark, tmp_path, deliver)
     for commit in (tmp_path / "ledger/checkpoint/commits").iterdir():
         commit.unlink()
     deliver("second.parquet", [(2, "cat"), (7, "dog"), (8, "Dog")])
+    os.utime(tmp_path / "source/second.parquet", (0, 0))
     expected = [(5, 5, 2, True), (2, 5, 2, False), (1, 7, 2, False), (7, 7, 2, True), (8, 8, 1, True)]
     assert_rows(run(spark, tmp_path), expected)
 

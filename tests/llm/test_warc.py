@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsearch.llm import queries
+from shelfsearch.llm import queries, warc
 from shelfsearch.llm.warc import GZIP_MAGIC, list_archives, read_warc, resolve_revisits, write_warc
 from tests import samples
 from tests.support import assert_matches_sql, assert_rows, data_dir
@@ -78,5 +78,17 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, split_bytes):
     assert_rows(read(spark, tmp_path, parts, split_bytes), expected)
 
 
+def test_a_task_that_dies_or_runs_twice_leaves_each_record_once(spark, tmp_path):
+    def dying():
+        yield member(b"one")
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        warc._publish(str(tmp_path), "part.warc.gz", dying())
+    for _ in range(2):
+        warc._publish(str(tmp_path), "part.warc.gz", [member(b"one"), member(b"two")])
+    assert_rows(read_warc(list_archives(spark, str(tmp_path))).select("payload"), [(b"one",), (b"two",)])
+
+
 def test_an_empty_table(spark, tmp_path):
     assert resolve_revisits(read_warc(write_warc(samples.frame(spark, PAGES, []), str(tmp_path)))).isEmpty()

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from shelfsearch.llm.words import offsets
 
+ID_TYPE = np.dtype("<u4")
 # The pieces into which a byte-level tokenizer cuts text before it merges pairs.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,32 +58,45 @@ class BytePairEncoder:
         content = np.frombuffer(b"".join([*texts, b"\n"]), np.uint8)
         may_be_space = np.isin(np.arange(256), list(_MAY_BE_SPACE))
         text_bounds = offsets([len(text) for text in texts])
-        is_cut = np.append((content[:-1] == ord(" ")) & ~may_be_space[content[1:]], False)
+        is_cut = content == ord(" ")
+        spaces = np.flatnonzero(is_cut)
+        is_cut[spaces[may_be_space[content[spaces + 1]]]] = False
         opens_text = text_bounds[:-1][~is_cut[text_bounds[:-1]] & (np.diff(text_bounds) > 0)]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        words = cut_into_binary(content, cuts).dictionary_encode()
         numbers = words.indices.to_numpy()
         encoded = self._encode_words(words.dictionary, numbers[np.searchsorted(cuts, opens_text)]).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        bounds, ids = _bounds_and_content(encoded)
+        return np.frombuffer(ids, ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: pa.LargeBinaryArray, unspaced: np.ndarray) -> pa.LargeListArray:
+    def _encode_words(self, words: pa.LargeBinaryArray, unspaced: np.ndarray) -> pa.LargeBinaryArray:
         """The ids of each word. Words are encoded in runs, which break before those that no space sets off."""
-        _, bounds, content = words.buffers()
-        bounds = np.frombuffer(bounds, np.int64, len(words) + 1)
+        bounds, content = _bounds_and_content(words)
         is_long = np.diff(bounds) > _LONG_WORD_BYTES
         long_ones = np.flatnonzero(is_long)
-        runs = [np.empty(0, np.uint32)]
+        runs = [np.empty(0, ID_TYPE)]
         for first, stop in pairwise(np.unique(np.concatenate([[0, len(words)], unspaced, long_ones, long_ones + 1]))):
             run = content[bounds[first] : bounds[stop]].to_pybytes().decode()
             runs.append(self._encode_long(run) if is_long[first] else self._quick.encode_to_numpy(run))
         ids = np.concatenate(runs)
-        return pa.LargeListArray.from_arrays(np.searchsorted(offsets(self._n_bytes[ids]), bounds), ids)
+        return cut_into_binary(ids, np.searchsorted(offsets(self._n_bytes[ids]), bounds))
 
     def _encode_long(self, word: str) -> np.ndarray:
         if self._exhaustive is None:
             self._exhaustive = Tokenizer.from_str(self._content)
             self._exhaustive.encode_special_tokens = True
-        return np.array(self._exhaustive.encode_batch_fast([word], add_special_tokens=False)[0].ids, np.uint32)
+        return np.array(self._exhaustive.encode_batch_fast([word], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def cut_into_binary(values: np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of the ``values`` between each two ``cuts``, without copying them."""
+    buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def _bounds_and_content(values: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    _, bounds, content = values.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(values) + 1)
+    return bounds, content[: bounds[-1]]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.llm.byte_pairs import BytePairEncoder, read_tokenizer
+from shelfsearch.llm.byte_pairs import ID_TYPE, BytePairEncoder, cut_into_binary, read_tokenizer
 from shelfsearch.llm.rows import text_or_empty
 from shelfsearch.llm.words import LOWER_ALPHANUMERIC, count_words, offsets, owners, slices, split_words
 from shelfsearch.plans.sizing import shuffle_width
@@ -29,12 +29,13 @@ from shelfsearch.plans.sizing import shuffle_width
 # The usual BM25 parameters: how soon a term's count saturates, and how far length is held against a document.
 K1, B = 1.2, 0.75
 
-ID_TYPE = np.dtype("<u4")
 POSTING = np.dtype([("term", "<u4"), ("impact", "<f2")])
 
 _HALF_BITS = 32
 _LOW_HALF = 2**_HALF_BITS - 1
 _SHARD_BYTES = 16 * 2**20
+# The more bytes of text are encoded together, the smaller the share of words that are new.
+_ENCODED_AT_ONCE = 8 * 2**20
 # A term in over one of this many documents of a shard is kept as a dense row instead of a list of postings.
 _DENSE_FROM = 16
 # The number of other documents that a route should ideally lead to.
@@ -97,35 +98,37 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
 
 class ShardIndex:
-    """An inverted index of a few documents, each given as the bytes of its ``POSTING`` records."""
+    """An inverted index of a few documents, each given as the bytes of its ``POSTING`` records.
+
+    Nearly every seed asks for the common terms. So their postings are dense rows, and their part of the scores is
+    worked out for the shard's seeds as one block. The other terms' lists are walked when a seed asks.
+    """
 
     def __init__(self, documents: Sequence[bytes]):
         postings = np.frombuffer(b"".join(documents), POSTING)
-        self._bounds = offsets([len(doc) // POSTING.itemsize for doc in documents])
+        bounds = offsets([len(doc) // POSTING.itemsize for doc in documents])
         by_term = np.sort((postings["term"].astype(np.int64) << _HALF_BITS) | np.arange(len(postings)))
-        order, self._starts = by_term & _LOW_HALF, _run_bounds(by_term >> _HALF_BITS)
-        self._holders = owners(self._bounds)[order]
-        self._impacts = postings["impact"].astype(np.float32)[order]
-        self._n_holders, terms = np.diff(self._starts), owners(self._starts)
-        self._terms = np.empty_like(terms)
-        self._terms[order] = terms
-
-        is_dense = self._n_holders * _DENSE_FROM > len(documents)
-        self._row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._dense = np.zeros((is_dense.sum(), len(documents)), np.float32)
-        places = np.flatnonzero(is_dense[terms])
-        self._dense[self._row[terms[places]], self._holders[places]] = self._impacts[places]
+        order, starts = by_term & _LOW_HALF, _run_bounds(by_term >> _HALF_BITS)
+        self._holders, self._impacts = owners(bounds)[order], postings["impact"].astype(float)[order]
+        n_holders, terms = np.diff(starts), owners(starts)
+
+        is_dense = n_holders > max(1, len(documents) / _DENSE_FROM)
+        dense, places = np.zeros((is_dense.sum(), len(documents)), np.float32), np.flatnonzero(is_dense[terms])
+        dense[offsets(is_dense)[terms[places]], self._holders[places]] = self._impacts[places]
+        self._from_dense = np.sign(dense).T @ dense
+
+        own_terms = np.empty_like(terms)
+        own_terms[order] = terms
+        listed = np.flatnonzero((~is_dense & (n_holders > 1))[own_terms])
+        self._list_sizes, self._list_ends = n_holders[own_terms[listed]], starts[own_terms[listed] + 1]
+        self._lists_of = [slice(*ends) for ends in pairwise(np.searchsorted(listed, bounds).tolist())]
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the terms of document ``seed``."""
-        terms = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        rows = self._row[terms]
-        listed = terms[rows < 0]
-        sizes = self._n_holders[listed]
-        places = (self._starts[listed + 1] - sizes.cumsum()).repeat(sizes)
+        """Every other document's BM25 score for the terms of document ``seed``."""
+        sizes = self._list_sizes[self._lists_of[seed]]
+        places = (self._list_ends[self._lists_of[seed]] - sizes.cumsum()).repeat(sizes)
         places += np.arange(len(places))
-        from_lists = np.bincount(self._holders[places], self._impacts[places], len(self._bounds) - 1)
-        return from_lists + self._dense.take(rows[rows >= 0], axis=0).sum(axis=0)
+        return self._from_dense[seed] + np.bincount(self._holders[places], self._impacts[places], len(self._lists_of))
 
 
 def retrieval_order(
@@ -137,7 +140,7 @@ def retrieval_order(
     """
     # 0 for an unused document and minus infinity for a used one, so that adding scores ranks only the unused.
     unused = np.zeros(len(lengths))
-    ranking = unused.copy()
+    ranking, has_copies = unused.copy(), pd.Index(contents).duplicated(keep=False)
     for n_placed in range(len(lengths)):
         best = int(ranking.argmax())
         yield best
@@ -145,8 +148,9 @@ def retrieval_order(
         n_closed, filled = divmod(filled + int(lengths[best]), window)
         if n_closed or not n_placed:
             ranking = unused + index.scores(best)
-        is_copy = contents == contents[best]
-        ranking[is_copy] = unused[is_copy] - 1
+        if has_copies[best]:
+            is_copy = contents == contents[best]
+            ranking[is_copy] = unused[is_copy] - 1
 
 
 def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: np.dtype, packing: Packing) -> DataFrame:
@@ -164,7 +168,7 @@ def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: n
         idf = np.log(1 + (np.maximum(n_docs - n_holders, 0) + 0.5) / (n_holders + 0.5)).astype(np.float32)
         companions = np.minimum(n_holders - 1, _ROUTE_COMPANIONS).astype(np.float32)
         end = np.array([packing.end_id], narrow).tobytes()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _ENCODED_AT_ONCE):
             some = batch.column("text").to_pylist()
             ids, id_bounds = encoder.encode(some)
             bounds, terms, counts = _term_counts(some)
@@ -240,7 +244,6 @@ def _pieces(
     cuts = np.union1d(bounds, np.arange(-n_before % window, len(ids), window))
     doc = np.searchsorted(bounds, cuts[:-1], side="right") - 1
     sequence, offset = np.divmod(n_before + cuts[:-1], window)
-    buffers = [None, pa.py_buffer((cuts * ID_TYPE.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(ID_TYPE))]
     columns = {
         "doc_id": doc_ids.take(doc),
         "start": cuts[:-1] - bounds[doc],
@@ -248,6 +251,6 @@ def _pieces(
         "doc_tokens": lengths[doc],
         "sequence_id": (bucket << _HALF_BITS) + sequence,
         "offset": offset,
-        "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+        "ids": cut_into_binary(ids.astype(ID_TYPE), cuts).cast(pa.binary()),
     }
     return pa.record_batch(columns)

@@ -21,6 +21,7 @@ LOWER_ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for
 SLICE_BYTES = 4 * 2**20
 MAX_FREQUENT_WORDS = 2**21
 
+_COUNTED_AT_ONCE = 8 * SLICE_BYTES
 _LANE_BYTES = 8
 _LONG_WORD_BYTES = 4 * _LANE_BYTES
 # 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
@@ -89,8 +90,9 @@ def count_words(docs: DataFrame, words_of: Callable[[list[bytes]], np.ndarray])
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words, counts = np.unique(words_of(batch.column("text").to_pylist()), return_counts=True)
+        for batch in slices(batches, "text", _COUNTED_AT_ONCE):
+            found = [words_of(part.column("text").to_pylist()) for part in slices([batch], "text")]
+            words, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch({"word": words, "count": counts})
 
     partial = docs.select(text_bytes()).mapInArrow(count, "word long, count long")

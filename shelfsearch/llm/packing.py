@@ -58,20 +58,22 @@ class Packing(NamedTuple):
 class _Document(NamedTuple):
     bucket: int
     doc_id: int | None
+    copy_no: int
     content: int
     ids: bytes
     postings: bytes
 
 
 def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
-    """One row per piece: ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``.
+    """One row per piece: ``(doc_id, copy_no, start, length, doc_tokens, sequence_id, offset, ids)``.
 
     A piece is the ``length`` ids from ``start`` of a document with ``doc_tokens`` ids, at ``offset`` in its
     sequence; ``ids`` holds them as little-endian unsigned 32-bit numbers. Every id lies in exactly one piece.
 
-    A null or empty text is just the end id. Repeated rows are each packed, and equal texts share a window only
-    if their shard has nothing else left. Neighbours that tie, and documents without any, are taken in the order of
-    their routes and ids. The result does not depend on partitioning. An empty table gives no rows.
+    A null or empty text is just the end id. Repeated rows are each packed, numbered from 0 by ``copy_no``, and
+    equal texts share a window only if their shard has nothing else left. Neighbours that tie, and documents
+    without any, are taken in the order of their routes and ids. The result does not depend on partitioning. An
+    empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     tokenizer = read_tokenizer(tokenizer_path)
@@ -81,19 +83,20 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.to_pydict().values() for batch in slices(batches, "ids"))
         documents = (_Document(*row) for some in columns for row in zip(*some))
-        for bucket, members in groupby(documents, attrgetter("bucket")):
+        for _, members in groupby(documents, attrgetter("bucket")):
             n_packed = 0
             for shard in _shards(members, packing.shard_docs):
                 lengths = np.array([len(doc.ids) // narrow.itemsize for doc in shard])
                 index = ShardIndex([doc.postings for doc in shard])
                 contents = np.array([doc.content for doc in shard])
                 order = list(retrieval_order(index, lengths, contents, n_packed % packing.window, packing.window))
-                ids = np.frombuffer(b"".join(shard[number].ids for number in order), narrow)
-                doc_ids = pa.array([shard[number].doc_id for number in order], pa.int64())
-                yield _pieces(doc_ids, lengths[order], ids, bucket, n_packed, packing.window)
+                placed = [shard[number] for number in order]
+                ids = np.frombuffer(b"".join(doc.ids for doc in placed), narrow)
+                yield _pieces(placed, lengths[order], ids, n_packed, packing.window)
                 n_packed += len(ids)
 
-    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    numbers = "doc_id", "copy_no", "start", "length", "doc_tokens", "sequence_id", "offset"
+    schema = ", ".join([*(f"{name} long" for name in numbers), "ids binary"])
     return _routed(texts, tokenizer, narrow, packing).select(*_Document._fields).mapInArrow(pack, schema)
 
 
@@ -193,7 +196,7 @@ def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: n
     prepared = (
         folded.select("doc_id", F.col("count").cast("long"), F.col("text").cast("binary"))
         .mapInArrow(prepare, "doc_id long, count long, route long, n_holders long, ids binary, postings binary")
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     )
     # A route that more than a bucket's share of the documents could take is split.
     n_buckets = math.ceil((holders.total + n_docs) / packing.bucket_postings)
@@ -201,7 +204,7 @@ def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: n
     bucket = F.pmod(F.xxhash64("route", salt), F.lit(n_buckets)).cast("int")
     routed = prepared.withColumns({"bucket": bucket, "content": F.xxhash64("ids")})
     dealt = routed.repartitionById(min(n_buckets, shuffle_width(spark)), "bucket")
-    return dealt.sortWithinPartitions("bucket", "route", "doc_id", "content")
+    return dealt.sortWithinPartitions("bucket", "route", "doc_id", "content", "copy_no")
 
 
 def _term_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,20 +239,19 @@ def _shards(documents: Iterable[_Document], max_docs: int) -> Iterator[list[_Doc
         yield shard
 
 
-def _pieces(
-    doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, bucket: int, n_before: int, window: int
-) -> pa.RecordBatch:
+def _pieces(docs: list[_Document], lengths: np.ndarray, ids: np.ndarray, n_before: int, window: int) -> pa.RecordBatch:
     """Cut documents that follow each other, ``n_before`` ids into their bucket, wherever a window ends."""
     bounds = offsets(lengths)
     cuts = np.union1d(bounds, np.arange(-n_before % window, len(ids), window))
     doc = np.searchsorted(bounds, cuts[:-1], side="right") - 1
     sequence, offset = np.divmod(n_before + cuts[:-1], window)
     columns = {
-        "doc_id": doc_ids.take(doc),
+        "doc_id": pa.array([each.doc_id for each in docs], pa.int64()).take(doc),
+        "copy_no": np.array([each.copy_no for each in docs])[doc],
         "start": cuts[:-1] - bounds[doc],
         "length": np.diff(cuts),
         "doc_tokens": lengths[doc],
-        "sequence_id": (bucket << _HALF_BITS) + sequence,
+        "sequence_id": (docs[0].bucket << _HALF_BITS) + sequence,
         "offset": offset,
         "ids": cut_into_binary(ids.astype(ID_TYPE), cuts).cast(pa.binary()),
     }

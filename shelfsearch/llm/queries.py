@@ -113,7 +113,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, by which a data loader can verify each one's ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy_no", "ids")
 
 
 def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

@@ -41,14 +41,15 @@ def plain_ids(text):
 def assert_packs(pieces, rows, window=1024):
     """The pieces hold each row's ids once, in gapless sequences that are full but for a bucket's last."""
     ids, copies = {doc_id: plain_ids(text) for doc_id, text in rows}, Counter(doc_id for doc_id, _ in rows)
-    covered, sequences = {doc_id: np.zeros(len(own), int) for doc_id, own in ids.items()}, defaultdict(list)
+    covered = {doc_id: np.zeros((copies[doc_id], len(own)), int) for doc_id, own in ids.items()}
+    sequences = defaultdict(list)
     for piece in pieces:
         own, stop = ids[piece.doc_id], piece.start + piece.length
         assert piece.start < stop <= piece.doc_tokens == len(own)
         assert piece.ids_crc32 == zlib.crc32(np.array(own[piece.start : stop], "<u4"))
-        covered[piece.doc_id][piece.start : stop] += 1
+        covered[piece.doc_id][piece.copy_no, piece.start : stop] += 1
         sequences[piece.sequence_id].append((piece.offset, piece.length))
-    assert all((covered[doc_id] == copies[doc_id]).all() for doc_id in ids)
+    assert all((times == 1).all() for times in covered.values())
     for sequence_id, parts in sequences.items():
         offsets, lengths = zip(*sorted(parts))
         assert (0, *accumulate(lengths))[:-1] == offsets

@@ -10,7 +10,7 @@ at a time, however many documents share a term.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.llm.byte_pairs import ID_TYPE, BytePairEncoder, cut_into_binary, read_tokenizer
-from shelfsearch.llm.rows import text_or_empty
-from shelfsearch.llm.words import LOWER_ALPHANUMERIC, count_words, offsets, owners, slices, split_words
+from shelfsearch.llm.rows import decodable_text
+from shelfsearch.llm.words import LOWER_ALPHANUMERIC, WordCounts, count_words, offsets, owners, slices, split_words
 from shelfsearch.plans.sizing import shuffle_width
 
 # The usual BM25 parameters: how soon a term's count saturates, and how far length is held against a document.
@@ -75,7 +75,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     without any, are taken in the order of their routes and ids. The result does not depend on partitioning. An
     empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text())
     tokenizer = read_tokenizer(tokenizer_path)
     # Ids cross the network in the narrowest type that holds them.
     narrow = np.min_scalar_type(max(packing.end_id, *tokenizer[1].values()))
@@ -159,54 +159,64 @@ def retrieval_order(
 def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: np.dtype, packing: Packing) -> DataFrame:
     """The documents' ids and postings, dealt into buckets and sorted by route within each."""
     n_rows, n_ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    spark, n_docs = texts.sparkSession, max(1, n_rows)
-    holders = count_words(texts, lambda some: _term_counts(some)[1])
-    mean_terms = max(1.0, holders.total / n_docs)
-    # Terms too rare to be broadcast all count as having half the documents that would have needed.
-    n_holders = np.append(holders.frequent_counts, math.ceil(holders.rare_below / 2))
-    shared = spark.sparkContext.broadcast((tokenizer, holders.frequent_words, n_holders))
+    holders, n_docs = count_words(texts, lambda some: _term_counts(some)[1]), max(1, n_rows)
+    weigh = _weigher(holders, n_docs)
+    shared_tokenizer = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known, n_holders = BytePairEncoder(*shared.value[0]), pd.Index(shared.value[1]), shared.value[2]
-        idf = np.log(1 + (np.maximum(n_docs - n_holders, 0) + 0.5) / (n_holders + 0.5)).astype(np.float32)
-        companions = np.minimum(n_holders - 1, _ROUTE_COMPANIONS).astype(np.float32)
-        end = np.array([packing.end_id], narrow).tobytes()
+        encoder, end = BytePairEncoder(*shared_tokenizer.value), np.array([packing.end_id], narrow).tobytes()
         for batch in slices(batches, "text", _ENCODED_AT_ONCE):
             some = batch.column("text").to_pylist()
-            ids, id_bounds = encoder.encode(some)
-            bounds, terms, counts = _term_counts(some)
-            entry, n_terms = known.get_indexer(terms), np.diff(bounds)
-            damping = (K1 * (1 - B + B * n_terms / mean_terms)).astype(np.float32).repeat(n_terms)
-            impacts = idf[entry] * (K1 + 1) * counts / (counts + damping)
-            postings = np.rec.fromarrays([terms, impacts], dtype=POSTING).view(np.ndarray)
-            route = _greatest(impacts * companions[entry], bounds)
-            columns = {
-                "doc_id": batch.column("doc_id"),
-                "count": batch.column("count"),
-                "route": np.append(terms, 0)[route],
-                "n_holders": n_holders[np.append(entry, 0)[route]],
-                "ids": [ids[first:stop].astype(narrow).tobytes() + end for first, stop in pairwise(id_bounds)],
-                "postings": [postings[first:stop].tobytes() for first, stop in pairwise(bounds)],
-            }
-            columns["n_holders"][route < 0] = n_docs
-            yield pa.record_batch(columns)
+            ids, bounds = encoder.encode(some)
+            encoded = [ids[first:stop].astype(narrow).tobytes() + end for first, stop in pairwise(bounds)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "count": batch["count"], "ids": encoded, **weigh(some)})
 
     # Repeated rows are encoded once and then numbered, so that they too can be told apart and split.
     folded = texts.groupBy("doc_id", "text").count() if n_ids < n_rows else texts.withColumn("count", F.lit(1))
     prepared = (
         folded.select("doc_id", F.col("count").cast("long"), F.col("text").cast("binary"))
-        .mapInArrow(prepare, "doc_id long, count long, route long, n_holders long, ids binary, postings binary")
+        .mapInArrow(prepare, "doc_id long, count long, ids binary, postings binary, route long, route_share double")
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     )
     # A route that more than a bucket's share of the documents could take is split.
     n_buckets = math.ceil((holders.total + n_docs) / packing.bucket_postings)
-    salt = F.pmod(F.xxhash64("doc_id", "ids", "copy_no"), F.ceil(F.col("n_holders") / n_docs * n_buckets))
+    salt = F.pmod(F.xxhash64("doc_id", "ids", "copy_no"), F.ceil(F.col("route_share") * n_buckets))
     bucket = F.pmod(F.xxhash64("route", salt), F.lit(n_buckets)).cast("int")
     routed = prepared.withColumns({"bucket": bucket, "content": F.xxhash64("ids")})
-    dealt = routed.repartitionById(min(n_buckets, shuffle_width(spark)), "bucket")
+    dealt = routed.repartitionById(min(n_buckets, shuffle_width(texts.sparkSession)), "bucket")
     return dealt.sortWithinPartitions("bucket", "route", "doc_id", "content", "copy_no")
 
 
+def _weigher(holders: WordCounts, n_docs: int) -> Callable[[Sequence[bytes]], dict]:
+    """From texts to each one's BM25 ``postings``, its ``route`` term and the share of all documents with that term.
+
+    A document's length is its number of different terms. Its route is the term that could add most to the scores
+    of its nearest neighbours: one of high impact that enough other documents hold.
+    """
+    # The counts of rare terms are not broadcast. Each is taken to lie midway in the range that is left for it.
+    counted = holders.frequent_words, np.append(holders.frequent_counts, math.ceil(holders.rare_below / 2))
+    shared, mean_length = holders.rare.sparkSession.sparkContext.broadcast(counted), max(1.0, holders.total / n_docs)
+
+    def weigh(texts: Sequence[bytes]) -> dict:
+        known, n_holders = shared.value
+        idf = np.log(1 + (np.maximum(n_docs - n_holders, 0) + 0.5) / (n_holders + 0.5)).astype(np.float32)
+        companions = np.minimum(n_holders - 1, _ROUTE_COMPANIONS).astype(np.float32)
+        bounds, terms, counts = _term_counts(texts)
+        entry, lengths = pd.Index(known).get_indexer(terms), np.diff(bounds)
+        damping = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32).repeat(lengths)
+        impacts = idf[entry] * (K1 + 1) * counts / (counts + damping)
+        postings = np.rec.fromarrays([terms, impacts], dtype=POSTING).view(np.ndarray)
+        route = _greatest(impacts * companions[entry], bounds)
+        # Texts without terms all take one more route, which any share of the corpus may be on.
+        return {
+            "postings": [postings[first:stop].tobytes() for first, stop in pairwise(bounds)],
+            "route": np.append(terms, 0)[route],
+            "route_share": np.append(n_holders[entry], n_docs)[route] / n_docs,
+        }
+
+    return weigh
+
+
 def _term_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds between texts, each text's different terms as 32-bit hashes, and their counts."""
     words = split_words(texts, LOWER_ALPHANUMERIC)

@@ -14,6 +14,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def decodable_text() -> Column:
+    """``text_or_empty`` for Python to decode, each stretch of invalid UTF-8 becoming a replacement character."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def text_bytes() -> Column:
     """``text_or_empty`` in UTF-8."""
     return text_or_empty().cast("binary").alias("text")

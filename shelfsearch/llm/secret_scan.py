@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfsearch.llm.rows import text_or_empty
+from shelfsearch.llm.rows import decodable_text
 
 PATTERNS = {
     "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -107,7 +107,7 @@ def find_secrets(docs: DataFrame, min_novelty: float = 0.7, n_identifiers: int =
         found = [scan(text.as_py(), meter, min_novelty) if clue else [] for text, clue in zip(texts, clues)]
         return pa.array(found, _SPANS)
 
-    return docs.select("doc_id", spans(text_or_empty()).alias("spans"))
+    return docs.select("doc_id", spans(decodable_text()).alias("spans"))
 
 
 def common_identifiers(docs: DataFrame, n_identifiers: int) -> list[str]:

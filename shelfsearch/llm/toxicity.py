@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfsearch.llm.arrays import total
 from shelfsearch.llm.clause_grammar import ABUSE, CODED_ABUSE, THREAT, Grammar
-from shelfsearch.llm.rows import text_or_empty
+from shelfsearch.llm.rows import decodable_text
 from shelfsearch.plans.joins import broadcast_if_small
 from shelfsearch.plans.scratch import materialize, size_of
 
@@ -48,7 +48,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     The score lies between 0 and 1 and depends on the text alone. A null or empty text has no clauses and the
     score of any other harmless text. Repeated rows are each scored, and an empty table gives no rows.
     """
-    matched = _matched(docs.select("doc_id", text_or_empty()), model.learned)
+    matched = _matched(docs.select("doc_id", decodable_text()), model.learned)
     log_odds = sum(coefficient * feature for coefficient, feature in zip(model.coefficients, _features()))
     return matched.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "clauses")
 
@@ -64,7 +64,7 @@ def fit_toxicity(
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    labelled = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(sample), "doc_id")
+    labelled = docs.select("doc_id", decodable_text()).join(broadcast_if_small(sample), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     if not size_of(examples).n_rows:
         return ToxicityModel()

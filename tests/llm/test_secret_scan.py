@@ -100,3 +100,8 @@ def test_a_very_long_text_is_read_to_its_end(meter):
 def test_each_row_is_reported(spark, doc_ids):
     docs = corpora.rows(spark, [(doc_id, "token=abcdef", None, None) for doc_id in doc_ids])
     assert_rows(find_secrets(docs).selectExpr("doc_id", "size(spans)"), [(doc_id, 1) for doc_id in doc_ids])
+
+
+def test_bytes_that_are_not_utf_8(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'FF') || ' token=abcdef' AS text")
+    assert_rows(find_secrets(docs).selectExpr("inline(spans)"), [("assign", 2, 14, None)])

@@ -39,12 +39,7 @@ def _keep_adding(
 ) -> StreamingQuery:
     """A replayed micro-batch finds its names taken, and so adds nothing twice."""
     store.current()
-
-    def handle(rows: DataFrame, _epoch: int) -> None:
-        store.add(to_docs(rows))
-        store.compact_recent()
-
-    return runner.start(stream, handle, checkpoint, interval)
+    return runner.start(stream, lambda rows, _epoch: store.add(to_docs(rows)), checkpoint, interval)
 
 
 _ACCEPTED_NAMES = Table("doc string", "doc")

@@ -31,12 +31,15 @@ def running_totals(numbers: Column) -> Column:
 
 
 def recurring(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The ``items`` that share their ``key`` with another, sorted. Sorting must bring equal keys together."""
+    """The ``items`` that share their ``key`` with another. Sorting the items must bring equal keys together."""
 
     def beside_equal(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
+        def with_predecessors(places: Column) -> Column:
+            both = F.array_union(places, F.transform(places, lambda place: place - 1))
+            return F.transform(both, lambda place: ordered[place])
 
-        return F.filter(ordered, has_twin)
+        every_place = F.sequence(F.lit(0), F.size(ordered))
+        repeats = F.filter(every_place, lambda place: key(F.get(ordered, place)) == key(F.get(ordered, place - 1)))
+        return let(repeats, with_predecessors)
 
     return let(F.sort_array(items), beside_equal)

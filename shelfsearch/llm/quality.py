@@ -98,7 +98,8 @@ def jensen_shannon(shares: Column, others: Column) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+    # Splitting at one plain character needs no pattern matching.
+    return F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
 
 
 def _common_words(texts: DataFrame, n_words: int) -> DataFrame:
@@ -149,13 +150,16 @@ def _common_word_counts(words: Column) -> Column:
 def _n_repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Windows are first sorted as numbers, a hash above a position. Only those whose hash recurs are spelled out and
-    compared, so the count is exact and a text without repeats builds no strings.
+    Windows are first sorted as numbers: a hash of every other word, above a position. Only those whose hash recurs
+    are spelled out and compared in full, so the count is exact and plain prose builds hardly any strings.
     """
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(WINDOW_WORDS)]
 
+    def tagged(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)[::2]), _POSITION_BITS) + start
+
     def spelled(tag: Column) -> Column:
         start = tag.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
@@ -165,7 +169,7 @@ def _n_repeat_words(words: Column) -> Column:
         return total(gaps)
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    tags = F.transform(openers, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS) + start)
+    tags = F.transform(openers, tagged)
     suspects = F.transform(recurring(tags, lambda tag: F.shiftright(tag, _POSITION_BITS)), spelled)
     return let(F.sort_array(recurring(suspects, lambda suspect: suspect["window"])["start"]), covered)
 

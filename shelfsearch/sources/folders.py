@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsearch.functions import text
+from shelfsearch.plans.scratch import materialize
 from shelfsearch.sources.files import listed_files
 
 _ARCHIVE_SUFFIX = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
@@ -50,8 +51,13 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
 def scan_books(spark: SparkSession, path: str) -> DataFrame:
     """``scan_documents`` and the empty files, which have nothing to index but do take up their names."""
     docs = scan_documents(spark, path)
-    listed = listed_files(docs).select(_file_name(text.document_name("path")).alias("doc"), F.lit("").alias("text"))
-    return docs.union(listed.join(docs.select("doc"), "doc", "left_anti"))
+    empty = materialize(file_names(docs).join(docs.select("doc"), "doc", "left_anti"))
+    return docs.union(empty.withColumn("text", F.lit("")))
+
+
+def file_names(scanned: DataFrame) -> DataFrame:
+    """The name ``doc`` of every file behind a scan, empty or not, without opening any."""
+    return listed_files(scanned).select(_file_name(text.document_name("path")).alias("doc"))
 
 
 def stream_documents(spark: SparkSession, drop_folder: str) -> DataFrame:

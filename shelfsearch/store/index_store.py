@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsearch.operators.indexing import Index, term_frequency
 from shelfsearch.plans.scratch import materialize, size_of
 from shelfsearch.plans.sizing import piece_count
-from shelfsearch.sources.folders import scan_books
+from shelfsearch.sources.folders import file_names, scan_books
 from shelfsearch.sources.keyed import LAYOUT_SCHEMA, lookup_table, write_keyed
 from shelfsearch.store.commits import Batch, BatchFolder, Commit, batch_version
 
@@ -57,14 +57,18 @@ class IndexStore:
 
     def build(self, docs: DataFrame) -> Index:
         """Index ``docs`` in place of whatever the store held."""
+        _check_names(docs)
         return self._replace_all(docs, None)
 
     def build_from_folder(self, folder: str) -> Index:
         """Index the text files of ``folder``, each known by its name, in place of whatever the store held."""
-        return self.build(scan_books(self.folder.spark, folder))
+        docs = scan_books(self.folder.spark, folder)
+        _check_names(file_names(docs))
+        return self._replace_all(docs, None)
 
     def save(self, index: Index) -> Index:
         """Store a ready-made index in place of whatever the store held."""
+        _check_names(index.docs)
         return self._replace_all(*index)
 
     def add(self, docs: DataFrame) -> Index:
@@ -172,7 +176,6 @@ class IndexStore:
 
     def _replace_all(self, docs: DataFrame, postings: DataFrame | None) -> Index:
         base = self.folder.latest()
-        _check_names(docs)
         return self._read(self.folder.commit(base, [self.write_batch(base, docs, postings)]).batches)
 
     def _append(self, base: Commit, docs: DataFrame, postings: DataFrame | None) -> Index:

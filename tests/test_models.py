@@ -14,7 +14,8 @@ from shelfsearch.operators.relevance import term_weights
 from shelfsearch.operators.scoring import query_terms
 from shelfsearch.operators.search import batch_search
 from shelfsearch.queries import keyword_search, learning
-from shelfsearch.sources.tables import read_table
+from shelfsearch.sources.keyed import lookup_table
+from shelfsearch.sources.tables import read_books, read_table
 from tests import brute_force, samples
 from tests.support import assert_rows, data_dir, rows_of
 
@@ -57,11 +58,12 @@ def test_semantic_search_finds_the_theme_beyond_shared_words(spark, themed):
 
 
 def test_semantic_search_finds_nearly_all_of_the_best_cosines(spark):
-    books, queries = (read_table(spark, data_dir("sf0.1"), name) for name in ("books", "saved_queries"))
+    books, queries = read_books(spark, data_dir("sf0.1")), read_table(spark, data_dir("sf0.1"), "saved_queries")
     index, meanings = unindexed(books), latent.document_meanings(books)
     names, vectors = zip(*rows_of(meanings))
     vectors = np.array(vectors)
-    asked = rows_of(latent.query_meanings(meanings, index.postings, query_terms(queries)))
+    qterms = query_terms(queries)
+    asked = rows_of(latent.query_meanings(meanings, lookup_table(index.postings, "term", qterms), qterms))
     cosines = {query: vectors @ vector / np.linalg.norm(vector) for query, vector in asked}
     found = rows_of(latent.semantic_search(index, queries))
     assert [row[3] for row in found] == pytest.approx([cosines[row[0]][names.index(row[2])] for row in found], abs=1e-6)

@@ -59,7 +59,7 @@ def test_verbatim_words_are_neither_cleaned_nor_interpreted(store):
 
 def test_published_files_replace_earlier_ones(spark, store, tmp_path):
     result_file, scores = tmp_path / "results.json", str(tmp_path / "scores")
-    serving.publish_search(store, "dog " * 5 + "cat", str(result_file), scores_path=scores)
+    serving.publish_search(store, "dog " * 5 + "cat", str(result_file), normalize=False, scores_path=scores)
     assert json.loads(result_file.read_text())["results"] == [
         {"title": "a.txt", "occurances": "11", "context": "The cat sat."},
         {"title": "c.txt", "occurances": "06", "context": "dog cat"},

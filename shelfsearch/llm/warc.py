@@ -51,6 +51,10 @@ _VERSION_PREFIX = b"WARC/"
 _GZIP_WINDOW = 31
 # Deflate copies data verbatim only in blocks shorter than this, so an archive inside a payload breaks off sooner.
 _STORED_BLOCK_BYTES = 2**16
+# Headers that have not ended after this many bytes are not those of a record.
+_MAX_HEAD_BYTES = 2**24
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[ \t]*chunked")
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _READ_BYTES = 2**20
 _INFLATE_BYTES = 2**13
 _BATCH_BYTES = 4 * 2**20
@@ -92,8 +96,8 @@ def read_warc(archives: DataFrame, split_bytes: int | None = None) -> DataFrame:
     """Every record of the ``archives``, given as ``(path, size)``, exactly once whatever the ``split_bytes``.
 
     The columns are ``path``, the member's ``offset`` and ``length``, ``record_type``, ``record_id``, ``refers_to``,
-    ``url``, ``date``, ``page_id`` and the ``payload`` without HTTP headers. A missing header is null. Each
-    stretch of bytes that is not a valid member becomes a row of type ``damaged``, and reading goes on behind it.
+    ``url``, ``date``, ``page_id`` and the ``payload`` without HTTP headers and chunk marks. A missing header is null.
+    Each stretch of bytes that is not a valid member becomes a row of type ``damaged``, and reading goes on behind it.
     """
     archives, total_bytes = materialize_with(archives.select("path", "size").where(F.col("size") > 0), F.sum("size"))
     if split_bytes is None:
@@ -173,8 +177,12 @@ def _record(
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Spark writes paths as URIs but does not escape them."""
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
+    return fs.FileSystem.from_uri(_arrow_uri(location))
+
+
+def _arrow_uri(location: str) -> str:
+    """Spark writes paths as URIs but does not escape them, and has names of its own for the scheme ``s3``."""
+    return location if location.startswith("/") else quote(re.sub("^s3[an]:", "s3:", location), safe="/:@")
 
 
 def _publish(folder: str, name: str, members: Iterable[bytes]) -> int:
@@ -238,27 +246,52 @@ class _Archive:
         return _Member(offset, end, {"warc-type": DAMAGED}, None)
 
     def _decode(self, offset: int) -> _Member | None:
-        """The member at ``offset``, if it inflates with a right checksum to exactly one record."""
+        """The member at ``offset``, if it inflates with a right checksum to exactly one record.
+
+        The headers are decoded first, and inflating stops once there is more than they announce.
+        """
         inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), bytearray(), offset
+        headers, block_start, n_expected = None, 0, _MAX_HEAD_BYTES
         while not inflater.eof:
-            chunk = self._read(end, _INFLATE_BYTES)
+            chunk, n_searched = self._read(end, _INFLATE_BYTES), max(0, len(content) - len(_BLANK_LINE))
             try:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
             if not chunk or not _VERSION_PREFIX.startswith(content[: len(_VERSION_PREFIX)]):
                 return None
+            if headers is None and (head_end := content.find(_BLANK_LINE, n_searched)) >= 0:
+                headers, block_start = _headers(content[:head_end]), head_end + len(_BLANK_LINE)
+                if not re.fullmatch("[0-9]{1,20}", headers.get("content-length", "")):
+                    return None
+                n_expected = block_start + int(headers["content-length"]) + len(_BLANK_LINE)
+            if len(content) > n_expected:
+                return None
             end += len(chunk) - len(inflater.unused_data)
 
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        length = headers.get("content-length", "")
-        if not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+        if headers is None or len(content) < n_expected or not content.endswith(_BLANK_LINE):
             return None
-        block = rest[: int(length)]
+        block = bytes(memoryview(content)[block_start : -len(_BLANK_LINE)])
         is_http = headers.get("content-type", "").startswith("application/http")
-        return _Member(offset, end, headers, block.partition(_BLANK_LINE)[2] if is_http else block)
+        return _Member(offset, end, headers, _http_body(block) if is_http else block)
+
+
+def _headers(head: bytearray) -> dict[str, str]:
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+
+
+def _http_body(message: bytes) -> bytes:
+    """The body with its chunks joined. Some crawlers join them but keep the header, so other bodies stay as stored."""
+    head, _, body = message.partition(_BLANK_LINE)
+    if _CHUNKED.search(head):
+        chunks, place = [], 0
+        while mark := _CHUNK_SIZE.match(body, place):
+            place = mark.end() + int(mark[1], 16)
+            if place == mark.end():
+                return b"".join(chunks)
+            chunks.append(body[mark.end() : place])
+    return body
 
 
 def _record_batches(path: str, members: Iterable[_Member]) -> Iterator[pa.RecordBatch]:

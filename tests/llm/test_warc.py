@@ -2,8 +2,10 @@
 
 import gzip
 import random
+import tracemalloc
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,43 @@ def test_a_task_that_dies_or_runs_twice_leaves_each_record_once(spark, tmp_path)
 
 def test_an_empty_table(spark, tmp_path):
     assert resolve_revisits(read_warc(write_warc(samples.frame(spark, PAGES, []), str(tmp_path)))).isEmpty()
+
+
+def members_in(content):
+    return list(warc._Archive(pa.BufferReader(content)).members_of(0, len(content)))
+
+
+@pytest.mark.parametrize(
+    "head",
+    [b"Content-Length: 3\r\n\r\n", b"", b"Content-Length: " + b"9" * 5000 + b"\r\n\r\n"],
+    ids=["longer than announced", "endless headers", "absurd length"],
+)
+def test_a_member_that_inflates_beyond_its_headers_is_given_up_early(head):
+    content = gzip.compress(b"WARC/1.1\r\n" + head + bytes(2**27)) + member(b"next")
+    tracemalloc.start()
+    found = members_in(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [each.payload for each in found] == [None, b"next"]
+    assert peak < 2**26
+
+
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        (b"Transfer-Encoding: chunked", b"2\r\na\n\r\nB;x=y\r\n0\r\n\r\n123456\r\n0\r\n\r\n", b"a\n0\r\n\r\n123456"),
+        (b"transfer-encoding: chunked", b"<p>joined already</p>", b"<p>joined already</p>"),
+        (b"Transfer-Encoding: chunked", b"ff\r\ncut short", b"ff\r\ncut short"),
+        (b"Server: plain", b"1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+    ],
+)
+def test_chunks_of_a_response_are_joined(header, body, payload):
+    block = b"HTTP/1.1 200 OK\r\n" + header + b"\r\n\r\n" + body
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(block)
+    assert [each.payload for each in members_in(gzip.compress(head + block + b"\r\n\r\n"))] == [payload]
+
+
+def test_object_store_paths_are_respelled_for_arrow():
+    # The bucket and the host are made up for the test.
+    assert warc._arrow_uri("s3a://example/crawl 1.warc.gz") == "s3://example/crawl%201.warc.gz"
+    assert warc._arrow_uri("hdfs://example:8020/s3a:") == "hdfs://example:8020/s3a:"

@@ -40,6 +40,8 @@ _ENCODED_AT_ONCE = 8 * 2**20
 _DENSE_FROM = 16
 # The number of other documents that a route should ideally lead to.
 _ROUTE_COMPANIONS = 256
+# What stands in for that number where none is known of. It only orders such routes among themselves.
+_LAST_RESORT = 2**-20
 
 
 class Packing(NamedTuple):
@@ -100,6 +102,25 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     return _routed(texts, tokenizer, narrow, packing).select(*_Document._fields).mapInArrow(pack, schema)
 
 
+def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """The pieces of ``pack_sequences`` as a trainer reads them: ``(sequence_id, n_tokens, doc_ids, offsets, ids)``.
+
+    ``offsets`` tell where each of the ``doc_ids`` begins, for attention masks. After its ``n_tokens`` a short
+    sequence is padded to the window with the end id, unless that number is a power of two.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad(ids, packing.window * ID_TYPE.itemsize, F.lit(np.array(packing.end_id, ID_TYPE).tobytes()))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
+    )
+
+
 class ShardIndex:
     """An inverted index of a few documents, each given as the bytes of its ``POSTING`` records.
 
@@ -191,7 +212,8 @@ def _weigher(holders: WordCounts, n_docs: int) -> Callable[[Sequence[bytes]], di
     """From texts to each one's BM25 ``postings``, its ``route`` term and the share of all documents with that term.
 
     A document's length is its number of different terms. Its route is the term that could add most to the scores
-    of its nearest neighbours: one of high impact that enough other documents hold.
+    of its nearest neighbours: one of high impact that enough other documents are known to hold. A rare term may
+    lead to none, so it is a last resort. It cannot be a hot route either, so it has the share of a single document.
     """
     # The counts of rare terms are not broadcast. Each is taken to lie midway in the range that is left for it.
     counted = holders.frequent_words, np.append(holders.frequent_counts, math.ceil(holders.rare_below / 2))
@@ -200,7 +222,8 @@ def _weigher(holders: WordCounts, n_docs: int) -> Callable[[Sequence[bytes]], di
     def weigh(texts: Sequence[bytes]) -> dict:
         known, n_holders = shared.value
         idf = np.log(1 + (np.maximum(n_docs - n_holders, 0) + 0.5) / (n_holders + 0.5)).astype(np.float32)
-        companions = np.minimum(n_holders - 1, _ROUTE_COMPANIONS).astype(np.float32)
+        sure_holders = np.append(n_holders[:-1], 1)
+        companions = np.clip(sure_holders - 1, _LAST_RESORT, _ROUTE_COMPANIONS).astype(np.float32)
         bounds, terms, counts = _term_counts(texts)
         entry, lengths = pd.Index(known).get_indexer(terms), np.diff(bounds)
         damping = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32).repeat(lengths)
@@ -211,7 +234,7 @@ def _weigher(holders: WordCounts, n_docs: int) -> Callable[[Sequence[bytes]], di
         return {
             "postings": [postings[first:stop].tobytes() for first, stop in pairwise(bounds)],
             "route": np.append(terms, 0)[route],
-            "route_share": np.append(n_holders[entry], n_docs)[route] / n_docs,
+            "route_share": np.append(sure_holders[entry], n_docs)[route] / n_docs,
         }
 
     return weigh

@@ -12,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfsearch.llm import queries
+from shelfsearch.llm import queries, words
 from shelfsearch.llm.byte_pairs import BytePairEncoder, read_tokenizer
-from shelfsearch.llm.packing import POSTING, Packing, ShardIndex, pack_sequences, retrieval_order
+from shelfsearch.llm.packing import POSTING, Packing, ShardIndex, assemble_sequences, pack_sequences, retrieval_order
+from shelfsearch.plans.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import prose
 from tests.support import assert_rows, data_dir, rows_of
@@ -124,3 +125,28 @@ def test_an_empty_table(spark):
 def test_the_sample_table(spark):
     pieces = queries.packed_sequences(spark, data_dir("sf0.01")).collect()
     assert_packs(pieces, corpora.sample_texts("sf0.01").items())
+
+
+@pytest.mark.parametrize(("n_words", "last_length"), [(66, 4), (67, 16)], ids=["power of two", "short"])
+def test_sequences_are_assembled_and_padded(spark, n_words, last_length):
+    packing = Packing(window=16, end_id=7)
+    pieces = materialize(packed(corpora.rows(spark, [(None, None), (1, " cat" * n_words)]), packing))
+    found = assemble_sequences(pieces, packing).orderBy("sequence_id").collect()
+    assert [len(sequence.ids) // 4 for sequence in found] == [16] * 4 + [last_length]
+    in_order = pieces.orderBy("offset").collect()
+    for sequence in found:
+        own = [piece for piece in in_order if piece.sequence_id == sequence.sequence_id]
+        assert list(zip(sequence.doc_ids, sequence.offsets)) == [(piece.doc_id, piece.offset) for piece in own]
+        assert sequence.ids[: 4 * sequence.n_tokens] == b"".join(piece.ids for piece in own)
+        assert set(np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :]) <= {7}
+
+
+def test_related_documents_still_meet_when_most_terms_count_as_rare(spark, monkeypatch):
+    """As in a huge corpus, the bound below which counts stay on the cluster lies far above 1."""
+    monkeypatch.setattr(words, "MAX_FREQUENT_WORDS", 200)
+    themed = [f"theme{n % 20} " + " ".join(f"own{n}x{place} " * 9 for place in range(9)) for n in range(400)]
+    pieces = packed(corpora.documents(spark, themed), Packing(bucket_postings=256)).collect()
+    buckets = defaultdict(set)
+    for piece in pieces:
+        buckets[piece.doc_id % 20].add(piece.sequence_id >> 32)
+    assert [len(own) for own in buckets.values()] == [1] * 20

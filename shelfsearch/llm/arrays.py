@@ -1,6 +1,7 @@
 """Array expressions whose cost stays close to linear, however long one document's arrays are."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ def total(numbers: Column, kind: str = "long") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sums of each prefix of an array, in logarithmically many sweeps that double their reach."""
+def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The sums of each prefix of an array, in logarithmically many sweeps that double their reach.
+
+    ``combine`` may be any other associative operation in which 0 changes nothing.
+    """
 
     def sweep(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+        return F.transform(sums, lambda own, place: combine(own, F.coalesce(F.get(sums, place - reach), F.lit(0))))
 
     def sweeps(start: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(start), F.lit(1))).cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsearch.llm.arrays import let, running_totals, total
+from shelfsearch.llm.redaction import redact
 from shelfsearch.llm.rows import text_or_empty
 
 CONTEXT_CHARS = 32
@@ -84,6 +85,21 @@ def _is_social_security_number(match: Column) -> Column:
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|diners|payment|expires|cvv"
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|fax|call|dial|contact"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
+# The countries whose account numbers end with a full group of four, by their number of groups after the first.
+# Only that number tells where such an account ends and a following word in capitals begins.
+_IBAN_COUNTRIES = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_GROUP = "(?: [A-Z0-9]{4})"
+_IBAN_FORMS = (
+    "[A-Z0-9]{11,30}",
+    *(f"(?<=(?:{countries})..){_IBAN_GROUP}{{{n_groups}}}" for n_groups, countries in _IBAN_COUNTRIES.items()),
+    _IBAN_GROUP + "{2,7}(?: [A-Z0-9]{1,3})?",
+)
 
 RECOGNIZERS = (
     Recognizer(
@@ -125,7 +141,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         clue="[0-9]",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        pattern=rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join(_IBAN_FORMS)})\b",
         confirms=passes_mod_97,
         score=0.85,
         context="iban|account|bank|transfer|swift|bic",
@@ -175,11 +191,21 @@ def find_personal_data(
     in parts; spans of different kinds may overlap. A null or empty text has no spans, repeated rows are each
     reported, and an empty table gives no rows.
     """
+    return _with_spans(docs.select("doc_id", text_or_empty()), min_score, recognizers).select("doc_id", "spans")
+
+
+def redact_personal_data(
+    docs: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> DataFrame:
+    """Every row of ``docs``, with the spans of ``find_personal_data`` replaced as ``redact`` describes."""
+    return redact(docs, lambda texts: _with_spans(texts, min_score, recognizers))
+
+
+def _with_spans(texts: DataFrame, min_score: float, recognizers: Sequence[Recognizer]) -> DataFrame:
     clues = {clue: f"clue_{number}" for number, clue in enumerate(sorted({each.clue for each in recognizers}))}
-    texts = docs.select("doc_id", text_or_empty())
     texts = texts.withColumns({name: F.col("text").rlike(clue) for clue, name in clues.items()})
     found = (F.when(F.col(clues[each.clue]), _spans(each, min_score)) for each in recognizers)
-    return texts.select("doc_id", F.flatten(F.array_compact(F.array(*found))).cast(_SPANS_TYPE).alias("spans"))
+    return texts.withColumn("spans", F.flatten(F.array_compact(F.array(*found))).cast(_SPANS_TYPE))
 
 
 def _spans(recognizer: Recognizer, min_score: float) -> Column:

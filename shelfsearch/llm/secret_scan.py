@@ -2,7 +2,8 @@
 
 Names in code and prose are made of parts that occur elsewhere, so a compressor that knows common identifiers and
 has just read the surrounding text needs few bytes for them. A key is random and costs about its own length.
-Every long token after a sensitive word is measured that way, and reported if it is incompressible.
+Every long token after a sensitive word or inside a private key block is measured that way, and reported if it is
+incompressible.
 """
 
 import re
@@ -13,10 +14,11 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from shelfsearch.llm.redaction import redact
 from shelfsearch.llm.rows import decodable_text
 
 PATTERNS = {
@@ -57,6 +59,15 @@ _SENSITIVE = re.compile(
     rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?ai:{'|'.join(SENSITIVE_WORDS)})s?(?![a-z])"
     rf"|{_IN_URL}(?=[^\s/@]{{12,256}}@)"
 )
+# Between a sensitive word and its value on the next line: an assignment, perhaps a bracket or YAML's block mark.
+_VALUE_BELOW = re.compile(r"""["']? {0,8}[:=] {0,8}(?:[(\\]|[|>]-?)?\r?\n[ \t]+["']?""")
+# The lines of a private key in PEM or OpenPGP armour, after any headers. Line ends may be escaped, as in JSON.
+_BREAK = r"(?:[ \t]*+(?:[\r\n]|\\[rn]))++[ \t]*+"
+_KEY_LINE = rf"[A-Za-z0-9+/=]++(?={_BREAK}|-----|\Z)"
+_KEY_BLOCK = re.compile(
+    rf"-----BEGIN [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----(?:{_BREAK}[A-Za-z-]{{1,20}}: [^\r\n\\]{{0,200}}){{0,8}}"
+    rf"{_BREAK}({_KEY_LINE}(?:{_BREAK}{_KEY_LINE})*+)"
+)
 # A text in which this finds nothing has neither a pattern's match nor a sensitive word.
 _ANY_CLUE = "|".join([f"(?i:{'|'.join(SENSITIVE_WORDS)})", _IN_URL, PATTERNS["access"], PATTERNS["hex"]])
 _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:[_A-Z][a-z]{2,15}+){1,6}+\b"
@@ -99,6 +110,16 @@ def find_secrets(docs: DataFrame, min_novelty: float = 0.7, n_identifiers: int =
     most documents use. A null or empty text has no spans, repeated rows are each reported, and an empty table
     gives no rows.
     """
+    return docs.select("doc_id", _spans(docs, min_novelty, n_identifiers).alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, min_novelty: float = 0.7, n_identifiers: int = 2000) -> DataFrame:
+    """Every row of ``docs``, with the spans of ``find_secrets`` replaced as ``redact`` describes."""
+    return redact(docs, lambda texts: texts.withColumn("spans", _spans(docs, min_novelty, n_identifiers)))
+
+
+def _spans(docs: DataFrame, min_novelty: float, n_identifiers: int) -> Column:
+    """The spans of the column ``text``, measured against the identifiers of ``docs``."""
     dictionary = identifier_dictionary(common_identifiers(docs, n_identifiers))
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -107,7 +128,7 @@ def find_secrets(docs: DataFrame, min_novelty: float = 0.7, n_identifiers: int =
         found = [scan(text.as_py(), meter, min_novelty) if clue else [] for text, clue in zip(texts, clues)]
         return pa.array(found, _SPANS)
 
-    return docs.select("doc_id", spans(decodable_text()).alias("spans"))
+    return spans(decodable_text())
 
 
 def common_identifiers(docs: DataFrame, n_identifiers: int) -> list[str]:
@@ -147,18 +168,24 @@ def scan(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
         covered[start:end] = b"\1" * (end - start)
     for start, end in _candidates(text):
         if not all(covered[start:end]):
-            novelty = meter.novelty(text[start:end], _context(text, start, end))
+            novelty = meter.novelty(re.sub(_BREAK, "", text[start:end]), _context(text, start, end))
             if novelty >= min_novelty:
                 spans.append(Span(NOVEL, start, end, novelty))
+                covered[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: span.start)
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The long tokens that closely follow a sensitive word on its line, other than words, numbers and dates."""
+    """The bodies of private keys, and then the long tokens other than words, numbers and dates that closely follow
+    a sensitive word on its line or are assigned to it from the next.
+    """
+    yield from (block.span(1) for block in _KEY_BLOCK.finditer(text) if _CANDIDATE.match(block[1]))
     sensitive = bytearray(len(text))
     for word in _SENSITIVE.finditer(text):
         stretch = text[word.end() : word.end() + REACH_CHARS].partition("\n")[0]
         sensitive[word.end() : word.end() + len(stretch)] = b"\1" * len(stretch)
+        if (below := _VALUE_BELOW.match(text, word.end())) and below.end() < len(text):
+            sensitive[below.end()] = True
     for token in _CANDIDATE.finditer(text):
         if sensitive[token.start()] and not _WORD_OR_NUMBER.fullmatch(token[0]):
             yield token.span()

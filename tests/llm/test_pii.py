@@ -61,6 +61,8 @@ def test_validators_confirm_and_context_decides(spark):
         "pay GB82 WEST 1234 5698 7654 32 now": [("iban", "GB82 WEST 1234 5698 7654 32", 0.85)],
         "IBAN: DE89370400440532013000.": [("iban", "DE89370400440532013000", 1.0)],
         "IBAN: DE89370400440532013001.": [],
+        "BE68 5390 0754 7034 BIC": [("iban", "BE68 5390 0754 7034", 1.0)],
+        "ES91 2100 0418 4502 0005 1332 1500 EUR": [("iban", "ES91 2100 0418 4502 0005 1332", 0.85)],
         "my amex 3782 822463 10005": [("short_card", "3782 822463 10005", 0.65)],
         "counted 378282246310005": [],
         "my amex 3782 822463 10006": [],

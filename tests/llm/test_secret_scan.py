@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from base64 import encodebytes
 from hashlib import sha256
 
 import pytest
@@ -105,3 +106,22 @@ def test_each_row_is_reported(spark, doc_ids):
 def test_bytes_that_are_not_utf_8(spark):
     docs = spark.range(1).selectExpr("id AS doc_id", "string(X'FF') || ' token=abcdef' AS text")
     assert_rows(find_secrets(docs).selectExpr("inline(spans)"), [("assign", 2, 14, None)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", "\n" + " " * 12], ids=["LF", "CRLF", "escaped", "indented"])
+@pytest.mark.parametrize("n_bytes", [48, 1200])
+def test_the_whole_body_of_a_private_key_is_one_span(meter, line_end, n_bytes):
+    def armoured(label, *lines):
+        return line_end.join([f"key: -----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    body = line_end.join(encodebytes(random.Random(5).randbytes(n_bytes)).decode().split())
+    assert body in novel_in(armoured("PRIVATE KEY", body), meter)
+    assert body in novel_in(armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "", body), meter)
+    assert body not in novel_in(armoured("CERTIFICATE", body), meter)
+    assert novel_in(armoured("PRIVATE KEY", *["X" * 64] * 5), meter) == []
+
+
+@pytest.mark.parametrize("setting", ["password:\n  {}", "secret: >-\r\n    {}\r\n", 'API_KEY = (\n    "{}"\n)'])
+def test_a_value_on_the_next_line(meter, setting):
+    assert novel_in(setting.format("q8ZtW3nLx0Pv7KcRj2Hd"), meter) == ["q8ZtW3nLx0Pv7KcRj2Hd"]
+    assert novel_in(setting.format("default_user_password"), meter) == novel_in(setting.format(""), meter) == []

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from itertools import accumulate, chain, pairwise
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsearch.operators.click_graph import document_authority
 from shelfsearch.plans import ordering, scratch, sizing
+from shelfsearch.plans.branches import side_by_side
 from shelfsearch.plans.graphs import connected_components
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import ordered_lists, running_sums
@@ -145,3 +147,23 @@ def test_authority_equals_the_power_method(spark, awkward_dir):
 
     books, log = (spark.read.parquet(f"{awkward_dir}/{name}.parquet") for name in ("books", "result_opens"))
     assert_rows(document_authority(books, log), zip(places, expected.tolist()))
+
+
+def test_branches_overlap_and_keep_the_callers_job_properties(spark):
+    both_started, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def branch(number):
+        both_started.wait()
+        return number, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    found = side_by_side(spark, lambda: branch(1), lambda: branch(2))
+    context.setLocalProperty("owner", None)
+    assert found == [(1, "caller"), (2, "caller")]
+
+
+def test_a_failing_branch_leaves_no_other_running(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]

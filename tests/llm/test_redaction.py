@@ -44,3 +44,9 @@ def test_overlaps_merge_and_rows_and_columns_stay(spark, redact, text, expected)
     assert corpora.ids_of(redacted) == [1, 1, 2, None]
     assert_rows(redacted.select("doc_id", "text"), [(1, expected), (1, expected), (2, "clean"), (None, None)])
     assert redact(corpora.documents(spark, [])).isEmpty()
+
+
+def test_one_redaction_feeds_the_next(spark):
+    docs = corpora.documents(spark, ["password=abcdef for a@b.c", "a@b.c", None])
+    found = redact_personal_data(redact_secrets(docs)).select("doc_id", "text")
+    assert_rows(found, [(0, "[ASSIGN] for [EMAIL]"), (1, "[EMAIL]"), (2, None)])

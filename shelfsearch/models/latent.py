@@ -25,9 +25,11 @@ DIMENSIONS = 32
 PASSES = 4
 STARTS = 3
 MAX_CELLS = 4096
-# A query looks into at least this many cells, and into enough to expect this many candidates per hit.
+# A query first looks into at least this many cells, and into enough to expect this many candidates per hit.
 PROBED_CELLS = 16
 CANDIDATES_PER_HIT = 10
+# A cell is ruled out only by more than rounding could account for, so that ties are found too.
+_ROUNDING_SLACK = 1e-6
 
 
 def latent_basis(matrix: TermMatrix, dimensions: int) -> np.ndarray:
@@ -107,35 +109,65 @@ def query_meanings(meanings: DataFrame, postings: DataFrame, qterms: DataFrame)
 
 
 def semantic_search(index: Index, queries: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """``(query_id, rank, doc, similarity, shares_term)``: ``k`` documents near to each query in meaning.
+    """``(query_id, rank, doc, similarity, shares_term)``: the ``k`` documents nearest to each query in meaning.
 
-    The documents are sorted into cells by k-means, and each query is joined with those of its nearest cells.
-    Similarities are exact cosines. ``shares_term`` is false for the hits that keyword search would miss.
+    The hits are those of ``nearest_documents``. ``shares_term`` is false for those that keyword search would miss.
     """
     meanings, qterms = document_meanings(index.docs), query_terms(queries)
     postings = materialize(lookup_table(index.postings, "term", qterms))
-    asked = query_meanings(meanings, postings, qterms).withColumn("length", F.sqrt(_dot("asked", "asked")))
-    cosine = F.round(F.try_divide(_dot("vector", "asked"), "length"), 9).alias("similarity")
-    found = top_results(_candidates(meanings, asked, k).select("query_id", "doc", cosine), k, by="similarity")
+    found = nearest_documents(meanings, query_meanings(meanings, postings, qterms), k)
     ranked = materialize(found.where(F.col("similarity") > 0))
     sharing = ranked.join(qterms, "query_id").join(postings, ["term", "doc"], "left_semi")
     sharing = sharing.select("query_id", "doc", F.lit(True).alias("shares_term")).distinct()
     return ranked.join(sharing, ["query_id", "doc"], "left").select(*ranked.columns, "shares_term").fillna(False)
 
 
-def _candidates(meanings: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """Each query beside each document of its nearest cells."""
-    n_docs = size_of(meanings).n_rows
+def nearest_documents(meanings: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``(query_id, rank, doc, similarity)``: exactly the ``k`` highest cosines of each query.
+
+    The documents are sorted into cells by k-means. A query's nearest cells give it a ``k``-th best cosine to beat.
+    Then it searches every other cell that, by the triangle inequality, could hold a document as good as that.
+    """
+    n_docs, asked = size_of(meanings).n_rows, asked.withColumn("length", F.sqrt(_dot("asked", "asked")))
     if not n_docs:
-        return meanings.unionByName(asked, allowMissingColumns=True)
+        return top_results(_cosines(meanings.unionByName(asked, allowMissingColumns=True)), k, by="similarity")
     cells = fit_centres(meanings, min(MAX_CELLS, math.isqrt(n_docs) + 1), start=0)
+    members = materialize(cells.transform(_points(meanings)).drop("features"))
     listed = [centre.tolist() for centre in cells.clusterCenters()]
     centres = F.from_json(F.lit(json.dumps(listed)), "array<array<double>>")
+
+    def searched(probes: DataFrame) -> DataFrame:
+        return _cosines(multiplying_join(members, probes.select(*asked.columns, "cluster_id"), "cluster_id", "doc"))
+
     closeness = F.transform(centres, lambda centre, cell: F.struct(_dot(centre, "asked"), cell.alias("cell")))
+    in_order = F.sort_array(closeness, asc=False)["cell"]
     n_probes = max(PROBED_CELLS, math.ceil(CANDIDATES_PER_HIT * k * len(listed) / n_docs))
-    nearest = F.slice(F.sort_array(closeness, asc=False)["cell"], 1, n_probes)
-    probes = asked.withColumn("cluster_id", F.explode(nearest))
-    return multiplying_join(cells.transform(_points(meanings)), probes, "cluster_id", spread_by="doc")
+    nearest = asked.withColumn("cluster_id", F.explode(F.slice(in_order, 1, n_probes)))
+    found = materialize(top_results(searched(nearest), k, by="similarity"))
+    if n_probes >= len(listed):
+        return found
+
+    own_centre = centres[F.col("cluster_id")]
+    radii = members.groupBy("cluster_id").agg(F.max(_distance("vector", own_centre)).alias("radius"))
+    direction = F.transform("asked", lambda along: F.try_divide(along, "length"))
+    gap = F.greatest(_distance(direction, own_centre) - F.col("radius"), F.lit(0.0))
+    further = (
+        asked.join(found.where(F.col("rank") == k).select("query_id", "similarity"), "query_id", "left")
+        .withColumn("cluster_id", F.explode(F.slice(in_order, n_probes + 1, len(listed))))
+        .join(F.broadcast(radii), "cluster_id")
+        .where(1 - gap**2 / 2 >= F.coalesce("similarity", F.lit(-1.0)) - _ROUNDING_SLACK)
+    )
+    return top_results(found.drop("rank").unionByName(searched(further)), k, by="similarity")
+
+
+def _cosines(pairs: DataFrame) -> DataFrame:
+    cosine = F.round(F.try_divide(_dot("vector", "asked"), "length"), 9).alias("similarity")
+    return pairs.select("query_id", "doc", cosine)
+
+
+def _distance(left: Column | str, right: Column | str) -> Column:
+    squares = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def _dot(left: Column | str, right: Column | str) -> Column:

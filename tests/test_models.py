@@ -71,6 +71,19 @@ def test_semantic_search_finds_nearly_all_of_the_best_cosines(spark):
     assert sum(row[3] >= last_best[row[0]] for row in found) >= 0.9 * 100 * len(asked)
 
 
+def test_semantic_search_finds_the_best_cosines_beyond_the_nearest_cells(spark):
+    """Books of random words have no themes, so a query's best lie scattered over many cells."""
+    draw = random.Random(9)
+    docs = samples.docs(spark, {f"d{n}": " ".join(f"w{draw.randrange(300)}" for _ in range(12)) for n in range(3000)})
+    index, queries = unindexed(docs), samples.queries(spark, *(f"w{n} w{n + 100} w{n + 200}" for n in range(20)))
+    meanings, qterms = latent.document_meanings(docs), query_terms(queries)
+    vectors = np.array([vector for _, vector in rows_of(meanings)])
+    asked = rows_of(latent.query_meanings(meanings, lookup_table(index.postings, "term", qterms), qterms))
+    best = [np.sort(vectors @ vector / np.linalg.norm(vector))[::-1][:50] for _, vector in asked]
+    found = rows_of(latent.semantic_search(index, queries, k=50))
+    assert [row[3] for row in found] == pytest.approx(np.concatenate(best).tolist(), abs=1e-6)
+
+
 def test_themes_of_rare_words_count_beside_very_many_commoner_ones(spark):
     draw, filler = random.Random(7), " ".join(f"filler{n}" for n in range(9000))
     texts = {f"filler{n}": filler for n in range(30)}

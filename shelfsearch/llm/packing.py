@@ -5,8 +5,8 @@ seed's terms as the query, and the best ones fill the window. The one that overf
 seed of the next window, so nothing is left to pad.
 
 The index is sharded by topic. Each document is routed by its most telling term, so those about the same thing
-meet in one shard. Term weights come from the whole corpus. A task streams through its buckets one small shard
-at a time, however many documents share a term.
+meet in one shard. Term weights come from exact counts over the whole corpus, however rare the term. A task
+streams through its buckets one small shard at a time, however many documents share a term.
 """
 
 import math
@@ -40,7 +40,7 @@ _ENCODED_AT_ONCE = 8 * 2**20
 _DENSE_FROM = 16
 # The number of other documents that a route should ideally lead to.
 _ROUTE_COMPANIONS = 256
-# What stands in for that number where none is known of. It only orders such routes among themselves.
+# What stands in for that number where there is none. It only orders such routes among themselves.
 _LAST_RESORT = 2**-20
 
 
@@ -77,14 +77,13 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     without any, are taken in the order of their routes and ids. The result does not depend on partitioning. An
     empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), decodable_text())
     tokenizer = read_tokenizer(tokenizer_path)
-    # Ids cross the network in the narrowest type that holds them.
-    narrow = np.min_scalar_type(max(packing.end_id, *tokenizer[1].values()))
+    shared_tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    narrow = _narrowest_type(tokenizer, packing)
+    routed, weights = _routed(docs, packing)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (batch.to_pydict().values() for batch in slices(batches, "ids"))
-        documents = (_Document(*row) for some in columns for row in zip(*some))
+        documents = _documents(batches, weights, shared_tokenizer.value, packing)
         for _, members in groupby(documents, attrgetter("bucket")):
             n_packed = 0
             for shard in _shards(members, packing.shard_docs):
@@ -99,7 +98,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     numbers = "doc_id", "copy_no", "start", "length", "doc_tokens", "sequence_id", "offset"
     schema = ", ".join([*(f"{name} long" for name in numbers), "ids binary"])
-    return _routed(texts, tokenizer, narrow, packing).select(*_Document._fields).mapInArrow(pack, schema)
+    return routed.mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -177,67 +176,140 @@ def retrieval_order(
             ranking[is_copy] = unused[is_copy] - 1
 
 
-def _routed(texts: DataFrame, tokenizer: tuple[str, dict[bytes, int]], narrow: np.dtype, packing: Packing) -> DataFrame:
-    """The documents' ids and postings, dealt into buckets and sorted by route within each."""
+class _TermWeights:
+    """BM25 weights for tasks. Only the counts of frequent terms are broadcast; those of rare ones come with the rows.
+
+    A document's length is its number of different terms.
+    """
+
+    def __init__(self, holders: WordCounts, n_docs: int):
+        frequent = holders.frequent_words, holders.frequent_counts
+        self._frequent = holders.rare.sparkSession.sparkContext.broadcast(frequent)
+        self._n_docs, self._mean_length = n_docs, max(1.0, holders.total / n_docs)
+
+    def offers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The terms that may route each text: all its rare ones, and the default for when it shares none of them."""
+        known, counts = pd.Index(self._frequent.value[0]), np.append(self._frequent.value[1], 1)
+        for batch in slices(batches, "text"):
+            bounds, terms, saturations = self._saturations(batch.column("text").to_pylist())
+            entry = known.get_indexer(terms)
+            n_holders, rare = counts[entry], np.flatnonzero(entry < 0)
+            companions = np.clip(n_holders - 1, _LAST_RESORT, _ROUTE_COMPANIONS)
+            places = np.append(_greatest(_idf(n_holders, self._n_docs) * saturations * companions, bounds), rare)
+            # Texts without terms all take one more route, which any share of the corpus may be on.
+            columns = {
+                "key": batch["key"].take(np.append(np.arange(len(batch)), owners(bounds)[rare])),
+                "is_default": np.arange(len(places)) < len(batch),
+                "term": np.append(terms, 0)[places],
+                "saturation": np.append(saturations, np.float32(0))[places],
+                "n_holders": pa.array(np.append(n_holders, self._n_docs)[places], mask=np.append(entry, 0)[places] < 0),
+            }
+            yield pa.record_batch(columns)
+
+    def weigher(self) -> Callable[[Sequence[bytes], np.ndarray], list[bytes]]:
+        """From texts, and their ``recurring`` rare terms as ``_routes`` lists them, to each one's postings."""
+        known = pd.Index(self._frequent.value[0])
+        known_idf = _idf(np.append(self._frequent.value[1], 1), self._n_docs)
+
+        def weigh(texts: Sequence[bytes], recurring: np.ndarray) -> list[bytes]:
+            bounds, terms, saturations = self._saturations(texts)
+            entry = known.get_indexer(terms)
+            idf, rare = known_idf[entry], np.flatnonzero(entry < 0)
+            listed = pd.unique(recurring)
+            n_holders = np.append(listed >> _HALF_BITS, 1)
+            idf[rare] = _idf(n_holders[pd.Index(listed & _LOW_HALF).get_indexer(terms[rare])], self._n_docs)
+            postings = np.rec.fromarrays([terms, idf * saturations], dtype=POSTING).view(np.ndarray)
+            return [postings[first:stop].tobytes() for first, stop in pairwise(bounds)]
+
+        return weigh
+
+    def _saturations(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``_term_counts`` with each count as the factor that BM25 puts on the term's idf."""
+        bounds, terms, counts = _term_counts(texts)
+        lengths = np.diff(bounds)
+        damping = (K1 * (1 - B + B * lengths / self._mean_length)).astype(np.float32).repeat(lengths)
+        return bounds, terms, (K1 + 1) * counts / (counts + damping)
+
+
+def _idf(n_holders: np.ndarray, n_docs: int) -> np.ndarray:
+    return np.log((n_docs + 1) / (n_holders + 0.5))
+
+
+def _routed(docs: DataFrame, packing: Packing) -> tuple[DataFrame, _TermWeights]:
+    """The texts, dealt into buckets and sorted by route within each, and the weights of their terms."""
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text())
     n_rows, n_ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
     holders, n_docs = count_words(texts, lambda some: _term_counts(some)[1]), max(1, n_rows)
-    weigh = _weigher(holders, n_docs)
-    shared_tokenizer = texts.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = BytePairEncoder(*shared_tokenizer.value), np.array([packing.end_id], narrow).tobytes()
-        for batch in slices(batches, "text", _ENCODED_AT_ONCE):
-            some = batch.column("text").to_pylist()
-            ids, bounds = encoder.encode(some)
-            encoded = [ids[first:stop].astype(narrow).tobytes() + end for first, stop in pairwise(bounds)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "count": batch["count"], "ids": encoded, **weigh(some)})
-
-    # Repeated rows are encoded once and then numbered, so that they too can be told apart and split.
-    folded = texts.groupBy("doc_id", "text").count() if n_ids < n_rows else texts.withColumn("count", F.lit(1))
-    prepared = (
-        folded.select("doc_id", F.col("count").cast("long"), F.col("text").cast("binary"))
-        .mapInArrow(prepare, "doc_id long, count long, ids binary, postings binary, route long, route_share double")
+    weights, as_bytes = _TermWeights(holders, n_docs), F.col("text").cast("binary")
+    # Rows whose keys collide only share a route: each is still packed once, with its own weights.
+    key = F.xxhash64("doc_id", "text").alias("key")
+    offers = texts.select(key, as_bytes).mapInArrow(
+        weights.offers, "key long, is_default boolean, term long, saturation float, n_holders long"
+    )
+    # Repeated rows are routed once and then numbered, so that they too can be told apart and split.
+    folded = texts.withColumn("count", F.lit(1).cast("long"))
+    if n_ids < n_rows:
+        folded, offers = texts.groupBy("doc_id", "text").count(), offers.distinct()
+    numbered = (
+        folded.select("*", key)
+        .join(_routes(offers, holders.rare, n_docs), "key")
+        .withColumn("content", F.xxhash64("text"))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     )
     # A route that more than a bucket's share of the documents could take is split.
     n_buckets = math.ceil((holders.total + n_docs) / packing.bucket_postings)
-    salt = F.pmod(F.xxhash64("doc_id", "ids", "copy_no"), F.ceil(F.col("route_share") * n_buckets))
+    salt = F.pmod(F.xxhash64("doc_id", "content", "copy_no"), F.ceil(F.col("route_share") * n_buckets))
     bucket = F.pmod(F.xxhash64("route", salt), F.lit(n_buckets)).cast("int")
-    routed = prepared.withColumns({"bucket": bucket, "content": F.xxhash64("ids")})
+    routed = numbered.select(bucket.alias("bucket"), "route", "doc_id", "copy_no", "content", "recurring", as_bytes)
     dealt = routed.repartitionById(min(n_buckets, shuffle_width(texts.sparkSession)), "bucket")
-    return dealt.sortWithinPartitions("bucket", "route", "doc_id", "content", "copy_no")
+    return dealt.sortWithinPartitions("bucket", "route", "doc_id", "content", "copy_no"), weights
 
 
-def _weigher(holders: WordCounts, n_docs: int) -> Callable[[Sequence[bytes]], dict]:
-    """From texts to each one's BM25 ``postings``, its ``route`` term and the share of all documents with that term.
+def _routes(offers: DataFrame, rare: DataFrame, n_docs: int) -> DataFrame:
+    """Each text's ``route`` term, the share of all documents with that term, and its ``recurring`` rare terms.
 
-    A document's length is its number of different terms. Its route is the term that could add most to the scores
-    of its nearest neighbours: one of high impact that enough other documents are known to hold. A rare term may
-    lead to none, so it is a last resort. It cannot be a hot route either, so it has the share of a single document.
+    The route is the term that could add most to the scores of the text's nearest neighbours: one of high impact
+    that enough other documents hold. A term that no other holds leads to none, so it is a last resort.
+    A recurring term is listed as one number, with its count of holders in the upper half.
     """
-    # The counts of rare terms are not broadcast. Each is taken to lie midway in the range that is left for it.
-    counted = holders.frequent_words, np.append(holders.frequent_counts, math.ceil(holders.rare_below / 2))
-    shared, mean_length = holders.rare.sparkSession.sparkContext.broadcast(counted), max(1.0, holders.total / n_docs)
-
-    def weigh(texts: Sequence[bytes]) -> dict:
-        known, n_holders = shared.value
-        idf = np.log(1 + (np.maximum(n_docs - n_holders, 0) + 0.5) / (n_holders + 0.5)).astype(np.float32)
-        sure_holders = np.append(n_holders[:-1], 1)
-        companions = np.clip(sure_holders - 1, _LAST_RESORT, _ROUTE_COMPANIONS).astype(np.float32)
-        bounds, terms, counts = _term_counts(texts)
-        entry, lengths = pd.Index(known).get_indexer(terms), np.diff(bounds)
-        damping = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32).repeat(lengths)
-        impacts = idf[entry] * (K1 + 1) * counts / (counts + damping)
-        postings = np.rec.fromarrays([terms, impacts], dtype=POSTING).view(np.ndarray)
-        route = _greatest(impacts * companions[entry], bounds)
-        # Texts without terms all take one more route, which any share of the corpus may be on.
-        return {
-            "postings": [postings[first:stop].tobytes() for first, stop in pairwise(bounds)],
-            "route": np.append(terms, 0)[route],
-            "route_share": np.append(sure_holders[entry], n_docs)[route] / n_docs,
-        }
-
-    return weigh
+    # A frequent term has its count already and may be a hot key, so it joins by a scattered number that is no term.
+    scattered = F.col("key").bitwiseOR(2**_HALF_BITS)
+    counted = (
+        offers.withColumn("word", F.when(F.col("n_holders").isNull(), F.col("term")).otherwise(scattered))
+        .join(rare.where(F.col("count") > 1), "word", "left")
+        .where(F.col("is_default") | F.col("count").isNotNull())
+        .withColumns({"n_holders": F.coalesce("n_holders", "count", F.lit(1)), "recurs": F.col("count").isNotNull()})
+        # A text's terms lie in different tasks here, so gathering them before the shuffle would only enlarge it.
+        .repartition("key")
+    )
+    n_holders = F.col("n_holders")
+    companions = F.least(F.greatest(n_holders - 1, F.lit(_LAST_RESORT)), F.lit(_ROUTE_COMPANIONS))
+    promise = F.log((n_docs + 1) / (n_holders + 0.5)) * F.col("saturation") * companions
+    chosen = counted.groupBy("key").agg(
+        F.min(F.struct(-promise, "term", "n_holders")).alias("best"),
+        F.collect_list(F.when(F.col("recurs"), F.shiftleft(n_holders, _HALF_BITS) + F.col("term"))).alias("recurring"),
+    )
+    route_share = (F.col("best.n_holders") / n_docs).alias("route_share")
+    return chosen.select("key", F.col("best.term").alias("route"), route_share, "recurring")
+
+
+def _narrowest_type(tokenizer: tuple[str, dict[bytes, int]], packing: Packing) -> np.dtype:
+    """The type in which ids wait in their shard."""
+    return np.min_scalar_type(max(packing.end_id, *tokenizer[1].values()))
+
+
+def _documents(
+    batches: Iterable[pa.RecordBatch], weights: _TermWeights, tokenizer: tuple[str, dict[bytes, int]], packing: Packing
+) -> Iterator[_Document]:
+    """Routed texts with their ids and postings. Those are larger than the text, so they are made after the shuffle."""
+    encoder, weigh, narrow = BytePairEncoder(*tokenizer), weights.weigher(), _narrowest_type(tokenizer, packing)
+    end = np.array([packing.end_id], narrow).tobytes()
+    for batch in slices(batches, "text", _ENCODED_AT_ONCE):
+        some = batch.column("text").to_pylist()
+        ids, bounds = encoder.encode(some)
+        encoded = [ids[first:stop].astype(narrow).tobytes() + end for first, stop in pairwise(bounds)]
+        labels = batch.select(["bucket", "doc_id", "copy_no", "content"]).to_pydict().values()
+        yield from map(_Document, *labels, encoded, weigh(some, batch["recurring"].flatten().to_numpy()))
 
 
 def _term_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -150,3 +150,23 @@ def test_related_documents_still_meet_when_most_terms_count_as_rare(spark, monke
     for piece in pieces:
         buckets[piece.doc_id % 20].add(piece.sequence_id >> 32)
     assert [len(own) for own in buckets.values()] == [1] * 20
+
+
+def test_documents_meet_through_shared_terms_that_count_as_rare(spark, monkeypatch):
+    """Each theme's 10 holders lie below the bound of 30, and only the term that all texts hold lies above it."""
+    monkeypatch.setattr(words, "MAX_FREQUENT_WORDS", 40)
+    themed = [f"theme{n % 40} " * 9 + f"everywhere own{n}" for n in range(400)]
+    pieces = packed(corpora.documents(spark, themed), Packing(bucket_postings=100)).collect()
+    buckets = defaultdict(set)
+    for piece in pieces:
+        buckets[piece.doc_id % 40].add(piece.sequence_id >> 32)
+    assert [len(own) for own in buckets.values()] == [1] * 40
+
+
+def test_the_bound_for_rare_terms_changes_no_piece(spark, monkeypatch, no_broadcasts):
+    draw = random.Random(12)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.3)) % 2000}" for _ in range(n % 40)) for n in range(300)]
+    docs, packing = corpora.rows(spark, [*enumerate(texts), (7, texts[7])]), Packing(window=256, bucket_postings=1000)
+    expected = rows_of(packed(docs, packing).drop("ids"))
+    monkeypatch.setattr(words, "MAX_FREQUENT_WORDS", 50)
+    assert_rows(packed(docs, packing).drop("ids"), expected)

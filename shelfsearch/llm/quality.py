@@ -27,13 +27,16 @@ _PLAIN = r"[a-z\x20\x09-\x0D]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # The other character classes: markup symbols, capitals, digits and the punctuation of sentences.
 _MARKED_CLASSES = (SYMBOLS, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\p{P}&&[^#*%&]]")
 _POSITION_BITS = 32
+# Runs that are longer than this on average are no single words.
+_LONG_WORD_CHARS = 20
 
 
 class QualityRules(NamedTuple):
     """The limits that a document must keep.
 
-    Histograms are judged only for texts of at least ``min_sample_words``, and a language has a reference only if
-    ``min_reference_size`` different histograms of such texts stand behind it.
+    Both histograms are judged for texts of at least ``min_sample_words``. However few the words, characters are
+    judged from ``min_sample_chars`` on, which is what that many short words fill. A language has a reference only
+    if ``min_reference_size`` different histograms of such texts stand behind it.
     """
 
     min_words: int = 10
@@ -43,6 +46,7 @@ class QualityRules(NamedTuple):
     n_common_words: int = 16
     min_sample_words: int = 50
     min_reference_size: int = 10
+    min_sample_chars: int = 200
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -65,15 +69,17 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     common = _common_words(texts, rules.n_common_words)
     profiles = materialize(_profiles(balanced_join(texts, common, "lang", "row_key", how="left"), rules))
 
-    is_long_enough = F.col("n_words") >= rules.min_sample_words
-    sound = profiles.where(is_long_enough & ~F.col("base_failed"))
-    references = _references(sound, "char", rules).join(_references(sound, "word", rules), "lang", "left")
-    pooled = _references(sound.withColumn("lang", F.lit("")), "char", rules).first()
+    has_enough_words = F.col("n_words") >= rules.min_sample_words
+    is_judged = {"char": has_enough_words | (F.col("n_chars") >= rules.min_sample_chars), "word": has_enough_words}
+    sound = {unit: profiles.where(is_judged[unit] & ~F.col("base_failed")) for unit in is_judged}
+    references = _references(sound["char"], "char", rules)
+    references = references.join(_references(sound["word"], "word", rules), "lang", "left")
+    pooled = _references(sound["char"].withColumn("lang", F.lit("")), "char", rules).first()
     pooled_chars = F.lit(pooled and pooled["char_reference"]).cast("array<double>")
     measured = (
         balanced_join(profiles, references, "lang", "row_key", how="left")
         .withColumn("char_reference", F.coalesce("char_reference", pooled_chars))
-        .withColumns({f"{unit}_distance": F.when(is_long_enough, _distance(unit)) for unit in ("char", "word")})
+        .withColumns({f"{unit}_distance": F.when(is_judged[unit], _distance(unit)) for unit in is_judged})
     )
     diverges = _is_beyond("char", rules.max_char_distance) | _is_beyond("word", rules.max_word_distance)
     return measured.select(
@@ -133,7 +139,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     other_chars = F.array(n_marked - total(by_class), word_chars - n_marked, F.col("n_chars") - word_chars)
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return counted.select(
-        *("doc_id", "row_key", "lang", "n_words", "word_chars", "n_dup_lines", "n_repeat_words"),
+        *("doc_id", "row_key", "lang", "n_chars", "n_words", "word_chars", "n_dup_lines", "n_repeat_words"),
         by_class[_MARKED_CLASSES.index(SYMBOLS)].cast("long").alias("n_symbols"),
         ((n_words < rules.min_words) | is_repetitive).alias("base_failed"),
         F.concat(by_class, other_chars).alias("char_histogram"),
@@ -205,7 +211,9 @@ def _distance(unit: str) -> Column:
 def _is_beyond(unit: str, limit: float) -> Column:
     """Whether a distance exceeds ``limit`` by more than twice the divergence expected of a true sample.
 
-    The sample's size is its number of words for both histograms, since characters come a word at a time.
+    The sample's size is its number of words for both histograms, since characters come a word at a time. Where
+    spaces are few, the characters count as the long words that they would fill.
     """
-    by_chance = F.try_divide(F.size(f"{unit}_histogram") - 1, 8 * math.log(2) * F.col("n_words"))
+    size = F.greatest("n_words", F.col("word_chars") / _LONG_WORD_CHARS) if unit == "char" else F.col("n_words")
+    by_chance = F.try_divide(F.size(f"{unit}_histogram") - 1, 8 * math.log(2) * size)
     return F.coalesce(F.col(f"{unit}_distance") ** 2 > limit**2 + 2 * by_chance, F.lit(False))

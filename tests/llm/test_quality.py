@@ -1,5 +1,6 @@
 """Quality counts equal a plain reading, and the distances tell junk from prose."""
 
+import base64
 import math
 import random
 import re
@@ -70,6 +71,18 @@ def test_junk_goes_and_prose_stays(spark, no_broadcasts):
     assert corpora.ids_of(kept) == [*range(60), 100, 101, 102, 104, 104, None]
 
 
+def test_characters_are_judged_in_texts_of_few_words(spark):
+    draw = random.Random(2)
+    clean = [prose(seed) for seed in range(30)] + [prose(seed, 20) for seed in range(30, 40)]
+    # The symbols, the encoded data and the corrupted prose are made up for the test.
+    junk = [
+        " ".join("".join(draw.choices("#*$%&|<>", k=200)) for _ in range(12)),
+        " ".join(base64.b64encode(draw.randbytes(300)).decode() for _ in range(10)),
+        " ".join(f"{word}%%%" for word in prose(40).split()[:27]),
+    ]
+    assert corpora.ids_of(drop_low_quality(corpora.documents(spark, clean + junk))) == list(range(40))
+
+
 def test_an_empty_table(spark):
     assert corpora.ids_of(drop_low_quality(corpora.documents(spark, []))) == []
 

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from shelfsearch.functions.numbers import COUNT_PATTERN, from_one, parse_count, zero_padded
 from shelfsearch.operators.scoring import PAGE_SIZE
-from shelfsearch.plans.scratch import checkpoint
+from shelfsearch.plans.ordering import running_sums
+from shelfsearch.plans.scratch import checkpoint, materialize_with
 from shelfsearch.sources.files import SharedPath
 
 # The keys of a result document, spelt as the web page expects them, and an entry as older tools wrote it.
 RESULTS, TITLE, SCORE, CONTEXT = "results", "title", "occurances", "context"
 UNESCAPED_ENTRY = rf'(?s)\{{ "{TITLE}":"([^"]*)", "{SCORE}":"({COUNT_PATTERN})", "{CONTEXT}":"(.*?)" \}}'
 
-_DOCUMENT_SCHEMA = f"{RESULTS} array<struct<{TITLE}: string, {SCORE}: string, {CONTEXT}: string>>"
+_ENTRY_SCHEMA = f"struct<{TITLE}: string, {SCORE}: string, {CONTEXT}: string>"
+_DOCUMENT_SCHEMA = f"{RESULTS} array<{_ENTRY_SCHEMA}>"
+_FIRST_LINE, _LAST_LINE = f'{{"{RESULTS}":[', "]}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -58,24 +61,36 @@ def read_result_documents(spark: SparkSession, path: str) -> DataFrame:
 def write_answers(hits: DataFrame, asked: DataFrame, path: str) -> None:
     """Write one document for each ``(match_mode, query_id)`` of ``asked``, in a folder named after both.
 
-    ``hits`` have those columns and ``(rank, doc, score_text, context)``. They are streamed into their file a line
-    each, so a document may hold every book of the corpus. Earlier output is replaced.
+    ``hits`` have those columns and ``(rank, doc, score_text, context)``, ranked in ``hit_order``. They are streamed
+    into their file a line each, so a document may hold every book of the corpus. Earlier output is replaced.
     """
     key = ["match_mode", "query_id"]
     entry = F.to_json(F.struct(F.col("doc").alias(TITLE), F.col("score_text").alias(SCORE), CONTEXT))
     entries = hits.select(*key, "rank", F.concat(F.when(F.col("rank") > 1, ",").otherwise(""), entry).alias("line"))
-    ends = F.stack(F.lit(2), F.lit(0).cast("long"), F.lit(f'{{"{RESULTS}":['), F.lit(2**63 - 1), F.lit("]}"))
+    ends = F.stack(F.lit(2), F.lit(0).cast("long"), F.lit(_FIRST_LINE), F.lit(2**63 - 1), F.lit(_LAST_LINE))
     lines = entries.union(asked.select(*key, ends)).repartition(*key).sortWithinPartitions(*key, "rank")
     writer = lines.drop("rank").write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
     writer.mode("overwrite").partitionBy(*key).text(path)
 
 
 def read_answers(spark: SparkSession, path: str, folder: str = "") -> DataFrame:
-    """``(query_id, match_mode, rank, title, occurances, context)`` of all written answers, or of one ``folder``."""
-    reader = spark.read.schema(f"{_DOCUMENT_SCHEMA}, match_mode string, query_id long").option("basePath", path)
-    documents = reader.json(f"{path}/{folder}", multiLine=True, mode="FAILFAST")
-    entries = documents.select("query_id", "match_mode", F.posexplode(RESULTS).alias("offset", "entry"))
-    return entries.select("query_id", "match_mode", from_one("offset").alias("rank"), "entry.*")
+    """``(query_id, match_mode, rank, title, occurances, context)`` of all written answers, or of one ``folder``.
+
+    Entries are read a line each and ranked again by score and title, so many tasks share a long answer and no row
+    holds a whole one. An answer that is damaged or cut short raises an error.
+    """
+    key, line = ["query_id", "match_mode"], F.col("value")
+    reader = spark.read.schema("value string, match_mode string, query_id long").option("basePath", path)
+    nesting = F.when(line == _FIRST_LINE, 1).when(line == _LAST_LINE, -1).otherwise(0)
+    entry = F.when(nesting == 0, F.from_json(F.ltrim(line, F.lit(",")), _ENTRY_SCHEMA, {"mode": "FAILFAST"}))
+    lines = reader.text(f"{path}/{folder}").select(*key, nesting.alias("nesting"), entry.alias("entry"))
+    order = {"score": F.col("entry")[SCORE].cast("long"), "doc": F.col("entry")[TITLE]}
+    lines, n_unclosed = materialize_with(lines.withColumns(order), F.sum("nesting"))
+    if n_unclosed:
+        raise ValueError(f"An answer in {path}/{folder} is cut short.")
+    is_entry = F.col("nesting") == 0
+    ranked = running_sums(lines, key, list(order), descending=True, rank=is_entry.cast("long"))
+    return ranked.where(is_entry).select(*key, "rank", "entry.*")
 
 
 def read_answer_page(

@@ -7,7 +7,9 @@ import pytest
 
 from shelfsearch.operators.indexing import index_of
 from shelfsearch.operators.search import batch_search
+from shelfsearch.plans import ordering
 from shelfsearch.queries import exchange
+from shelfsearch.session import settings
 from shelfsearch.sources import folders, index_text, result_json
 from shelfsearch.sources.suggestion_xml import shown_suggestions
 from tests import brute_force, samples
@@ -94,6 +96,41 @@ def test_result_documents_unpack_to_the_pages_they_were_made_from(spark, tmp_pat
     assert_rows(result_json.unpack_results(documents.toDF("file_id", "body"), str(tmp_path / "bad")), rows_of(pages))
 
 
+def write_answer(spark, folder, n_hits):
+    """Write one answer with many tied scores, and return the rows that reading it should give."""
+    in_order = sorted(((n % 12 + 1, f'"é{n}".txt') for n in range(n_hits)), reverse=True)
+    rows = [(1, "normalized", rank, doc, str(score), ",\r\n]}\u2028") for rank, (score, doc) in enumerate(in_order, 1)]
+    schema = "query_id long, match_mode string, rank long, doc string, score_text string, context string"
+    asked = samples.frame(spark, "query_id long, match_mode string", [(1, "normalized"), (2, "verbatim")])
+    result_json.write_answers(samples.frame(spark, schema, rows), asked, str(folder))
+    return rows
+
+
+def test_many_tasks_share_the_reading_of_a_long_answer(spark, tmp_path, monkeypatch):
+    rows = write_answer(spark, tmp_path, 2000)
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 200)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
+        entries = result_json.read_answers(spark, str(tmp_path))
+        assert_rows(entries, rows)
+        assert max(entries.rdd.glom().map(len).collect()) < 0.7 * len(rows)
+        page = result_json.read_answer_page(spark, str(tmp_path), 1, "normalized", offset=1500, size=7)
+        assert_rows(page, [row[2:] for row in rows[1500:1507]])
+        assert result_json.read_answer_page(spark, str(tmp_path), 2, "verbatim").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("rest", "error"), [("", "cut short"), (',{"title":"b\n]}\n', "MALFORMED")], ids=["no end", "torn entry"]
+)
+def test_a_damaged_answer_is_refused(spark, tmp_path, rest, error):
+    folder = tmp_path / "match_mode=normalized" / "query_id=1"
+    folder.mkdir(parents=True)
+    # The damage is made up for the test.
+    (folder / "part.txt").write_text('{"results":[\n{"title":"a","occurances":"1","context":""}\n' + rest)
+    with pytest.raises(Exception, match=error):
+        result_json.read_answers(spark, str(tmp_path)).collect()
+
+
 def test_only_strictly_valid_result_documents_are_unpacked(spark, tmp_path):
     good = '{"results":[{"title":"overridden","title":"t","context":null}]}'
     invalid = [

@@ -4,11 +4,12 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfsearch.plans import scratch
 from shelfsearch.session import settings
 from tests import samples
-from tests.support import NO_BROADCASTS, local_session
+from tests.support import NO_BROADCASTS, executed_plan, local_session
 
 
 def pytest_configure() -> None:
@@ -28,6 +29,20 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def checkpoints(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, DataFrame]]:
+    """The plan and the rows of every intermediate result that is materialized during the test."""
+    taken, checkpoint = [], scratch.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        plan, table = executed_plan(rows), checkpoint(rows)
+        taken.append((plan, table))
+        return table
+
+    monkeypatch.setattr(scratch, "checkpoint", record)
+    return taken
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder with every table of the site, full of odd rows."""

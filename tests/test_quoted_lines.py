@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.operators import snippets
+from shelfsearch.operators import requests, snippets
+from shelfsearch.operators.indexing import unindexed
 from shelfsearch.plans import joins
+from shelfsearch.session import settings
 from tests import samples
-from tests.support import assert_rows
+from tests.support import NO_BROADCASTS, assert_rows
 
 LONG_LINE = 200_000
 
@@ -36,3 +38,14 @@ def test_first_lines_are_kept_only_for_the_asked_terms(spark, no_broadcasts, che
     asked = samples.frame(spark, "query_id long, doc string, term string", [(1, "a", "word7"), (1, "a", "word9")])
     assert_rows(snippets.first_line_numbers(asked, docs), [(1, "a", 8)])
     assert max(table.count() for _, table in checkpoints) == 2
+
+
+def test_summaries_that_quote_a_one_line_book_come_a_few_at_a_time(spark, tmp_path):
+    texts = {f"d{n}": f"w{n}" for n in range(2000)} | {"d0": "w0".ljust(LONG_LINE)}
+    log = spark.range(50_000).selectExpr(
+        "id AS request_id", "'normalized' AS match_mode", "concat('w', if(id % 50 = 0, 0, id % 2000)) AS query_text"
+    )
+    requests.answer_requests(unindexed(samples.docs(spark, texts)), log, str(tmp_path))
+    with settings(spark, NO_BROADCASTS):
+        runs = runs_of_the_long_line(requests.read_summaries(spark, str(tmp_path)))
+    assert sum(runs) == 1000 and max(runs) * LONG_LINE < 32 * 2**20

@@ -6,17 +6,20 @@ were absent at its moment, and takes the best of those that were not.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsearch.operators.bitmaps import BLOCK_MEMBERS, hits_in_blocks
 from shelfsearch.operators.bulk_search import DEEPENING, SplitQueries
 from shelfsearch.operators.requests import numbered_bags, request_bag
-from shelfsearch.plans.joins import balanced_join, broadcast_if_small, multiplying_join
+from shelfsearch.plans.joins import balanced_join, broadcast_if_small
 from shelfsearch.plans.ordering import running_sums
-from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.scratch import materialize, materialize_with, size_of
 
 # How many of its best hits a query first offers to its requests. It offers more only where all were absent.
 FIRST_PAGE = 8
+# A change brings its document's postings, so in a block of the timeline it takes the room of this many requests.
+_ROOM_OF_A_CHANGE = 128
 
 
 def comings_and_goings(arrivals: DataFrame, removals: DataFrame) -> DataFrame:
@@ -52,17 +55,50 @@ def search_as_of(postings: DataFrame, changes: DataFrame, requests: DataFrame) -
 
 
 def _absent_hits(queries: SplitQueries, changes: DataFrame, asked: DataFrame) -> DataFrame:
-    """``(request_id, n_absent)``, from one timeline per blend of common terms and one per query for its other hits."""
+    """``(request_id, n_absent)``: the absent hits of each request's blend of common terms, and its other ones."""
+    parts = _absent_of_blends(queries, changes, asked).union(_absent_of_rare_terms(queries, changes, asked))
+    return parts.groupBy("request_id").agg(F.sum("n_absent").alias("n_absent"))
 
-    def timeline(owner: str) -> Column:
-        return F.struct(F.lit(owner == "blend_id").alias("of_blend"), F.col(owner).alias("id")).alias("timeline")
+
+def _absent_of_blends(queries: SplitQueries, changes: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(request_id, n_absent)``, from two timelines that all blends share: arrivals backwards, and departures.
+
+    On either, the documents that stand before a request were absent for it. Their hits are counted by bitmaps, in
+    the request's own block of the timeline and in all earlier ones.
+    """
+
+    def on_timelines(arrival: Column, departure: Column) -> Column:
+        return F.stack(F.lit(2), F.lit(0), -arrival, F.lit(1), departure).alias("timeline", "at")
+
+    # A request without a time comes before every change.
+    now, is_change = F.coalesce(F.unix_micros("requested_at"), F.lit(-(2**62))), F.isnull("request_id")
+    moves = changes.distinct().select("doc", on_timelines(F.unix_micros("arrived_at"), F.unix_micros("left_at")))
+    looks = asked.select("request_id", F.col("blend_id").alias("query_id"), on_timelines(now + 1, now))
+    rows = moves.dropna().unionByName(looks.dropna(), allowMissingColumns=True)
+    room = F.when(is_change, _ROOM_OF_A_CHANGE).otherwise(1)
+    block = 2 * F.floor(F.col("place") / (BLOCK_MEMBERS * _ROOM_OF_A_CHANGE)) + F.col("timeline")
+    placed = running_sums(rows, ["timeline"], ["at", "request_id", "doc"], place=room)
+    placed = materialize(placed.select(block.alias("block"), "place", "doc", "request_id", "query_id"))
+
+    blocks = materialize(placed.select("block").distinct())
+    moved = placed.where(is_change).select("doc", "block", F.col("place").alias("member"))
+    members = balanced_join(queries.postings, moved, "doc", spread_by="term").select("block", "term", "member")
+    partly = placed.where(~is_change).select("block", "query_id", "request_id", F.col("place").alias("last"))
+    wanted = queries.blend_terms.crossJoin(F.broadcast(blocks)).unionByName(partly, allowMissingColumns=True)
+    counted = materialize(hits_in_blocks(members, wanted, max(1, size_of(blocks).n_rows)))
+
+    so_far = F.sum("n_hits").over(Window.partitionBy("query_id", F.col("block") % 2).orderBy("block"))
+    totals = counted.where(F.isnull("last")).select("query_id", "block", (so_far - F.col("n_hits")).alias("n_before"))
+    both = counted.dropna(subset="last").join(broadcast_if_small(totals), ["query_id", "block"])
+    return both.select("request_id", (F.col("n_before") + F.col("n_hits")).alias("n_absent"))
+
+
+def _absent_of_rare_terms(queries: SplitQueries, changes: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(request_id, n_absent)``, from one timeline per query for the hits that lack its blend."""
 
     def event(at: Column, is_due: Column, goes: bool) -> Column:
         return F.when(is_due, F.struct(at.alias("at"), F.lit(goes).alias("goes")))
 
-    changing = balanced_join(queries.postings, changes, "doc", spread_by="term")
-    blends = queries.blends.withColumnRenamed("query_id", "blend_id")
-    of_blends = multiplying_join(changing, blends, "term", "doc").select(timeline("blend_id"), *changes.columns)
     others = balanced_join(queries.rare_hits.where("lacks_blend"), changes, "doc", spread_by="query_id")
     arrived, left = F.col("arrived_at"), F.col("left_at")
     # A document that arrives is away from the start, which as a null time sorts first.
@@ -71,16 +107,11 @@ def _absent_hits(queries: SplitQueries, changes: DataFrame, asked: DataFrame) ->
         event(arrived, arrived.isNotNull(), goes=False),
         event(left, left.isNotNull(), goes=True),
     )
-    hits = of_blends.distinct().union(others.select(timeline("query_id"), *changes.columns))
-    looks = asked.select(
-        F.explode(F.array(timeline("blend_id"), timeline("query_id"))).alias("timeline"),
-        F.col("requested_at").alias("at"),
-        "request_id",
-    )
-    rows = hits.select("timeline", F.inline(F.array_compact(moves))).unionByName(looks, allowMissingColumns=True)
+    looks = asked.select("query_id", F.col("requested_at").alias("at"), "request_id")
+    rows = others.select("query_id", F.inline(F.array_compact(moves))).unionByName(looks, allowMissingColumns=True)
     steps = {"gone": F.zeroifnull(F.col("goes").cast("int")), "come": F.zeroifnull((~F.col("goes")).cast("int"))}
-    seen = running_sums(rows, ["timeline"], ["at", "request_id"], **steps).where(F.col("request_id").isNotNull())
-    return seen.groupBy("request_id").agg(F.sum(F.col("gone") - F.col("come")).alias("n_absent"))
+    seen = running_sums(rows, ["query_id"], ["at", "request_id"], **steps).where(F.col("request_id").isNotNull())
+    return seen.select("request_id", (F.col("gone") - F.col("come")).alias("n_absent"))
 
 
 def _best_present(queries: SplitQueries, changes: DataFrame, pending: DataFrame) -> DataFrame:
@@ -90,7 +121,8 @@ def _best_present(queries: SplitQueries, changes: DataFrame, pending: DataFrame)
     best = F.max(F.when(~is_absent, F.struct("score", "doc"))).alias("top")
     found, k, n_pending = [], FIRST_PAGE, 1
     while n_pending:
-        pages = balanced_join(queries.ranked(k, only=pending), changes, "doc", spread_by="query_id", how="left")
+        ranked = queries.ranked(k, only=pending if found else None)
+        pages = balanced_join(ranked, changes, "doc", spread_by="query_id", how="left")
         offered = balanced_join(pending, pages, "query_id", spread_by="request_id")
         tops = offered.groupBy("request_id", "requested_at", "query_id").agg(best)
         tops, n_pending = materialize_with(tops, F.count_if(F.isnull("top")))

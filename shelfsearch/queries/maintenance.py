@@ -10,11 +10,12 @@ from shelfsearch.operators.indexing import index_without_texts, term_frequency,
 from shelfsearch.operators.scoring import score_documents, top_results
 from shelfsearch.operators.search import page_changes
 from shelfsearch.plans.scratch import materialize, scratch_folder
+from shelfsearch.plans.sizing import TEXT_TASK_BYTES, task_count
 from shelfsearch.queries import sql
 from shelfsearch.queries.inputs import book_store, saved_scores, saved_terms, search_requests
 from shelfsearch.sources.index_text import parse_index_lines
 from shelfsearch.sources.keyed import without_layout
-from shelfsearch.sources.tables import read_books, read_table, table_path
+from shelfsearch.sources.tables import read_table, table_path
 from shelfsearch.store import uploads
 from shelfsearch.store.index_store import IndexStore
 
@@ -145,11 +146,14 @@ GROUP BY term"""
 
 def replay_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request could find when it was made, given the uploads and removals up to that moment."""
-    books = read_books(spark, data_dir).select("doc", "text")
-    accepted = materialize(uploads.accepted_uploads(read_table(spark, data_dir, "uploads"), books))
+    books, sent = read_table(spark, data_dir, "books"), read_table(spark, data_dir, "uploads")
+    n_tasks = task_count(books, TEXT_TASK_BYTES) + task_count(sent, TEXT_TASK_BYTES)
+    books = books.select("doc", "text")
+    accepted = materialize(uploads.accepted_uploads(sent, books))
     docs = books.unionByName(accepted.withColumnRenamed("sent_at", "arrived_at"), allowMissingColumns=True)
     changes = history.comings_and_goings(docs.select("doc", "arrived_at"), read_table(spark, data_dir, "removals"))
-    return history.search_as_of(unindexed(docs).postings, changes, search_requests(spark, data_dir))
+    postings = unindexed(docs.repartition(n_tasks, "doc")).postings
+    return history.search_as_of(postings, changes, search_requests(spark, data_dir))
 
 
 PAST_ANSWERS_SQL = f"""

@@ -6,6 +6,7 @@ documents with the current model, and Spark adds up what the tasks find.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from shelfsearch.plans.scratch import materialize, size_of
 
 AXES = 2**18
 SEED = 20
+# A pass holds several numbers per entry and dimension, so it takes documents by about this many entries at a time.
+STEP_ENTRIES = 2**18
 
 
 class Entries(NamedTuple):
@@ -68,7 +71,7 @@ class TermMatrix:
         apply = self._applier(step, model)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.atleast_2d(sum(map(apply, batches), 0.0))
+            total = np.atleast_2d(sum(map(apply, _in_steps(batches)), 0.0))
             touched = np.flatnonzero(total.any(axis=0))
             yield pa.record_batch({"column": touched, "vector": _vectors(total[:, touched])})
 
@@ -83,7 +86,8 @@ class TermMatrix:
         apply = self._applier(step, model)
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"doc": batch["doc"], "vector": _vectors(apply(batch))}) for batch in batches)
+            for batch in _in_steps(batches):
+                yield pa.record_batch({"doc": batch["doc"], "vector": _vectors(apply(batch))})
 
         return materialize(self._rows.mapInArrow(describe, "doc string, vector array<double>"))
 
@@ -101,6 +105,14 @@ class TermMatrix:
         return apply
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most ``STEP_ENTRIES`` besides their first row."""
+    for batch in batches:
+        step = np.cumsum(batch["indices"].value_lengths().to_numpy()) // STEP_ENTRIES
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(step)) + 1), len(batch)]):
+            yield batch.take(np.arange(start, end))
+
+
 def _vectors(columns: np.ndarray) -> pa.ListArray:
     bounds = np.arange(columns.shape[1] + 1, dtype=np.int32) * len(columns)
     return pa.ListArray.from_arrays(bounds, columns.T.ravel())

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsearch.models import latent, neighbours, ranking, shelves, topics
+from shelfsearch.models import features, latent, neighbours, ranking, shelves, topics
 from shelfsearch.operators.indexing import term_frequency, unindexed
 from shelfsearch.operators.relevance import term_weights
 from shelfsearch.operators.scoring import query_terms
@@ -215,3 +215,21 @@ def test_a_saved_model_reranks_a_search(spark, tmp_path, n_graded):
     pages = batch_search(index, queries).withColumn("plain_rank", F.col("rank"))
     reranked = ranking.rerank(pages, weights, model)
     assert_rows(reranked.select("rank", "doc", "plain_rank"), [(1, "focused", 2), (2, "rambling", 1)])
+
+
+def test_a_pass_takes_a_bounded_number_of_entries_at_a_time(spark):
+    words = F.lit(" ".join(f"word{n}" for n in range(1000)))
+    docs = spark.range(600, numPartitions=1).select(F.col("id").cast("string"), words).toDF("doc", "text")
+    matrix = features.TermMatrix(docs)
+    model = np.zeros((2, matrix.n_columns))
+
+    def by_row(entries, _):
+        return np.array([entries.by_row(entries.count), np.full(entries.n_rows, len(entries.row))])
+
+    def by_column(entries, _):
+        return np.array([entries.by_column(entries.count), np.ones(entries.n_columns)])
+
+    lengths, held = np.array([vector for _, vector in rows_of(matrix.per_document(by_row, model))]).T
+    assert lengths.tolist() == [1000] * 600 and held.max() < 270_000
+    counts, n_steps = matrix.summed(by_column, model)
+    assert counts.sum() == 600_000 and set(n_steps) == {3}

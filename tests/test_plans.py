@@ -167,3 +167,13 @@ def test_a_failing_branch_leaves_no_other_running(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_lists_are_formatted_after_their_shuffle_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "FULL_TASK_BYTES", 1000)
+    rows = scratch.materialize(spark.range(1000).withColumn("name", F.col("id") % 50))
+    lists = ordered_lists(rows, "name", "id", F.hex("id"), ",")
+    after, before = executed_plan(lists).split("Exchange")
+    assert "hex(" in after and "hex(" not in before and "collect_list" not in before
+    assert lists.rdd.getNumPartitions() == scratch.size_of(rows).n_bytes / 1000
+    assert_rows(lists, [(name, 20, ",".join(f"{n:X}" for n in range(name, 1000, 50))) for name in range(50)])

@@ -177,3 +177,12 @@ def test_lists_are_formatted_after_their_shuffle_in_tasks_of_bounded_size(spark,
     assert "hex(" in after and "hex(" not in before and "collect_list" not in before
     assert lists.rdd.getNumPartitions() == scratch.size_of(rows).n_bytes / 1000
     assert_rows(lists, [(name, 20, ",".join(f"{n:X}" for n in range(name, 1000, 50))) for name in range(50)])
+
+
+def test_slices_are_found_by_compiled_code(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
+    rows = spark.range(1000).withColumn("name", F.struct((F.col("id") % 2).alias("parity")))
+    ranked = running_sums(rows, ["name"], ["id"], rank=F.lit(1))
+    assert_rows(ranked.select("id", "rank"), [(n, n // 2 + 1) for n in range(1000)])
+    [plan] = [plan for plan, table in checkpoints if "_slice" in table.columns]
+    assert "lambdafunction" not in plan

@@ -186,3 +186,10 @@ def test_slices_are_found_by_compiled_code(spark, monkeypatch, checkpoints):
     assert_rows(ranked.select("id", "rank"), [(n, n // 2 + 1) for n in range(1000)])
     [plan] = [plan for plan, table in checkpoints if "_slice" in table.columns]
     assert "lambdafunction" not in plan
+
+
+def test_long_lists_too_are_stored_and_shuffled_unformatted(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
+    lists = ordered_lists(spark.range(1000).withColumn("name", F.col("id") % 2), "name", "id", F.hex("id"), ",")
+    assert_rows(lists, [(name, 500, ",".join(f"{n:X}" for n in range(name, 1000, 2))) for name in range(2)])
+    assert not any("hex(" in plan for plan, _ in checkpoints)

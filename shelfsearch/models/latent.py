@@ -71,9 +71,23 @@ def document_meanings(docs: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
 
 def fit_centres(meanings: DataFrame, k: int, start: int) -> KMeansModel:
     """At most ``k`` centres of the ``meanings`` by k-means, from the random start with that number."""
+    return _k_means(k, start).fit(_points(meanings))
+
+
+def fit_cells(meanings: DataFrame, k: int) -> KMeansModel:
+    """``fit_centres`` for a ``k`` that grows with the corpus.
+
+    In every iteration the row solver collects the distances between all pairs of centres, the block solver only
+    the centres. The latter needs ``k`` different starting points, so these are drawn and counted first.
+    """
+    means, points = _k_means(k, start=0), _points(meanings)
+    n_starts = len(means.fit(points, {means.maxIter: 0}).clusterCenters())
+    return means.setSolver("block" if n_starts == k else "row").fit(points)
+
+
+def _k_means(k: int, start: int) -> KMeans:
     # The row solver, unlike the default, copes with fewer distinct documents than clusters.
-    means = KMeans(predictionCol="cluster_id", k=k, tol=0.01, solver="row", seed=SEED + start)
-    return means.fit(_points(meanings))
+    return KMeans(predictionCol="cluster_id", k=k, tol=0.01, solver="row", seed=SEED + start)
 
 
 def _points(meanings: DataFrame) -> DataFrame:
@@ -131,7 +145,7 @@ def nearest_documents(meanings: DataFrame, asked: DataFrame, k: int) -> DataFram
     n_docs, asked = size_of(meanings).n_rows, asked.withColumn("length", F.sqrt(_dot("asked", "asked")))
     if not n_docs:
         return top_results(_cosines(meanings.unionByName(asked, allowMissingColumns=True)), k, by="similarity")
-    cells = fit_centres(meanings, min(MAX_CELLS, math.isqrt(n_docs) + 1), start=0)
+    cells = fit_cells(meanings, min(MAX_CELLS, math.isqrt(n_docs) + 1))
     members = materialize(cells.transform(_points(meanings)).drop("features"))
     listed = [centre.tolist() for centre in cells.clusterCenters()]
     centres = F.from_json(F.lit(json.dumps(listed)), "array<array<double>>")

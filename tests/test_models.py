@@ -233,3 +233,10 @@ def test_a_pass_takes_a_bounded_number_of_entries_at_a_time(spark):
     assert lengths.tolist() == [1000] * 600 and held.max() < 270_000
     counts, n_steps = matrix.summed(by_column, model)
     assert counts.sum() == 600_000 and set(n_steps) == {3}
+
+
+@pytest.mark.parametrize(("n_different", "n_cells", "solver"), [(200, 12, "block"), (3, 3, "row")])
+def test_cells_are_fitted_without_distances_between_centres_unless_few_differ(spark, n_different, n_cells, solver):
+    angle = F.col("id") % n_different
+    cells = latent.fit_cells(spark.range(200).select(F.array(F.sin(angle), F.cos(angle)).alias("vector")), 12)
+    assert (len(cells.clusterCenters()), cells.getSolver()) == (n_cells, solver)

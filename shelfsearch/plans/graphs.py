@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsearch.plans.joins import balanced_join
+from shelfsearch.plans.joins import balanced_join, repeated_join
 from shelfsearch.plans.scratch import materialize, materialize_with, scratch_table
 
 
@@ -19,26 +19,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     ``edges`` are distinct and have a ``weight``. A node without outgoing edges spreads its rank over all
     nodes. Whatever does not flow along edges is thus shared evenly, and since ranks sum to 1 that share
-    follows from the total that does. So only nodes with incoming edges need a row while iterating.
+    follows from the total that does. So only nodes with incoming edges need a row while iterating, and they
+    go by numbers instead of their names.
     """
     n_nodes = max(1, nodes.count())
     edges = materialize(edges)
+    linked = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    numbers = materialize(linked.withColumn("number", F.monotonically_increasing_id()))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    flows = materialize(
-        balanced_join(edges, outgoing, "source", spread_by="target").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
+    leaving = balanced_join(edges, outgoing.join(numbers.toDF("source", "number"), "source"), "source", "target")
+    flows = balanced_join(leaving, numbers.toDF("target", "receiver"), "target", "source", how="left").select(
+        "number", "receiver", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    fed_with = repeated_join(flows, "number", spread_by="receiver", times=iterations)
+    received = numbers.select("number", F.lit(0.0).alias("received")).limit(0)
     rank = F.lit(1 / n_nodes)
     for _ in range(iterations):
-        fed = balanced_join(flows, received, "node", spread_by="target", how="left")
-        passed_on = fed.groupBy(F.col("target").alias("node"))
+        passed_on = fed_with(received).groupBy(F.col("receiver").alias("number"))
         received, total = materialize_with(
             passed_on.agg(F.sum(rank * F.col("share")).alias("received")), F.sum("received")
         )
         rank = F.coalesce("received", F.lit(0.0)) + (1 - total) / n_nodes
-    return nodes.join(received, "node", "left").select("node", rank.alias("rank"))
+    return nodes.join(numbers.join(received, "number"), "node", "left").select("node", rank.alias("rank"))
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:

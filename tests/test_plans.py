@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfsearch.operators.click_graph import document_authority
 from shelfsearch.plans import ordering, scratch, sizing
 from shelfsearch.plans.branches import side_by_side
-from shelfsearch.plans.graphs import connected_components
+from shelfsearch.plans.graphs import connected_components, page_rank
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import ordered_lists, running_sums
 from shelfsearch.plans.timelines import changes, merge_spans, with_next_event
@@ -193,3 +193,16 @@ def test_long_lists_too_are_stored_and_shuffled_unformatted(spark, monkeypatch,
     lists = ordered_lists(spark.range(1000).withColumn("name", F.col("id") % 2), "name", "id", F.hex("id"), ",")
     assert_rows(lists, [(name, 500, ",".join(f"{n:X}" for n in range(name, 1000, 2))) for name in range(2)])
     assert not any("hex(" in plan for plan, _ in checkpoints)
+
+
+def test_ranks_that_fit_one_broadcast_are_not_broadcast_in_every_iteration(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 5000)
+    links = sorted({(n, n * n % 100) for n in range(1, 90)} | {(0, n) for n in range(1, 100)})
+    edges = samples.frame(spark, "source long, target long", links).withColumn("weight", F.lit(1))
+    moves, ranks = np.zeros((100, 100)), np.full(100, 0.01)
+    moves[tuple(zip(*links))] = moves[90:] = 1
+    for _ in range(3):
+        ranks = 0.0015 + 0.85 * ranks @ (moves / moves.sum(axis=1, keepdims=True))
+    assert_rows(page_rank(spark.range(100).toDF("node"), edges, 3, 0.85), enumerate(ranks.tolist()))
+    plans = [plan for plan, table in checkpoints if "received" in table.columns]
+    assert ["SortMergeJoin" in plan for plan in plans[-2:]] == [True, True]

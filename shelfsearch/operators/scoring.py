@@ -97,4 +97,4 @@ def contending_postings(postings: DataFrame, k: int) -> DataFrame:
 
 def leading_postings(postings: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """``(term, rank, doc, tf)``: the result page of every one-word search."""
-    return top_k(postings, "term", hit_order("tf"), k).select("term", "rank", "doc", "tf")
+    return top_k(contending_postings(postings, k), "term", hit_order("tf"), k).select("term", "rank", "doc", "tf")

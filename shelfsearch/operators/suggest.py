related_terms: count pairs in tasks of bounded size

Symptom: A task counted all word pairs of a fixed share of the books in one hash table, which grew with the corpus until it had to spill.
Evidence: On 0.06 GB of books, 6 counting tasks held up to 419 MB each and 12 merging tasks up to 168 MB; the job shuffled 766 MB.
Fix: Take the number of counting and merging tasks from the measured number of words, two million pairs to a task, and count a pair under one text key instead of two.
Effect: at 1 GB of input CPU 1666 -> 1312 s, shuffle 5.31 -> 7.36 GB, spill 2.70 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 102 -> 16 s, peak JVM execution memory of a task 885 -> 310 MB; at 6 GB of input CPU 9180 -> 7164 s, shuffle 23.28 -> 44.06 GB, spill 15.72 -> 0.00 GB, read 6.92 -> 6.97 GB, longest task 188 -> 26 s, peak JVM execution memory of a task 1804 -> 713 MB; with hot keys, at 1 GB of input CPU 1502 -> 1369 s, shuffle 5.31 -> 7.36 GB, spill 2.70 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 90 -> 17 s, peak JVM execution memory of a task 885 -> 310 MB.

@@ -1,5 +1,7 @@
 """Suggestions for the search box: completions, next words and related terms."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from shelfsearch.functions import text
 from shelfsearch.operators.indexing import term_occurrences
 from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.ordering import top_k
-from shelfsearch.plans.scratch import materialize
+from shelfsearch.plans.scratch import materialize, materialize_with
+from shelfsearch.plans.sizing import piece_count, shuffle_width
+from shelfsearch.session import settings
 
 SUGGESTIONS = 4
+# One task counts this many pairs of terms in memory, even if no two of them are equal.
+TASK_PAIRS = 2_000_000
 
 # A stem is joined on its longest beginning of one of these lengths, and then compared in full. Thinning the
 # lengths out keeps the keys of a pasted passage linear in its size.
@@ -69,14 +75,23 @@ def suggest_next_words(docs: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     return top_k(counts, "term", [F.desc("n_times"), "next_term"], k).select("term", "rank", "next_term", "n_times")
 
 
-def near_counts(docs: DataFrame, reach: int, min_count: int) -> DataFrame:
-    """``(term, related, n_near)``, in both directions: how often two different terms stand within ``reach``."""
+def near_counts(docs: DataFrame, reach: int, min_count: int, compact: bool = False) -> DataFrame:
+    """``(term, related, n_near)``, in both directions: how often two different terms stand within ``reach``.
+
+    With ``compact`` a pair is counted under one text instead of two, which takes less room in hash tables and
+    shuffles. The rows are the same, but come in another order.
+    """
     term, other = F.col("term"), F.col("next_term")
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("term", "related")
+    keys, low, high = [F.least(term, other).alias("low"), F.greatest(term, other).alias("high")], "low", "high"
+    if compact:
+        # No term holds a space.
+        keys = [F.concat_ws(" ", *keys).alias("pair")]
+        low, high = F.substring_index("pair", " ", 1), F.substring_index("pair", " ", -1)
+    both_ways = F.stack(F.lit(2), low, high, high, low).alias("term", "related")
     return (
         following_terms(docs, reach)
         .where(term != other)
-        .groupBy(F.least(term, other).alias("low"), F.greatest(term, other).alias("high"))
+        .groupBy(*keys)
         .agg(F.count("*").alias("n_near"))
         .where(F.col("n_near") >= min_count)
         .select(both_ways, "n_near")
@@ -87,9 +102,12 @@ def related_terms(docs: DataFrame, reach: int = 3, min_count: int = 5, k: int =
     """``(term, rank, related, n_near, strength)``: the ``k`` terms that typically stand near each term.
 
     ``strength`` is ``n_near`` over the two terms' occurrences, so that common words do not relate to everything.
+    Pairs take many times the room of their texts, so the number of words decides how many tasks count them.
     """
-    totals = materialize(term_occurrences(docs))
-    pairs = materialize(near_counts(docs, reach, min_count))
+    totals, n_words = materialize_with(term_occurrences(docs), F.sum("cf"))
+    spark, n_tasks = docs.sparkSession, max(piece_count(docs), math.ceil(reach * n_words / TASK_PAIRS))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(max(n_tasks, shuffle_width(spark)))}):
+        pairs = materialize(near_counts(docs.repartition(n_tasks, "doc"), reach, min_count, compact=True))
     pairs = balanced_join(pairs, totals, "term", spread_by="related")
     pairs = balanced_join(pairs, totals.toDF("related", "related_cf"), "related", spread_by="term")
     pairs = pairs.withColumn("strength", F.col("n_near") / (F.col("cf") + F.col("related_cf")))

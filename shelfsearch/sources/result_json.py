@@ -3,12 +3,12 @@
 Scores are written as strings, by default ``padded`` with zeros to the width of the page's highest.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsearch.functions.numbers import COUNT_PATTERN, from_one, parse_count, zero_padded
 from shelfsearch.operators.scoring import PAGE_SIZE
-from shelfsearch.plans.ordering import running_sums
+from shelfsearch.plans.joins import balanced_join
 from shelfsearch.plans.scratch import checkpoint, materialize_with
 from shelfsearch.sources.files import SharedPath
 
@@ -76,21 +76,29 @@ def write_answers(hits: DataFrame, asked: DataFrame, path: str) -> None:
 def read_answers(spark: SparkSession, path: str, folder: str = "") -> DataFrame:
     """``(query_id, match_mode, rank, title, occurances, context)`` of all written answers, or of one ``folder``.
 
-    Entries are read a line each and ranked again by score and title, so many tasks share a long answer and no row
+    Entries are read a line each and ranked by their place in the file, so many tasks share a long answer and no row
     holds a whole one. An answer that is damaged or cut short raises an error.
     """
     key, line = ["query_id", "match_mode"], F.col("value")
     reader = spark.read.schema("value string, match_mode string, query_id long").option("basePath", path)
     nesting = F.when(line == _FIRST_LINE, 1).when(line == _LAST_LINE, -1).otherwise(0)
     entry = F.when(nesting == 0, F.from_json(F.ltrim(line, F.lit(",")), _ENTRY_SCHEMA, {"mode": "FAILFAST"}))
-    lines = reader.text(f"{path}/{folder}").select(*key, nesting.alias("nesting"), entry.alias("entry"))
-    order = {"score": F.col("entry")[SCORE].cast("long"), "doc": F.col("entry")[TITLE]}
-    lines, n_unclosed = materialize_with(lines.withColumns(order), F.sum("nesting"))
+    # One task reads a piece of a file from start to end, so the lines of a piece get consecutive ids.
+    lines = reader.text(f"{path}/{folder}").select(
+        F.struct(*key, F.col("_metadata.file_block_start").alias("start")).alias("piece"),
+        F.monotonically_increasing_id().alias("line_id"),
+        nesting.alias("nesting"),
+        entry.alias("entry"),
+    )
+    lines, n_unclosed = materialize_with(lines, F.sum("nesting"))
     if n_unclosed:
         raise ValueError(f"An answer in {path}/{folder} is cut short.")
-    is_entry = F.col("nesting") == 0
-    ranked = running_sums(lines, key, list(order), descending=True, rank=is_entry.cast("long"))
-    return ranked.where(is_entry).select(*key, "rank", "entry.*")
+    entries, answer = lines.where(F.col("nesting") == 0), [f"piece.{name}" for name in key]
+    pieces = entries.groupBy("piece").agg(F.count("*").alias("n_entries"), F.max("line_id").alias("last_id"))
+    last_rank = F.sum("n_entries").over(Window.partitionBy(*answer).orderBy("piece.start"))
+    shifts = pieces.select("piece", (last_rank - F.col("last_id")).alias("shift"))
+    placed = balanced_join(entries, shifts, "piece", spread_by="line_id")
+    return placed.select(*answer, (F.col("line_id") + F.col("shift")).alias("rank"), "entry.*")
 
 
 def read_answer_page(

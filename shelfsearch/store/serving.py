@@ -1,8 +1,9 @@
 """Searches that read a store and publish their results as files or tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsearch.functions.text import terms, tokens
 from shelfsearch.operators.requests import MATCH_MODES, VERBATIM, request_words
 from shelfsearch.operators.scoring import PAGE_SIZE, leading_postings, padded_scores, rank_results, score_documents
 from shelfsearch.operators.search import batch_search, search
@@ -48,13 +49,23 @@ def publish_batch(
 def publish_answers(store: IndexStore, queries: DataFrame, path: str) -> None:
     """Write a document with every hit for each of ``queries`` in each match mode, so that any page can be shown."""
     index, asked = store.open(), queries.withColumn("match_mode", F.explode(F.lit(MATCH_MODES)))
-    in_mode = F.struct("query_id", "match_mode").alias("query_id")
-    qterms = materialize(asked.select(in_mode, F.explode(request_words()).alias("term")))
+    qterms = materialize(_searched_terms(asked))
     hits, lines = cite(rank_results(score_documents(index.postings, qterms)), qterms, index.docs)
-    shown = F.when(F.col("query_id.match_mode") == VERBATIM, F.col("score_text"))
+    own_mode = F.col("query_id.match_mode")
+    modes = F.when(own_mode.isNull(), F.lit(MATCH_MODES)).otherwise(F.array(own_mode))
+    shown = F.when(F.col("match_mode") == VERBATIM, F.col("score_text"))
     score_text = F.coalesce(shown, F.col("score").cast("string")).alias("score_text")
-    quoted = with_contexts(padded_scores(hits), lines, spread_by="rank")
-    write_answers(quoted.select("query_id.*", "rank", "doc", score_text, "context"), asked, path)
+    quoted = with_contexts(padded_scores(hits), lines, spread_by="rank").withColumn("match_mode", F.explode(modes))
+    write_answers(quoted.select("query_id.query_id", "match_mode", "rank", "doc", score_text, "context"), asked, path)
+
+
+def _searched_terms(asked: DataFrame) -> DataFrame:
+    """``((query_id, match_mode), term)``. Where both modes ask for the same words, one search has a null mode."""
+    is_shared = F.bool_and(terms("query_text") == tokens("query_text")).over(Window.partitionBy("query_id"))
+    searches = asked.withColumn("own_mode", F.when(~is_shared, F.col("match_mode")))
+    searches = searches.where(F.isnotnull("own_mode") | (F.col("match_mode") == VERBATIM))
+    in_mode = F.struct("query_id", F.col("own_mode").alias("match_mode")).alias("query_id")
+    return searches.select(in_mode, F.explode(request_words()).alias("term"))
 
 
 def write_term_pages(postings: DataFrame, path: str, k: int = PAGE_SIZE) -> None:

@@ -35,21 +35,23 @@ def comings_and_goings(arrivals: DataFrame, removals: DataFrame) -> DataFrame:
     return materialize(stays.dropna(how="all", subset=["arrived_at", "left_at"]))
 
 
-def search_as_of(postings: DataFrame, changes: DataFrame, requests: DataFrame) -> DataFrame:
+def search_as_of(postings: DataFrame, changes: DataFrame, requests: DataFrame, dealt_by_doc: bool = False) -> DataFrame:
     """``(request_id, n_hits, top_doc, top_score)`` among the documents present at each ``requested_at``.
 
     ``postings`` cover every document, and ``changes`` are their ``comings_and_goings``. A request sees the changes
-    of its own instant.
+    of its own instant. ``dealt_by_doc`` saves a shuffle if the postings are partitioned by document already.
     """
     timed = requests.select("request_id", "requested_at", request_bag())
     bags, qterms = numbered_bags(timed)
-    queries = SplitQueries(postings, qterms)
+    queries = SplitQueries(postings, qterms, dealt_by_doc)
     known = bags.join(queries.counts(), "query_id", "left").join(queries.blend_of, "query_id", "left")
     asked = materialize(balanced_join(timed.distinct(), known, "bag", spread_by="request_id").drop("bag"))
     counted = asked.join(_absent_hits(queries, changes, asked), "request_id", "left")
-    counted = materialize(counted.withColumn("n_hits", F.zeroifnull("n_hits") - F.zeroifnull("n_absent")))
-    tops = _best_present(queries, changes, counted.where(F.col("n_hits") > 0))
-    return counted.join(tops, "request_id", "left").select(
+    counted = counted.withColumn("n_hits", F.zeroifnull("n_hits") - F.zeroifnull("n_absent"))
+    pages = _pages(queries, changes, FIRST_PAGE)
+    settled, rest = _settled_by_first_hit(counted.drop("blend_id", "n_absent"), pages)
+    tops = _best_present(queries, changes, rest.where(F.col("n_hits") > 0), pages)
+    return settled.unionByName(rest.join(tops, "request_id", "left")).select(
         "request_id", "n_hits", F.col("top.doc").alias("top_doc"), F.col("top.score").alias("top_score")
     )
 
@@ -57,7 +59,7 @@ def search_as_of(postings: DataFrame, changes: DataFrame, requests: DataFrame) -
 def _absent_hits(queries: SplitQueries, changes: DataFrame, asked: DataFrame) -> DataFrame:
     """``(request_id, n_absent)``: the absent hits of each request's blend of common terms, and its other ones."""
     parts = _absent_of_blends(queries, changes, asked).union(_absent_of_rare_terms(queries, changes, asked))
-    return parts.groupBy("request_id").agg(F.sum("n_absent").alias("n_absent"))
+    return parts.where(F.col("n_absent") != 0).groupBy("request_id").agg(F.sum("n_absent").alias("n_absent"))
 
 
 def _absent_of_blends(queries: SplitQueries, changes: DataFrame, asked: DataFrame) -> DataFrame:
@@ -114,18 +116,41 @@ def _absent_of_rare_terms(queries: SplitQueries, changes: DataFrame, asked: Data
     return seen.select("request_id", (F.col("gone") - F.col("come")).alias("n_absent"))
 
 
-def _best_present(queries: SplitQueries, changes: DataFrame, pending: DataFrame) -> DataFrame:
-    """``(request_id, top)`` for the ``pending`` requests, each of which is known to have a hit present."""
+def _pages(queries: SplitQueries, changes: DataFrame, k: int, only: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best hits of each query, with the times at which their documents came and went."""
+    return materialize(balanced_join(queries.ranked(k, only), changes, "doc", spread_by="query_id", how="left"))
+
+
+def _hit_if_present() -> Column:
     now = F.col("requested_at")
     is_absent = F.coalesce((F.col("arrived_at") > now) | (F.col("left_at") <= now), F.lit(False))
-    best = F.max(F.when(~is_absent, F.struct("score", "doc"))).alias("top")
-    found, k, n_pending = [], FIRST_PAGE, 1
-    while n_pending:
-        ranked = queries.ranked(k, only=pending if found else None)
-        pages = balanced_join(ranked, changes, "doc", spread_by="query_id", how="left")
+    return F.when(~is_absent, F.struct("score", "doc"))
+
+
+def _settled_by_first_hit(counted: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that found nothing or their query's very best hit, with that as ``top``, and the rest.
+
+    Only the rest need to be grouped and joined by request. Rows without an id of their own are among them.
+    """
+    has_own_id = F.count("request_id").over(Window.partitionBy("request_id")) == 1
+    counted = materialize(counted.withColumn("has_own_id", has_own_id))
+    firsts = pages.where(F.col("rank") == 1).dropDuplicates(["query_id"])
+    offered = balanced_join(counted, firsts, "query_id", spread_by="request_id", how="left")
+    has_hits = F.col("n_hits") > 0
+    tried = materialize(offered.select(*counted.columns, F.when(has_hits, _hit_if_present()).alias("top")))
+    is_settled = F.col("has_own_id") & (~has_hits | F.isnotnull("top"))
+    return tried.where(is_settled).drop("has_own_id"), tried.where(~is_settled).drop("has_own_id", "top")
+
+
+def _best_present(queries: SplitQueries, changes: DataFrame, pending: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(request_id, top)`` for ``pending`` requests, each with a hit present on or beyond the first ``pages``."""
+    found, k = [], FIRST_PAGE
+    while True:
         offered = balanced_join(pending, pages, "query_id", spread_by="request_id")
-        tops = offered.groupBy("request_id", "requested_at", "query_id").agg(best)
+        tops = offered.groupBy("request_id", "requested_at", "query_id").agg(F.max(_hit_if_present()).alias("top"))
         tops, n_pending = materialize_with(tops, F.count_if(F.isnull("top")))
         found.append(tops.select("request_id", "top").dropna())
+        if not n_pending:
+            return reduce(DataFrame.union, found)
         pending, k = tops.where(F.isnull("top")).drop("top"), k * DEEPENING
-    return reduce(DataFrame.union, found)
+        pages = _pages(queries, changes, k, only=pending)

@@ -153,7 +153,7 @@ def replay_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = books.unionByName(accepted.withColumnRenamed("sent_at", "arrived_at"), allowMissingColumns=True)
     changes = history.comings_and_goings(docs.select("doc", "arrived_at"), read_table(spark, data_dir, "removals"))
     postings = unindexed(docs.repartition(n_tasks, "doc")).postings
-    return history.search_as_of(postings, changes, search_requests(spark, data_dir))
+    return history.search_as_of(postings, changes, search_requests(spark, data_dir), dealt_by_doc=True)
 
 
 PAST_ANSWERS_SQL = f"""
